@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ def cluster_points(
     points = materialize(complete_cases(df, coordinates))
     if points.isEmpty():
         return points.selectExpr("*", "0 AS cluster_no", "0D AS distance")
-    vectors = points.select(feature_array(coordinates).alias("features"))
+    vectors = points.select(array_to_vector(feature_array(coordinates)).alias("features"))
     model = KMeans(k=clusters, seed=seed, maxIter=200, tol=1e-4).fit(vectors)
     filled = zip(model.clusterCenters(), model.summary.clusterSizes)
     centres = [centre.tolist() for centre, size in filled if size]

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewake.functions.fields import NUMBER_PATTERNS, clean_line, spells, split_fields
-from ratewake.operators.rows import define, latest_per_key, summarize
+from ratewake.operators.rows import define, define_once, latest_per_key, summarize
 
 # A line gets the first of these that applies.
 VERDICTS = ("bad_header", "skipped", "bad_field_count", "bad_date", "bad_number", "accepted")
@@ -66,9 +66,7 @@ def judge_lines(lines: DataFrame, layout: FileLayout) -> DataFrame:
         .when(~numbers_fit, "bad_number")
         .otherwise("accepted")
     )
-    # Exploding one element keeps later filters on the verdict from splitting the line anew for
-    # every field that the verdict looks at.
-    judged = split.withColumn("verdict", F.explode(F.array(verdict)))
+    judged = define_once(split, verdict=verdict)
     values = [
         F.when(_is("accepted") & (field != ""), field.try_cast(kind)).alias(column)
         for column, (field, kind) in zip(layout.columns, typed)

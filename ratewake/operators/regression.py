@@ -12,7 +12,7 @@ from ratewake.functions.display import significance_stars
 from ratewake.functions.distributions import f_upper_tail, t_two_sided
 from ratewake.operators.joins import attach
 from ratewake.operators.moments import group_moments, mean_name, product_name, window_moments
-from ratewake.operators.rows import complete_cases, define, summarize
+from ratewake.operators.rows import complete_cases, define, define_once, summarize
 
 # A variable is fully explained when at most this share of its centred sum of squares is left.
 EXPLAINED_TOLERANCE = 1e-9
@@ -91,14 +91,15 @@ class LeastSquares:
 
         slopes = [term(self.regressors[i], i, f"_inverse{i} = 0") for i in regressors]
         left = cell(response, response)
-        return define(
+        solved = define(
             matrix,
             model_rank=" + ".join(["1", *[f"int(_inverse{i} > 0)" for i in regressors]]),
             response_mean=mean_name(response),
             sst=f"_total{response}",
             sse=f"IF(n <= model_rank OR {left} <= {EXPLAINED_TOLERANCE} * sst, 0D, {left})",
             terms=F.array(term("intercept", intercept, "false"), *slopes),
-        ).select(*keep, *MODEL_COLUMNS)
+        )
+        return define_once(solved, _model=F.struct(*MODEL_COLUMNS)).select(*keep, "_model.*")
 
 
 def _sweep(matrix: DataFrame, pivot: int, size: int) -> DataFrame:

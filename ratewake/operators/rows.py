@@ -61,6 +61,15 @@ def stack(df: DataFrame, cases: Sequence[Mapping[str, ColumnLike]]) -> DataFrame
     return df.select("*", F.inline(F.array(*rows)))
 
 
+def define_once(df: DataFrame, **columns: ColumnLike) -> DataFrame:
+    """Add columns whose formulas are too costly to be copied into a later filter.
+
+    Spark pushes a filter below a projection by repeating the projection's formulas in it, and
+    for formulas that build on each other the copies multiply. It leaves generated columns alone.
+    """
+    return stack(df, [columns])
+
+
 def with_each(df: DataFrame, name: str, values: Sequence) -> DataFrame:
     """Repeat each row once for each of a few literal ``values``, held in the column ``name``."""
     return df.withColumn(name, F.explode(F.lit(list(values))))

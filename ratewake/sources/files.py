@@ -5,6 +5,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from ratewake.functions.columns import quoted
 from ratewake.sources.folders import child_path
+from ratewake.sources.tables import save_table
 
 # RFC 4180 quoting, with white space kept as part of a value.
 _CSV_DIALECT = {
@@ -48,6 +49,13 @@ def read_csv(
     return rows.select(*map(quoted, needed.names))
 
 
+def import_csv(
+    spark: SparkSession, path: str, library: str, name: str, schema: StructType | str | None = None
+) -> DataFrame:
+    """Load CSV files into the named table of a library, replacing an old one, and return it."""
+    return save_table(read_csv(spark, path, schema), library, name)
+
+
 def export_csv(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``<folder>/<name>`` as CSV in place of any old export, and return it as written.
 
