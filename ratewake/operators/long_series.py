@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratewake.operators.ranking import shuffle_partitions
 from ratewake.operators.rows import define, summarize
 from ratewake.sources.scratch import materialize
 
@@ -51,13 +52,12 @@ def _in_one_task(
 def _in_chunks(
     df: DataFrame, keys: list[str], order: Sequence[str], value: str, span: int, chunks: int | None
 ) -> DataFrame:
-    by_range = [chunks, *keys, *order] if chunks else [*keys, *order]
-    # Stored, because both readers below must see the same sampled chunk boundaries.
-    rows = materialize(
-        df.distinct().repartitionByRange(*by_range).withColumn("_chunk", F.spark_partition_id())
-    )
+    chunks = chunks or shuffle_partitions(df)
+    ranged = df.distinct().repartitionByRange(chunks, *keys, *order)
+    # Stored, because every reader below must see the same sampled chunk boundaries.
+    rows = materialize(ranged.withColumn("_chunk", F.spark_partition_id()))
     chunk = [*keys, "_chunk"]
-    local = _local_sums(rows, chunk, order, value, span)
+    local = _local_sums(rows.repartitionById(chunks, "_chunk"), chunk, order, value, span)
     borrowed = f"aggregate(slice(_recent, 1, int({span} - row_no)), 0D, (total, v) -> total + v)"
     continued = define(
         local.join(_carried(rows, keys, order, value, span), chunk),

@@ -4,6 +4,7 @@ All of them share one partitioning by the series' keys, so chaining them costs o
 """
 
 import math
+from collections.abc import Mapping
 from typing import Literal
 
 from pyspark.sql import DataFrame, Window
@@ -41,30 +42,29 @@ def lead_change(
     return ahead.withColumn(name, percent_change(later, value))
 
 
-def moving_average(
+def moving_averages(
     df: DataFrame,
     index: SeriesIndex,
     value: str,
-    span: int = 30,
-    unit: Literal["rows", "days"] = "rows",
+    spans: Mapping[str, tuple[int, Literal["rows", "days"]]],
     min_values: int = 1,
-    name: str = "moving_average",
-    count_name: str = "moving_count",
 ) -> DataFrame:
-    """Add the mean and count of the non-null values in the last ``span`` rows or calendar days.
+    """Add ``avg_<label>`` and ``n_<label>`` of the non-null values in each of the trailing spans.
 
-    The mean is null with fewer than ``min_values`` values.
+    A span is a number of rows or of calendar days. Its mean is null under ``min_values`` values.
     """
-    if unit == "rows":
-        frame = index.by_row().rowsBetween(1 - span, 0)
-    elif unit == "days":
-        frame = index.by_day().rangeBetween(1 - span, 0)
-    else:
-        raise ValueError(f"unit must be 'rows' or 'days', not {unit!r}")
-    count = F.count(value).over(frame)
-    return df.withColumns(
-        {name: F.when(count >= min_values, F.avg(value).over(frame)), count_name: count}
-    )
+    # With one ordering for both kinds of frame, all spans share a sort and a pass.
+    by_day, by_row = index.whole().orderBy("_day"), index.whole().orderBy("_day", *index.tie_break)
+    frames = {"rows": by_row.rowsBetween, "days": by_day.rangeBetween}
+    averages = {}
+    for label, (length, unit) in spans.items():
+        if unit not in frames:
+            raise ValueError(f"a span counts 'rows' or 'days', not {unit!r}")
+        frame = frames[unit](1 - length, 0)
+        count, total = F.count(value).over(frame), F.sum(value).over(frame)
+        averages[f"avg_{label}"] = F.when(count >= max(min_values, 1), total / count)
+        averages[f"n_{label}"] = count
+    return df.withColumn("_day", F.unix_date(index.time)).withColumns(averages).drop("_day")
 
 
 def running_total(df: DataFrame, index: SeriesIndex, value: str, prefix: str) -> DataFrame:

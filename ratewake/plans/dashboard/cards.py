@@ -34,7 +34,7 @@ def _with_cut_points(df: DataFrame) -> DataFrame:
 
 def snapshot_cards(bars: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each symbol's latest bar beside the one before it, even where a close is null."""
-    return latest_snapshot(bars, BARS, "close_price").selectExpr(
+    return latest_snapshot(BARS.arrange(bars), BARS, "close_price").selectExpr(
         "symbol",
         "trade_date AS last_date",
         "close_price AS last_close",

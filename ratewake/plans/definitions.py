@@ -38,5 +38,5 @@ def complete_sql(text: str) -> str:
 
 
 def _read(name: str) -> str:
-    [path] = Path(__file__).parent.rglob(f"{name}.sql")
+    [path] = Path(__file__).parents[1].rglob(f"{name}.sql")
     return path.read_text(encoding="utf-8")

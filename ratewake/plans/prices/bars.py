@@ -12,6 +12,7 @@ from ratewake.functions.display import display_date
 from ratewake.functions.numbers import finite
 from ratewake.operators.events import HORIZONS
 from ratewake.operators.index import SeriesIndex
+from ratewake.operators.joins import attach
 from ratewake.operators.ranking import number_rows, shuffle_partitions
 from ratewake.operators.rows import latest_per_key, summarize
 from ratewake.sources.files import export_csv
@@ -103,40 +104,34 @@ def ordered_history_export(
 
 
 def feed_quality(feed: DataFrame) -> DataFrame:
-    """One row that accounts for every feed row and counts the bars' defects, in a single scan."""
-    checked = ("high_price", "low_price", "close_price", "volume")
+    """One row that accounts for every feed row and counts the defects of the bars."""
     messages = summarize(
-        with_finite_prices(feed).withColumn("trade_date", parse_date("trade_date")),
-        [*BAR_KEYS, "feed_id"],
-        copies="count(*)",
-        **{name: f"max({name})" for name in checked},
+        feed, ["feed_id"], copies="count(*)", undated=F.max(parse_date("trade_date").isNull())
     )
-    # A symbol's undated messages end up in one row without a date, and so without values.
-    days = summarize(
+    sent = summarize(
         messages,
-        BAR_KEYS,
-        copies="sum(copies)",
-        messages="count(*)",
-        **{name: f"IF(trade_date IS NULL, NULL, max_by({name}, feed_id))" for name in checked},
-    ).withColumn("previous_date", F.lag("trade_date").over(BARS.by_row()))
-    return summarize(
-        days,
         [],
         raw_rows="coalesce(sum(copies), 0)",
-        repeated_rows="coalesce(sum(copies - messages), 0)",
-        bad_date_rows="coalesce(sum(messages) FILTER (WHERE trade_date IS NULL), 0)",
-        superseded_rows="coalesce(sum(messages - 1) FILTER (WHERE trade_date IS NOT NULL), 0)",
-        bar_count="count(trade_date)",
-        symbol_count="count_if(trade_date IS NOT NULL AND previous_date IS NULL)",
+        repeated_rows="coalesce(sum(copies - 1), 0)",
+        bad_date_rows="count_if(undated)",
+    )
+    gap = F.datediff("trade_date", F.lag("trade_date").over(BARS.by_row()))
+    in_force = summarize(
+        BARS.arrange(bars_from_feed(feed)).withColumn("gap", gap),
+        [],
+        bar_count="count(*)",
+        symbol_count="count_if(gap IS NULL)",
         first_date="min(trade_date)",
         last_date="max(trade_date)",
         mean_close="avg(close_price)",
-        null_closes="count(trade_date) - count(close_price)",
+        null_closes="count_if(close_price IS NULL)",
         nonpositive_closes="count_if(close_price <= 0)",
         inverted_ranges="count_if(high_price < low_price)",
         negative_volumes="count_if(volume < 0)",
-        long_gaps=f"count_if(datediff(trade_date, previous_date) > {LONG_GAP_DAYS})",
+        long_gaps=f"count_if(gap > {LONG_GAP_DAYS})",
     )
+    superseded = "raw_rows - repeated_rows - bad_date_rows - bar_count AS superseded_rows"
+    return attach(in_force, sent, []).selectExpr(*sent.columns, superseded, *in_force.columns)
 
 
 def price_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ VARIANCE_DECAY = 0.94
 
 def with_daily_return(bars: DataFrame, first: float | None = None) -> DataFrame:
     """Add ``prev_close`` and ``daily_return``, which is ``first`` without a previous close."""
-    return pct_change(bars, BARS, "close_price", "daily_return", "prev_close", first)
+    return pct_change(BARS.arrange(bars), BARS, "close_price", "daily_return", "prev_close", first)
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def load_known_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lead_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's close and return ``LEAD_BARS`` ahead, the baseline for returns after cuts."""
-    bars = load_bars(spark, data_dir)
+    bars = BARS.arrange(load_bars(spark, data_dir))
     for rows in LEAD_BARS:
         bars = lead_change(bars, BARS, "close_price", rows, f"close_{rows}", f"return_{rows}")
     ahead = [f"{measure}_{rows}" for measure in ("close", "return") for rows in LEAD_BARS]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ratewake.operators.index import SeriesIndex
 from ratewake.operators.periods import centred_trend, decompose, regularize
-from ratewake.operators.series import moving_average, running_total
+from ratewake.operators.series import moving_averages, running_total
 from ratewake.plans.prices.bars import BAR_KEYS, BARS, load_bars
 
 CALENDAR = SeriesIndex(("symbol",), "calendar_date")
@@ -14,7 +14,7 @@ DAYS_PER_WEEK = 7
 
 def calendar_from_bars(bars: DataFrame) -> DataFrame:
     """Every calendar day of each symbol's span, with the last known close carried forward."""
-    return regularize(bars, BARS, "close_price").withColumnsRenamed(
+    return regularize(BARS.arrange(bars), BARS, "close_price").withColumnsRenamed(
         {"trade_date": "calendar_date", "observed": "has_bar", "filled": "filled_close"}
     )
 
@@ -46,17 +46,15 @@ def seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def moving_average_30(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean close of the last 30 bars and of the last 30 calendar days."""
-    closes = load_bars(spark, data_dir).select(*BAR_KEYS, "close_price")
-    for unit, label in (("rows", "30_bars"), ("days", "30_days")):
-        closes = moving_average(
-            closes, BARS, "close_price", 30, unit, name=f"avg_{label}", count_name=f"n_{label}"
-        )
-    return closes
+    closes = BARS.arrange(load_bars(spark, data_dir).select(*BAR_KEYS, "close_price"))
+    spans = {"30_bars": (30, "rows"), "30_days": (30, "days")}
+    return moving_averages(closes, BARS, "close_price", spans)
 
 
 def running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and sums of close and volume, carried through each symbol's history."""
-    bars = load_bars(spark, data_dir).withColumn("bar_no", F.count("*").over(BARS.so_far()))
+    bars = BARS.arrange(load_bars(spark, data_dir))
+    bars = bars.withColumn("bar_no", F.count("*").over(BARS.so_far()))
     bars = running_total(bars, BARS, "close_price", "close")
     bars = running_total(bars, BARS, "volume", "volume")
     return bars.select(*BAR_KEYS, "bar_no", "close_count", "close_sum", "close_mean", "volume_sum")

@@ -7,13 +7,18 @@ from ratewake.functions.columns import quoted
 from ratewake.sources.folders import child_path
 from ratewake.sources.tables import save_table
 
+# Spark's default formats drop the microseconds.
+_TIMESTAMPS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+}
+
 # RFC 4180 quoting, with white space kept as part of a value.
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
 }
 
 # An empty field is always read as null. Naming another null text keeps a quoted "" an empty text.
@@ -62,7 +67,7 @@ def export_csv(df: DataFrame, folder: str, name: str) -> DataFrame:
     Each task writes one file with a header. Nulls are empty fields and doubles keep every digit.
     """
     path = child_path(folder, name)
-    df.write.options(**_CSV_DIALECT).csv(path, mode="overwrite", lineSep="\n")
+    df.write.options(**_CSV_DIALECT, **_TIMESTAMPS).csv(path, mode="overwrite", lineSep="\n")
     reader = df.sparkSession.read.options(**_CSV_DIALECT, multiLine=True, nullValue=_UNUSED_TEXT)
     return reader.csv(path, schema=df.schema, lineSep="\n", mode="FAILFAST")
 
@@ -73,5 +78,5 @@ def export_json(df: DataFrame, folder: str, name: str) -> DataFrame:
     Nulls are written out, so a front end finds the same fields in every object.
     """
     path = child_path(folder, name)
-    df.write.json(path, mode="overwrite", ignoreNullFields=False)
+    df.write.options(**_TIMESTAMPS).json(path, mode="overwrite", ignoreNullFields=False)
     return df.sparkSession.read.json(path, schema=df.schema, mode="FAILFAST")

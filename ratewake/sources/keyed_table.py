@@ -148,7 +148,8 @@ class KeyedTable:
         live = self._live_segments()
         for name in [name for name in self._written if name not in live]:
             self._written.pop(name).remove()
-        self._commit(self._resolve(segments), supersedes_from=_first_covered(segments[0]))
+        clustered = self._resolve(segments).repartitionByRange(*self._sort_by, *self._keys)
+        self._commit(clustered, supersedes_from=_first_covered(segments[0]))
 
 
 def _number(segment: str) -> int:

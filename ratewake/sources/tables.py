@@ -15,7 +15,8 @@ def save_table(
     Filters on the ``partition_by`` columns then skip whole folders. These columns come back last.
     """
     path = child_path(library, name)
-    df.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(path, partitionBy=list(partition_by) or None)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -1,7 +1,7 @@
 """Helpers shared by the tests: data folders, DuckDB and the comparison of tables."""
 
 import os
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import duckdb
@@ -9,16 +9,30 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ratewake.operators.index import SeriesIndex
 from ratewake.plans.definitions import sql_definition
 from ratewake.sources.inputs import SCHEMAS
 
+DAYS = SeriesIndex(("key",), "day")
+
 day = date.fromisoformat
 
 
+def daily(spark: SparkSession, **series: list) -> DataFrame:
+    """Series of ``key``, ``day`` and ``value`` from 2021-01-01 on; ``...`` is a day without a row."""
+    rows = [
+        (key, date(2021, 1, 1) + timedelta(offset), None if value is None else float(value))
+        for key, values in series.items()
+        for offset, value in enumerate(values)
+        if value is not ...
+    ]
+    return spark.createDataFrame(rows[::-1], "key string, day date, value double")
+
+
 def sample_data(name: str) -> str:
     """One of the data folders under ``TEST_DATA_DIR``."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
