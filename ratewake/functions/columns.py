@@ -11,6 +11,11 @@ def as_column(value: ColumnLike) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def matches(text: ColumnLike, pattern: str) -> Column:
+    """Whether the whole text fits a pattern. Not even a final line break may be left over."""
+    return as_column(text).rlike(rf"\A(?:{pattern})\z")
+
+
 def quoted(name: str) -> str:
     """Quote a column name so that spaces, dots and backticks in it are taken literally."""
     return "`" + name.replace("`", "``") + "`"

@@ -5,12 +5,12 @@ from typing import Literal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ratewake.functions.columns import ColumnLike, as_column
+from ratewake.functions.columns import ColumnLike, as_column, matches
 
 Alignment = Literal["month_start", "same_day", "day_band"]
 
 # Exactly yyyy-MM-dd in ASCII digits. The calendar has no year zero.
-ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+ISO_DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 # Fewest and most days that count as one month when a horizon is taken as a band of days.
 BAND_DAYS_PER_MONTH = (28, 35)
@@ -18,8 +18,7 @@ BAND_DAYS_PER_MONTH = (28, 35)
 
 def parse_date(text: ColumnLike) -> Column:
     """The date of a real calendar day written exactly ``yyyy-MM-dd``, otherwise null."""
-    text = as_column(text)
-    return F.when(text.rlike(ISO_DAY), text.try_cast("date"))
+    return F.when(matches(text, ISO_DAY), as_column(text).try_cast("date"))
 
 
 def year_month(day: ColumnLike) -> Column:

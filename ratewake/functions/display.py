@@ -3,9 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ratewake.functions.columns import ColumnLike, as_column
+from ratewake.functions.columns import ColumnLike, as_column, matches
 
 MISSING = "N/A"
+MONTH_NAMES = "JAN FEB MAR APR MAY JUN JUL AUG SEP OCT NOV DEC".split()
 
 # A p-value earns the stars of the first level that it lies below.
 STAR_LEVELS = ((0.001, "***"), (0.01, "**"), (0.05, "*"))
@@ -15,15 +16,14 @@ def display_date(day: ColumnLike) -> Column:
     """A date written like ``07APR2021``."""
     return F.concat(
         F.lpad(F.dayofmonth(day).cast("string"), 2, "0"),
-        F.upper(F.monthname(day)),
+        F.lit(MONTH_NAMES)[F.month(day) - 1],
         F.lpad(F.year(day).cast("string"), 4, "0"),
     )
 
 
 def parse_display_date(text: ColumnLike) -> Column:
     """The inverse of ``display_date``; null for any other text."""
-    text = as_column(text)
-    return F.when(text.rlike(r"\A[0-9]{2}[A-Z]{3}[0-9]{4}\z"), F.try_to_date(text, "ddMMMyyyy"))
+    return F.when(matches(text, "[0-9]{2}[A-Z]{3}[0-9]{4}"), F.try_to_date(text, "ddMMMyyyy"))
 
 
 def number_text(value: ColumnLike, decimals: int = 0) -> Column:
@@ -53,6 +53,6 @@ def significance_stars(p_value: ColumnLike) -> Column:
 
 def _fixed_point(value: ColumnLike, decimals: int) -> Column:
     # Rounding to 8 decimals first lets 2.4999999999 count as the half that it stands for.
-    # A number too large for a decimal has no fraction left to round.
+    # A number too large for a decimal has no fraction anyway.
     rounded = F.round(as_column(value).try_cast("decimal(38, 8)"), decimals)
     return F.coalesce(F.format_number(rounded, decimals), F.format_number(value, decimals))

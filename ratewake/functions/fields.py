@@ -7,14 +7,15 @@ or ``2020-1-5`` as values. These expressions accept one spelling per type and no
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ratewake.functions.columns import ColumnLike, as_column
-from ratewake.functions.dates import parse_date
-
-# The accepted spelling of each numeric type. The digit limits rule out overflow.
-NUMBER_PATTERNS = {
-    "int": r"\A-?[0-9]{1,9}\z",
-    "bigint": r"\A-?[0-9]{1,18}\z",
-    "double": r"\A-?[0-9]+(?:\.[0-9]+)?\z",
+from ratewake.functions.columns import ColumnLike, as_column, matches
+from ratewake.functions.dates import ISO_DAY, parse_date
+
+# The accepted spelling of each type. The digit limits rule out overflow.
+SPELLINGS = {
+    "int": "-?[0-9]{1,9}",
+    "bigint": "-?[0-9]{1,18}",
+    "double": r"-?[0-9]+(?:\.[0-9]+)?",
+    "date": ISO_DAY,
 }
 
 # A comma and the field after it, which runs to the next comma outside double quotes.
@@ -40,9 +41,9 @@ def split_fields(line: ColumnLike) -> Column:
 
 
 def spells(field: ColumnLike, type_name: str) -> Column:
-    """Whether a field is a well-formed ``date``, ``string`` or type of ``NUMBER_PATTERNS``."""
+    """Whether a field is a valid ``string`` or value of a type in ``SPELLINGS``."""
     if type_name == "string":
         return F.lit(True)
     if type_name == "date":
         return parse_date(field).isNotNull()
-    return as_column(field).rlike(NUMBER_PATTERNS[type_name])
+    return matches(field, SPELLINGS[type_name])

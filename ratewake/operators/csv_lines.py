@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewake.functions.fields import NUMBER_PATTERNS, clean_line, spells, split_fields
+from ratewake.functions.fields import SPELLINGS, clean_line, spells, split_fields
+from ratewake.operators.joins import attach
 from ratewake.operators.rows import define, define_once, latest_per_key, summarize
 
 # A line gets the first of these that applies.
@@ -44,32 +45,43 @@ class FileLayout:
         """The columns that identify a file."""
         return [self.owner, "file_name"]
 
+    @property
+    def plain_line(self) -> str:
+        """The pattern of a line without quotes whose fields are all well spelled."""
+        others = [SPELLINGS.get(kind, '[^,"]*') for _, _, kind in self.fields[1:]]
+        return rf"\A{SPELLINGS['date']}" + "".join(f",(?:{other})?" for other in others) + r"\z"
+
+    def judge_fields(self, fields: Column) -> Column:
+        """The verdict on a data line, given as the array of its fields."""
+        verdict = F.when(F.size(fields) != len(self.fields), "bad_field_count")
+        verdict = verdict.when(~spells(fields[0], "date"), "bad_date")
+        for i, (_, _, kind) in enumerate(self.fields[1:], start=1):
+            verdict = verdict.when((fields[i] != "") & ~spells(fields[i], kind), "bad_number")
+        return verdict.otherwise("accepted")
+
 
 def judge_lines(lines: DataFrame, layout: FileLayout) -> DataFrame:
     """Add each line's ``verdict`` and, if it is accepted, its typed fields; empty ones are null."""
     cleaned = lines.withColumn("_line", clean_line("line_text"))
     is_header = F.col("_line") == layout.header
     first_lines = summarize(cleaned, layout.file_keys, _bad_file=~F.min_by(is_header, "line_no"))
-    split = cleaned.join(first_lines.where("_bad_file"), layout.file_keys, "left").withColumn(
-        "_fields", split_fields("_line")
+    flagged = attach(cleaned, first_lines.where("_bad_file"), layout.file_keys)
+    # Nearly every line is plain and valid, which one pattern settles without splitting it.
+    is_plain = F.col("_line").rlike(layout.plain_line) & F.isnotnull(
+        F.substring("_line", 1, 10).try_cast("date")
     )
-    typed = [(F.get("_fields", i), kind) for i, (_, _, kind) in enumerate(layout.fields)]
-    numbers_fit = F.lit(True)
-    for field, kind in typed:
-        if kind in NUMBER_PATTERNS:
-            numbers_fit &= (field == "") | spells(field, kind)
     verdict = (
         F.when(F.col("_bad_file"), "bad_header")
+        .when(is_plain, "accepted")
         .when(is_header | (F.col("_line") == ""), "skipped")
-        .when(F.size("_fields") != len(typed), "bad_field_count")
-        .when(~spells(*typed[0]), "bad_date")
-        .when(~numbers_fit, "bad_number")
-        .otherwise("accepted")
+        .otherwise(F.transform(F.array(split_fields("_line")), layout.judge_fields)[0])
+    )
+    judged = define_once(flagged, verdict=verdict).withColumn(
+        "_fields", F.when(_is("accepted"), split_fields("_line"))
     )
-    judged = define_once(split, verdict=verdict)
     values = [
-        F.when(_is("accepted") & (field != ""), field.try_cast(kind)).alias(column)
-        for column, (field, kind) in zip(layout.columns, typed)
+        F.nullif(F.get("_fields", i), F.lit("")).try_cast(kind).alias(column)
+        for i, (_, column, kind) in enumerate(layout.fields)
     ]
     return judged.select(*layout.file_keys, "line_no", "line_text", "verdict", *values)
 
@@ -111,21 +123,21 @@ def infer_schemas(lines: DataFrame, owner: str) -> DataFrame:
         summarize(cleaned, file_keys, header=F.min_by("line", "line_no")),
         names=split_fields("header"),
     )
-    split = cleaned.join(headers, file_keys).withColumn("fields", split_fields("line"))
+    split = attach(cleaned, headers, file_keys).withColumn("fields", split_fields("line"))
     # The header stays among the lines, so that a file without data still lists its columns.
     cells = split.select(
         *file_keys,
-        "names",
-        F.expr("line NOT IN ('', header) AS is_data"),
-        F.expr("posexplode_outer(IF(size(fields) = size(names), fields, NULL)) AS (place, field)"),
-    ).where("place IS NOT NULL")
+        "fields",
+        F.expr("size(fields) = size(names) AND line NOT IN ('', header) AS is_data"),
+        F.posexplode_outer("names").alias("place", "column_name"),
+    )
     has_value = F.expr("is_data AND field != ''")
     fitting = [
         F.when(F.bool_and(F.when(has_value, spells("field", kind))), kind) for kind in INFERRED_TYPES
     ]
     return summarize(
-        cells,
-        [*file_keys, F.expr("place + 1 AS column_no"), F.expr("names[place] AS column_name")],
+        define(cells, field="get(fields, place)", column_no="place + 1"),
+        [*file_keys, "column_no", "column_name"],
         inferred_type=F.coalesce(*fitting, F.lit("string")),
         value_count=F.count_if(has_value),
         empty_count="count_if(is_data AND field = '')",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratewake.functions.dates import BAND_DAYS_PER_MONTH, Alignment, horizon_band, month_diff
 from ratewake.functions.numbers import NEGLIGIBLE, percent_change, snap_to_zero, steady_mean
-from ratewake.operators.correlation import line_aggregates, with_line
+from ratewake.operators.correlation import line_aggregates, paired, with_line
 from ratewake.operators.index import SeriesIndex
 from ratewake.operators.joins import aggregate_bands, attach, band_join
 from ratewake.operators.rows import define, stack, summarize, with_each
@@ -60,7 +60,6 @@ def returns_after(
     align: Alignment,
     horizons: Sequence[int] = HORIZONS,
     carry_base: bool = False,
-    members: DataFrame | None = None,
 ) -> DataFrame:
     """One row per series, event and ``horizon``, where events lie in a table of their own.
 
@@ -69,9 +68,7 @@ def returns_after(
     ``later`` is the mean of the ``band_rows`` values from ``band_start`` to ``band_end``.
     """
     events = events.select(*event_index.keys, *event_index.order)
-    day, known = F.col(event_index.time), series.where(F.isnotnull(value))
-    if members is None:
-        members = series.select(*dict.fromkeys([*index.keys, *event_index.keys])).distinct()
+    day = F.col(event_index.time)
 
     # Horizon 0 finds the base. To carry it, each event looks back to the event before it, and
     # values older than every event are matched as if they were dated at the first one.
@@ -79,7 +76,7 @@ def returns_after(
     if carry_base:
         base_start = F.coalesce(F.lag(day).over(event_index.by_row()), day)
         first_events = summarize(events, event_index.keys, _first_event=F.min(day))
-        known = attach(known, first_events, event_index.keys, "inner")
+        series = attach(series, first_events, event_index.keys)
         matched_on = F.greatest(matched_on, "_first_event")
     start, end = horizon_band(day, F.col("horizon"), align)
     is_base = F.col("horizon") == 0
@@ -88,16 +85,16 @@ def returns_after(
         band_start=F.when(is_base, F.col("band_start")).otherwise(start),
         band_end=F.when(is_base, day).otherwise(end),
     )
+    known_on = F.when(F.isnotnull(value), F.col(index.time))
     measures = {
         "band_rows": F.count(value),
         "later": steady_mean(value),
-        "base_date": F.max(index.time),
-        "base": F.max_by(value, index.time),
+        "base_date": F.max(known_on),
+        "base": F.max_by(value, known_on),
     }
-    matched = known.withColumn("_matched_on", matched_on)
-    banded = aggregate_bands(
-        matched, SeriesIndex(index.keys, "_matched_on"), bands, event_index.keys, measures, members
-    )
+    matched = series.withColumn("_matched_on", matched_on)
+    matched_index = SeriesIndex(index.keys, "_matched_on")
+    banded = aggregate_bands(matched, matched_index, bands, event_index.keys, measures)
     reach = Window.unboundedPreceding if carry_base else Window.currentRow
     events_so_far = index.whole().orderBy(day).rangeBetween(reach, Window.currentRow)
     bases = {
@@ -118,7 +115,6 @@ def market_model(
     estimation_days: tuple[int, int] = (-365, -11),
     event_days: tuple[int, int] = (0, 10),
     min_days: int = 30,
-    members: DataFrame | None = None,
 ) -> DataFrame:
     """Per series and event, the return that the ``benchmark`` column does not explain.
 
@@ -135,15 +131,14 @@ def market_model(
     )
     distance = F.datediff(index.time, day)
     before, during = distance.between(*estimation_days), distance.between(*event_days)
-    x, y = F.col(benchmark), F.col(value)
+    x, y = paired(benchmark, value)
     measures = {
         **line_aggregates(F.when(before, x), F.when(before, y)),
-        "n_event": F.count_if(during),
+        "n_event": F.count(F.when(during, x)),
         "_event_x": F.sum(F.when(during, x)),
         "_event_y": F.sum(F.when(during, y)),
     }
-    paired = returns.where(x.isNotNull() & y.isNotNull())
-    lines = with_line(aggregate_bands(paired, index, bands, event_index.keys, measures, members))
+    lines = with_line(aggregate_bands(returns, index, bands, event_index.keys, measures))
     return define(
         lines,
         n_before="n",

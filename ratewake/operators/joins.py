@@ -24,7 +24,9 @@ _PLACEHOLDER_BUCKET = -(2**40)
 def attach(df: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Add the columns of ``lookup``, which has one row per ``on``.
 
-    With no ``on`` its only row reaches every row of ``df`` as a scalar subquery.
+    With no ``on`` its only row reaches every row of ``df`` as a scalar subquery. Prefer the left
+    join even where every row matches: Spark tends to overestimate an aggregate, and in an inner
+    join it may then broadcast ``df`` instead.
     """
     if on:
         return df.join(lookup, list(on), how)
@@ -116,20 +118,19 @@ def aggregate_bands(
     bands: DataFrame,
     on: Sequence[str],
     aggregates: Mapping[str, str | Column],
-    members: DataFrame | None = None,
 ) -> DataFrame:
     """Aggregate each series over each of the distinct ``bands`` that it shares ``on`` with.
 
-    A band without rows stays: every band also meets one all-null row per series, which counts
-    and means pass over. ``members`` lists the series, by default those that have a row.
+    A band without rows stays, at no second pass over the series: each series' first row brings an
+    all-null twin that meets every band, and that counts and means pass over.
     """
     identity = list(dict.fromkeys([*index.keys, *on]))
-    placeholders = series.select(*identity).distinct() if members is None else members
-    located = union_all(
-        [
-            series.withColumn("_bucket", _bucket(F.col(index.time))),
-            placeholders.select(*identity, F.lit(_PLACEHOLDER_BUCKET).alias("_bucket")),
-        ]
+    bucket, is_twin = _bucket(F.col(index.time)), F.col("_bucket") == _PLACEHOLDER_BUCKET
+    buckets = F.when(F.col("_row") == 1, F.array(bucket, F.lit(_PLACEHOLDER_BUCKET)))
+    located = (
+        series.withColumn("_row", F.row_number().over(index.by_row()))
+        .withColumn("_bucket", F.explode(buckets.otherwise(F.array(bucket))))
+        .withColumns({c: F.when(~is_twin, F.col(c)) for c in series.columns if c not in identity})
     )
     spread = _over_buckets(bands, F.col("band_start"), F.col("band_end"), _PLACEHOLDER_BUCKET)
     pairs = located.join(spread, [*on, "_bucket"]).where(F.isnull(index.time) | _in_band(index.time))

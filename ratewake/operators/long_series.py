@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratewake.operators.joins import attach
 from ratewake.operators.ranking import shuffle_partitions
 from ratewake.operators.rows import define, summarize
 from ratewake.sources.scratch import materialize
@@ -60,7 +61,7 @@ def _in_chunks(
     local = _local_sums(rows.repartitionById(chunks, "_chunk"), chunk, order, value, span)
     borrowed = f"aggregate(slice(_recent, 1, int({span} - row_no)), 0D, (total, v) -> total + v)"
     continued = define(
-        local.join(_carried(rows, keys, order, value, span), chunk),
+        attach(local, _carried(rows, keys, order, value, span), chunk),
         previous="IF(row_no = 1, get(_recent, 0), previous)",
         _moving_sum=f"_moving_sum + IF(row_no < {span}, {borrowed}, 0D)",
         _running_sum="_running_sum + _sum_before",

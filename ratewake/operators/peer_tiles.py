@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ratewake.operators.joins import attach
 from ratewake.operators.rows import define, summarize, top_rows
 
 # Stands for the correlation of two series that cannot be compared.
@@ -47,7 +48,7 @@ def best_matches(
             f"{own}_block": f"pmod(xxhash64(name, 'block'), {own}_blocks)",
             f"{other}_block": f"explode(sequence(0, {other}_blocks - 1))",
         }
-        return define(side.select(*on, "name", "months", "values").join(grid, list(on)), **tiles)
+        return define(attach(side.select(*on, "name", "months", "values"), grid, on), **tiles)
 
     def search(seeking: pa.Table, offered: pa.Table) -> pa.Table:
         return _search_tile(seeking, offered.sort_by("name"), count, min_shared)

@@ -46,9 +46,8 @@ def huber_lines(
         centre="avg(x)",
         height="percentile_approx(y, 0.5, 100)",
     ).where(f"varies AND n >= {min_rows}")
-    state = define(
-        groups, slope="0D", damping="0.1D", best="NULL", mean_loss="double('inf')", done="false"
-    )
+    start = {"slope": "0D", "damping": "0.1D", "best": "NULL", "mean_loss": "double('inf')"}
+    state = define(materialize(groups), **start, done="false")
     for _ in range(max_passes):
         state = materialize(_step(attach(state, _try_lines(points, state, keys, threshold), keys)))
         if state.where("NOT done").isEmpty():

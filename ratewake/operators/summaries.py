@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewake.operators.joins import attach_aggregates
-from ratewake.operators.rows import define, stack, summarize
+from ratewake.operators.rows import define, stack, summarize, union_all
 from ratewake.sources.scratch import materialize
 
 # A sketched quantile's rank is off by at most 1 / SKETCH_ACCURACY of the group's size.
@@ -83,11 +83,14 @@ def reconcile(
     keys = [*by, *on]
     lefts = left.select(*keys, F.col(value).alias("_left"), F.lit(True).alias("_in_left"))
     rights = right.select(*keys, F.col(value).alias("_right"), F.lit(True).alias("_in_right"))
+    # Grouping both sides together is a full join that needs no sort and matches null keys.
+    sides = {name: F.max(name) for name in ("_left", "_in_left", "_right", "_in_right")}
+    both = summarize(union_all([lefts, rights]), keys, **sides)
     gap = F.expr("abs(_left - _right)")
     if decimals is not None:
         gap = F.round(gap, decimals)
     return summarize(
-        lefts.join(rights, keys, "full").withColumn("_gap", gap),
+        both.withColumn("_gap", gap),
         by,
         left_only="count_if(_in_right IS NULL)",
         right_only="count_if(_in_left IS NULL)",

@@ -12,10 +12,9 @@ from ratewake.operators.events import drawdowns, event_windows, market_model, re
 from ratewake.operators.index import SeriesIndex
 from ratewake.operators.rows import summarize
 from ratewake.plans.cuts.events import load_cuts
-from ratewake.plans.prices.bars import BARS, dated_rows, load_bars
-from ratewake.plans.prices.returns import daily_returns, load_known_returns
+from ratewake.plans.prices.bars import BARS
+from ratewake.plans.prices.returns import daily_returns
 from ratewake.plans.rates.merged import load_listings
-from ratewake.sources.inputs import read_input
 
 MARKET_CUTS = SeriesIndex(("market",), "cut_date", ("rate_id",))
 
@@ -27,23 +26,17 @@ def _market_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_cuts(spark, data_dir).withColumnRenamed("rate_date", "cut_date")
 
 
-def _with_market(df: DataFrame, data_dir: str) -> DataFrame:
-    return df.join(load_listings(df.sparkSession, data_dir).drop("sector"), "symbol")
-
-
-def _priced_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    dated = dated_rows(read_input(spark, data_dir, "daily_prices"))
-    return _with_market(dated.select("symbol").distinct(), data_dir)
+def _listed_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily_returns(spark, data_dir).join(load_listings(spark, data_dir), "symbol")
 
 
 def _close_returns(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return returns_after(
-        _with_market(load_bars(spark, data_dir), data_dir),
+        _listed_returns(spark, data_dir),
         BARS,
         "close_price",
         _market_cuts(spark, data_dir),
         MARKET_CUTS,
-        members=_priced_symbols(spark, data_dir),
         **options,
     ).withColumnsRenamed({"base": "close_at_cut", "later": "close_later"})
 
@@ -77,26 +70,25 @@ def cut_returns_daily_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def abnormal_returns(spark: SparkSession, data_dir: str, benchmark: str = BENCHMARK) -> DataFrame:
     """Each symbol's return in the ten days after a cut, beyond what the benchmark explains."""
-    returns, is_benchmark = load_known_returns(spark, data_dir), F.col("symbol") == benchmark
+    is_benchmark = F.col("symbol") == benchmark
+    others = _listed_returns(spark, data_dir).where(~is_benchmark)
+    index = daily_returns(spark, data_dir).where(is_benchmark)
     # One symbol has one return per day, so the calendar bounds this broadcast.
-    index_returns = F.broadcast(
-        returns.where(is_benchmark).select("trade_date", F.col("daily_return").alias("index_return"))
-    )
+    index_returns = F.broadcast(index.selectExpr("trade_date", "daily_return AS index_return"))
     return market_model(
-        _with_market(returns.where(~is_benchmark), data_dir).join(index_returns, "trade_date"),
+        others.join(index_returns, "trade_date", "left"),
         BARS,
         "daily_return",
         "index_return",
         _market_cuts(spark, data_dir),
         MARKET_CUTS,
-        members=_priced_symbols(spark, data_dir).where(~is_benchmark),
     )
 
 
 def event_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per market, the mean daily return from ten bars before a cut to twenty bars after."""
     around = event_windows(
-        _with_market(daily_returns(spark, data_dir), data_dir),
+        _listed_returns(spark, data_dir),
         BARS,
         "daily_return",
         _market_cuts(spark, data_dir),
@@ -117,7 +109,7 @@ def event_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_cut_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The short-term risk after each cut: the deepest fall from a peak within six months."""
-    bars = _with_market(load_bars(spark, data_dir), data_dir)
+    bars = _listed_returns(spark, data_dir)
     return drawdowns(bars, BARS, "close_price", _market_cuts(spark, data_dir), MARKET_CUTS).select(
         "symbol",
         "cut_date",

@@ -50,7 +50,7 @@ def price_cards(bars: DataFrame, since: str = RETURN_SINCE) -> DataFrame:
     """Each symbol's last close, and its change from the month before and from ``since``."""
     counted_date = F.when(F.col("trade_date") >= since, F.col("trade_date"))
     month_ends = summarize(
-        bars.where("close_price IS NOT NULL"),
+        BARS.arrange(bars.where("close_price IS NOT NULL")),
         ["symbol", F.trunc("trade_date", "month").alias("month")],
         last_date="max(trade_date)",
         last_close="max_by(close_price, trade_date)",

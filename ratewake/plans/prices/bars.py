@@ -7,6 +7,7 @@ versions collapse inside the reading tasks, and from here on the calendar bounds
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewake.functions.columns import matches
 from ratewake.functions.dates import ISO_DAY, parse_date, shift_months, year_month
 from ratewake.functions.display import display_date
 from ratewake.functions.numbers import finite
@@ -35,7 +36,7 @@ _MAX_ORDERED_FILES = 100_000
 
 def dated_rows(feed: DataFrame) -> DataFrame:
     """The feed rows whose ``trade_date`` is a real day written ``yyyy-MM-dd``, now as a date."""
-    well_formed = feed.where(F.col("trade_date").rlike(ISO_DAY))
+    well_formed = feed.where(matches("trade_date", ISO_DAY))
     dated = well_formed.withColumn("trade_date", F.col("trade_date").try_cast("date"))
     return dated.where("trade_date IS NOT NULL")
 

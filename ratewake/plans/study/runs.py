@@ -1,6 +1,7 @@
 """The two variants of the study, each from CSV inputs to a folder of outputs."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -80,33 +81,38 @@ def run_full_study(spark: SparkSession, inputs: StudyInputs, out_dir: str) -> St
 
     The price files are parsed once. Outputs of an earlier run in ``out_dir`` are replaced.
     """
-    tables = _write_all(spark, out_dir, stored=inputs.read(spark))
+    tables = run_together(spark, **_writes(save_table, out_dir, **inputs.read(spark)))
     input_rows = _count_rows(spark, tables)
+    feed, listings, rates = tables.values()
 
-    bars = tables["daily_bars"] = store_bars(tables["daily_prices"], out_dir)
-    months = months_from_bars(bars)
-    merged = materialize(merge_rates(months, tables["instruments"], tables["policy_rates"]))
-    impact = published_impact(cut_impact(merged))
-    tables |= _write_all(
+    bars = tables["daily_bars"] = store_bars(feed, out_dir)
+    merged, tables["trend_cycle"] = run_together(
         spark,
+        merged=lambda: materialize(merge_rates(months_from_bars(bars), listings, rates)),
+        trend=lambda: save_table(weekly_trend(bars), out_dir, "trend_cycle"),
+    ).values()
+
+    impact = published_impact(cut_impact(merged))
+    exports = _writes(
+        export_csv,
         out_dir,
-        exported={
-            "merged_analysis": published_merged(merged),
-            "cut_forward_returns": impact,
-            "pearson_pairwise": rate_price_correlations(merged),
-            "regression_parameters": parameter_table(merged),
-        },
-        stored={
-            "spearman_pairwise": rate_price_correlations(merged, method="spearman"),
-            "regression_fit": fit_table(merged),
-            "regression_predictions": prediction_table(merged),
-            "cut_describe": describe_cuts(merged),
-            "trend_cycle": weekly_trend(bars),
-            "anova_by_change_type": anova_table(merged),
-            "tukey_pairs": tukey_table(merged),
-        },
+        merged_analysis=published_merged(merged),
+        cut_forward_returns=impact,
+        pearson_pairwise=rate_price_correlations(merged),
+        regression_parameters=parameter_table(merged),
     )
-    tables["cut_impact_report"] = write_impact_report(impact, out_dir)
+    stores = _writes(
+        save_table,
+        out_dir,
+        spearman_pairwise=rate_price_correlations(merged, method="spearman"),
+        regression_fit=fit_table(merged),
+        regression_predictions=prediction_table(merged),
+        cut_describe=describe_cuts(merged),
+        anova_by_change_type=anova_table(merged),
+        tukey_pairs=tukey_table(merged),
+    )
+    report = partial(write_impact_report, impact, out_dir)
+    tables |= run_together(spark, **exports, **stores, cut_impact_report=report)
     return StudyResult(tables, _digest(tables), input_rows)
 
 
@@ -120,9 +126,9 @@ def run_day_band_study(spark: SparkSession, inputs: StudyInputs, out_dir: str) -
     feed, listings, rates = sources.values()
     months = months_from_bars(bars_from_feed(feed), first=0.0)
     merged = materialize(merge_rates(months, listings, rates, first=0.0))
-    tables = _write_all(
-        spark, out_dir, day_band_tables(merged), stored={"cut_summary": summarize_cuts(merged)}
-    )
+    exports = _writes(export_csv, out_dir, **day_band_tables(merged))
+    stores = _writes(save_table, out_dir, cut_summary=summarize_cuts(merged))
+    tables = run_together(spark, **exports, **stores)
     return StudyResult(tables, headline(tables), input_rows)
 
 
@@ -169,18 +175,8 @@ def _digest(tables: dict[str, DataFrame]) -> DataFrame:
     return side_by_side(parts, by)
 
 
-def _write_all(
-    spark: SparkSession,
-    out_dir: str,
-    exported: dict[str, DataFrame] | None = None,
-    stored: dict[str, DataFrame] | None = None,
-) -> dict[str, DataFrame]:
-    writes = {
-        name: partial(write, rows, out_dir, name)
-        for write, tables in ((export_csv, exported), (save_table, stored))
-        for name, rows in (tables or {}).items()
-    }
-    return run_together(spark, **writes)
+def _writes(write: Callable, out_dir: str, **tables: DataFrame) -> dict[str, Callable]:
+    return {name: partial(write, rows, out_dir, name) for name, rows in tables.items()}
 
 
 def _count_rows(spark: SparkSession, tables: dict[str, DataFrame]) -> dict[str, int]:

@@ -7,11 +7,13 @@ from ratewake.functions.dates import Alignment
 from ratewake.functions.numbers import snap_to_zero
 from ratewake.functions.rates import is_cut
 from ratewake.operators.events import forward_returns
-from ratewake.operators.rows import define, stack, union_all
+from ratewake.operators.index import SeriesIndex
+from ratewake.operators.periods import period_stats
+from ratewake.operators.rows import define, stack, union_all, with_each
 from ratewake.operators.summaries import reconcile
 from ratewake.plans.cuts.forward import RETURNS
 from ratewake.plans.prices.bars import load_bars
-from ratewake.plans.prices.monthly import months_from_bars
+from ratewake.plans.prices.returns import with_daily_return
 from ratewake.plans.rates.merged import (
     OBSERVATIONS,
     load_listings,
@@ -23,6 +25,7 @@ from ratewake.plans.statistics.correlations import rate_price_correlations
 from ratewake.plans.statistics.regressions import RATE_MODEL
 from ratewake.plans.study.runs import day_band_tables, headline
 from ratewake.sources.scratch import materialize
+from ratewake.sources.together import run_together
 
 _MONTHLY_MEASURES = ("avg_daily_return", "volatility", "monthly_change")
 
@@ -31,16 +34,17 @@ def compare_variants(
     bars: DataFrame, listings: DataFrame, rates: DataFrame, tolerance: float = 0.01
 ) -> DataFrame:
     """Per symbol and measure, compare the full study (left) with the day-band variant (right)."""
-    # In one plan, the two merged tables share the scan and the shuffles of the bars.
-    variants = [
-        merge_rates(months_from_bars(bars, first), listings, rates, first).withColumn(
-            "zero_start", F.lit(first is not None)
-        )
-        for first in (None, 0.0)
-    ]
-    both = materialize(union_all(variants).drop("total_volume"))
-    left = _measures(both.where("NOT zero_start"), "month_start", "pairwise")
-    right = _measures(both.where("zero_start"), "day_band", "listwise")
+    months = materialize(_months_of_both_variants(bars))
+
+    def measures(first: float | None, align: Alignment, missing: str) -> DataFrame:
+        own = months.where(F.col("first").eqNullSafe(first))
+        return _measures(materialize(merge_rates(own, listings, rates, first)), align, missing)
+
+    left, right = run_together(
+        bars.sparkSession,
+        full=lambda: measures(None, "month_start", "pairwise"),
+        day_band=lambda: measures(0.0, "day_band", "listwise"),
+    ).values()
     compared = reconcile(left, right, "value", ["symbol", "measure"], ["item"], tolerance)
     return define(
         compared,
@@ -49,6 +53,14 @@ def compare_variants(
     ).drop("left_only", "right_only", "matched", "null_mismatches")
 
 
+def _months_of_both_variants(bars: DataFrame) -> DataFrame:
+    """The monthly statistics under each value of ``first``, from one pass over the bars."""
+    doubled = with_each(with_daily_return(bars), "first", [None, 0.0])
+    returns = define(doubled, daily_return="IF(prev_close IS NULL, first, daily_return)")
+    index = SeriesIndex(("symbol", "first"), "trade_date")
+    return period_stats(returns, index, "close_price", "daily_return", "volume").drop("total_volume")
+
+
 def _measures(merged: DataFrame, align: Alignment, missing: str) -> DataFrame:
     """A variant's results as rows of symbol, measure, item and value."""
     values = {name: F.col(name) for name in _MONTHLY_MEASURES}
