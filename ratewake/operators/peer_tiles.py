@@ -1,8 +1,8 @@
 """Correlating blocks of monthly series with each other, as matrix products inside tasks.
 
 A *series table* has one row per series: ``group``, ``name``, and the arrays ``months`` and
-``values``. Spark cuts the work into tiles of bounded size, and only each series' few best matches
-leave a tile, so pairs never become rows.
+``values``, the values centred near zero. Spark cuts the work into tiles of bounded size, and only
+each series' few best matches leave a tile, so pairs never become rows.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -20,8 +20,11 @@ from ratewake.operators.rows import define, summarize, top_rows
 # Stands for the correlation of two series that cannot be compared.
 NO_MATCH = -2.0
 
-# Rows correlated at a time, so that the intermediate matrices stay in the processor's cache.
-SLAB_ROWS = 128
+# Pairs correlated at a time, so that the intermediate matrices stay in the processor's cache.
+_SLAB_PAIRS = 128_000
+
+# A series is constant where its spread is below this share of its raw sum of squares.
+_CONSTANT = 1e-13
 
 _FOUND = ["group", "name", "peer", "n", "r"]
 
@@ -93,38 +96,42 @@ def correlation_slabs(
     """Yield ``(rows, n, r)``: some rows of ``left`` against all of ``right`` on shared months."""
 
     def prepared(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        centred = np.nan_to_num(matrix - np.nanmedian(matrix, axis=1, keepdims=True))
-        return 1.0 - np.isnan(matrix), centred, centred**2
+        gaps = np.isnan(matrix)
+        values = np.where(gaps, 0.0, matrix)
+        return 1.0 - gaps, values, values**2
 
-    if not len(left) or not len(right):
+    if not len(right):
         return
-    left_parts, (y_known, y, y_squared) = prepared(left), (part.T for part in prepared(right))
-    for start in range(0, len(left), SLAB_ROWS):
-        rows = np.arange(start, min(start + SLAB_ROWS, len(left)))
-        x_known, x, x_squared = (part[rows] for part in left_parts)
+    y_known, y, y_squared = prepared(np.ascontiguousarray(right.T))
+    height = max(1, _SLAB_PAIRS // len(right))
+    for start in range(0, len(left), height):
+        rows = np.arange(start, min(start + height, len(left)))
+        x_known, x, x_squared = prepared(left[rows])
         n, x_sum, y_sum = x_known @ y_known, x @ y_known, x_known @ y
         x_raw, y_raw = n * (x_squared @ y_known), n * (x_known @ y_squared)
         x_spread, y_spread = x_raw - x_sum**2, y_raw - y_sum**2
-        comparable = (n >= min_shared) & (x_spread > 1e-13 * x_raw) & (y_spread > 1e-13 * y_raw)
         with np.errstate(invalid="ignore", divide="ignore"):
             r = (n * (x @ y) - x_sum * y_sum) / np.sqrt(x_spread * y_spread)
-        yield rows, n, np.where(comparable, r, NO_MATCH)
+        constant = (x_spread <= _CONSTANT * x_raw) | (y_spread <= _CONSTANT * y_raw)
+        np.putmask(r, constant | (n < min_shared), NO_MATCH)
+        yield rows, n, r
 
 
 def _search_tile(seekers: pa.Table, candidates: pa.Table, count: int, min_shared: int) -> pa.Table:
     _, left, right = to_matrices(seekers, candidates)
     itself = pc.index_in(seekers["name"], candidates["name"].combine_chunks())
     itself = itself.fill_null(-1).to_numpy()
-    chosen = [np.empty((2, 0), dtype=int)]
+    chosen = np.full((len(left), count), -1)
     for rows, _, r in correlation_slabs(left, right, min_shared):
+        within, own = np.arange(len(rows)), itself[rows]
+        r[within[own >= 0], own[own >= 0]] = NO_MATCH
         # Equal series must tie exactly, so that the first of them, the earlier name, is taken.
-        r = np.where(itself[rows, None] == np.arange(len(right)), NO_MATCH, r.round(11))
-        within = np.arange(len(rows))
-        for _ in range(count):
+        r.round(11, out=r)
+        for place in range(count):
             best = r.argmax(axis=1)
-            chosen.append(np.array([rows, best])[:, r[within, best] > NO_MATCH])
+            chosen[rows, place] = np.where(r[within, best] > NO_MATCH, best, -1)
             r[within, best] = NO_MATCH
-    seeker, candidate = np.hstack(chosen)
+    seeker, candidate = np.nonzero(chosen >= 0)[0], chosen[chosen >= 0]
     n, r = _exact_correlations(left[seeker], right[candidate])
     found = seekers.select(["group", "name"]).take(seeker)
     return pa.table([*found.columns, candidates["name"].take(candidate), n, r], _FOUND)
@@ -134,7 +141,10 @@ def _exact_correlations(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.nd
     """Row by row, centred on the shared months, which the matrix products cannot do."""
     shared = ~np.isnan(x + y)
     n = shared.sum(axis=1)
-    x, y = (np.where(shared, v - v.sum(axis=1, where=shared)[:, None] / n[:, None], 0) for v in (x, y))
-    # A running sum adds in one fixed order, whatever other months the tile happens to hold.
-    xy, xx, yy = (np.cumsum(v, axis=1)[:, -1:].ravel() for v in (x * y, x * x, y * y))
-    return n, np.clip(xy / np.sqrt(xx * yy), -1, 1)
+
+    def totals(terms: np.ndarray) -> np.ndarray:
+        # A running sum adds in one fixed order, whatever other months the tile happens to hold.
+        return np.cumsum(np.where(shared, terms, 0.0), axis=1)[:, -1:].ravel()
+
+    x, y = x - (totals(x) / n)[:, None], y - (totals(y) / n)[:, None]
+    return n, np.clip(totals(x * y) / np.sqrt(totals(x * x) * totals(y * y)), -1, 1)

@@ -18,10 +18,10 @@ from ratewake.operators.peer_tiles import (
 from ratewake.operators.rows import complete_cases, define, summarize
 from ratewake.sources.scratch import materialize
 
-# A large group has one cell per square root of its size, up to this many. With the series sampled
-# per cell, that bounds the one task which learns a group's cells.
-_MAX_CELLS = 4096
-_SAMPLE_PER_CELL = 60
+# A large group has cells of half a block, up to this many. With the series sampled per cell, that
+# bounds the one task which learns a group's cells.
+_MAX_CELLS = 2048
+_SAMPLE_PER_CELL = 100
 _LEARNING_PASSES = 6
 
 # Series per large group whose true peers are found, to measure how far the search must reach.
@@ -55,6 +55,7 @@ class PeerSearch:
             complete_cases(df, [value]).dropna(subset=list(groups)),
             [name, *groups],
             points=points,
+            middle=F.median(value),
             varies=F.min(value) < F.max(value),
         ).where(f"varies AND size(points) >= {self.min_shared}")
         series = materialize(
@@ -62,7 +63,7 @@ class PeerSearch:
                 F.struct(*groups).alias("group"),
                 F.col(name).alias("name"),
                 F.col("points.m").alias("months"),
-                F.col("points.v").cast("array<double>").alias("values"),
+                F.expr("transform(points.v, v -> v - middle)").alias("values"),
             )
         )
         sizes = summarize(series, ["group"], members="count(*)")
@@ -81,7 +82,7 @@ class PeerSearch:
     def _by_cells(self, series: DataFrame, large: DataFrame) -> DataFrame:
         groups = define(
             large,
-            cells=f"least(ceil(sqrt(members)), {_MAX_CELLS})",
+            cells=f"least(ceil(2 * members / {self.block}), {_MAX_CELLS})",
             blocks=f"ceil(members / {self.block})",
         )
         series = series.join(groups, "group")

@@ -61,7 +61,7 @@ class LatestSnapshotJob(StreamJob):
 
     def absorb(self, batch: DataFrame) -> None:
         columns = [*BAR_KEYS, "feed_id", "close_price"]
-        cards = self.cards.read()
+        cards = self.cards.read().join(batch.select("symbol").distinct(), "symbol", "left_semi")
         sides = [
             {"trade_date": f"{s}_date", "feed_id": f"{s}_feed_id", "close_price": f"{s}_close"}
             for s in ("last", "prev")
