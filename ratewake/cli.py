@@ -7,7 +7,12 @@ from collections.abc import Sequence
 
 from ratewake.plans.catalog import results
 from ratewake.plans.rates.merged import load_listings
-from ratewake.plans.study.runs import StudyInputs, run_day_band_study, run_full_study
+from ratewake.plans.study.runs import (
+    SingleIndexInputs,
+    StudyInputs,
+    run_day_band_study,
+    run_full_study,
+)
 from ratewake.plans.study.stages import run_stages
 from ratewake.session import build_session
 from ratewake.sources.files import export_csv, export_json
@@ -51,9 +56,11 @@ def _run(arguments: argparse.Namespace) -> None:
 
 
 def _study(arguments: argparse.Namespace) -> None:
-    inputs = StudyInputs(
-        arguments.prices, arguments.instruments, arguments.rates, arguments.split_prices
-    )
+    prices, rates = arguments.prices, arguments.rates
+    if arguments.instruments:
+        inputs = StudyInputs(prices, arguments.instruments, rates, arguments.split_prices)
+    else:
+        inputs = SingleIndexInputs(prices, rates, arguments.rate_column)
     study = STUDIES[arguments.variant](build_session(), inputs, arguments.out)
     export_csv(study.summary, arguments.out, f"summary_{arguments.variant.replace('-', '_')}")
 
@@ -101,8 +108,10 @@ def _parser() -> argparse.ArgumentParser:
 
     study = writing_command("study", _study, "run the whole study from CSV files")
     study.add_argument("--variant", choices=STUDIES, default="full")
-    for table in ("prices", "instruments", "rates"):
+    for table in ("prices", "rates"):
         study.add_argument(f"--{table}", required=True, help=f"CSV file or folder of the {table}")
+    study.add_argument("--instruments", help="without it, the two files describe a single index")
+    study.add_argument("--rate-column", default="Policy_Rate", help="a single index's rate heading")
     study.add_argument(
         "--split-prices", action="store_true", help="no price field holds a line break"
     )

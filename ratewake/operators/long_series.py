@@ -1,10 +1,11 @@
 """Running statistics of series that no calendar bounds, such as an index that ticks all day."""
 
-from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratewake.operators.index import SeriesIndex
 from ratewake.operators.joins import attach
 from ratewake.operators.ranking import shuffle_partitions
 from ratewake.operators.rows import define, summarize
@@ -15,8 +16,7 @@ STATISTICS = ("row_no", "previous", "moving_mean", "running_mean")
 
 def running_statistics(
     df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
+    index: SeriesIndex,
     value: str,
     span: int = 30,
     split_above: int = 200_000,
@@ -25,43 +25,44 @@ def running_statistics(
     """Give each distinct row its ``STATISTICS`` along its series.
 
     They are its number from 1, the value before it, the mean of the last ``span`` values and the
-    mean of all so far. ``value`` must not be null, and ``order`` must leave no ties but copies.
+    mean of all so far. A date may have any number of rows, which ``index.tie_break`` must tell
+    apart unless they are copies. ``value`` must not be null.
 
     A series of up to ``split_above`` rows is done in one task. A longer one is cut into
     consecutive chunks, by default one per shuffle partition, which are done side by side and
     then corrected by a short summary of the chunks before them. The results are the same.
     """
-    keys = list(keys)
+    keys = list(index.keys)
     long_keys = materialize(df.groupBy(*keys).count().where(F.col("count") > split_above))
     if long_keys.isEmpty():
-        return _in_one_task(df, keys, order, value, span)
+        return _in_one_task(df, index, value, span)
     if not keys:
-        return _in_chunks(df, keys, order, value, span, chunks)
-    short = _in_one_task(df.join(long_keys, keys, "left_anti"), keys, order, value, span)
-    long = _in_chunks(df.join(long_keys, keys, "left_semi"), keys, order, value, span, chunks)
+        return _in_chunks(df, index, value, span, chunks)
+    short = _in_one_task(df.join(long_keys, keys, "left_anti"), index, value, span)
+    long = _in_chunks(df.join(long_keys, keys, "left_semi"), index, value, span, chunks)
     return short.unionByName(long)
 
 
-def _in_one_task(
-    df: DataFrame, keys: list[str], order: Sequence[str], value: str, span: int
-) -> DataFrame:
+def _in_one_task(df: DataFrame, index: SeriesIndex, value: str, span: int) -> DataFrame:
     # Partitioning first lets the removal of copies and the window share one shuffle.
-    rows = (df.repartition(*keys) if keys else df).distinct()
-    return _means(_local_sums(rows, keys, order, value, span), span).select(*df.columns, *STATISTICS)
+    together = df.repartition(shuffle_partitions(df), *index.keys) if index.keys else df
+    sums = _local_sums(index.arrange(together.distinct()), index, value, span)
+    return _means(sums, span).select(*df.columns, *STATISTICS)
 
 
 def _in_chunks(
-    df: DataFrame, keys: list[str], order: Sequence[str], value: str, span: int, chunks: int | None
+    df: DataFrame, index: SeriesIndex, value: str, span: int, chunks: int | None
 ) -> DataFrame:
     chunks = chunks or shuffle_partitions(df)
-    ranged = df.distinct().repartitionByRange(chunks, *keys, *order)
-    # Stored, because every reader below must see the same sampled chunk boundaries.
-    rows = materialize(ranged.withColumn("_chunk", F.spark_partition_id()))
-    chunk = [*keys, "_chunk"]
-    local = _local_sums(rows.repartitionById(chunks, "_chunk"), chunk, order, value, span)
+    ranged = df.distinct().repartitionByRange(chunks, *index.keys, *index.order)
+    dealt = ranged.withColumn("_chunk", F.spark_partition_id()).repartitionById(chunks, "_chunk")
+    chunk = replace(index, keys=(*index.keys, "_chunk"))
+    near_end = F.lead(value, span).over(chunk.by_row()).isNull()
+    # Stored, because both readers below must see the same sampled chunk boundaries.
+    local = materialize(_local_sums(dealt, chunk, value, span, _near_end=near_end))
     borrowed = f"aggregate(slice(_recent, 1, int({span} - row_no)), 0D, (total, v) -> total + v)"
     continued = define(
-        attach(local, _carried(rows, keys, order, value, span), chunk),
+        attach(local, materialize(_carried(local, index, value, span)), chunk.keys),
         previous="IF(row_no = 1, get(_recent, 0), previous)",
         _moving_sum=f"_moving_sum + IF(row_no < {span}, {borrowed}, 0D)",
         _running_sum="_running_sum + _sum_before",
@@ -70,22 +71,21 @@ def _in_chunks(
     return _means(continued, span).select(*df.columns, *STATISTICS)
 
 
-def _carried(
-    rows: DataFrame, keys: list[str], order: Sequence[str], value: str, span: int
-) -> DataFrame:
+def _carried(local: DataFrame, index: SeriesIndex, value: str, span: int) -> DataFrame:
     """Per chunk, the count, sum and last ``span`` values, newest first, of all rows before it."""
-    chunk = [*keys, "_chunk"]
-    totals = summarize(rows, chunk, _rows="count(*)", _sum=F.sum(value))
-    newest_first = Window.partitionBy(*chunk).orderBy(*map(F.desc, order))
-    last_rows = rows.withColumn("_age", F.row_number().over(newest_first)).where(f"_age <= {span}")
-    tail = F.sort_array(F.collect_list(F.struct("_age", value)))[value]
-    summaries = totals.join(summarize(last_rows, chunk, _tail=tail), chunk)
-
-    in_order = Window.partitionBy(*keys).orderBy("_chunk")
+    summaries = summarize(
+        local.where("_near_end"),
+        [*index.keys, "_chunk"],
+        _rows="max(row_no)",
+        _sum="max_by(_running_sum, row_no)",
+        _tail=F.sort_array(F.collect_list(F.struct("row_no", value)), asc=False)[value],
+    )
+    in_order = index.whole().orderBy("_chunk")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     tails = F.collect_list("_tail").over(in_order.rowsBetween(-span, -1))
     return summaries.select(
-        *chunk,
+        *index.keys,
+        "_chunk",
         F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_rows_before"),
         F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_sum_before"),
         F.slice(F.flatten(F.reverse(tails)), 1, span).alias("_recent"),
@@ -93,20 +93,18 @@ def _carried(
 
 
 def _local_sums(
-    rows: DataFrame, group: list[str], order: Sequence[str], value: str, span: int
+    rows: DataFrame, index: SeriesIndex, value: str, span: int, **more: Column
 ) -> DataFrame:
-    ordered = Window.partitionBy(*group).orderBy(*order)
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, 0)
     return define(
         rows,
-        row_no=F.count("*").over(so_far),
-        previous=F.lag(value).over(ordered),
-        _moving_sum=F.sum(value).over(ordered.rowsBetween(1 - span, 0)),
-        _running_sum=F.sum(value).over(so_far),
+        row_no=F.count("*").over(index.so_far()),
+        previous=F.lag(value).over(index.by_row()),
+        _moving_sum=F.sum(value).over(index.by_row().rowsBetween(1 - span, 0)),
+        _running_sum=F.sum(value).over(index.so_far()),
+        **more,
     )
 
 
 def _means(sums: DataFrame, span: int) -> DataFrame:
-    return define(
-        sums, moving_mean=f"_moving_sum / least(row_no, {span})", running_mean="_running_sum / row_no"
-    )
+    moving = f"_moving_sum / least(row_no, {span})"
+    return define(sums, moving_mean=moving, running_mean="_running_sum / row_no")

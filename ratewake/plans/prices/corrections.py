@@ -3,18 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewake.operators.rows import latest_per_key
+from ratewake.operators.rows import define, latest_per_key
 from ratewake.plans.prices.bars import BAR_KEYS, BAR_VALUES, load_bars, with_finite_prices
 from ratewake.plans.prices.monthly import MONTH_STATS_SCHEMA, months_from_bars, published_months
 from ratewake.sources.inputs import BAR_VALUES_SCHEMA, read_input
 from ratewake.sources.keyed_table import KeyedTable
 from ratewake.sources.scratch import output_folder
 
+# The correction_id of a bar as the feed sent it, which every real correction beats.
+_UNCORRECTED = -(2**63)
+
 
 def corrected_bars_table(spark: SparkSession, library: str) -> KeyedTable:
     """The stored bars. ``origin`` is ``feed``, ``updated`` or ``inserted``."""
-    schema = f"symbol string, trade_date date, {BAR_VALUES_SCHEMA}, origin string"
-    return KeyedTable(spark, library, "corrected_bars", schema, BAR_KEYS)
+    schema = (
+        f"symbol string, trade_date date, {BAR_VALUES_SCHEMA}, origin string, correction_id bigint"
+    )
+    return KeyedTable(spark, library, "corrected_bars", schema, BAR_KEYS, newest=["correction_id"])
 
 
 def corrected_months_table(spark: SparkSession, library: str) -> KeyedTable:
@@ -25,19 +30,19 @@ def corrected_months_table(spark: SparkSession, library: str) -> KeyedTable:
 
 def store_feed_bars(table: KeyedTable, bars: DataFrame) -> DataFrame:
     """Start the table anew from the uncorrected bars."""
-    return table.replace(bars.withColumn("origin", F.lit("feed")))
+    return table.replace(define(bars, origin=F.lit("feed"), correction_id=F.lit(_UNCORRECTED)))
 
 
 def merge_corrections(table: KeyedTable, corrections: DataFrame) -> DataFrame:
     """Apply the last correction of each bar, and return the changes written.
 
     A correction withdraws a bar, or gives all its values, nulls too. Only the corrected bars are
-    written, and merging the same corrections again changes nothing.
+    written, and corrections may be merged in any number of lots, in any order, and more than once.
     """
     messages = corrections.select(*BAR_KEYS, "correction_id", "is_delete", *BAR_VALUES)
     in_force = with_finite_prices(latest_per_key(messages, BAR_KEYS, ["correction_id"]))
     from_feed = (
-        table.read()
+        table.read(with_deleted=True)
         .where("origin != 'inserted'")
         .join(corrections, list(BAR_KEYS), "left_semi")
         .select(*BAR_KEYS, F.lit("updated").alias("origin"))
@@ -64,7 +69,7 @@ def apply_price_corrections(
     bars = corrected_bars_table(spark, output_folder(spark, out_dir))
     store_feed_bars(bars, load_bars(spark, data_dir))
     merge_corrections(bars, read_input(spark, data_dir, "price_corrections"))
-    return bars.read()
+    return bars.read().drop("correction_id")
 
 
 def refresh_monthly_stats(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ratewake.functions.numbers import finite, percent_change
 from ratewake.operators.correlation import RANK_DECIMALS
+from ratewake.operators.index import SeriesIndex
 from ratewake.operators.long_series import running_statistics
 from ratewake.operators.ranking import average_ranks
 from ratewake.operators.rows import top_rows
@@ -12,6 +13,8 @@ from ratewake.operators.series import exponential_mean, lead_change, pct_change
 from ratewake.plans.prices.bars import BAR_KEYS, BARS, dated_rows, load_bars
 from ratewake.sources.inputs import read_input
 
+UPDATES = SeriesIndex(("symbol",), "trade_date", ("feed_id",))
+
 # About one, three and six months, counted in trading days.
 LEAD_BARS = (21, 63, 126)
 
@@ -71,8 +74,9 @@ def return_average_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def update_series_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change, moving average and running mean over every price update, superseded ones too."""
     feed = dated_rows(read_input(spark, data_dir, "daily_prices"))
-    updates = feed.where(finite("close_price").isNotNull()).select(*BAR_KEYS, "feed_id", "close_price")
-    running = running_statistics(updates, ["symbol"], ["trade_date", "feed_id"], "close_price", 30)
+    priced = feed.where(finite("close_price").isNotNull())
+    updates = priced.select(*BAR_KEYS, "feed_id", "close_price")
+    running = running_statistics(updates, UPDATES, "close_price", span=30)
     return running.select(
         "feed_id",
         "symbol",

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewake.functions.columns import quoted
 from ratewake.functions.rates import is_cut
 from ratewake.operators.joins import side_by_side
 from ratewake.operators.regression import coefficients, goodness_of_fit
@@ -18,7 +19,7 @@ from ratewake.plans.cuts.report import write_impact_report
 from ratewake.plans.prices.bars import bars_from_feed, store_bars
 from ratewake.plans.prices.monthly import months_from_bars
 from ratewake.plans.prices.trends import weekly_trend
-from ratewake.plans.rates.merged import clean_rates, merge_rates, published_merged
+from ratewake.plans.rates.merged import RATE_VALUES, clean_rates, merge_rates, published_merged
 from ratewake.plans.statistics.correlations import (
     listwise_correlations,
     rate_effect_r,
@@ -67,6 +68,46 @@ class StudyInputs:
         )
 
 
+@dataclass(frozen=True)
+class SingleIndexInputs:
+    """One index and one central bank, as two plain CSV files in the layout they are published in.
+
+    Prices need ``Date``, ``Close`` and ``Volume``. Rates need ``Date``, the ``rate_column``,
+    ``Rate_Change``, ``Change_Type`` and ``Basis_Points``. Of two price lines for one date the
+    later counts.
+    """
+
+    prices: str
+    rates: str
+    rate_column: str = "Policy_Rate"
+    name: str = "INDEX"
+
+    def read(self, spark: SparkSession) -> dict[str, DataFrame]:
+        """The same three tables as ``StudyInputs``, with ``name`` as both symbol and market."""
+        name, line = F.lit(self.name), F.monotonically_increasing_id()
+        feed = read_csv(spark, self.prices, "Date string, Close double, Volume bigint").select(
+            line.alias("feed_id"),
+            name.alias("symbol"),
+            F.col("Date").alias("trade_date"),
+            *[F.lit(None).cast("double").alias(f"{part}_price") for part in ("open", "high", "low")],
+            F.col("Close").alias("close_price"),
+            F.col("Volume").alias("volume"),
+        )
+        rate_columns = (
+            f"Date date, {quoted(self.rate_column)} double, Rate_Change double, "
+            "Change_Type string, Basis_Points int"
+        )
+        rates = read_csv(spark, self.rates, rate_columns).toDF("rate_date", *RATE_VALUES)
+        return {
+            "daily_prices": feed,
+            "instruments": spark.range(1).select(name.alias("symbol"), name.alias("market")),
+            "policy_rates": clean_rates(rates).withColumns({"rate_id": line, "market": name}),
+        }
+
+
+Inputs = StudyInputs | SingleIndexInputs
+
+
 @dataclass(frozen=True)
 class StudyResult:
     """A run's outputs as written, its one-row-per-symbol summary and its input row counts."""
@@ -76,7 +117,7 @@ class StudyResult:
     input_rows: dict[str, int]
 
 
-def run_full_study(spark: SparkSession, inputs: StudyInputs, out_dir: str) -> StudyResult:
+def run_full_study(spark: SparkSession, inputs: Inputs, out_dir: str) -> StudyResult:
     """Run the fuller study: calendar-month horizons, pairwise and rank correlation, ANOVA, trend.
 
     The price files are parsed once. Outputs of an earlier run in ``out_dir`` are replaced.
@@ -116,7 +157,7 @@ def run_full_study(spark: SparkSession, inputs: StudyInputs, out_dir: str) -> St
     return StudyResult(tables, _digest(tables), input_rows)
 
 
-def run_day_band_study(spark: SparkSession, inputs: StudyInputs, out_dir: str) -> StudyResult:
+def run_day_band_study(spark: SparkSession, inputs: Inputs, out_dir: str) -> StudyResult:
     """Run the second variant: first changes of 0, day-band horizons and listwise correlation.
 
     Outputs of an earlier run in ``out_dir`` are replaced.

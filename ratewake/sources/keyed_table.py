@@ -54,13 +54,14 @@ class KeyedTable:
         """Whether any write has been completed."""
         return bool(self._live_segments())
 
-    def read(self) -> DataFrame:
-        """The table as of now; empty before the first write."""
+    def read(self, with_deleted: bool = False) -> DataFrame:
+        """The table as of now, empty before the first write; on request with its deletions."""
         segments = self._live_segments()
         if not segments:
             nulls = F.lit(None).cast(f"struct<{self._schema}>").alias("row")
             return self._spark.range(0).select(nulls).select("row.*").limit(0)
-        return self._resolve(segments).where(~F.col(IS_DELETE)).select(*self._columns)
+        rows = self._resolve(segments)
+        return (rows if with_deleted else rows.where(~F.col(IS_DELETE))).select(*self._columns)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows``, one per key, the whole table. Returns them as stored."""
@@ -103,6 +104,9 @@ class KeyedTable:
     def _path(self, segment: str) -> str:
         return child_path(self._folder.path, segment)
 
+    def _sizes(self, segments: Sequence[str]) -> list[int]:
+        return [self._folder.child(name).size() for name in segments]
+
     def _scan(self, segments: Sequence[str]) -> DataFrame:
         schema = f"{self._schema}, {IS_DELETE} boolean, segment_no bigint"
         return self._spark.read.schema(schema).parquet(*map(self._path, segments))
@@ -111,14 +115,16 @@ class KeyedTable:
         """The winning row of each key, deletions included."""
         if len(segments) == 1:
             return self._scan(segments)
+        order = self._newest or ["segment_no"]
+        base_size, *change_sizes = self._sizes(segments)
+        if 4 * sum(change_sizes) > base_size:
+            return latest_per_key(self._scan(segments), self._keys, order)
+        # Few changes are joined to the base where it lies, so that it need not be shuffled.
+        base, changes = self._scan(segments[:1]), self._scan(segments[1:])
+        untouched = base.join(changes, self._keys, "left_anti")
         if self._newest:
-            return latest_per_key(self._scan(segments), self._keys, self._newest)
-        # Small changes are joined where the base lies, and the base is not shuffled.
-        changes = self._scan(segments[1:])
-        untouched = self._scan(segments[:1]).join(changes, self._keys, "left_anti")
-        if len(segments) > 2:
-            changes = latest_per_key(changes, self._keys, ["segment_no"])
-        return untouched.unionByName(changes)
+            changes = changes.unionByName(base.join(changes, self._keys, "left_semi"))
+        return untouched.unionByName(latest_per_key(changes, self._keys, order))
 
     def _commit(self, rows: DataFrame, supersedes_from: int | None = None) -> DataFrame:
         number = max(map(_number, self._segments()), default=0) + 1
@@ -137,7 +143,7 @@ class KeyedTable:
         segments = self._live_segments()
         if len(segments) < self._max_segments:
             return
-        sizes = [self._folder.child(name).size() for name in segments]
+        sizes = self._sizes(segments)
         outgrown = (i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :]))
         self._fold(segments[next(outgrown, -2) :])
 

@@ -1,14 +1,13 @@
 """What all streaming jobs share: sources, the micro-batch loop and pruning by date."""
 
 from abc import ABC, abstractmethod
-from functools import reduce
 from itertools import pairwise
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from ratewake.functions.columns import quoted
 from ratewake.sources.folders import child_path
 from ratewake.sources.inputs import SCHEMAS
 
@@ -49,9 +48,11 @@ def covering_dates(changes: DataFrame, column: str, whole_months: bool = False)
     spans = sorted(map(tuple, changes.select(*ends).distinct().collect()))
     by_gap = sorted(range(1, len(spans)), key=lambda i: spans[i - 1][1] - spans[i][0])
     breaks = [i for i in by_gap[: _MAX_RANGES - 1] if (spans[i][0] - spans[i - 1][1]).days > 1]
-    runs = pairwise(sorted({0, *breaks, len(spans)}))
-    ranges = [F.col(column).between(spans[first][0], spans[end - 1][1]) for first, end in runs]
-    return reduce(or_, ranges, F.lit(False))
+    ranges = [
+        f"{quoted(column)} BETWEEN DATE '{spans[first][0]}' AND DATE '{spans[end - 1][1]}'"
+        for first, end in pairwise(sorted({0, *breaks, len(spans)}))
+    ]
+    return F.expr(" OR ".join(ranges) or "false")
 
 
 class StreamJob(ABC):

@@ -10,16 +10,21 @@ from ratewake.cli import main
 from ratewake.plans.cuts.report import cut_impact_report
 from ratewake.plans.imports.files import import_price_files, store_rate_files
 from ratewake.plans.prices import corrections
-from ratewake.plans.prices.bars import daily_bars, ordered_history_export
+from ratewake.plans.prices.bars import daily_bars, load_bars, ordered_history_export
 from ratewake.plans.rates import revisions
 from ratewake.plans.rates.merged import load_listings
-from ratewake.plans.study.runs import StudyInputs, run_day_band_study, run_full_study
+from ratewake.plans.study.runs import (
+    SingleIndexInputs,
+    StudyInputs,
+    run_day_band_study,
+    run_full_study,
+)
 from ratewake.plans.study.stages import run_stages
 from ratewake.sources.files import MissingColumnsError, export_csv
 from ratewake.sources.inputs import read_input
 from ratewake.sources.tables import load_table, save_table
 from tests.awkward_market import BAD_DATES
-from tests.support import assert_same_rows, defined
+from tests.support import assert_same_rows, column, defined
 
 
 def files_in(folder: Path) -> set[Path]:
@@ -77,10 +82,20 @@ def test_corrections_rewrite_little_and_can_be_merged_again(spark, awkward_data,
     months = corrections.corrected_months_table(spark, tmp_path)
     changes = corrections.merge_corrections(bars, read_input(spark, awkward_data, "price_corrections"))
     assert corrections.refresh_months(months, bars.read(), changes).count() == 0
-    assert_same_rows(bars.read(), defined("apply_price_corrections", awkward_data))
     assert_same_rows(months.read(), defined("refresh_monthly_stats", awkward_data))
 
 
+@pytest.mark.parametrize("lots", [((1, 3), (2, 4)), ((2, 4), (1, 3))])
+def test_corrections_may_come_in_any_order(spark, awkward_data, tmp_path, lots):
+    bars = corrections.corrected_bars_table(spark, tmp_path)
+    corrections.store_feed_bars(bars, load_bars(spark, awkward_data))
+    issued = read_input(spark, awkward_data, "price_corrections")
+    for held_back in lots:
+        corrections.merge_corrections(bars, issued.where(~issued.correction_id.isin(*held_back)))
+    expected = defined("apply_price_corrections", awkward_data)
+    assert_same_rows(bars.read().drop("correction_id"), expected)
+
+
 def test_loading_the_same_rate_files_again_changes_nothing(spark, awkward_data, tmp_path):
     revisions.revise_rates_and_remerge(spark, awkward_data, tmp_path)
     rates = revisions.revised_rates_table(spark, tmp_path)
@@ -127,6 +142,28 @@ def test_the_day_band_study_can_be_run_again(spark, awkward_data, csv_inputs, tm
         assert rows == read_input(spark, awkward_data, table).count()
 
 
+def test_a_single_index_is_studied_from_two_published_files(spark, tmp_path):
+    closes = {"02-03": 1, "03-02": 90, "03-31": 110, "04-01": 120, "06-01": 75}
+    lines = [f"2020-{date},0,{close},5" for date, close in [*closes.items(), ("02-03", 125)]]
+    (tmp_path / "index.csv").write_text("\n".join(["Date,Open,Close,Volume", *lines]))
+    (tmp_path / "rates.csv").write_text(
+        "Date,Bank Rate,Rate_Change,Change_Type,Basis_Points\n"
+        "2020-02-01,2.0,0,Hold,0\n"
+        "2020-03-01,1.5,-0.5,Cut,-50\n"
+        "2020-03-20,1.0,-0.5,Emergency Cut,-50\n"
+        "2020-04-01,1.0,0,Hold,0\n"
+        "2020-06-01,1.0,0,Hold,0\n"
+    )
+    inputs = SingleIndexInputs(f"{tmp_path}/index.csv", f"{tmp_path}/rates.csv", "Bank Rate")
+    tables = run_full_study(spark, inputs, f"{tmp_path}/out").tables
+    assert column(tables["merged_analysis"], "monthly_change", "rate_date") == [None, -20, 0, 20, -37.5]
+    report = tables["cut_impact_report"].select("date_text", "text_1m", "text_3m", "text_6m")
+    assert sorted(map(tuple, report.collect())) == [
+        ("01MAR2020", "+20.0%", "-25.0%", "N/A"),
+        ("20MAR2020", "+20.0%", "-25.0%", "N/A"),
+    ]
+
+
 @pytest.mark.parametrize("run", [run_full_study, run_day_band_study])
 def test_a_missing_column_stops_a_study_before_it_writes(spark, csv_inputs, tmp_path, run):
     wrong = StudyInputs(csv_inputs.prices, csv_inputs.instruments, rates=csv_inputs.instruments)

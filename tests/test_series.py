@@ -94,8 +94,10 @@ def test_decomposition_recovers_a_line_and_an_even_cycle(spark):
 def test_a_split_series_gives_the_same_statistics(spark, chunks):
     rng = random.Random(chunks)
     sizes = {"hot": 700, "warm": 150, "cold": 20}
-    rows = [(key, i // 500, 7 * i, rng.uniform(-5, 5)) for key in sizes for i in range(sizes[key])]
-    ticks = spark.createDataFrame(rows + rows[::3] + rows[:1] * 400, "key string, a int, b int, x double")
+    days = [day("2021-01-01")] * 500 + [day("2021-01-04")] * 200
+    rows = [(key, days[i], 7 * i, rng.uniform(-5, 5)) for key in sizes for i in range(sizes[key])]
+    with_copies = rows + rows[::3] + rows[:1] * 400
+    ticks = spark.createDataFrame(with_copies, "key string, a date, b int, x double")
     expected = pd.DataFrame(rows, columns=ticks.columns)
     values = expected.groupby("key").x
     expected["row_no"] = values.cumcount() + 1
@@ -103,7 +105,8 @@ def test_a_split_series_gives_the_same_statistics(spark, chunks):
     expected["moving_mean"] = values.rolling(30, min_periods=1).mean().droplevel(0)
     expected["running_mean"] = values.expanding().mean().droplevel(0)
 
-    split = running_statistics(ticks, ["key"], ["a", "b"], "x", split_above=100, chunks=chunks)
+    index = SeriesIndex(("key",), "a", ("b",))
+    split = running_statistics(ticks, index, "x", split_above=100, chunks=chunks)
     pd.testing.assert_frame_equal(
         split.toPandas().sort_values(["key", "b"], ignore_index=True),
         expected.sort_values(["key", "b"], ignore_index=True),
@@ -113,9 +116,10 @@ def test_a_split_series_gives_the_same_statistics(spark, chunks):
 
 
 def test_one_long_series_needs_no_key(spark):
-    ticks = spark.range(300).selectExpr("id", "sin(id) AS x")
-    split = running_statistics(ticks, [], ["id"], "x", split_above=10)
-    assert_same_rows(split, running_statistics(ticks, [], ["id"], "x"))
+    ticks = spark.range(300).selectExpr("id", "DATE '2021-01-01' AS day", "sin(id) AS x")
+    index = SeriesIndex((), "day", ("id",))
+    split = running_statistics(ticks, index, "x", split_above=10)
+    assert_same_rows(split, running_statistics(ticks, index, "x"))
 
 
 def test_the_latest_version_wins_even_with_nulls(spark):

@@ -126,6 +126,20 @@ class TestKeyedTable:
         table.replace(rows(z=9))
         assert dict(table.read().collect()) == {"z": 9}
 
+    def test_a_few_changes_leave_a_large_base_unshuffled(self, spark, open_table, rows):
+        table = open_table()
+        table.replace(spark.range(20_000).selectExpr("'k' || id AS key", "int(id) AS value"))
+        table.upsert(rows(k1=-1, k2=0, k3=-3, delete=["k2"]))
+        table.upsert(rows(k3=-4, new=-5))
+        assert dict(table.read().where("value < 5").collect()) == {
+            "k0": 0,
+            "k1": -1,
+            "k3": -4,
+            "k4": 4,
+            "new": -5,
+        }
+        assert "LeftAnti, BuildRight" in physical_plan(table.read())
+
     def test_a_failed_write_leaves_the_old_table(self, spark, open_table, rows, tmp_path):
         table = open_table()
         table.replace(rows(a=1))

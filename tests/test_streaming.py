@@ -93,7 +93,7 @@ def test_an_older_file_that_arrives_late_overwrites_nothing(spark, awkward_data,
 
 
 def test_date_ranges_cover_every_change_and_skip_the_widest_gaps(spark):
-    days = [(date(2020, 1, 1) + timedelta(offset),) for offset in range(3000)]
+    days = [(date.min,), *[(date(2020, 1, 1) + timedelta(offset),) for offset in range(3000)]]
     calendar = spark.createDataFrame(days, "day date")
     changes = spark.createDataFrame(days[:200:2] + days[-1:], "day date")
     covered = calendar.where(covering_dates(changes, "day"))
