@@ -125,5 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--inbox", required=True, help="folder that the prices arrive in")
     follow.add_argument("--rates-inbox", help="folder that the rates arrive in")
     follow.add_argument("--data", help="folder of the instruments table")
-    follow.add_argument("--every", help="interval such as '1 minute'; without it, catch up and stop")
+    follow.add_argument(
+        "--every", help="interval such as '1 minute'; without it, catch up and stop"
+    )
     return parser

@@ -17,6 +17,7 @@ def anova(df: DataFrame, response: str, factor: str, keys: Sequence[str] = ()) -
     """Per key, test whether the mean ``response`` differs between the levels of ``factor``."""
     levels = Window.partitionBy(*keys)
     grand_mean = F.expr("sum(size * mean)").over(levels) / F.sum("size").over(levels)
+    between = F.expr("IF(count(*) = 1, 0D, sum(size * pow(mean - grand_mean, 2)))")
     totals = summarize(
         _level_moments(df, response, factor, keys).withColumn("grand_mean", grand_mean),
         keys,
@@ -24,9 +25,7 @@ def anova(df: DataFrame, response: str, factor: str, keys: Sequence[str] = ()) -
         group_count="count(*)",
         df_between="count(*) - 1",
         df_within="sum(size) - count(*)",
-        ss_between=snap_to_zero(
-            F.expr("IF(count(*) = 1, 0D, sum(size * pow(mean - grand_mean, 2)))"), NEGLIGIBLE_SQUARES
-        ),
+        ss_between=snap_to_zero(between, NEGLIGIBLE_SQUARES),
         ss_within=snap_to_zero(F.sum("squares"), NEGLIGIBLE_SQUARES),
     )
     tested = define(

@@ -33,7 +33,7 @@ def cluster_points(
     filled = zip(model.clusterCenters(), model.summary.clusterSizes)
     centres = [centre.tolist() for centre, size in filled if size]
 
-    # The sampled start can miss a rare point and leave a cluster empty; the farthest point fills it.
+    # A sampled start can miss a rare point and leave a cluster empty; the farthest point fills it.
     while len(centres) < clusters:
         gap = F.array_min(_squared_distances(coordinates, centres))
         farthest = points.agg(F.max(F.struct(gap, feature_array(coordinates)))).first()[0]
@@ -50,8 +50,8 @@ def cluster_points(
 
 
 def _squared_distances(coordinates: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
-    sums = [
-        " + ".join(f"pow({quoted(name)} - {value!r}D, 2)" for name, value in zip(coordinates, centre))
-        for centre in centres
-    ]
-    return F.expr(f"array({', '.join(sums)})")
+    def to(centre: Sequence[float]) -> str:
+        gaps = [f"{quoted(name)} - {value!r}D" for name, value in zip(coordinates, centre)]
+        return " + ".join(f"pow({gap}, 2)" for gap in gaps)
+
+    return F.expr(f"array({', '.join(map(to, centres))})")

@@ -43,7 +43,8 @@ def with_line(aggregated: DataFrame) -> DataFrame:
     """
     return define(
         aggregated,
-        slope="IF(x_min < x_max, try_divide(IF(_y_min < _y_max, _covariance, 0), _x_variance), NULL)",
+        _slope="IF(_y_min < _y_max, try_divide(_covariance, _x_variance), 0D)",
+        slope="IF(x_min < x_max, _slope, NULL)",
         intercept="_y_mean - slope * _x_mean",
         _r=_pearson("_covariance", "_x_variance", "_y_variance"),
         r=f"IF(x_min < x_max AND _y_min < _y_max, IF(abs(_r) <= {R_TOLERANCE}, 0D, _r), NULL)",

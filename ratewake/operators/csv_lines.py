@@ -132,9 +132,8 @@ def infer_schemas(lines: DataFrame, owner: str) -> DataFrame:
         F.posexplode_outer("names").alias("place", "column_name"),
     )
     has_value = F.expr("is_data AND field != ''")
-    fitting = [
-        F.when(F.bool_and(F.when(has_value, spells("field", kind))), kind) for kind in INFERRED_TYPES
-    ]
+    all_fit = {kind: F.every(F.when(has_value, spells("field", kind))) for kind in INFERRED_TYPES}
+    fitting = [F.when(fits, kind) for kind, fits in all_fit.items()]
     return summarize(
         define(cells, field="get(fields, place)", column_no="place + 1"),
         [*file_keys, "column_no", "column_name"],

@@ -123,7 +123,7 @@ def _smooth(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The chance of stress per row, the expected stays per state and the log likelihood.
 
-    With two states, each of the forward and backward recursions is a single ratio: stressed to calm.
+    With two states, the forward and the backward recursion each carry one ratio: stressed to calm.
     """
     (calm, stressed), (keep_calm, keep_stress) = variances, stays
     enter, leave = 1 - keep_calm, 1 - keep_stress
@@ -146,6 +146,7 @@ def _smooth(
     stayed_calm = moves * (1 - stress[:-1]) * keep_calm / (keep_calm + enter * ahead)
     stayed_stressed = moves * stress[:-1] * (1 - leave / (leave + keep_stress * ahead))
     if_calm = -present.astype(float) * (squares / calm + np.log(calm)) / 2
-    mixture = np.log((1 + expected * evidence) / (1 + expected)) + np.maximum(log_ratio - bounded, 0)
+    clipped_off = np.maximum(log_ratio - bounded, 0)
+    mixture = np.log((1 + expected * evidence) / (1 + expected)) + clipped_off
     stayed = np.array([stayed_calm.sum(axis=0), stayed_stressed.sum(axis=0)])
     return stress, stayed, (if_calm + mixture).sum(axis=0)

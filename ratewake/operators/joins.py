@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewake.operators.index import SeriesIndex
-from ratewake.operators.rows import summarize, union_all
+from ratewake.operators.rows import summarize
 
 BUCKET_DAYS = 32
 
@@ -34,7 +34,9 @@ def attach(df: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left
     return df.withColumn("_only_row", only_row).select(*df.columns, "_only_row.*")
 
 
-def attach_aggregates(df: DataFrame, by: Sequence[str] = (), **aggregates: str | Column) -> DataFrame:
+def attach_aggregates(
+    df: DataFrame, by: Sequence[str] = (), **aggregates: str | Column
+) -> DataFrame:
     """Put aggregates of each group, or of the whole table, on every row.
 
     Unlike a window this never gathers a group in one task, but it reads ``df`` twice.
@@ -77,7 +79,10 @@ def period_join(
     covered = F.expr("explode(IF(_from <= _to, sequence(_from, _to, INTERVAL 1 MONTH), NULL))")
     is_own_month = F.col("_month") == month
     dense = clipped.withColumn("_month", covered).withColumns(
-        {**{name: F.when(is_own_month, F.col(name)) for name in values}, index.time: F.col("_month")}
+        {
+            **{name: F.when(is_own_month, F.col(name)) for name in values},
+            index.time: F.col("_month"),
+        }
     )
     return dense.select(*months.columns).join(events, [*on, index.time])
 
@@ -133,7 +138,8 @@ def aggregate_bands(
         .withColumns({c: F.when(~is_twin, F.col(c)) for c in series.columns if c not in identity})
     )
     spread = _over_buckets(bands, F.col("band_start"), F.col("band_end"), _PLACEHOLDER_BUCKET)
-    pairs = located.join(spread, [*on, "_bucket"]).where(F.isnull(index.time) | _in_band(index.time))
+    meets = F.isnull(index.time) | _in_band(index.time)
+    pairs = located.join(spread, [*on, "_bucket"]).where(meets)
     return summarize(pairs, list(dict.fromkeys([*identity, *bands.columns])), **aggregates)
 
 
@@ -141,7 +147,9 @@ def _bucket(day: Column) -> Column:
     return F.floor(F.unix_date(day) / BUCKET_DAYS)
 
 
-def _over_buckets(df: DataFrame, first: Column, last: Column, extra: int | None = None) -> DataFrame:
+def _over_buckets(
+    df: DataFrame, first: Column, last: Column, extra: int | None = None
+) -> DataFrame:
     buckets = F.sequence(_bucket(first), _bucket(last))
     if extra is not None:
         buckets = F.array_append(buckets, extra)

@@ -25,7 +25,7 @@ def product_name(i: int, j: int) -> str:
 
 
 def group_moments(df: DataFrame, variables: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """Per group, ``n``, the means and the centred products of the rows complete in ``variables``."""
+    """Per group, ``n``, the means and the centred products of rows complete in ``variables``."""
     count = len(variables)
     return _centred(summarize(_numbered(df, variables), keys, **_aggregates(count)), count)
 

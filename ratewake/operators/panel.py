@@ -39,7 +39,9 @@ def two_way_effect(df: DataFrame, index: SeriesIndex, x: str, y: str) -> DataFra
 
     by_month = ", ".join(f"{month}, {effect!r}D" for month, effect in zip(months, effects.tolist()))
     remainder = f"_y - {slope or 0.0!r}D * _x - map({by_month or '0, 0D'})[_month]"
-    series = summarize(rows, index.keys, size="count(*)", squares=f"var_pop({remainder}) * count(*)")
+    series = summarize(
+        rows, index.keys, size="count(*)", squares=f"var_pop({remainder}) * count(*)"
+    )
     return summarize(
         series,
         [],

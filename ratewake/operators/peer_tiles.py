@@ -85,7 +85,8 @@ def to_matrices(*tables: pa.Table) -> tuple[np.ndarray, ...]:
     for months, values in lists:
         rows = np.repeat(np.arange(len(months)), months.value_lengths().to_numpy())
         matrix = np.full((len(months), len(axis)), np.nan)
-        matrix[rows, np.searchsorted(axis, months.flatten().to_numpy())] = values.flatten().to_numpy()
+        columns = np.searchsorted(axis, months.flatten().to_numpy())
+        matrix[rows, columns] = values.flatten().to_numpy()
         matrices.append(matrix)
     return axis, *matrices
 

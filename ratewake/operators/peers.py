@@ -49,7 +49,7 @@ class PeerSearch:
     def find(
         self, df: DataFrame, name: str, month: str, value: str, groups: Sequence[str]
     ) -> DataFrame:
-        """From one row per series and month, give ``name``, ``peer``, ``place``, ``n`` and ``r``."""
+        """From monthly rows, give each ``name`` with ``peer``, ``place``, ``n`` and ``r``."""
         points = F.collect_list(F.struct(month_index(month).alias("m"), F.col(value).alias("v")))
         histories = summarize(
             complete_cases(df, [value]).dropna(subset=list(groups)),

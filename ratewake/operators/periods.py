@@ -26,7 +26,12 @@ def level_aggregates(price: str, volume: str) -> dict[str, Column]:
 
 
 def period_stats(
-    df: DataFrame, index: SeriesIndex, price: str, change: str, volume: str, period: Period = "month"
+    df: DataFrame,
+    index: SeriesIndex,
+    price: str,
+    change: str,
+    volume: str,
+    period: Period = "month",
 ) -> DataFrame:
     """Summarise each series per period, whose first day is in a column named after ``period``.
 

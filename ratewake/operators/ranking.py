@@ -94,7 +94,7 @@ def number_rows(
     sort is checkpointed because Spark samples its range bounds anew in every run, and the
     partition sizes must be those of the rows that get numbered.
     """
-    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ranged = df.repartitionByRange(*([partitions] if partitions else []), *order)
     placed = checkpoint(ranged.sortWithinPartitions(*order))
     part = F.spark_partition_id()
     sizes = dict(placed.select(part.alias("part")).groupBy("part").count().collect())

@@ -147,13 +147,15 @@ def goodness_of_fit(models: DataFrame) -> DataFrame:
         adj_r_squared="1 - try_divide((1 - r_squared) * (n - 1), n - model_rank)",
         rmse="sqrt(sse / n)",
         residual_std_error="sqrt(try_divide(sse, n - model_rank))",
-        f_value="try_divide(try_divide(sst - sse, model_rank - 1), try_divide(sse, n - model_rank))",
+        f_value="try_divide((sst - sse) * (n - model_rank), sse * (model_rank - 1))",
     )
     p_value = f_upper_tail("f_value", F.expr("model_rank - 1"), F.expr("n - model_rank"))
     return measured.withColumn("p_value", p_value)
 
 
 def fit_statistics(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """``goodness_of_fit`` and the mean absolute error ``mae``, from the rows a model was fitted on."""
+    """``goodness_of_fit`` and the mean absolute error ``mae``, from a model's own scored rows."""
     shared = {name: f"max({name})" for name in ("n", "model_rank", "sst", "sse")}
-    return goodness_of_fit(summarize(scored, keys, **shared, mae="avg(IF(sse = 0, 0D, abs(residual)))"))
+    return goodness_of_fit(
+        summarize(scored, keys, **shared, mae="avg(IF(sse = 0, 0D, abs(residual)))")
+    )

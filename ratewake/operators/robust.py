@@ -35,9 +35,8 @@ def huber_lines(
     takes a damped Newton step. The groups' state is a stored table, one row each.
     """
     complete = complete_cases(df, [x, y]).dropna(subset=list(keys) or [x])
-    points = materialize(
-        complete.select(*keys, F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
-    )
+    axes = [F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")]
+    points = materialize(complete.select(*keys, *axes))
     groups = summarize(
         points,
         keys,

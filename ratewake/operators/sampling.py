@@ -53,8 +53,8 @@ def bootstrap_mean(
         sizes = samples.map(len).to_numpy()
         limits = np.empty((len(samples), 2))
         for size in np.unique(sizes):
-            chances = np.full(size, 1 / size)
-            shares = np.random.default_rng([seed, size]).multinomial(size, chances, resamples) / size
+            generator = np.random.default_rng([seed, size])
+            shares = generator.multinomial(size, np.full(size, 1 / size), resamples) / size
             rows = np.flatnonzero(sizes == size)
             for start in range(0, len(rows), _SAMPLES_PER_PRODUCT):
                 batch = rows[start : start + _SAMPLES_PER_PRODUCT]
@@ -70,4 +70,5 @@ def bootstrap_mean(
         mean=F.avg(value),
         _values=F.sort_array(F.collect_list(F.col(value).cast("double"))),
     ).where(F.col("n") >= max(min_rows, 1))
-    return samples.withColumn("_limits", interval("_values")).select(*keys, "n", "mean", "_limits.*")
+    limited = samples.withColumn("_limits", interval("_values"))
+    return limited.select(*keys, "n", "mean", "_limits.*")

@@ -104,7 +104,8 @@ def exponential_mean(
         "_local", F.sum(F.col("_weight") * as_column(value)).over(block.so_far()) * F.col("_fade")
     )
     # Ordered like the window above, so that both run on one sort.
-    earlier = index.whole().orderBy("_block", *index.order).rowsBetween(Window.unboundedPreceding, -1)
+    by_block = index.whole().orderBy("_block", *index.order)
+    earlier = by_block.rowsBetween(Window.unboundedPreceding, -1)
     block_ends = F.expr(f"collect_list(IF(_step = {block_rows - 1}, _local, NULL))").over(earlier)
     carried = f"aggregate(_ends, 0D, (carry, ending) -> carry * {decay**block_rows!r}D + ending)"
     mean = F.expr(f"_local + {decay!r}D * _fade * {carried}")

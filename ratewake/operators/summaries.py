@@ -57,7 +57,8 @@ def frequencies(df: DataFrame, categories: Sequence[str], within: Sequence[str]
     """
     counts = materialize(summarize(df, [*within, *categories], row_count="count(*)"))
     totalled = attach_aggregates(counts, _total="sum(row_count)")
-    group_total = F.sum("row_count").over(Window.partitionBy(*within)) if within else F.col("_total")
+    group = Window.partitionBy(*within)
+    group_total = F.sum("row_count").over(group) if within else F.col("_total")
     return define(
         totalled,
         percent_of_total="row_count / _total * 100",

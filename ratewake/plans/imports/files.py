@@ -87,13 +87,15 @@ def price_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each price file's own column names and types, which shows where a provider's layout drifts."""
+    """Each price file's own column names and types, showing where the provider's layout drifts."""
     return infer_schemas(read_input(spark, data_dir, "price_file_lines"), PRICE_FILE.owner)
 
 
 def compare_closes(feed_bars: DataFrame, file_bars: DataFrame) -> DataFrame:
     """Per symbol, the days that only one source has and the closes a cent or more apart."""
-    compared = reconcile(feed_bars, file_bars, "close_price", ["symbol"], ["trade_date"], decimals=6)
+    compared = reconcile(
+        feed_bars, file_bars, "close_price", ["symbol"], ["trade_date"], decimals=6
+    )
     return compared.select(
         "symbol",
         F.col("left_only").alias("feed_only"),

@@ -12,6 +12,7 @@ WITH series AS (
        AND min(a.change_pct) < max(a.change_pct) AND min(b.change_pct) < max(b.change_pct)
 )
 SELECT symbol, peer,
-       (row_number() OVER (PARTITION BY symbol ORDER BY round(r, 12) DESC, peer))::INT AS place, n, r
+       (row_number() OVER (PARTITION BY symbol ORDER BY round(r, 12) DESC, peer))::INT AS place,
+       n, r
 FROM candidates
 QUALIFY place <= 5

@@ -80,10 +80,12 @@ def forecast_volatility(examples: DataFrame, score_from: str = SCORE_FROM) -> Da
     With nothing to train on, the forecast is the ``baseline``, last month's volatility.
     """
     examples = materialize(examples)
-    model = VOLATILITY_MODEL.fit(examples.where((F.col("month") < score_from) & (F.col("usual") > 0)))
-    scored = VOLATILITY_MODEL.score(examples.where(F.col("month") >= score_from), model)
-    forecast = F.coalesce(finite(F.expr("usual * exp(predicted)")), "baseline")
-    return published_months(scored.withColumn("forecast", forecast), ("actual", "baseline", "forecast"))
+    is_recent = F.col("month") >= score_from
+    model = VOLATILITY_MODEL.fit(examples.where(~is_recent).where("usual > 0"))
+    scored = VOLATILITY_MODEL.score(examples.where(is_recent), model).withColumn(
+        "forecast", F.coalesce(finite(F.expr("usual * exp(predicted)")), "baseline")
+    )
+    return published_months(scored, ("actual", "baseline", "forecast"))
 
 
 def rally_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +95,5 @@ def rally_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's monthly volatility, forecast from earlier prices and rates."""
-    months = load_months(spark, data_dir)
-    examples = volatility_examples(months, load_listings(spark, data_dir), load_rates(spark, data_dir))
-    return forecast_volatility(examples)
+    listings, rates = load_listings(spark, data_dir), load_rates(spark, data_dir)
+    return forecast_volatility(volatility_examples(load_months(spark, data_dir), listings, rates))

@@ -7,7 +7,9 @@ from ratewake.plans.prices.monthly import adjacent_month_changes, load_months
 from ratewake.plans.rates.merged import load_listings
 
 
-def closest_peers(spark: SparkSession, data_dir: str, search: PeerSearch = PeerSearch()) -> DataFrame:
+def closest_peers(
+    spark: SparkSession, data_dir: str, search: PeerSearch = PeerSearch()
+) -> DataFrame:
     """The symbols of the same market and sector whose monthly changes follow a symbol's best."""
     changes = adjacent_month_changes(load_months(spark, data_dir))
     listed = changes.join(load_listings(spark, data_dir), "symbol")

@@ -36,7 +36,7 @@ def sensitivity_profiles(merged: DataFrame) -> DataFrame:
 
 
 def robust_rate_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sector's response to rate changes, fitted so that crashes and bad prices weigh little."""
+    """Each sector's response to rate changes, with little weight on crashes and bad prices."""
     merged = load_merged(spark, data_dir)
     return huber_lines(merged, *RATE_EFFECT, ["sector"], OUTLIER_POINTS, MIN_SECTOR_ROWS)
 

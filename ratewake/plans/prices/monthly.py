@@ -31,7 +31,8 @@ MONTH_STATS_SCHEMA = (
 
 def months_from_bars(bars: DataFrame, first: float | None = None) -> DataFrame:
     """``MONTH_STATS`` per symbol and ``month``. A return without a previous close is ``first``."""
-    return period_stats(with_daily_return(bars, first), BARS, "close_price", "daily_return", "volume")
+    returns = with_daily_return(bars, first)
+    return period_stats(returns, BARS, "close_price", "daily_return", "volume")
 
 
 def load_months(spark: SparkSession, data_dir: str, first: float | None = None) -> DataFrame:

@@ -61,7 +61,7 @@ def merge_rates(
 
 
 def load_merged(spark: SparkSession, data_dir: str, first: float | None = None) -> DataFrame:
-    """The merged table of a data folder. ``first`` fills in both daily and monthly first changes."""
+    """The merged table of a data folder. ``first`` applies to daily and monthly changes."""
     months = load_months(spark, data_dir, first)
     return merge_rates(months, load_listings(spark, data_dir), load_rates(spark, data_dir), first)
 

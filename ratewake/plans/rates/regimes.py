@@ -17,7 +17,9 @@ _MONTHLY_CHANGE = {
 
 def change_by_category(merged: DataFrame) -> DataFrame:
     """Each symbol's mean monthly change in each size category of rate change."""
-    return summarize(merged, ["symbol", classify_change().alias("change_category")], **_MONTHLY_CHANGE)
+    return summarize(
+        merged, ["symbol", classify_change().alias("change_category")], **_MONTHLY_CHANGE
+    )
 
 
 def compare_regimes(merged: DataFrame) -> DataFrame:

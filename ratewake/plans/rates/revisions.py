@@ -61,10 +61,11 @@ def revise_rates_and_remerge(
     rates, merged = revised_rates_table(spark, library), revised_merged_table(spark, library)
     listings = load_listings(spark, data_dir)
     levels = load_months(spark, data_dir).select("symbol", "month", "avg_close")
+    unrevised = load_rates(spark, data_dir).withColumn("origin", F.lit("kept"))
     stored = run_together(
         spark,
         levels=lambda: save_table(levels, library, "monthly_levels"),
-        rates=lambda: rates.replace(load_rates(spark, data_dir).withColumn("origin", F.lit("kept"))),
+        rates=lambda: rates.replace(unrevised),
         published=lambda: store_rate_files(read_input(spark, data_dir, "rate_file_lines"), library),
     )
     merged.replace(merge_rates(stored["levels"], listings, stored["rates"]))

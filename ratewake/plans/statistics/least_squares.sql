@@ -14,12 +14,14 @@ WITH centred AS (
            c2 - p12 * c1 AS d2, c3 - p13 * c1 AS d3, cy - p1y * c1 AS dy
     FROM centred WINDOW w AS (PARTITION BY model)
 ), second_out AS (
-    SELECT *, if(sum(d2 * d2) OVER w > 1e-9 * sum(c2 * c2) OVER w, 1 / sum(d2 * d2) OVER w, 0) AS g2,
+    SELECT *,
+           if(sum(d2 * d2) OVER w > 1e-9 * sum(c2 * c2) OVER w, 1 / sum(d2 * d2) OVER w, 0) AS g2,
            g2 * sum(d2 * d3) OVER w AS p23, g2 * sum(d2 * dy) OVER w AS p2y,
            d3 - p23 * d2 AS e3, dy - p2y * d2 AS ey
     FROM first_out WINDOW w AS (PARTITION BY model)
 ), third_out AS (
-    SELECT *, if(sum(e3 * e3) OVER w > 1e-9 * sum(c3 * c3) OVER w, 1 / sum(e3 * e3) OVER w, 0) AS g3,
+    SELECT *,
+           if(sum(e3 * e3) OVER w > 1e-9 * sum(c3 * c3) OVER w, 1 / sum(e3 * e3) OVER w, 0) AS g3,
            g3 * sum(e3 * ey) OVER w AS b3, p2y - p23 * b3 AS b2, p1y - p12 * b2 - p13 * b3 AS b1,
            ey - b3 * e3 AS residual, m2 - p12 * m1 AS k2, m3 - p13 * m1 - p23 * k2 AS k3
     FROM second_out WINDOW w AS (PARTITION BY model)

@@ -12,6 +12,7 @@ WITH points AS (
 ${least_squares})
 )
 SELECT term, aliased, estimate,
-       CASE WHEN NOT aliased AND sse > 0 THEN sqrt(sse / (n - model_rank) * factor) END AS std_error,
+       CASE WHEN NOT aliased AND sse > 0 THEN sqrt(sse / (n - model_rank) * factor) END
+           AS std_error,
        estimate / std_error AS t_value, n, 1 - sse / nullif(sst, 0) AS r_squared
 FROM terms

@@ -11,6 +11,7 @@ WITH terms AS (
            df / (df + t_value * t_value) AS x, df / 2 AS a, 0.5::DOUBLE AS b
     FROM terms
 )
-SELECT *, repeat('*', (p_value < 0.001)::INT + (p_value < 0.01)::INT + (p_value < 0.05)::INT) AS stars
+SELECT *,
+       repeat('*', (p_value < 0.001)::INT + (p_value < 0.01)::INT + (p_value < 0.05)::INT) AS stars
 FROM (SELECT symbol, term, aliased, estimate, std_error, t_value, ${incomplete_beta} AS p_value
       FROM tested)

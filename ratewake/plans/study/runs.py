@@ -85,11 +85,12 @@ class SingleIndexInputs:
     def read(self, spark: SparkSession) -> dict[str, DataFrame]:
         """The same three tables as ``StudyInputs``, with ``name`` as both symbol and market."""
         name, line = F.lit(self.name), F.monotonically_increasing_id()
+        unused = F.lit(None).cast("double")
         feed = read_csv(spark, self.prices, "Date string, Close double, Volume bigint").select(
             line.alias("feed_id"),
             name.alias("symbol"),
             F.col("Date").alias("trade_date"),
-            *[F.lit(None).cast("double").alias(f"{part}_price") for part in ("open", "high", "low")],
+            *[unused.alias(price) for price in ("open_price", "high_price", "low_price")],
             F.col("Close").alias("close_price"),
             F.col("Volume").alias("volume"),
         )

@@ -58,7 +58,8 @@ def _months_of_both_variants(bars: DataFrame) -> DataFrame:
     doubled = with_each(with_daily_return(bars), "first", [None, 0.0])
     returns = define(doubled, daily_return="IF(prev_close IS NULL, first, daily_return)")
     index = SeriesIndex(("symbol", "first"), "trade_date")
-    return period_stats(returns, index, "close_price", "daily_return", "volume").drop("total_volume")
+    months = period_stats(returns, index, "close_price", "daily_return", "volume")
+    return months.drop("total_volume")
 
 
 def _measures(merged: DataFrame, align: Alignment, missing: str) -> DataFrame:

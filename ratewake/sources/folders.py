@@ -37,7 +37,9 @@ class Folder:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self._system.exists(self._location):
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._location))
+        return sorted(
+            entry.getPath().getName() for entry in self._system.listStatus(self._location)
+        )
 
     def holds(self, relative_path: str) -> bool:
         """Whether a file or folder exists at ``relative_path``."""

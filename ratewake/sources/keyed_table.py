@@ -130,7 +130,8 @@ class KeyedTable:
         number = max(map(_number, self._segments()), default=0) + 1
         name = f"{number:010d}-from-{number if supersedes_from is None else supersedes_from:010d}"
         is_delete = IS_DELETE if IS_DELETE in rows.columns else F.lit(False).alias(IS_DELETE)
-        rows = rows.select(*self._columns, is_delete, F.lit(number).cast("long").alias("segment_no"))
+        segment_no = F.lit(number).cast("long").alias("segment_no")
+        rows = rows.select(*self._columns, is_delete, segment_no)
         if self._sort_by:
             rows = rows.sortWithinPartitions(*self._sort_by)
         segment = self._written[name] = NewFolder(self._spark, self._folder.path, name)

@@ -12,7 +12,9 @@ from ratewake.sources.keyed_table import KeyedTable
 from ratewake.streaming.job import StreamJob, covering_dates
 
 
-def live_bars_table(spark: SparkSession, folder: str, values: str = BAR_VALUES_SCHEMA) -> KeyedTable:
+def live_bars_table(
+    spark: SparkSession, folder: str, values: str = BAR_VALUES_SCHEMA
+) -> KeyedTable:
     """Bars with the columns ``values``, in which the greatest ``feed_id`` wins whenever it came."""
     schema = f"symbol string, trade_date date, feed_id bigint, {values}"
     return KeyedTable(spark, folder, "bars", schema, BAR_KEYS, ["feed_id"], sort_by=["trade_date"])

@@ -26,7 +26,8 @@ class PriceFileJob(StreamJob):
             spark,
             self.folder,
             "prices",
-            f"symbol string, trade_date date, {BAR_VALUES_SCHEMA}, file_name string, line_no bigint",
+            f"symbol string, trade_date date, {BAR_VALUES_SCHEMA}, "
+            "file_name string, line_no bigint",
             keys=BAR_KEYS,
             newest=["file_name", "line_no"],
         )

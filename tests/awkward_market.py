@@ -1,4 +1,4 @@
-"""A small market full of odd rows. All names, prices and corrupted lines are made up for the tests."""
+"""A market full of odd rows. All names, prices and corrupted lines are made up for the tests."""
 
 import math
 import random
@@ -50,7 +50,9 @@ HISTORIES = (
 def tables() -> dict[str, list[tuple]]:
     """The rows of every input table, the same on every call."""
     rng = random.Random(7)
-    listings = [(s, f'"{s}", Inc.', market, sector, "a\r\nb") for s, market, sector, *_ in HISTORIES]
+    listings = [
+        (s, f'"{s}", Inc.', market, sector, "a\r\nb") for s, market, sector, *_ in HISTORIES
+    ]
     return {
         "daily_prices": _feed(rng),
         "policy_rates": _rates(rng),

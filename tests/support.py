@@ -23,7 +23,7 @@ day = date.fromisoformat
 
 
 def daily(spark: SparkSession, **series: list) -> DataFrame:
-    """Series of ``key``, ``day`` and ``value`` from 2021-01-01 on; ``...`` is a day without a row."""
+    """Series of ``key``, ``day`` and ``value`` from 2021-01-01 on; ``...`` skips a day."""
     rows = [
         (key, date(2021, 1, 1) + timedelta(offset), None if value is None else float(value))
         for key, values in series.items()

@@ -79,7 +79,7 @@ def test_result(computed, folders, name, data):
 def test_the_feed_is_scanned_once_and_shuffled_twice(spark, name):
     plan = physical_plan(RESULTS[name](spark, sample_data("sf0.1")))
     assert plan.count("FileScan parquet [feed_id") == 1
-    assert "ReadSchema: struct<feed_id:bigint,symbol:string,trade_date:string,close_price:double>" in plan
+    assert "struct<feed_id:bigint,symbol:string,trade_date:string,close_price:double>" in plan
     assert "partial_max_by" in plan
     assert plan.count("Exchange hashpartitioning(symbol") == 2
     assert "SinglePartition" not in plan

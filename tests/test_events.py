@@ -27,9 +27,12 @@ def events_on(spark, *days):
 )
 def test_alignments_differ_only_for_a_mid_month_event(spark, align, mid_month_levels):
     levels = monthly(spark, [float(m) for m in range(1, 13)], [("a", day("2020-03-15"), 3.0)])
-    rows = {row.day: row for row in events.forward_returns(levels, DAYS, "value", align=align).collect()}
+    rows = {
+        row.day: row for row in events.forward_returns(levels, DAYS, "value", align=align).collect()
+    }
     assert [rows[day("2020-03-15")][f"level_{h}m"] for h in (1, 3, 6)] == mid_month_levels
-    assert [rows[day("2020-03-01")][f"return_{h}m"] for h in (1, 3, 6)] == approx([100 / 3, 100, 200])
+    first_of_month = rows[day("2020-03-01")]
+    assert [first_of_month[f"return_{h}m"] for h in (1, 3, 6)] == approx([100 / 3, 100, 200])
     assert rows[day("2020-12-01")].return_1m is None
 
 
@@ -78,7 +81,9 @@ def test_a_flat_or_missing_month_ends_a_rally(spark):
 
 
 def test_cycles_are_runs_in_one_direction(spark):
-    moves = daily(spark, a=[-50, -25, 25, -10]).selectExpr("*", "sign(value) AS way", "day(day) AS level")
+    moves = daily(spark, a=[-50, -25, 25, -10]).selectExpr(
+        "*", "sign(value) AS way", "day(day) AS level"
+    )
     runs = events.cycles(moves, DAYS, "way", "value", "level")
     assert column(runs, "total_size", "cycle_no") == [-75, 25, -10]
     assert column(runs, "cycle_return", "cycle_no") == [100, 0, 0]

@@ -97,14 +97,16 @@ def test_a_quarter_point_cut_is_flagged_significant_but_classed_minor(evaluate):
 
 def test_regimes_need_the_exact_spelling(evaluate):
     types = ["Cut", "Emergency Cut", "Hold", "Hike", "cut", "Cut ", None]
-    assert evaluate(rates.policy_regime, "string", types) == ["cut", "cut", "hold", "hike"] + [None] * 3
+    regimes = evaluate(rates.policy_regime, "string", types)
+    assert regimes == ["cut", "cut", "hold", "hike", None, None, None]
 
 
 def test_numbers_round_half_away_from_zero_for_display(evaluate):
     returns = [3.0, -0.35, 0.25, 0.1499999999999, -0.04, 12345.67, None]
     texts = evaluate(display.percent_text, "double", returns)
     assert texts == ["+3.0%", "-0.4%", "+0.3%", "+0.2%", "+0.0%", "+12345.7%", "N/A"]
-    assert evaluate(display.tone, "string", ["-0.4%", "+0.0%", "N/A"]) == ["negative", "positive", None]
+    tones = evaluate(display.tone, "string", ["-0.4%", "+0.0%", "N/A"])
+    assert tones == ["negative", "positive", None]
     levels = evaluate(display.number_text, "double", [1234.5, -0.4, -2.5, 1e33, None])
     assert levels == ["1,235", "0", "-3", "1" + ",000" * 11, "N/A"]
 
@@ -119,9 +121,11 @@ def test_tail_probabilities_match_closed_forms(evaluate):
     cauchy = [2 * math.atan2(1, abs(t)) / math.pi for t in statistics]
     two_sided = evaluate(distributions.t_two_sided, "double int", [(t, 1) for t in statistics])
     assert two_sided == approx(cauchy, rel=1e-12)
-    assert evaluate(distributions.t_two_sided, "double bigint", [(1.959964, 10**9)]) == approx([0.05], 1e-5)
+    [nearly_normal] = evaluate(distributions.t_two_sided, "double bigint", [(1.959964, 10**9)])
+    assert nearly_normal == approx(0.05, rel=1e-5)
     cases = [(21.0, 2, 6), (None, 2, 6), (1.0, 2, 0)]
-    assert evaluate(distributions.f_upper_tail, "double int int", cases) == approx([2**-9, None, None])
+    upper_tails = evaluate(distributions.f_upper_tail, "double int int", cases)
+    assert upper_tails == approx([2**-9, None, None])
 
 
 def test_studentized_range_matches_published_tables(evaluate):

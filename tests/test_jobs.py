@@ -31,7 +31,9 @@ def files_in(folder: Path) -> set[Path]:
     return {path for path in folder.rglob("*") if path.is_file()}
 
 
-def test_undated_rows_are_set_aside_and_a_second_run_replaces_the_first(spark, awkward_data, tmp_path):
+def test_undated_rows_are_set_aside_and_a_second_run_replaces_the_first(
+    spark, awkward_data, tmp_path
+):
     daily_bars(spark, awkward_data, tmp_path)
     daily_bars(spark, awkward_data, tmp_path)
     assert_same_rows(load_table(spark, tmp_path, "daily_bars"), defined("daily_bars", awkward_data))
@@ -41,7 +43,8 @@ def test_undated_rows_are_set_aside_and_a_second_run_replaces_the_first(spark, a
 
 def test_price_files_keep_the_newest_line_and_explain_the_rest(spark, awkward_data, tmp_path):
     imported = import_price_files(spark, awkward_data, tmp_path).where("symbol = 'IDX001'")
-    assert [(r.trade_date.day, r.close_price, r.file_name) for r in imported.orderBy("trade_date").collect()] == [
+    rows = imported.orderBy("trade_date").collect()
+    assert [(row.trade_date.day, row.close_price, row.file_name) for row in rows] == [
         (2, 4.26, "b.csv"),
         (3, 4.0, "b.csv"),
         (6, None, "b.csv"),
@@ -80,7 +83,9 @@ def test_corrections_rewrite_little_and_can_be_merged_again(spark, awkward_data,
 
     bars = corrections.corrected_bars_table(spark, tmp_path)
     months = corrections.corrected_months_table(spark, tmp_path)
-    changes = corrections.merge_corrections(bars, read_input(spark, awkward_data, "price_corrections"))
+    changes = corrections.merge_corrections(
+        bars, read_input(spark, awkward_data, "price_corrections")
+    )
     assert corrections.refresh_months(months, bars.read(), changes).count() == 0
     assert_same_rows(months.read(), defined("refresh_monthly_stats", awkward_data))
 
@@ -102,7 +107,8 @@ def test_loading_the_same_rate_files_again_changes_nothing(spark, awkward_data,
     merged = revisions.revised_merged_table(spark, tmp_path)
     published = store_rate_files(read_input(spark, awkward_data, "rate_file_lines"), tmp_path)
     changes = revisions.upsert_rates(rates, published)
-    levels, listings = load_table(spark, tmp_path, "monthly_levels"), load_listings(spark, awkward_data)
+    levels = load_table(spark, tmp_path, "monthly_levels")
+    listings = load_listings(spark, awkward_data)
     assert revisions.remerge_markets(merged, levels, listings, rates.read(), changes).count() == 0
     assert_same_rows(merged.read(), defined("revise_rates_and_remerge", awkward_data))
 
@@ -131,7 +137,9 @@ def test_the_full_study_writes_every_output(spark, awkward_data, csv_inputs, tmp
 
 
 def test_the_day_band_study_can_be_run_again(spark, awkward_data, csv_inputs, tmp_path):
-    folders = [f"--{name}={getattr(csv_inputs, name)}" for name in ("prices", "instruments", "rates")]
+    folders = [
+        f"--{name}={getattr(csv_inputs, name)}" for name in ("prices", "instruments", "rates")
+    ]
     main(["study", "--variant=day-band", f"--out={tmp_path}", *folders])
     study = run_day_band_study(spark, csv_inputs, str(tmp_path))
     assert_same_rows(study.summary, defined("study_headline", awkward_data))
@@ -156,7 +164,8 @@ def test_a_single_index_is_studied_from_two_published_files(spark, tmp_path):
     )
     inputs = SingleIndexInputs(f"{tmp_path}/index.csv", f"{tmp_path}/rates.csv", "Bank Rate")
     tables = run_full_study(spark, inputs, f"{tmp_path}/out").tables
-    assert column(tables["merged_analysis"], "monthly_change", "rate_date") == [None, -20, 0, 20, -37.5]
+    changes = column(tables["merged_analysis"], "monthly_change", "rate_date")
+    assert changes == [None, -20, 0, 20, -37.5]
     report = tables["cut_impact_report"].select("date_text", "text_1m", "text_3m", "text_6m")
     assert sorted(map(tuple, report.collect())) == [
         ("01MAR2020", "+20.0%", "-25.0%", "N/A"),
@@ -172,7 +181,9 @@ def test_a_missing_column_stops_a_study_before_it_writes(spark, csv_inputs, tmp_
     assert not files_in(tmp_path)
 
 
-def test_a_restart_reuses_complete_stages_and_redoes_a_half_written_one(spark, awkward_data, tmp_path):
+def test_a_restart_reuses_complete_stages_and_redoes_a_half_written_one(
+    spark, awkward_data, tmp_path
+):
     expected = defined("cut_forward_returns", awkward_data)
     merged = run_stages(spark, awkward_data, str(tmp_path), stop_after="merged_analysis")
     half = spark.createDataFrame(merged.limit(50).toArrow())

@@ -49,8 +49,12 @@ def test_asof_join_finds_the_latest_row(spark, facts, changes):
 def test_band_joins_equal_the_inequality_join(spark, rows, spans):
     series = with_markets(spark, rows)
     bands = spark.createDataFrame(list(spans), "market string, band_start date, band_end date")
-    own_bands = {(key, a, b) for key, _ in rows for market, a, b in spans if market == MARKET_OF[key]}
-    inside = Counter((key, a, b) for key, a, b in own_bands for k, d in rows if k == key and a <= d <= b)
+    own_bands = {
+        (key, a, b) for key, _ in rows for market, a, b in spans if market == MARKET_OF[key]
+    }
+    inside = Counter(
+        (key, a, b) for key, a, b in own_bands for k, d in rows if k == key and a <= d <= b
+    )
 
     paired = joins.band_join(series, "day", bands, ["market"])
     assert counted(paired, "key", "band_start", "band_end") == inside
@@ -64,7 +68,9 @@ month_starts = days.map(lambda when: when.replace(day=1))
 
 
 @few_examples
-@given(st.sets(st.tuples(keys, month_starts), min_size=4), st.lists(st.tuples(markets, month_starts)))
+@given(
+    st.sets(st.tuples(keys, month_starts), min_size=4), st.lists(st.tuples(markets, month_starts))
+)
 def test_period_join_keeps_events_outside_a_series(spark, rows, events):
     joined = joins.period_join(
         with_markets(spark, rows),

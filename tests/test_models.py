@@ -115,12 +115,18 @@ def test_panel_rate_effect_equals_the_regression_on_dummies(spark, awkward_data)
 
 def test_rally_chances_agree_with_mllib(spark, awkward_data):
     features = list(forecasts.RALLY_FEATURES)
-    returns = defined("cut_forward_returns", awkward_data).select(["symbol", "cut_date", "return_3m"])
-    merged = defined("merged_analysis", awkward_data).to_pandas().rename(columns={"rate_date": "cut_date"})
+    returns = defined("cut_forward_returns", awkward_data).select(
+        ["symbol", "cut_date", "return_3m"]
+    )
+    merged = defined("merged_analysis", awkward_data).to_pandas()
+    merged["cut_date"] = merged.rate_date
     examples = merged.merge(returns.to_pandas()).dropna(subset=features)
     training = examples[examples.cut_date < date(2023, 10, 1)].dropna(subset=["return_3m"])
-    labelled = spark.createDataFrame(training[features].assign(label=1.0 * (training.return_3m > 1e-9)))
-    vectors = VectorAssembler(inputCols=features, outputCol="features").transform(labelled.coalesce(1))
+    labelled = spark.createDataFrame(
+        training[features].assign(label=1.0 * (training.return_3m > 1e-9))
+    )
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
+    vectors = assembler.transform(labelled.coalesce(1))
     model = LogisticRegression(regParam=0.01, standardization=False, tol=1e-12).fit(vectors)
 
     recent = examples[examples.cut_date >= date(2024, 1, 1)]
@@ -146,7 +152,9 @@ def forecast(spark):
 
     def run(change=lambda months: months, **options):
         months = change(load_months(spark, data))
-        examples = forecasts.volatility_examples(months, load_listings(spark, data), load_rates(spark, data))
+        examples = forecasts.volatility_examples(
+            months, load_listings(spark, data), load_rates(spark, data)
+        )
         return forecasts.forecast_volatility(examples, **options)
 
     return run
@@ -155,7 +163,8 @@ def forecast(spark):
 def test_the_forecast_beats_last_months_volatility_on_held_out_months(forecast):
     rows = forecast().toPandas()
     assert len(rows) > 500 and (rows.forecast >= 0).all()
-    assert (rows.forecast - rows.actual).abs().mean() < 0.9 * (rows.baseline - rows.actual).abs().mean()
+    errors = rows[["forecast", "baseline"]].sub(rows.actual, axis=0).abs().mean()
+    assert errors.forecast < 0.9 * errors.baseline
 
 
 def test_a_forecast_never_sees_its_own_month_or_later(forecast):
@@ -235,7 +244,9 @@ def test_tukey_pairs_follow_from_the_group_means(spark, awkward_data):
             assert tuple(pair)[-5:] == (None,) * 5
         else:
             assert pair.std_error**2 == approx(test.ms_within / 2 * (1 / sizes[a] + 1 / sizes[b]))
-            assert pair.significant == (abs(pair.mean_difference) > pair.q_critical * pair.std_error)
+            assert pair.significant == (
+                abs(pair.mean_difference) > pair.q_critical * pair.std_error
+            )
 
 
 @pytest.fixture(scope="module")
@@ -256,7 +267,8 @@ def peer_universe(spark):
     ]
     pairs = wide.corr(min_periods=24).stack().rename_axis(["name", "peer"]).reset_index(name="r")
     pairs = pairs[(pairs.name != pairs.peer) & (pairs.name.map(kinds) == pairs.peer.map(kinds))]
-    best = pairs.assign(order=-pairs.r.round(11)).sort_values(["order", "peer"]).groupby("name").head(5)
+    ranked = pairs.assign(order=-pairs.r.round(11)).sort_values(["order", "peer"])
+    best = ranked.groupby("name").head(5)
     table = spark.createDataFrame(rows, "name string, kind string, month date, value double")
     return table, pairs, best
 

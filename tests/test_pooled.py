@@ -118,7 +118,9 @@ def test_bootstrap_limits_lie_near_those_of_all_possible_resamples(spark):
 
 def test_cut_return_intervals_agree_with_a_larger_resampling(spark, awkward_data):
     returns = defined("returns_by_horizon", awkward_data).to_pandas().dropna(subset=["return_pct"])
-    samples = {key: rows.to_numpy() for key, rows in returns.groupby(["symbol", "horizon"]).return_pct}
+    samples = {
+        key: rows.to_numpy() for key, rows in returns.groupby(["symbol", "horizon"]).return_pct
+    }
     intervals = bootstrap_cut_returns(spark, awkward_data).collect()
     assert len(intervals) == sum(len(values) >= 5 for values in samples.values())
     for row in intervals:
@@ -126,4 +128,5 @@ def test_cut_return_intervals_agree_with_a_larger_resampling(spark, awkward_data
         means = np.random.default_rng(0).choice(values, (100_000, len(values))).mean(axis=1)
         bounds = np.quantile(means, [0.01, 0.045, 0.955, 0.99]) + [-1e-9, 1e-9, -1e-9, 1e-9]
         assert (row.n, row.mean_return) == (len(values), approx(values.mean()))
-        assert bounds[0] <= row.lower_limit <= bounds[1] and bounds[2] <= row.upper_limit <= bounds[3]
+        assert bounds[0] <= row.lower_limit <= bounds[1]
+        assert bounds[2] <= row.upper_limit <= bounds[3]

@@ -19,7 +19,9 @@ def test_changes_skip_no_row_and_survive_a_zero(spark):
     expected = [None, 10, -10, -100, None, None, None, None]
     assert column(changes, "change_pct", "key", "day") == approx(expected)
     filled = series.pct_change(prices, DAYS, "value", first=0.0)
-    assert column(filled, "change_pct", "key", "day") == approx([0, 10, -10, -100, None, None, 0, 0])
+    assert column(filled, "change_pct", "key", "day") == approx(
+        [0, 10, -10, -100, None, None, 0, 0]
+    )
 
 
 def test_a_table_without_keys_is_one_series(spark):
@@ -59,10 +61,13 @@ def test_exponential_mean_equals_its_recursion_across_blocks(spark, decay):
 def test_snapshot_and_total_return(spark):
     prices = daily(spark, a=[None, 50, 80, ..., 100])
     card = only_row(series.latest_snapshot(prices, DAYS, "value"))
-    assert (card["previous_time"], card["change_abs"], card["change_pct"]) == (day("2021-01-03"), 20, 25)
+    assert card["previous_time"] == day("2021-01-03")
+    assert (card["change_abs"], card["change_pct"]) == (20, 25)
     assert only_row(series.total_return(prices, DAYS, "value"))["total_return"] == 100
-    assert only_row(series.total_return(prices, DAYS, "value", start="2021-01-03"))["total_return"] == 25
-    assert only_row(series.total_return(prices, DAYS, "value", end="2021-01-04"))["total_return"] == 60
+    late = series.total_return(prices, DAYS, "value", start="2021-01-03")
+    assert only_row(late)["total_return"] == 25
+    early = series.total_return(prices, DAYS, "value", end="2021-01-04")
+    assert only_row(early)["total_return"] == 60
 
 
 def test_sampling_a_period_takes_an_observed_value(spark):

@@ -10,7 +10,13 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from ratewake.sources.files import MissingColumnsError, export_csv, export_json, import_csv, read_csv
+from ratewake.sources.files import (
+    MissingColumnsError,
+    export_csv,
+    export_json,
+    import_csv,
+    read_csv,
+)
 from ratewake.sources.folders import NewFolder
 from ratewake.sources.keyed_table import KeyedTable
 from ratewake.sources.scratch import CHECKPOINT_SETTING, materialize, shared_root
@@ -43,7 +49,10 @@ def test_csv_columns_are_found_by_name_or_inferred(spark, tmp_path):
     path = tmp_path / "rates.csv"
     path.write_bytes(b"\xef\xbb\xbfDate,Rate (%),Note.1\r\n2020-03-01,0.65,cut\r\n2020-04-01,,\r\n")
     chosen = read_csv(spark, str(path), "`Rate (%)` double, Date date")
-    assert list(map(tuple, chosen.collect())) == [(0.65, day("2020-03-01")), (None, day("2020-04-01"))]
+    assert list(map(tuple, chosen.collect())) == [
+        (0.65, day("2020-03-01")),
+        (None, day("2020-04-01")),
+    ]
     import_csv(spark, str(path), tmp_path, "rates")
     stored = load_table(spark, tmp_path, "rates")
     assert stored.dtypes == [("Date", "date"), ("Rate (%)", "double"), ("Note.1", "string")]
@@ -165,7 +174,12 @@ class TestKeyedTable:
         stale = table.read().where("key != 'outside'")
         written = table.sync(rows(same=None, changed=None, new=4), stale)
         assert column(written, "key", "key") == ["changed", "gone", "new"]
-        assert dict(table.read().collect()) == {"same": None, "changed": None, "new": 4, "outside": 3}
+        assert dict(table.read().collect()) == {
+            "same": None,
+            "changed": None,
+            "new": 4,
+            "outside": 3,
+        }
 
     def test_folding_keeps_the_rows_and_spares_other_runs_files(self, open_table, rows):
         [earlier_file] = open_table().replace(rows(first=0, second=0)).inputFiles()

@@ -35,11 +35,14 @@ def random_table(spark):
 def test_pearson_and_spearman_by_hand(five_points):
     pearson = only_row(correlate(five_points, ["x"], ["y"]))
     assert (pearson["r"], pearson["p_value"]) == approx((0.774597, 0.124027), abs=1e-6)
-    assert only_row(correlate(five_points, ["x"], ["y"], method="spearman"))["r"] == approx(0.737865)
+    spearman = only_row(correlate(five_points, ["x"], ["y"], method="spearman"))
+    assert spearman["r"] == approx(0.737865)
 
 
 def test_pairwise_and_listwise_use_different_rows(spark):
-    table = points(spark, [1, 2, 3, None, 7], [1, 3, 2, 9, None]).selectExpr("*", "nullif(x, 3) AS z")
+    table = points(spark, [1, 2, 3, None, 7], [1, 3, 2, 9, None]).selectExpr(
+        "*", "nullif(x, 3) AS z"
+    )
     for missing, expected in (("pairwise", (3, 0.5, approx(2 / 3))), ("listwise", (2, 1, None))):
         row = only_row(correlate(table, ["x", "z"], ["y"], missing=missing).where("feature = 'x'"))
         assert (row["n"], approx(row["r"]), row["p_value"]) == expected
@@ -79,9 +82,11 @@ def test_regression_by_hand_with_and_without_aliased_terms(five_points, regresso
 
 
 def test_regression_agrees_with_mllib_at_full_rank(random_table):
-    vectors = VectorAssembler(inputCols=["a", "b", "c"], outputCol="features").transform(random_table)
+    assembler = VectorAssembler(inputCols=["a", "b", "c"], outputCol="features")
+    vectors = assembler.transform(random_table)
     theirs = LinearRegression(labelCol="y", solver="normal").fit(vectors)
-    intercept, *slopes = coefficients(LeastSquares("y", ("a", "b", "c")).fit(random_table)).collect()
+    models = LeastSquares("y", ("a", "b", "c")).fit(random_table)
+    intercept, *slopes = coefficients(models).collect()
     ours = [*slopes, intercept]
     assert [term.estimate for term in ours] == approx([*theirs.coefficients, theirs.intercept])
     assert [term.std_error for term in ours] == approx(theirs.summary.coefficientStandardErrors)
@@ -129,7 +134,8 @@ def test_one_row_groups_leave_nothing_to_test_against(spark):
     groups = daily(spark, A=[1], B=[3])
     test = only_row(anova(groups, "value", "key"))
     assert (test["ss_between"], test["ss_within"], test["f_value"]) == (2, 0, None)
-    assert list(only_row(tukey(groups, "value", "key")).values()) == ["A", "B", 1, 1, -2, *[None] * 5]
+    pair = only_row(tukey(groups, "value", "key"))
+    assert list(pair.values()) == ["A", "B", 1, 1, -2, *[None] * 5]
 
 
 def test_describe_with_an_exact_or_a_sketched_median(spark):
@@ -147,7 +153,8 @@ def test_frequencies_count_null_as_a_category(spark):
 
 
 def test_reconcile_tells_missing_rows_from_missing_values(spark):
-    left, right = daily(spark, a=[1.00, 2, None, 4, ...]), daily(spark, a=[1.01, 2.001, 3, ..., None])
+    left = daily(spark, a=[1.00, 2, None, 4, ...])
+    right = daily(spark, a=[1.01, 2.001, 3, ..., None])
     result = only_row(reconcile(left, right, "value", ["key"], ["day"], decimals=6))
     names = ("left_only", "right_only", "matched", "one_sided", "null_mismatches", "differing")
     assert [result[name] for name in names] == [1, 1, 3, 2, 1, 1]

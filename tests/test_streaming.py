@@ -38,7 +38,9 @@ def deliver(data_dir, table, inbox, part, parts):
         (FeedLatenessJob, "feed_lateness"),
     ],
 )
-def test_a_job_survives_a_crash_after_its_writes(spark, awkward_data, tmp_path, job_type, definition):
+def test_a_job_survives_a_crash_after_its_writes(
+    spark, awkward_data, tmp_path, job_type, definition
+):
     class Crashing(job_type):
         batches = 0
 
@@ -61,7 +63,9 @@ def test_cuts_may_arrive_before_or_after_their_prices(spark, awkward_data, tmp_p
     for inbox in inboxes.values():
         inbox.mkdir()
     stream = prices_and_rates(*[stream_input(spark, str(path), t) for t, path in inboxes.items()])
-    for table, part in (("policy_rates", 0), ("daily_prices", 0), ("daily_prices", 1), ("policy_rates", 1)):
+    for table, part in (
+        ("policy_rates", 0), ("daily_prices", 0), ("daily_prices", 1), ("policy_rates", 1)
+    ):
         deliver(awkward_data, table, inboxes[table], part, 2)
         cuts = CutReturnsJob(spark, tmp_path, load_listings(spark, awkward_data)).catch_up(stream)
     assert_same_rows(cuts, defined("cut_forward_returns", awkward_data))
