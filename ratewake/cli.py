@@ -43,8 +43,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
-    for name, result in results().items():
-        print(f"{name:30}{inspect.getdoc(result).splitlines()[0]}")
+    purposes = {name: inspect.getdoc(result).splitlines()[0] for name, result in results().items()}
+    print("\n".join(f"{name:30}{purpose}" for name, purpose in purposes.items()))
 
 
 def _run(arguments: argparse.Namespace) -> None:

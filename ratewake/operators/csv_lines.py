@@ -6,7 +6,7 @@ whom the file is about. Lines are judged where they lie, so one huge file is no
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewake.functions.fields import SPELLINGS, clean_line, spells, split_fields
@@ -60,12 +60,17 @@ class FileLayout:
         return verdict.otherwise("accepted")
 
 
-def judge_lines(lines: DataFrame, layout: FileLayout) -> DataFrame:
+def misheaded_files(lines: DataFrame, layout: FileLayout) -> DataFrame:
+    """The files whose first line is not the layout's header."""
+    starts_right = F.min_by(clean_line("line_text") == layout.header, "line_no")
+    files = summarize(lines, layout.file_keys, starts_right=starts_right)
+    return files.where("NOT starts_right").select(*layout.file_keys)
+
+
+def judge_lines(lines: DataFrame, layout: FileLayout, misheaded: DataFrame) -> DataFrame:
     """Add each line's ``verdict`` and, if it is accepted, its typed fields; empty ones are null."""
     cleaned = lines.withColumn("_line", clean_line("line_text"))
-    is_header = F.col("_line") == layout.header
-    first_lines = summarize(cleaned, layout.file_keys, _bad_file=~F.min_by(is_header, "line_no"))
-    flagged = attach(cleaned, first_lines.where("_bad_file"), layout.file_keys)
+    flagged = attach(cleaned, define(misheaded, _bad_file="true"), layout.file_keys)
     # Nearly every line is plain and valid, which one pattern settles without splitting it.
     is_plain = F.col("_line").rlike(layout.plain_line) & F.isnotnull(
         F.substring("_line", 1, 10).try_cast("date")
@@ -73,7 +78,7 @@ def judge_lines(lines: DataFrame, layout: FileLayout) -> DataFrame:
     verdict = (
         F.when(F.col("_bad_file"), "bad_header")
         .when(is_plain, "accepted")
-        .when(is_header | (F.col("_line") == ""), "skipped")
+        .when(F.col("_line").isin("", layout.header), "skipped")
         .otherwise(F.transform(F.array(split_fields("_line")), layout.judge_fields)[0])
     )
     judged = define_once(flagged, verdict=verdict).withColumn(
@@ -112,18 +117,19 @@ def audit_files(judged: DataFrame, layout: FileLayout) -> DataFrame:
     )
 
 
-def infer_schemas(lines: DataFrame, owner: str) -> DataFrame:
+def infer_schemas(lines: DataFrame, owner: str, piece_lines: int = 50_000) -> DataFrame:
     """Per file and column, its name from the first line and the type that fits all its values.
 
     Data lines are those that are not empty, differ from the first line and have as many fields.
+    A file meets its header in pieces of ``piece_lines``, so that a huge one is spread over tasks.
     """
     file_keys = [owner, "file_name"]
-    cleaned = lines.select(*file_keys, "line_no", clean_line("line_text").alias("line"))
-    headers = define(
-        summarize(cleaned, file_keys, header=F.min_by("line", "line_no")),
-        names=split_fields("header"),
-    )
-    split = attach(cleaned, headers, file_keys).withColumn("fields", split_fields("line"))
+    cleaned = define(lines, line=clean_line("line_text"), piece=f"line_no DIV {piece_lines}")
+    piece_keys = [*file_keys, "piece"]
+    pieces = summarize(cleaned, piece_keys, first_line=F.min_by("line", "line_no"))
+    header = F.first("first_line").over(Window.partitionBy(*file_keys).orderBy("piece"))
+    headers = pieces.withColumn("header", header).withColumn("names", split_fields("header"))
+    split = attach(cleaned, headers, piece_keys).withColumn("fields", split_fields("line"))
     # The header stays among the lines, so that a file without data still lists its columns.
     cells = split.select(
         *file_keys,

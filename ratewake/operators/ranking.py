@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from ratewake.operators.rows import summarize
 from ratewake.sources.scratch import checkpoint, materialize
 
-# Most quantiles that a column is cut at. It bounds the sketch and the list sent to every task.
+# Most quantiles that a column is cut at, which bounds the list sent to every task, and the values
+# looked at to place each of them.
 MAX_CUTS = 50_000
+_VALUES_PER_CUT = 100
 
 
 def shuffle_partitions(df: DataFrame) -> int:
@@ -28,14 +30,21 @@ def window_rank(value: str, keys: Sequence[str]) -> Column:
 
 
 def quantile_cuts(df: DataFrame, columns: Sequence[str], count: int) -> list[list[float]]:
-    """Per column, sorted values of it, least and greatest included, that cut it ``count`` ways.
+    """Per column, sorted values of it that cut it into about ``count`` equal shares.
 
-    A value that fills more than about ``1 / count`` of the column is always among them.
+    A value that fills several shares is among them. Like Spark's own range bounds they are placed
+    from a sample, so their cost does not grow with the table; no row is left out of any result.
     """
     count = min(count, MAX_CUTS)
+    sizes = df.agg(*map(F.count, columns)).first()
+    shares = [count * _VALUES_PER_CUT / max(size, 1) for size in sizes]
+    sample = df.withColumn("_draw", F.rand(seed=0)).where(F.col("_draw") < max(shares))
     levels = F.expr(f"array({', '.join(f'{i / count!r}D' for i in range(count + 1))})")
-    sketches = df.agg(*[F.percentile_approx(name, levels, 4 * count) for name in columns]).first()
-    return [sorted({cut + 0.0 for cut in cuts or [0.0]}) for cuts in sketches]
+    quantiles = [
+        F.percentile_approx(F.when(F.col("_draw") < share, F.col(name)), levels, 4 * count)
+        for name, share in zip(columns, shares)
+    ]
+    return [sorted({cut + 0.0 for cut in cuts or [0.0]}) for cuts in sample.agg(*quantiles).first()]
 
 
 def with_value_range(df: DataFrame, value: str, cuts: Sequence[float], name: str) -> DataFrame:

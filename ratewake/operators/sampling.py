@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewake.operators.joins import attach_aggregates
+from ratewake.operators.joins import attach
 from ratewake.operators.rows import complete_cases, summarize, top_rows
 from ratewake.sources.scratch import materialize
 
@@ -23,12 +23,13 @@ def stratified_sample(
     The rows whose ``identity`` has the lowest hash are drawn. ``weight`` is the number of rows
     that each drawn row stands for.
     """
-    rows = attach_aggregates(materialize(df), strata, _rows="count(*)")
+    rows = materialize(df)
     order = [F.xxhash64(F.lit(seed), *identity), *identity]
     # A first draw in 64 lanes keeps a huge stratum from sending every task's draw to one task.
     lane = F.pmod(F.hash(*identity), F.lit(64))
     drawn = top_rows(top_rows(rows, order, size, [*strata, lane]), order, size, strata)
-    return drawn.select(*df.columns, F.expr(f"_rows / least(_rows, {size}) AS weight"))
+    counted = attach(drawn, summarize(rows, strata, _rows="count(*)"), strata)
+    return counted.select(*df.columns, F.expr(f"_rows / least(_rows, {size}) AS weight"))
 
 
 def bootstrap_mean(

@@ -9,13 +9,14 @@ from ratewake.operators.csv_lines import (
     audit_files,
     infer_schemas,
     judge_lines,
+    misheaded_files,
     newest_records,
     rejected_lines,
 )
 from ratewake.operators.summaries import reconcile
 from ratewake.plans.prices.bars import load_bars
 from ratewake.sources.inputs import read_input
-from ratewake.sources.scratch import output_folder
+from ratewake.sources.scratch import materialize, output_folder
 from ratewake.sources.tables import save_table
 from ratewake.sources.together import run_together
 
@@ -44,14 +45,14 @@ RATE_FILE = FileLayout(
 
 def store_price_files(lines: DataFrame, library: str) -> DataFrame:
     """Store the table ``imported_prices``, with bad lines in ``imported_prices_rejected``."""
-    judged = judge_lines(lines, PRICE_FILE)
+    judged = _judged(lines, PRICE_FILE)
     records = newest_records(judged, PRICE_FILE).drop("line_no")
     return _store(records, rejected_lines(judged, PRICE_FILE), library, "imported_prices")
 
 
 def store_rate_files(lines: DataFrame, library: str) -> DataFrame:
     """Store the table ``imported_rates``, with bad lines in ``imported_rates_rejected``."""
-    judged = judge_lines(lines, RATE_FILE)
+    judged = _judged(lines, RATE_FILE)
     day, *values = RATE_FILE.columns
     records = newest_records(judged, RATE_FILE).select(
         "market", day, year_month(day).alias("year_month"), *values, "file_name"
@@ -59,6 +60,11 @@ def store_rate_files(lines: DataFrame, library: str) -> DataFrame:
     return _store(records, rejected_lines(judged, RATE_FILE), library, "imported_rates")
 
 
+def _judged(lines: DataFrame, layout: FileLayout) -> DataFrame:
+    # Once stored, the bad files are seen to be few, and the lines are not shuffled to meet them.
+    return judge_lines(lines, layout, materialize(misheaded_files(lines, layout)))
+
+
 def _store(records: DataFrame, rejected: DataFrame, library: str, name: str) -> DataFrame:
     stored = run_together(
         records.sparkSession,
@@ -82,7 +88,7 @@ def import_rate_files(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def price_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line of every price file: accepted, skipped or rejected, and why."""
-    judged = judge_lines(read_input(spark, data_dir, "price_file_lines"), PRICE_FILE)
+    judged = _judged(read_input(spark, data_dir, "price_file_lines"), PRICE_FILE)
     return audit_files(judged, PRICE_FILE)
 
 
@@ -111,5 +117,5 @@ def compare_closes(feed_bars: DataFrame, file_bars: DataFrame) -> DataFrame:
 
 def reconcile_price_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the feed against the second provider's files, day by day."""
-    judged = judge_lines(read_input(spark, data_dir, "price_file_lines"), PRICE_FILE)
+    judged = _judged(read_input(spark, data_dir, "price_file_lines"), PRICE_FILE)
     return compare_closes(load_bars(spark, data_dir), newest_records(judged, PRICE_FILE))

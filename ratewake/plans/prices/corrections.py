@@ -44,7 +44,7 @@ def merge_corrections(table: KeyedTable, corrections: DataFrame) -> DataFrame:
     from_feed = (
         table.read(with_deleted=True)
         .where("origin != 'inserted'")
-        .join(corrections, list(BAR_KEYS), "left_semi")
+        .join(corrections.select(*BAR_KEYS).distinct(), list(BAR_KEYS), "left_semi")
         .select(*BAR_KEYS, F.lit("updated").alias("origin"))
     )
     changes = in_force.join(from_feed, list(BAR_KEYS), "left").fillna({"origin": "inserted"})

@@ -2,7 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewake.operators.csv_lines import judge_lines, newest_records, rejected_lines
+from ratewake.operators.csv_lines import (
+    judge_lines,
+    misheaded_files,
+    newest_records,
+    rejected_lines,
+)
 from ratewake.plans.imports.files import PRICE_FILE
 from ratewake.plans.prices.bars import BAR_KEYS
 from ratewake.sources.inputs import BAR_VALUES_SCHEMA
@@ -40,7 +45,7 @@ class PriceFileJob(StreamJob):
         )
 
     def absorb(self, batch: DataFrame) -> None:
-        judged = judge_lines(batch, PRICE_FILE)
+        judged = judge_lines(batch, PRICE_FILE, misheaded_files(batch, PRICE_FILE))
         run_together(
             self.spark,
             prices=lambda: self.prices.upsert(newest_records(judged, PRICE_FILE)),

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from ratewake.cli import main
+from ratewake.operators.csv_lines import infer_schemas
 from ratewake.plans.cuts.report import cut_impact_report
 from ratewake.plans.imports.files import import_price_files, store_rate_files
 from ratewake.plans.prices import corrections
@@ -60,6 +61,12 @@ def test_price_files_keep_the_newest_line_and_explain_the_rest(spark, awkward_da
     }
 
 
+def test_a_file_read_in_pieces_keeps_its_header(spark, awkward_data):
+    lines = read_input(spark, awkward_data, "price_file_lines")
+    inferred = infer_schemas(lines, "symbol", piece_lines=2)
+    assert_same_rows(inferred, defined("infer_file_schemas", awkward_data))
+
+
 def test_exported_files_are_in_row_order_by_name(spark, awkward_data, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
