@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ratewake.functions.distributions import t_two_sided
 from ratewake.operators.moments import group_moments, product_name
 from ratewake.operators.ranking import window_rank
-from ratewake.operators.rows import define, is_complete, stack, summarize
+from ratewake.operators.rows import define, if_complete, stack, summarize
 
 Pair = tuple[str, str]
 
@@ -82,10 +82,12 @@ def fit_lines(
     variables = list(dict.fromkeys(name for pair in pairs for name in pair))
     if method == "spearman":
         df = df.withColumns({name: F.round(name, RANK_DECIMALS) for name in variables})
-    cases = []
-    for number, pair in enumerate(pairs):
-        x, y = paired(*pair, also=variables if missing == "listwise" else ())
-        cases.append({"_pair": F.lit(number), "_x": x, "_y": y})
+    if missing == "listwise":
+        df = df.withColumns({name: if_complete(name, variables) for name in variables})
+    cases = [
+        dict(zip(("_pair", "_x", "_y"), (F.lit(number), *paired(*pair))))
+        for number, pair in enumerate(pairs)
+    ]
     group = [*keys, "_pair"]
     points = stack(df, cases).select(*group, "_x", "_y")
     if method == "spearman":
@@ -140,10 +142,9 @@ def labelled_matrix(df: DataFrame, variables: Sequence[str], keys: Sequence[str]
     return stack(moments, rows).select(*keys, "variable", "n", *variables)
 
 
-def paired(x: str, y: str, also: Sequence[str] = ()) -> tuple[Column, Column]:
-    """``x`` and ``y`` as doubles, both null unless they and the columns ``also`` are all known."""
-    complete = is_complete(list(also) or [x, y])
-    return F.when(complete, F.col(x).cast("double")), F.when(complete, F.col(y).cast("double"))
+def paired(x: str, y: str) -> tuple[Column, Column]:
+    """``x`` and ``y`` as doubles, both null unless both are known."""
+    return if_complete(x, [x, y]), if_complete(y, [x, y])
 
 
 def _pearson(xy: str, xx: str, yy: str) -> str:

@@ -10,8 +10,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from ratewake.functions.columns import quoted
-from ratewake.operators.rows import define, is_complete, summarize
+from ratewake.operators.rows import define, if_complete, summarize
 
 
 def mean_name(i: int) -> str:
@@ -38,10 +37,7 @@ def window_moments(df: DataFrame, variables: Sequence[str], window: WindowSpec)
 
 
 def _numbered(df: DataFrame, variables: Sequence[str]) -> DataFrame:
-    masked = {
-        f"_v{i}": f"IF(_complete, double({quoted(name)}), NULL)" for i, name in enumerate(variables)
-    }
-    return define(df, _complete=is_complete(variables), **masked)
+    return df.withColumns({f"_v{i}": if_complete(v, variables) for i, v in enumerate(variables)})
 
 
 def _aggregates(count: int) -> dict[str, str]:

@@ -44,15 +44,18 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], newest: Sequence[str]) ->
     return df.groupBy(*keys).agg(winner).select(*keys, "_winner.*")
 
 
-def is_complete(columns: Sequence[str]) -> Column:
-    """Whether a row has neither null nor NaN in any of the numeric ``columns``."""
-    tests = [f"{name} IS NOT NULL AND NOT isnan({name})" for name in map(quoted, columns)]
-    return F.expr(" AND ".join(tests))
+def complete_cases(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Keep the rows that have neither null nor NaN in any of the numeric ``columns``."""
+    return df.where(_all_known(columns))
 
 
-def complete_cases(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Keep the rows that have a number in each of ``columns``."""
-    return df.where(is_complete(columns))
+def if_complete(value: str, columns: Sequence[str]) -> Column:
+    """``value`` as a double on the rows that ``complete_cases`` keeps, and null on the others."""
+    return F.expr(f"IF({_all_known(columns)}, double({quoted(value)}), NULL)")
+
+
+def _all_known(columns: Sequence[str]) -> str:
+    return " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in map(quoted, columns))
 
 
 def stack(df: DataFrame, cases: Sequence[Mapping[str, ColumnLike]]) -> DataFrame:

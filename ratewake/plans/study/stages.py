@@ -12,11 +12,15 @@ from ratewake.plans.prices.bars import load_bars, published_bars
 from ratewake.plans.prices.monthly import months_from_bars, months_from_published, published_months
 from ratewake.plans.rates.merged import load_listings, load_rates, merge_rates, published_merged
 from ratewake.sources.folders import Folder
+from ratewake.sources.inputs import input_path
 from ratewake.sources.scratch import output_folder
 from ratewake.sources.tables import load_table, save_table
 
 log = logging.getLogger(__name__)
 
+# The input tables that a stage reads besides the stage before it.
+_STAGE_INPUTS = {"daily_bars": ["daily_prices"], "merged_analysis": ["instruments", "policy_rates"]}
+
 
 def run_stages(
     spark: SparkSession, data_dir: str, out_dir: str, stop_after: str | None = None
@@ -27,8 +31,8 @@ def run_stages(
     folder, it goes on from the first stage that is not complete.
 
     A stage is complete once a marker lies in its table. The marker is written after the rows and
-    names what they were built from, so neither a half-written stage nor one built on a stage that
-    has since been redone is trusted. The data folder is taken not to change during a run.
+    names what they were built from, so a stage is not trusted if it is half written, if the stage
+    before it has been redone, or if one of its inputs has moved or changed in size.
     """
     listings, rates = load_listings(spark, data_dir), load_rates(spark, data_dir)
     stages: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -42,10 +46,12 @@ def run_stages(
     if stop_after is not None and stop_after not in stages:
         raise ValueError(f"{stop_after!r} is none of the stages {', '.join(stages)}")
 
-    rows, source = load_bars(spark, data_dir), hashlib.sha256(str(data_dir).encode()).hexdigest()
+    rows, marker = load_bars(spark, data_dir), ""
     for name, build in stages.items():
         table = Folder(spark, out_dir).child(name)
-        prefix = f"_COMPLETE-from-{source}-as-"
+        inputs = [Folder(spark, input_path(data_dir, t)) for t in _STAGE_INPUTS.get(name, ())]
+        sources = repr([marker, *[(folder.path, folder.size()) for folder in inputs]])
+        prefix = f"_COMPLETE-{hashlib.sha256(sources.encode()).hexdigest()}-"
         marker = next((entry for entry in table.names() if entry.startswith(prefix)), None)
         if marker:
             log.info("reusing the stage %s", name)
@@ -54,7 +60,6 @@ def run_stages(
             rows = save_table(build(rows), out_dir, name)
             marker = prefix + uuid.uuid4().hex
             table.mark(marker)
-        source = marker.removeprefix(prefix)
         if name == stop_after:
             break
     return rows

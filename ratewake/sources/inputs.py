@@ -38,6 +38,11 @@ SCHEMAS = {
 }
 
 
+def input_path(data_dir: str, table: str) -> str:
+    """Where an input table lies, as a Parquet file or a folder of them."""
+    return f"{data_dir}/{table}.parquet"
+
+
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``<data_dir>/<table>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+    """Read an input table with its declared schema."""
+    return spark.read.schema(SCHEMAS[table]).parquet(input_path(data_dir, table))

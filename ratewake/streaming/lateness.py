@@ -29,7 +29,6 @@ class FeedLatenessJob(StreamJob):
             "ledger",
             "sent_date date, feed_id bigint, delay_days int",
             keys=["sent_date", "feed_id"],
-            newest=["feed_id"],
             sort_by=["sent_date"],
         )
         schema = (

@@ -7,7 +7,11 @@ from tests.support import write_inputs
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "3",
+        "spark.driver.memory": "4g",
+    }
     session = build_session("ratewake-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -1,6 +1,7 @@
 """Jobs that store and export: what they leave behind, and what a second run does."""
 
 import csv
+import shutil
 from pathlib import Path
 
 import pandas as pd
@@ -211,6 +212,15 @@ def test_stages_built_from_other_data_are_not_trusted(spark, awkward_data, empty
     assert_same_rows(resumed, defined("cut_forward_returns", awkward_data))
 
 
+def test_new_rates_redo_only_the_rate_stages(spark, awkward_data, empty_data, tmp_path):
+    data, out = shutil.copytree(awkward_data, tmp_path / "data"), tmp_path / "out"
+    assert run_stages(spark, str(data), str(out)).count() > 0
+    price_stage = files_in(out / "monthly_price_stats")
+    shutil.copy(f"{empty_data}/policy_rates.parquet", data)
+    assert run_stages(spark, str(data), str(out)).count() == 0
+    assert files_in(out / "monthly_price_stats") == price_stage
+
+
 def test_the_command_line_lists_and_runs_results(spark, awkward_data, tmp_path, capsys):
     main(["list"])
     assert "cut_forward_returns " in capsys.readouterr().out
