@@ -19,8 +19,10 @@ CLIP_DEVIATIONS = 6.0
 
 # The fit starts from, and is gently pulled towards, regimes that last about twenty rows.
 _PRIOR_STAYS, _PRIOR_SWITCHES = 19.0, 1.0
+
+# A series is done when no variance or switching chance moves by more than this share of itself.
+_TOLERANCE = 0.005
 _MAX_ITERATIONS = 60
-_LIKELIHOOD_TOLERANCE = 0.01
 
 # Series times rows fitted side by side, which bounds a task's memory.
 _CELLS_PER_FIT = 500_000
@@ -97,39 +99,45 @@ def _baum_welch(squares: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     present, squares = ~np.isnan(squares), np.nan_to_num(squares)
     variances = np.tile([[0.7], [4.0]], count)
     stays = np.full((2, count), _PRIOR_STAYS / (_PRIOR_STAYS + _PRIOR_SWITCHES))
-    stress, likelihood = np.zeros_like(squares), np.full(count, -np.inf)
-    active = np.arange(count)
-    for _ in range(_MAX_ITERATIONS):
-        seen, data = present[:, active], squares[:, active]
-        chances, stayed, reached = _smooth(data, seen, variances[:, active], stays[:, active])
+    stress, active = np.zeros_like(squares), np.arange(count)
+    for iteration in range(1, _MAX_ITERATIONS + 1):
+        seen, data = present.take(active, axis=1), squares.take(active, axis=1)
+        chances, stayed = _smooth(data, seen, variances[:, active], stays[:, active])
         stress[:, active] = chances
-        for state, weight in enumerate(((1 - chances) * seen, chances * seen)):
-            # One imagined typical day keeps a run of zero returns from collapsing a variance.
-            variances[state, active] = ((weight * data).sum(axis=0) + 1) / (weight.sum(axis=0) + 1)
-            departures = (weight[:-1] * seen[1:]).sum(axis=0) + _PRIOR_STAYS + _PRIOR_SWITCHES
-            stays[state, active] = (stayed[state] + _PRIOR_STAYS) / departures
-        moving = np.abs(reached - likelihood[active]) > _LIKELIHOOD_TOLERANCE
-        likelihood[active] = reached
-        active = active[moving]
-        if not active.size:
+        new_variances, new_stays = _reestimate(data, seen, chances, stayed)
+        ratios = [new_variances / variances[:, active], (1 - new_stays) / (1 - stays[:, active])]
+        moving = np.abs(np.vstack(ratios) - 1).max(axis=0) > _TOLERANCE
+        if iteration == _MAX_ITERATIONS or not moving.any():
             break
+        active = active[moving]
+        variances[:, active], stays[:, active] = new_variances[:, moving], new_stays[:, moving]
     swapped = variances[0] > variances[1]
     in_order = [np.where(swapped, pair[::-1], pair) for pair in (variances, stays)]
     return np.where(swapped, 1 - stress, stress), *in_order
 
 
+def _reestimate(
+    squares: np.ndarray, present: np.ndarray, stress: np.ndarray, stayed: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each state's variance and persistence, given the chances of the states."""
+    weights = np.array([1 - stress, stress]) * present
+    # One imagined typical day keeps a run of zero returns from collapsing a variance.
+    variances = (np.einsum("stc,tc->sc", weights, squares) + 1) / (weights.sum(axis=1) + 1)
+    departures = weights[:, :-1].sum(axis=1, where=present[1:])
+    return variances, (stayed + _PRIOR_STAYS) / (departures + _PRIOR_STAYS + _PRIOR_SWITCHES)
+
+
 def _smooth(
     squares: np.ndarray, present: np.ndarray, variances: np.ndarray, stays: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The chance of stress per row, the expected stays per state and the log likelihood.
+) -> tuple[np.ndarray, np.ndarray]:
+    """The chance of stress per row, and how often each state is expected to have lasted.
 
     With two states, the forward and the backward recursion each carry one ratio: stressed to calm.
     """
     (calm, stressed), (keep_calm, keep_stress) = variances, stays
     enter, leave = 1 - keep_calm, 1 - keep_stress
     log_ratio = present * (squares * (1 / calm - 1 / stressed) + np.log(calm / stressed)) / 2
-    bounded = np.clip(log_ratio, -50, 50)
-    evidence = np.exp(bounded)
+    evidence = np.exp(np.clip(log_ratio, -50, 50))
 
     expected, backward = np.empty_like(evidence), np.ones_like(evidence)
     expected[0] = enter / leave
@@ -145,8 +153,4 @@ def _smooth(
     ahead, moves = future[1:], present[1:]
     stayed_calm = moves * (1 - stress[:-1]) * keep_calm / (keep_calm + enter * ahead)
     stayed_stressed = moves * stress[:-1] * (1 - leave / (leave + keep_stress * ahead))
-    if_calm = -present.astype(float) * (squares / calm + np.log(calm)) / 2
-    clipped_off = np.maximum(log_ratio - bounded, 0)
-    mixture = np.log((1 + expected * evidence) / (1 + expected)) + clipped_off
-    stayed = np.array([stayed_calm.sum(axis=0), stayed_stressed.sum(axis=0)])
-    return stress, stayed, (if_calm + mixture).sum(axis=0)
+    return stress, np.array([stayed_calm.sum(axis=0), stayed_stressed.sum(axis=0)])

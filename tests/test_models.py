@@ -1,5 +1,6 @@
 """Learned models against brute force, other implementations and held-out truth."""
 
+import itertools
 from datetime import date
 
 import numpy as np
@@ -216,6 +217,22 @@ def test_hidden_regimes_recover_planted_spells_despite_bad_prices(spark):
     assert column(alone, "stress_probability", "day") == approx(list(beside_a_longer_series))
 
 
+def test_stress_probabilities_equal_the_sum_over_all_paths(spark):
+    returns = np.array([0.3, -0.5, 0.0, 2.5, -3.0, 1.9, 0.4, -0.2, 0.6, -2.2])
+    fitted = stress_probabilities(daily(spark, a=list(returns)), DAYS, "value", min_rows=5)
+    model = fitted.first()
+    deviations = np.array([model.calm_volatility, model.stressed_volatility])
+    stays = np.array([model.calm_persistence, model.stressed_persistence])
+
+    paths = np.array(list(itertools.product([0, 1], repeat=len(returns))))
+    starts = (1 - stays)[1 - paths[:, 0]]
+    before, after = paths[:, :-1], paths[:, 1:]
+    moves = np.where(before == after, stays[before], 1 - stays[before])
+    densities = np.exp(-((returns / deviations[paths]) ** 2) / 2) / deviations[paths]
+    weights = starts * moves.prod(axis=1) * densities.prod(axis=1)
+    assert column(fitted, "stress_probability", "day") == approx(weights @ paths / weights.sum())
+
+
 def test_stress_by_policy_accounts_for_every_return(spark, awkward_data):
     days = stress.daily_market_regimes(spark, awkward_data).toPandas()
     days = days.merge(defined("bars_with_policy_rate", awkward_data).to_pandas())

@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 
 from ratewake.cli import main
 from ratewake.plans.imports.files import store_price_files
+from ratewake.plans.prices.bars import bars_from_feed
 from ratewake.plans.rates.merged import load_listings
 from ratewake.sources.inputs import read_input
 from ratewake.sources.tables import load_table
-from ratewake.streaming.bars import DailyBarsJob, LatestSnapshotJob
+from ratewake.streaming.bars import DailyBarsJob, LatestSnapshotJob, bars_of_touched_months
 from ratewake.streaming.cuts import CutReturnsJob, prices_and_rates
 from ratewake.streaming.job import covering_dates, stream_input
 from ratewake.streaming.lateness import FeedLatenessJob
 from ratewake.streaming.monthly import MonthlyStatsJob
 from ratewake.streaming.price_files import PriceFileJob
-from tests.support import assert_same_rows, defined
+from tests.support import assert_same_rows, defined, physical_plan
 
 
 def deliver(data_dir, table, inbox, part, parts):
@@ -80,6 +81,9 @@ def test_a_late_bar_rewrites_only_its_month_and_the_next(spark, awkward_data, tm
     assert sorted(row.month.month for row in written.collect()) == [6, 7]
     assert_same_rows(job.result(), defined("monthly_price_stats", awkward_data))
 
+    reread = bars_of_touched_months(job.bars.read(), bars_from_feed(feed.where(is_late)))
+    assert "GreaterThanOrEqual(trade_date,2020-06-01)" in physical_plan(reread)
+
 
 def test_an_older_file_that_arrives_late_overwrites_nothing(spark, awkward_data, tmp_path):
     lines = read_input(spark, awkward_data, "price_file_lines")
