@@ -72,19 +72,19 @@ def _stages(arguments: argparse.Namespace) -> None:
 def _follow(arguments: argparse.Namespace) -> None:
     if arguments.job == "cut-returns" and not (arguments.rates_inbox and arguments.data):
         raise SystemExit("cut-returns also needs --rates-inbox and --data")
-    spark = build_session()
+    spark, batch_size = build_session(), arguments.files_per_batch
     if arguments.job == "price-files":
         job = PriceFileJob(spark, arguments.out)
-        stream = stream_text_files(spark, arguments.inbox, "symbol")
+        stream = stream_text_files(spark, arguments.inbox, "symbol", batch_size)
     elif arguments.job == "cut-returns":
         job = CutReturnsJob(spark, arguments.out, load_listings(spark, arguments.data))
         stream = prices_and_rates(
-            stream_input(spark, arguments.inbox, "daily_prices"),
-            stream_input(spark, arguments.rates_inbox, "policy_rates"),
+            stream_input(spark, arguments.inbox, "daily_prices", batch_size),
+            stream_input(spark, arguments.rates_inbox, "policy_rates", batch_size),
         )
     else:
         job = FEED_JOBS[arguments.job](spark, arguments.out)
-        stream = stream_input(spark, arguments.inbox, "daily_prices")
+        stream = stream_input(spark, arguments.inbox, "daily_prices", batch_size)
     job.start(stream, arguments.every).awaitTermination()
 
 
@@ -124,6 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("job", choices=[*FEED_JOBS, "cut-returns", "price-files"])
     follow.add_argument("--inbox", required=True, help="folder that the prices arrive in")
     follow.add_argument("--rates-inbox", help="folder that the rates arrive in")
+    follow.add_argument("--files-per-batch", type=int, help="most files to take in one batch")
     follow.add_argument("--data", help="folder of the instruments table")
     follow.add_argument(
         "--every", help="interval such as '1 minute'; without it, catch up and stop"

@@ -75,6 +75,7 @@ def judge_lines(lines: DataFrame, layout: FileLayout, misheaded: DataFrame) -> D
     is_plain = F.col("_line").rlike(layout.plain_line) & F.isnotnull(
         F.substring("_line", 1, 10).try_cast("date")
     )
+    # The others are split once, by passing their fields through a one-element array.
     verdict = (
         F.when(F.col("_bad_file"), "bad_header")
         .when(is_plain, "accepted")

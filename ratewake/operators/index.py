@@ -14,7 +14,7 @@ class SeriesIndex:
 
     ``time`` is a date. A series has about one row per date at most, so the calendar bounds its
     length however large the table is, and a window may hold it in one task. ``tie_break`` orders
-    the odd rows that share a date. Series without that bound belong to ``long_series``.
+    rows that share a date. Only ``long_series`` is made for series without that bound.
     """
 
     keys: tuple[str, ...]

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ratewake.functions.columns import quoted
@@ -60,7 +60,8 @@ def fit_logistic(
     raise ConvergenceError(f"the logistic fit was still moving after {max_passes} passes")
 
 
-def _loss_and_derivatives(rows: DataFrame, label: str, model: LogisticModel):
+def _loss_and_derivatives(rows: DataFrame, label: str, model: LogisticModel) -> Row:
+    """The mean log loss at ``model``, with its gradient and its matrix of second derivatives."""
     terms = ["1D", *map(quoted, model.features)]
     scored = define(
         rows.withColumn("_z", model.log_odds()),

@@ -65,7 +65,8 @@ def published_bars(bars: DataFrame) -> DataFrame:
 def store_bars(feed: DataFrame, library: str) -> DataFrame:
     """Store the table ``daily_bars``, and set undated rows aside in ``undated_prices``."""
     undated = feed.where(parse_date("trade_date").isNull())
-    bars = published_bars(bars_from_feed(feed))
+    # In date order, a reader that wants a few months skips most of each file.
+    bars = published_bars(bars_from_feed(feed).sortWithinPartitions("trade_date"))
     stored = run_together(
         feed.sparkSession,
         bars=lambda: save_table(bars, library, "daily_bars"),

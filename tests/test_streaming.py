@@ -27,7 +27,9 @@ def deliver(data_dir, table, inbox, part, parts):
     rows = pq.read_table(f"{data_dir}/{table}.parquet")
     size = -(-rows.num_rows // parts)
     inbox.mkdir(exist_ok=True)
-    pq.write_table(rows.slice(part * size, size), inbox / f"{part}.parquet")
+    # Spark ignores names that start with an underscore, so the file appears only when whole.
+    pq.write_table(rows.slice(part * size, size), inbox / "_incoming")
+    (inbox / "_incoming").rename(inbox / f"{part}.parquet")
 
 
 @pytest.mark.parametrize(
@@ -100,6 +102,35 @@ def test_an_older_file_that_arrives_late_overwrites_nothing(spark, awkward_data,
     assert_same_rows(job.rejected.read(), load_table(spark, tmp_path, "imported_prices_rejected"))
 
 
+def test_the_command_line_follows_prices_and_rates(spark, awkward_data, tmp_path):
+    for table in ("daily_prices", "policy_rates"):
+        deliver(awkward_data, table, tmp_path / table, 0, 1)
+    command = ["follow", "cut-returns", f"--inbox={tmp_path}/daily_prices", f"--out={tmp_path}"]
+    with pytest.raises(SystemExit, match="--rates-inbox"):
+        main(command)
+    main([*command, f"--rates-inbox={tmp_path}/policy_rates", f"--data={awkward_data}"])
+    job = CutReturnsJob(spark, tmp_path, load_listings(spark, awkward_data))
+    assert_same_rows(job.result(), defined("cut_forward_returns", awkward_data))
+
+
+def test_a_running_job_publishes_after_each_batch(spark, awkward_data, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    job = FeedLatenessJob(spark, tmp_path)
+    query = job.start(stream_input(spark, str(tmp_path / "inbox"), "daily_prices"), "1 second")
+    totals = []
+    try:
+        for part in range(2):
+            deliver(awkward_data, "daily_prices", tmp_path / "inbox", part, 2)
+            # The first wait may end on a look at the inbox that began before the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            totals.append(job.result().agg(F.sum("row_count")).first()[0])
+    finally:
+        query.stop()
+    assert 0 < totals[0] < totals[1]
+    assert_same_rows(job.result(), defined("feed_lateness", awkward_data))
+
+
 def test_date_ranges_cover_every_change_and_skip_the_widest_gaps(spark):
     days = [(date.min,), *[(date(2020, 1, 1) + timedelta(offset),) for offset in range(3000)]]
     calendar = spark.createDataFrame(days, "day date")
