@@ -32,7 +32,8 @@ def huber_lines(
     null key, a constant ``x`` or under ``min_rows`` rows are left out.
 
     Each pass is one aggregate over the points of the unfinished groups, after which every group
-    takes a damped Newton step. The groups' state is a stored table, one row each.
+    takes a damped Newton step. The groups' state is a stored table, one row each. Three or four
+    passes are usual, and a few dozen if nearly every residual lies beyond the threshold.
     """
     complete = complete_cases(df, [x, y]).dropna(subset=list(keys) or [x])
     axes = [F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")]
@@ -45,7 +46,7 @@ def huber_lines(
         centre="avg(x)",
         height="percentile_approx(y, 0.5, 100)",
     ).where(f"varies AND n >= {min_rows}")
-    start = {"slope": "0D", "damping": "0.1D", "best": "NULL", "mean_loss": "double('inf')"}
+    start = {"slope": "0D", "damping": "4e-4D", "best": "NULL", "mean_loss": "double('inf')"}
     state = define(materialize(groups), **start, done="false")
     for _ in range(max_passes):
         state = materialize(_step(attach(state, _try_lines(points, state, keys, threshold), keys)))
@@ -94,7 +95,7 @@ def _step(tried: DataFrame) -> DataFrame:
         judged,
         best="IF(improved, trial, best)",
         mean_loss="IF(improved, trial.loss, mean_loss)",
-        damping="IF(improved, greatest(damping / 100, 1e-9), least(damping * 30, 1D))",
+        damping="IF(improved, greatest(damping / 4, 1e-9), least(damping * 16, 1D))",
     )
     solved = define(
         kept,
