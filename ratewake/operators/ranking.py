@@ -87,7 +87,7 @@ def average_ranks(
         within = F.when(F.isnull("_lane"), F.col(name)).otherwise((F.col("_size") + 1) / 2)
         ranked = (
             ranked.select("*", cell)
-            .join(offsets, "_cell")
+            .join(offsets, "_cell", "left")
             .withColumn(name, F.col("_below") + within)
             .drop("_cell", "_size", "_below")
         )

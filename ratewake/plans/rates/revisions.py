@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewake.operators.rows import define, summarize
+from ratewake.operators.rows import define
 from ratewake.plans.imports.files import store_rate_files
 from ratewake.plans.prices.monthly import load_months
 from ratewake.plans.rates.merged import clean_rates, load_listings, load_rates, merge_rates
@@ -15,11 +15,14 @@ from ratewake.sources.together import run_together
 
 _RATE_KEYS = ["market", "rate_date"]
 
+# An added observation is alone on its date, so any id will do for it.
+_ADDED_RATE_ID = 0
+
 
 def revised_rates_table(spark: SparkSession, library: str) -> KeyedTable:
     """The stored observations. ``origin`` is ``kept``, ``updated`` or ``inserted``."""
     schema = f"{SCHEMAS['policy_rates']}, origin string"
-    return KeyedTable(spark, library, "revised_rates", schema, _RATE_KEYS)
+    return KeyedTable(spark, library, "revised_rates", schema, [*_RATE_KEYS, "rate_id"])
 
 
 def revised_merged_table(spark: SparkSession, library: str) -> KeyedTable:
@@ -27,18 +30,20 @@ def revised_merged_table(spark: SparkSession, library: str) -> KeyedTable:
     schema = (
         "symbol string, rate_date date, market string, policy_rate double, rate_change double, "
         "change_type string, basis_points int, avg_close double, monthly_change double, "
-        "origin string"
+        "origin string, rate_id bigint"
     )
-    return KeyedTable(spark, library, "revised_merged", schema, ["symbol", "rate_date"])
+    return KeyedTable(spark, library, "revised_merged", schema, ["symbol", "rate_date", "rate_id"])
 
 
 def upsert_rates(table: KeyedTable, published: DataFrame) -> DataFrame:
     """Replace or add the observation of each published market and date; return the changes."""
-    original = summarize(
-        table.read().where("origin != 'inserted'"), _RATE_KEYS, rate_id="max(rate_id)"
+    original = table.read().where("origin != 'inserted'").select(*_RATE_KEYS, "rate_id")
+    changes = define(
+        clean_rates(published).join(original, _RATE_KEYS, "left"),
+        origin="IF(rate_id IS NULL, 'inserted', 'updated')",
+        rate_id=f"coalesce(rate_id, {_ADDED_RATE_ID})",
     )
-    changes = clean_rates(published).join(original, _RATE_KEYS, "left")
-    return table.upsert(define(changes, origin="IF(rate_id IS NULL, 'inserted', 'updated')"))
+    return table.upsert(changes)
 
 
 def remerge_markets(
@@ -71,4 +76,4 @@ def revise_rates_and_remerge(
     merged.replace(merge_rates(stored["levels"], listings, stored["rates"]))
     changes = upsert_rates(rates, stored["published"])
     remerge_markets(merged, stored["levels"], listings, rates.read(), changes)
-    return merged.read()
+    return merged.read().drop("rate_id")

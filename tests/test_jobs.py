@@ -118,7 +118,8 @@ def test_loading_the_same_rate_files_again_changes_nothing(spark, awkward_data,
     levels = load_table(spark, tmp_path, "monthly_levels")
     listings = load_listings(spark, awkward_data)
     assert revisions.remerge_markets(merged, levels, listings, rates.read(), changes).count() == 0
-    assert_same_rows(merged.read(), defined("revise_rates_and_remerge", awkward_data))
+    expected = defined("revise_rates_and_remerge", awkward_data)
+    assert_same_rows(merged.read().drop("rate_id"), expected)
 
 
 @pytest.fixture(scope="module")

@@ -7,6 +7,8 @@ import pytest
 from ratewake.plans.cuts.forward import cut_forward_returns
 from ratewake.plans.rates import merged
 from ratewake.plans.rates.in_force import bars_with_policy_rate
+from ratewake.plans.rates.revisions import revise_rates_and_remerge
+from tests.awkward_market import RATE_HEADER
 from tests.support import column, day, write_inputs
 
 CLOSES = {"02-10": 100.0, "03-10": 80.0, "04-10": 120.0, "06-10": 60.0}
@@ -21,7 +23,7 @@ DECISIONS = [
 
 @pytest.fixture
 def market(spark, tmp_path):
-    def build(decisions=DECISIONS):
+    def build(decisions=DECISIONS, **tables):
         feed = [
             (number, "A", f"2020-{date}", None, None, None, close, 1, datetime(2020, 7, 1))
             for number, (date, close) in enumerate(CLOSES.items())
@@ -30,7 +32,8 @@ def market(spark, tmp_path):
             (i, "M", day(f"2020-{date}"), float(i), 0.0, kind, 0) for i, date, kind in decisions
         ]
         listing = [("A", None, "M", None, None)]
-        return write_inputs(tmp_path, daily_prices=feed, policy_rates=rates, instruments=listing)
+        tables |= {"daily_prices": feed, "policy_rates": rates, "instruments": listing}
+        return write_inputs(tmp_path, **tables)
 
     return build
 
@@ -58,3 +61,11 @@ def test_two_observations_on_one_date_double_no_bar_and_no_other_cut(spark, mark
     assert column(table, "monthly_change", "rate_date", "policy_rate")[-2:] == [-25, 0]
     assert column(bars_with_policy_rate(spark, data), "policy_rate", "trade_date") == [2, 3, 4, 9]
     assert column(cut_forward_returns(spark, data), "return_3m") == [-25, -25]
+
+
+def test_an_added_observation_shifts_the_next_change_and_removes_no_other(spark, market):
+    issue = [(1, "new.csv", "M", 1, RATE_HEADER), (2, "new.csv", "M", 2, "2020-04-01,7,0,Hold,0")]
+    data = market([(9, "06-01", "Hike"), *DECISIONS], rate_file_lines=issue)
+    revised = revise_rates_and_remerge(spark, data).orderBy("rate_date", "policy_rate")
+    last_rows = revised.select("policy_rate", "monthly_change", "origin").collect()[-3:]
+    assert list(map(tuple, last_rows)) == [(7, 50, "inserted"), (5, -50, "kept"), (9, 0, "kept")]
