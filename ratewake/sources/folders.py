@@ -33,6 +33,10 @@ class Folder:
         """The folder ``name`` inside this one, whether or not it exists."""
         return Folder(self._spark, child_path(self.path, name))
 
+    def address(self) -> str:
+        """The path with its scheme and authority, which means the same on every machine."""
+        return self._system.makeQualified(self._location).toString()
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self._system.exists(self._location):
