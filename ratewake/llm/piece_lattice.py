@@ -10,17 +10,59 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from ratewake.llm.arrays import GOLDEN, bytes_of, mix, offsets_of, owners_of, pack, ranges
+from ratewake.llm.arrays import GOLDEN, bytes_of, mix, offsets_of, pack, ranges
 from ratewake.llm.words import Words
 
 _SPACE_MARK = "▁"
 _SPACE = ord(" ")
+# Ends a word. UTF-8 has no such byte, so no piece runs past it.
+_STOP = 0xFF
 # How much less likely than the rarest piece a byte or an unknown character is, in nats.
 _FALLBACK_PENALTY = 10.0
 
 
+class _Trie:
+    """Finds the pieces that a text goes on with. A state lists all pieces on the way to it.
+
+    A character that is no piece is spelled by its bytes, or else as the unknown piece.
+    """
+
+    def __init__(self, pieces: dict[bytes, int], byte_pieces: list[int], unknown: int):
+        prefixes = {piece[:size] for piece in pieces for size in range(2, len(piece) + 1)}
+        spelled = [bytes([byte]) for byte in range(256)] + sorted(prefixes)
+        states = {text: state for state, text in enumerate(spelled)}
+        self._moves = pd.Index([states[text[:-1]] << 8 | text[-1] for text in spelled[256:]])
+
+        def on_the_way(text: bytes) -> list[tuple[int, int]]:
+            character = 1 + (text[0] >= 0xC0) + (text[0] >= 0xE0) + (text[0] >= 0xF0)
+            heads = (text[:size] for size in range(len(text), 0, -1))
+            found = [(pieces[head], len(head)) for head in heads if head in pieces]
+            if text[:character] not in pieces:
+                found.append((byte_pieces[text[0]], 1) if byte_pieces else (unknown, character))
+            return found
+
+        listed = [on_the_way(text) for text in spelled]
+        self._offsets = offsets_of([len(found) for found in listed])
+        self._pieces, self._lengths = np.array([one for found in listed for one in found]).T.copy()
+
+    def match(self, data: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The offsets of each place's pieces, longest first, and their ids and lengths in bytes."""
+        deepest = data.take(places).astype(np.int64)
+        going, states = np.arange(len(places)), deepest
+        while len(going):
+            places = places + 1
+            moves = self._moves.get_indexer(states << 8 | data.take(places))
+            on = np.flatnonzero(moves >= 0)
+            going, places, states = going.take(on), places.take(on), moves.take(on) + 256
+            deepest[going] = states
+        firsts = self._offsets.take(deepest)
+        counts = self._offsets.take(deepest + 1) - firsts
+        entries = ranges(firsts, counts)
+        return offsets_of(counts), self._pieces.take(entries), self._lengths.take(entries)
+
+
 class Vocabulary:
-    """The pieces of a SentencePiece model as a byte trie, with their log probabilities.
+    """The pieces of a SentencePiece model, with their log probabilities.
 
     A unigram model stores log probabilities. A BPE model only stores the order of its merges, so
     its pieces get probabilities by Zipf's law from that order. Nothing is trained.
@@ -42,29 +84,14 @@ class Vocabulary:
         self.log_probs = np.full(len(ids), scores.min() - _FALLBACK_PENALTY)
         self.log_probs[normal] = scores
         self.spellings = pa.array(spellings, pa.binary())
-        self.has_bytes = bool(byte_pieces)
-        self.fallbacks = np.array(byte_pieces or [processor.unk_id()] * 256, np.int32)
         self.adds_space = processor.normalize("a").startswith(_SPACE_MARK)
         self.splits_words = not any(b" " in spellings[piece].lstrip(b" ") for piece in normal)
-
-        states, ends = {}, {}
-        for piece in normal:
-            state = 0
-            for byte in spellings[piece]:
-                state = states.setdefault(state << 8 | byte, len(states) + 1)
-            ends[state] = piece
-        self._moves = pd.Index(list(states))
-        self.piece_at = np.full(len(states) + 1, -1, np.int32)
-        self.piece_at[list(ends)] = list(ends.values())
+        self.trie = _Trie({spellings[p]: p for p in normal}, byte_pieces, processor.unk_id())
 
     @cached_property
     def _processor(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._model)
 
-    def advance(self, states: np.ndarray, next_bytes: np.ndarray) -> np.ndarray:
-        """The trie states after one more byte; 0 where no piece goes on like that."""
-        return self._moves.get_indexer(states << 8 | next_bytes) + 1
-
     def normalize(self, texts: pa.Array) -> pa.Array:
         """The texts as the model wants them, with plain spaces in place of its space mark."""
         normalized = [self._processor.normalize(text or "") for text in texts.to_pylist()]
@@ -98,11 +125,11 @@ class Paths:
 class Lattice:
     """All segmentations of a batch of texts, each as likely as its pieces to the power ``alpha``.
 
-    No piece spans two words, so a text's lattice is its words' lattices in a row, and each
-    distinct word is built once. A node is a byte of a distinct word. Its edges, from
-    ``first_edge[node]`` on, are the pieces that start there, and ``log_prob`` is the chance of an
-    edge given its node. That includes the exact mass of everything behind it, so a path's
-    probability is the product along its edges.
+    No piece spans two words, so a text's lattice is its words' lattices in a row. A node stands
+    for the rest of a word, and is shared by all words that end that way. Its edges, from
+    ``first_edge[node]`` on, are the pieces that this rest starts with, and ``log_prob`` is the
+    chance of an edge given its node. That includes the exact mass of everything behind it, so a
+    path's probability is the product along its edges.
     """
 
     def __init__(self, vocabulary: Vocabulary, texts: pa.Array, alpha: float):
@@ -110,37 +137,32 @@ class Lattice:
         before = (data == _SPACE) & (np.roll(data, 1) != _SPACE) & vocabulary.splits_words
         self._words = words = Words.cut(data, self.bounds, before)
         codes, examples = words.distinct()
-
-        # Nodes are numbered by the bytes left in their word, so each level needs only earlier ones.
-        sizes = (words.ends - words.starts)[examples]
-        longest_first = np.argsort(-sizes, kind="stable")
-        level_sizes = len(sizes) - np.cumsum(np.bincount(sizes))[:-1]
-        self._levels = offsets_of(level_sizes)
-        rank, left = ranges(0, level_sizes), owners_of(level_sizes) + 1
-        place = words.ends[examples[longest_first]][rank] - left
-        self._rank_of_word = np.argsort(longest_first)[codes]
-
-        self.first_edge, self.piece, self.length = _edges(vocabulary, data, place, left)
+        spelled, bounds = bytes_of(words.strings(examples))
+        spelled = np.insert(spelled, bounds[1:], _STOP)
+        stops = bounds[1:] + np.arange(len(examples))
+        self._stops = stops.take(codes)
+        self._node_at, places, levels = _shared_endings(spelled, stops, np.diff(bounds))
+
+        self.first_edge, pieces, self.length = vocabulary.trie.match(spelled, places)
+        self.piece = pieces.astype(np.int32)
         degrees = np.diff(self.first_edge)
-        self._target = self._node(np.repeat(rank, degrees), np.repeat(left, degrees) - self.length)
-        self.log_prob = alpha * vocabulary.log_probs[self.piece]
-        behind = np.zeros(len(place) + 1)
-        for begin, end in pairwise(self._levels.tolist()):
+        self._source = np.repeat(np.arange(len(places), dtype=np.int32), degrees)
+        self._target = self._node_at.take(np.repeat(places, degrees) + self.length)
+        self.log_prob = (alpha * vocabulary.log_probs).take(pieces)
+        behind = np.zeros(len(places) + 1)
+        for begin, end in pairwise(levels):
             edges = slice(self.first_edge[begin], self.first_edge[end])
-            through = self.log_prob[edges] + behind[self._target[edges]]
+            through = self.log_prob[edges] + behind.take(self._target[edges])
             mass = np.logaddexp.reduceat(through, self.first_edge[begin:end] - edges.start)
             behind[begin:end] = mass
             self.log_prob[edges] = through - np.repeat(mass, degrees[begin:end])
         self._chance = np.exp(self.log_prob)
-        self._chance[self.first_edge[:-1]] = np.inf
-
-    def _node(self, rank: np.ndarray, left: np.ndarray) -> np.ndarray:
-        return np.where(left > 0, self._levels[left - 1] + rank, -1)
+        self._chance[self.first_edge[1:] - 1] = np.inf
 
     def siblings(self, edge: int) -> range:
         """All edges that leave the same node as ``edge``."""
-        after = self.first_edge.searchsorted(edge, "right")
-        return range(self.first_edge[after - 1], self.first_edge[after])
+        node = self._source.item(edge)
+        return range(self.first_edge.item(node), self.first_edge.item(node + 1))
 
     def complete(self, prefixes: list[list[int] | None], seeds: np.ndarray) -> Paths:
         """Draw the rest of each text's path after its prefix. A text without one gets no edges."""
@@ -154,65 +176,47 @@ class Lattice:
 
         wanted = [prefix is not None for prefix in prefixes]
         resume = np.where(wanted, shift + spelled[firsts[1:]], self.bounds[1:])
-        place = np.maximum(words.starts, resume[words.owners])
-        word = np.flatnonzero(place < words.ends)
-        place, owner = place[word], words.owners[word]
-        node = self._node(self._rank_of_word[word], words.ends[word] - place)
-        state = seeds[owner] + (place - self.bounds[owner]).view(np.uint64) * GOLDEN
-        while len(node):
-            state = mix(state)
-            edge = self._choose(node, (state >> np.uint64(11)).view(np.int64) * 2.0**-53)
+        place = np.maximum(words.starts, np.repeat(resume, words.counts))
+        origins = seeds - self.bounds[:-1].view(np.uint64) * GOLDEN
+        state = np.repeat(origins, words.counts) + place.view(np.uint64) * GOLDEN
+        node = self._node_at.take(self._stops - (words.ends - place).clip(min=0))
+        while len(on := np.flatnonzero(node >= 0)):
+            state, place = mix(state.take(on)), place.take(on)
+            edge = self._choose(node.take(on), (state >> np.uint64(11)).view(np.int64) * 2.0**-53)
             taken[place] = edge
-            node = self._target[edge]
-            on = np.flatnonzero(node >= 0)
-            node, state, place = node[on], state[on], place[on] + self.length[edge[on]]
+            node, place = self._target.take(edge), place + self.length.take(edge)
         places = np.flatnonzero(taken >= 0)
-        return Paths(taken[places].astype(np.int64), np.searchsorted(places, self.bounds))
+        return Paths(taken.take(places).astype(np.int64), np.searchsorted(places, self.bounds))
 
     def _choose(self, nodes: np.ndarray, uniform: np.ndarray) -> np.ndarray:
-        """An edge per node, tried from the longest piece down; the shortest takes what is left."""
-        edges = self.first_edge[nodes + 1] - 1
-        uniform -= self._chance[edges]
+        """An edge per node, tried from the longest piece down; the last takes what is left."""
+        edges = self.first_edge.take(nodes)
+        uniform -= self._chance.take(edges)
         passed = np.flatnonzero(uniform >= 0)
-        uniform = uniform[passed]
+        uniform, tried = uniform.take(passed), edges.take(passed)
         while len(passed):
-            edges[passed] = shorter = edges[passed] - 1
-            uniform -= self._chance[shorter]
+            edges[passed] = tried = tried + 1
+            uniform -= self._chance.take(tried)
             on = np.flatnonzero(uniform >= 0)
-            passed, uniform = passed[on], uniform[on]
+            passed, uniform, tried = passed.take(on), uniform.take(on), tried.take(on)
         return edges
 
 
-def _edges(
-    vocabulary: Vocabulary, data: np.ndarray, place: np.ndarray, left: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each node's first edge, and every edge's piece and length in bytes.
+def _shared_endings(
+    data: np.ndarray, stops: np.ndarray, sizes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """Number the distinct word endings, shortest first, so that each needs only earlier ones.
 
-    A character that is no piece is spelled by its bytes, or else as the unknown piece.
+    Returns the node of every place (-1 at a word's stop), a place for every node, and the first
+    node of each length.
     """
-    lead = data[place]
-    character = 1 + (lead >= 0xC0).astype(np.int32) + (lead >= 0xE0) + (lead >= 0xF0)
-    unspelled = np.ones(len(place), bool)
-    found = []
-    nodes, states, length = np.arange(len(place)), np.zeros(len(place), np.int64), 0
-    while len(nodes):
-        states = vocabulary.advance(states, data[place[nodes] + length])
-        length += 1
-        pieces = vocabulary.piece_at[states]
-        ending = np.flatnonzero(pieces >= 0)
-        matched = nodes[ending]
-        found.append((matched, pieces[ending], length))
-        unspelled[matched[character[matched] == length]] = False
-        on = np.flatnonzero((states > 0) & (left[nodes] > length))
-        nodes, states = nodes[on], states[on]
-    odd = np.flatnonzero(unspelled)
-    found.append((odd, vocabulary.fallbacks[lead[odd]], vocabulary.has_bytes or character[odd]))
-
-    degrees = np.bincount(np.concatenate([nodes for nodes, _, _ in found]), minlength=len(place))
-    first_edge = offsets_of(degrees)
-    free = first_edge[:-1].copy()
-    pieces, lengths = np.empty((2, first_edge[-1]), np.int32)
-    for nodes, piece, length in found:
-        slots = free[nodes]
-        pieces[slots], lengths[slots], free[nodes] = piece, length, slots + 1
-    return first_edge, pieces, lengths
+    longest_first = stops[np.argsort(-sizes, kind="stable")]
+    node_at, places, levels = np.full(len(data), -1), np.empty(len(data), np.int64), [0]
+    nodes = np.zeros(len(stops), np.int64)
+    for length, count in enumerate(len(sizes) - np.cumsum(np.bincount(sizes))[:-1], 1):
+        at = longest_first[:count] - length
+        codes, distinct = pd.factorize(nodes[:count] << 8 | data.take(at))
+        nodes = codes + levels[-1]
+        node_at[at], places[nodes] = nodes, at
+        levels.append(levels[-1] + len(distinct))
+    return node_at, places[: levels[-1]], levels

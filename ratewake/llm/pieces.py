@@ -12,6 +12,7 @@ import math
 import os
 import random
 from collections.abc import Sequence
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -97,69 +98,67 @@ def decode_pieces(
 
 
 class _Search:
-    """The agenda of one text. An entry is ``(-score, tie-break, path, depth, log_prefix, log_rest)``.
+    """One text's agenda of ``(-score, tie-break, path, depth, turn, log_prefix, log_rest)``.
 
-    Without ``log_rest`` it stands for all paths that begin with ``path``. The best of them is
-    distributed like an ordinary draw, so the lattice completes it for all texts at once.
-    Otherwise it stands for the paths that follow an emitted ``path`` for ``depth`` edges and leave
-    it later, where ``log_rest`` is the log chance of not leaving it.
+    An entry is a set of paths that follow an emitted ``path`` for ``depth`` edges. With a ``turn``
+    they go on by that other edge. The best of them is distributed like an ordinary draw, so the
+    lattice completes it, for all texts at once. Without one they leave ``path`` anywhere later,
+    and ``log_rest`` is the log chance of not leaving it.
     """
 
     def __init__(self, lattice: Lattice, key: int):
         self._lattice = lattice
         self.random = random.Random(key % 2**64)
-        self._agenda: list[tuple] = []
-        self._pushes = 0
-        self._push(self._gumbel(0.0), [], 0, 0.0, None)
+        self._ties = count()
+        self._agenda = [(-self._gumbel(0.0), next(self._ties), np.zeros(0), 0, [], 0.0, 0.0)]
 
     def _gumbel(self, location: float) -> float:
-        return location - math.log(self.random.expovariate(1.0) or math.ulp(0.0))
-
-    def _push(self, score: float, *entry) -> None:
-        self._pushes += 1
-        heapq.heappush(self._agenda, (-score, self._pushes, *entry))
-
-    def _below(self, bound: float, location: float) -> float:
-        """A Gumbel variable around ``location``, given that it stays below ``bound``."""
-        free = self._gumbel(location)
-        return min(bound, free) - math.log1p(math.exp(-abs(bound - free)))
+        return location - math.log(-math.log(self.random.random() or 0.5))
 
     def next_prefix(self) -> list[int] | None:
         """The first edges of the next best path; None if no path is left."""
         while self._agenda:
-            negated, _, path, depth, log_prefix, log_rest = heapq.heappop(self._agenda)
-            if log_rest is None:
-                self._open = (-negated, depth, log_prefix)
-                return path
+            negated, _, path, depth, turn, log_prefix, log_rest = heapq.heappop(self._agenda)
+            if turn is not None:
+                self._open = (-negated, depth + len(turn), log_prefix)
+                return path[:depth].tolist() + turn
             self._expand(-negated, path, depth, log_prefix, log_rest)
         return None
 
     def _expand(self, score, path: np.ndarray, depth: int, log_prefix, log_rest) -> None:
-        """Split a set by its next edge. One part inherits the score, and the others stay below."""
+        """Split a set by its next edge, and perturb the parts given that the best has ``score``."""
         log_prob, followed = self._lattice.log_prob, path.item(depth)
         parts = []
         for edge in self._lattice.siblings(followed):
             through = log_prefix + log_prob.item(edge)
             if edge != followed:
-                parts.append((through, [*path[:depth].tolist(), edge], depth + 1, through, None))
+                parts.append((self._gumbel(through), depth, [edge], through, 0.0))
             elif _can_leave(path, depth + 1, rest := log_rest - log_prob.item(edge)):
-                parts.append((through + _log_complement(rest), path, depth + 1, through, rest))
-        heir = max(parts, key=lambda part: self._gumbel(part[0]), default=None)
-        for part in parts:
-            self._push(score if part is heir else self._below(score, part[0]), *part[1:])
+                mass = through + _log_complement(rest)
+                parts.append((self._gumbel(mass), depth + 1, None, through, rest))
+        top = max(parts, default=[0])[0]
+        for free, *part in parts:
+            own = score if free == top else _below(score, free - _log_complement(free - top))
+            heapq.heappush(self._agenda, (-own, next(self._ties), path, *part))
 
     def emitted(self, path: np.ndarray, log_prob: float) -> None:
         """Put the other completions of the last prefix back on the agenda."""
         score, depth, log_prefix = self._open
         if _can_leave(path, depth, rest := log_prob - log_prefix):
-            mass = log_prefix + _log_complement(rest)
-            self._push(self._below(score, mass), path, depth, log_prefix, rest)
+            own = _below(score, self._gumbel(log_prefix + _log_complement(rest)))
+            entry = (-own, next(self._ties), path, depth, None, log_prefix, rest)
+            heapq.heappush(self._agenda, entry)
 
     def threshold(self) -> float:
         """The best perturbed score among the paths not emitted."""
         return -self._agenda[0][0] if self._agenda else -math.inf
 
 
+def _below(bound: float, gumbel: float) -> float:
+    """A Gumbel variable, turned into one of the same location that stays below ``bound``."""
+    return min(bound, gumbel) - math.log1p(math.exp(-abs(bound - gumbel)))
+
+
 def _can_leave(path: np.ndarray, depth: int, log_rest: float) -> bool:
     return depth < len(path) and log_rest < -1e-13
 
@@ -199,4 +198,5 @@ def _sample(
     thresholds = np.array([search.threshold() for search in searches])
     lead = result["log_prob"].to_numpy() - thresholds[result["row"].to_numpy()]
     exact = np.log(-np.expm1(-np.exp(lead.clip(-30, 30))))
-    return {**dict(zip(result.column_names, result.columns)), "log_inclusion": np.minimum(lead, exact)}
+    columns = dict(zip(result.column_names, result.columns))
+    return {**columns, "log_inclusion": np.minimum(lead, exact)}
