@@ -20,13 +20,14 @@ from ratewake.llm.arrays import (
     changes,
     null_unless,
     offsets_of,
+    owners_of,
     ranges,
     run_sums,
     struct_lists,
 )
 from ratewake.llm.chain import Posterior
 from ratewake.llm.frames import SLICE_BYTES, Columns, map_texts, named
-from ratewake.llm.words import Words
+from ratewake.llm.words import LOW_BYTES, Words
 
 UNDETERMINED = "und"
 RESULT_COLUMNS = (
@@ -89,35 +90,43 @@ class _Spellings:
         self.forms = Words(data, bounds[:-1], bounds[1:], np.arange(len(bounds)))
         self.has_letter = np.diff(bounds) > 2
 
-    def features(self, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
-        """The hashed features of all spellings end to end, and the offsets of each spelling."""
-        forms = self.forms
-        sizes = forms.ends - forms.starts
-        whole = [lexicon.look_up(forms.hashes)]
-        for size in _AFFIX_BYTES:
-            affix = np.minimum(size + 1, sizes)
-            whole += [forms.read(forms.starts, affix), forms.read(forms.ends - affix, affix)]
-        places = np.arange(len(forms.data))
-        room = np.repeat(forms.ends, sizes) - places
-        grams = [forms.read(places, np.minimum(size, room)) for size in _GRAM_BYTES]
-
-        def hashed(values: list[np.ndarray], first_kind: int) -> np.ndarray:
-            features = np.empty((len(values[0]), len(values)), np.int32)
-            for kind, value in enumerate(values):
-                tagged = value << np.uint64(8) | np.uint64(first_kind + kind)
-                features[:, kind] = (tagged * GOLDEN) >> np.uint64(64 - _FEATURE_BITS)
-            return features.ravel()
 
-        offsets = offsets_of(len(whole) + len(grams) * sizes)
-        is_gram = np.ones(offsets[-1], bool)
-        is_gram[offsets[:-1, None] + np.arange(len(whole))] = False
-        features = np.empty(offsets[-1], np.int32)
-        features[~is_gram], features[is_gram] = hashed(whole, 0), hashed(grams, len(whole))
-        return features, offsets
+class _Features:
+    """The hashed features of some spellings: a row per kind, and a column per word or per byte."""
 
-
-def _emissions(weights: np.ndarray, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    return np.column_stack([run_sums(row.take(features), offsets, np.float32) for row in weights])
+    def __init__(self, forms: Words, chosen: np.ndarray | slice, lexicon: Lexicon):
+        sizes = forms.ends[chosen] - forms.starts[chosen]
+        self.offsets = offsets_of(sizes)
+        firsts, ends = self.offsets[:-1], self.offsets[1:]
+        ahead = forms.read(ranges(forms.starts[chosen], sizes), -ranges(-sizes, sizes))
+        of_words = [lexicon.look_up(forms.hashes[chosen])]
+        for size in _AFFIX_BYTES:
+            of_words.append(ahead.take(firsts) & LOW_BYTES[size + 1])
+            of_words.append(ahead.take(np.maximum(ends - size - 1, firsts)))
+        self.of_words = [_hashed(values, kind) for kind, values in enumerate(of_words)]
+        self.of_bytes = [_hashed(ahead & LOW_BYTES[size], 255 - size) for size in _GRAM_BYTES]
+
+    def emissions(self, weights: np.ndarray) -> np.ndarray:
+        """Each spelling's score for each language."""
+        per_byte = sum(weights.take(features, axis=0) for features in self.of_bytes)
+        per_word = sum(weights.take(features, axis=0) for features in self.of_words)
+        return per_word + run_sums(per_byte, self.offsets, np.float32)
+
+    def listed(self) -> tuple[np.ndarray, np.ndarray]:
+        """Every feature with the spelling that has it."""
+        sizes = np.diff(self.offsets)
+        owners = [np.arange(len(sizes))] * len(self.of_words)
+        owners += [owners_of(sizes)] * len(self.of_bytes)
+        return np.concatenate(self.of_words + self.of_bytes), np.concatenate(owners)
+
+
+def _hashed(values: np.ndarray, kind: int) -> np.ndarray:
+    """Turn values of up to seven bytes into feature numbers, in place."""
+    values <<= np.uint64(8)
+    values |= np.uint64(kind)
+    values *= GOLDEN
+    values >>= np.uint64(64 - _FEATURE_BITS)
+    return values.view(np.int64)
 
 
 def fit_language_model(
@@ -148,18 +157,18 @@ def fit_language_model(
     model = LanguageModel(
         languages,
         Lexicon.count(spellings.forms.hashes[codes], labels),
-        np.zeros((len(languages), 1 << _FEATURE_BITS), np.float32),
+        np.zeros((1 << _FEATURE_BITS, len(languages)), np.float32),
         np.zeros((len(languages), len(languages))),
     )
     if len(codes):
-        _ascend(model, *spellings.features(model.lexicon), codes, labels, steps, seed)
+        _ascend(model, spellings.forms, codes, labels, steps, seed)
     return model
 
 
 def _sample(
     docs: DataFrame, text_col: str, label_col: str, size: int, chars: int, seed: int
 ) -> pa.Table:
-    """Excerpts in the order of their labels. What a rare language cannot fill goes to the others."""
+    """Excerpts in the order of their labels. Room that a rare language leaves goes to the rest."""
     text = named(text_col)
     draw = F.xxhash64(text, F.lit(seed))
     start = F.pmod(draw, F.greatest(F.length(text) - chars + 1, F.lit(1))).cast("int") + 1
@@ -173,7 +182,8 @@ def _sample(
     for number, (label, available) in enumerate(shares):
         taken = min(available, left / (len(shares) - number))
         chance[label], left = taken / available, left - taken
-    chances = F.create_map(*(F.lit(value) for pair in (chance or {"": 0}).items() for value in pair))
+    chance = chance or {"": 1.0}
+    chances = F.map_from_arrays(F.lit(list(chance)), F.lit(list(chance.values())))
     lot = F.pmod(F.xxhash64("draw"), F.lit(1 << 53)) / (1 << 53) / chances[F.col("label")]
     drawn = labelled.withColumn("lot", lot).where("lot < 1").distinct()
     return drawn.orderBy("lot", "label").limit(size).toArrow().sort_by("label")
@@ -181,8 +191,7 @@ def _sample(
 
 def _ascend(
     model: LanguageModel,
-    features: np.ndarray,
-    offsets: np.ndarray,
+    forms: Words,
     codes: np.ndarray,
     labels: np.ndarray,
     steps: int,
@@ -200,18 +209,16 @@ def _ascend(
         stretches = random.geometric(1 / _MEAN_STRETCH, len(starts))
         chain = ranges(starts, np.minimum(stretches, bounds[language + 1] - starts))[: len(starts)]
 
-        firsts = offsets[codes[chain]]
-        sizes = offsets[codes[chain] + 1] - firsts
-        active = features[ranges(firsts, sizes)]
-        emissions = _emissions(model.weights, active, offsets_of(sizes))
-        posterior = Posterior(emissions, lengths, model.transitions)
+        features = _Features(forms, codes[chain], model.lexicon)
+        posterior = Posterior(features.emissions(model.weights), lengths, model.transitions)
         truth = identity[labels[chain]]
 
+        active, word = features.listed()
         touched, place = np.unique(active, return_inverse=True)
         errors = (truth - posterior.marginals()).T
-        slope = np.array([np.bincount(place, np.repeat(error, sizes)) for error in errors])
-        weight_squares[:, touched] += slope**2
-        model.weights[:, touched] += _LEARNING_RATE * slope / np.sqrt(weight_squares[:, touched])
+        slope = np.column_stack([np.bincount(place, error[word]) for error in errors])
+        weight_squares[touched] += slope**2
+        model.weights[touched] += _LEARNING_RATE * slope / np.sqrt(weight_squares[touched])
 
         truth = truth.reshape(_CHAINS_PER_STEP, _CHAIN_WORDS, -1)
         slope = np.einsum("cwa,cwb->ab", truth[:, :-1], truth[:, 1:])
@@ -244,7 +251,7 @@ def identify_languages(
         keep,
         RESULT_COLUMNS,
         lambda batch: _label(shared.value, batch["text"]),
-        4 * SLICE_BYTES // max(len(model.languages), 4),
+        2 * SLICE_BYTES // max(len(model.languages), 4),
     )
 
 
@@ -254,7 +261,7 @@ def _label(model: LanguageModel, texts: pa.Array) -> Columns:
         return {name: [value] * len(texts) for name, value in unknown.items()}
     words = Words.split(null_unless(pc.match_substring_regex(texts, r"\p{L}"), texts))
     spellings = _Spellings(words)
-    emissions = _emissions(model.weights, *spellings.features(model.lexicon))
+    emissions = _Features(spellings.forms, slice(None), model.lexicon).emissions(model.weights)
     emissions *= spellings.has_letter[:, None]
     emissions = emissions.take(spellings.codes, axis=0)
     marginals = Posterior(emissions, words.counts, model.transitions).marginals()
