@@ -106,10 +106,10 @@ def _positional_index(
     text = F.coalesce(named(text_col), F.lit(""))
     lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
     words = F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0).alias("words")
-    places = F.array_compact(F.transform("words", lambda word, at: F.when(word.isin(vocabulary), at)))
+    places = F.transform("words", lambda word, at: F.when(word.isin(vocabulary), at))
     return (
         docs.select(*carried.columns, words)
-        .withColumn("places", places)
+        .withColumn("places", F.array_compact(places))
         .select(
             *carried.aliases,
             F.monotonically_increasing_id().alias("row"),
@@ -185,10 +185,15 @@ def _matches(index: DataFrame, postings: DataFrame, drift: int) -> DataFrame:
     tallies = (
         votes.withColumn("band", F.explode("bands"))
         .groupBy("row", "template", "band")
-        .agg(*(F.bit_or(name).alias(name) for name in ("phrases", "ranks")), F.min("start").alias("start"))
+        .agg(
+            F.bit_or("phrases").alias("phrases"),
+            F.bit_or("ranks").alias("ranks"),
+            F.min("start").alias("start"),
+        )
     )
     templates = postings.where("phrase = 0").drop("term", "offset", "phrase", "rank")
-    agreed = tallies.join(F.broadcast(templates), "template").where("bit_count(phrases) = n_phrases")
+    agreed = tallies.join(F.broadcast(templates), "template")
+    agreed = agreed.where("bit_count(phrases) = n_phrases")
 
     def weight(counts) -> Column:
         return F.aggregate("weights", F.lit(0.0), lambda total, w: total + w["idf"] * counts(w))

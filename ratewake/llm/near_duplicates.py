@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewake.llm.arrays import mix, offsets_of, pack, unpack
@@ -206,7 +206,8 @@ class _Signing:
 
         bands, rows = self.similarity.bands, self.similarity.rows
         every = hopeful[owners]
-        samples = consistent_samples(keys[entry[every]], weights[every], offsets(every), bands * rows)
+        elements = keys[entry[every]]
+        samples = consistent_samples(elements, weights[every], offsets(every), bands * rows)
         buckets = mix(samples.reshape(-1, bands, rows).sum(axis=2)).view(np.int64)
         kept = every & (frequencies > 1)
         return {
@@ -246,7 +247,8 @@ class _Verifier:
         )
         close = self._links(seats).select("doc_id", F.lit(True).alias("close"))
         linked = F.coalesce("close", F.col("doc_id") == F.col("hub")).alias("linked")
-        return self.store(followers.join(close, "doc_id", "left").select(*followers.columns, linked))
+        judged = followers.join(close, "doc_id", "left")
+        return self.store(judged.select(*followers.columns, linked))
 
     def compare_the_rest(self, members: DataFrame, followers: DataFrame) -> DataFrame:
         """Links between texts that share a bucket and are not linked to the same hub."""
@@ -273,7 +275,7 @@ class _Verifier:
         """Add a ``tile`` that salts the texts of each key into parts of bounded size."""
         parts = F.ceil(F.sum("room") / self.similarity.tile_shingles).alias("parts")
         large = broadcast_if_few(self.store(texts.groupBy(*keys).agg(parts).where("parts > 1")))
-        salt: Column = F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1)))
+        salt = F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1)))
         return texts.join(large, list(keys), "left").withColumn("tile", F.xxhash64(*keys, salt))
 
     def _links(self, seats: DataFrame) -> DataFrame:

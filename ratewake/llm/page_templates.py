@@ -57,7 +57,8 @@ def deduce_templates(
     with workspace(pages.sparkSession) as store:
         hosted = pages.where("host != '' AND html != ''")
         parsed = map_texts(hosted, {"html": F.col("html")}, ["host"], _PAGE_COLUMNS, _tokenize)
-        parsed = store(parsed.withColumn("page", F.xxhash64("host", "sequence")).dropDuplicates(["page"]))
+        parsed = parsed.withColumn("page", F.xxhash64("host", "sequence"))
+        parsed = store(parsed.dropDuplicates(["page"]))
         candidates = store(_equivalence_classes(parsed, min_pages, min_share))
 
         order = F.struct("class_id", "pages", F.col("tokens.token").alias("tokens"))

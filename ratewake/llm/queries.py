@@ -81,4 +81,5 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document names or quotes."""
     scanned = scan_licenses(read_table(spark, data_dir, "documents")).drop("matches")
-    return scanned.withColumns({name: F.array_join(name, ",") for name in ("base_labels", "labels")})
+    joined = {name: F.array_join(name, ",") for name in ("base_labels", "labels")}
+    return scanned.withColumns(joined)

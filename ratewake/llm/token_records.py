@@ -182,11 +182,11 @@ def _fetch(entries: pa.RecordBatch) -> list[bytes]:
 
 
 def _decode(records: list[bytes]) -> Columns:
-    doc_ids, sequences = [], []
+    doc_ids, sequences, head_bytes = [], [], struct.calcsize(_PAYLOAD_HEAD)
     for payload in unframe(records):
         doc_id, has_id, width = struct.unpack_from(_PAYLOAD_HEAD, payload)
         doc_ids.append(doc_id if has_id else None)
-        sequences.append(np.frombuffer(payload, f"<u{width}", offset=struct.calcsize(_PAYLOAD_HEAD)))
+        sequences.append(np.frombuffer(payload, f"<u{width}", offset=head_bytes))
     offsets = offsets_of([len(sequence) for sequence in sequences])
     ids = np.concatenate(sequences, dtype="<u4")
     return {

@@ -77,17 +77,15 @@ def convert_arc_to_warc(
     with workspace(spark) as store:
         captures = _rows_of_files(files, CAPTURE_COLUMNS, lambda path: _captures(path, root))
         rank = F.struct(F.col("date") if precedence is None else precedence, "path", "number")
-        captures = store(
-            captures.where(F.col("payload_bytes") >= min_revisit_bytes).select(
-                "payload_digest", rank.alias("rank"), F.struct("record_id", "url", "date").alias("it")
-            )
-        )
+        identity = F.struct("record_id", "url", "date").alias("identity")
+        captures = captures.where(F.col("payload_bytes") >= min_revisit_bytes)
+        captures = store(captures.select("payload_digest", rank.alias("rank"), identity))
         originals = captures.groupBy("payload_digest").agg(
-            F.min_by("it", "rank").alias("original"), F.count("*").alias("copies")
+            F.min_by("identity", "rank").alias("original"), F.count("*").alias("copies")
         )
         revisits = (
             captures.join(store(originals.where("copies > 1")), "payload_digest")
-            .where("it.record_id != original.record_id")
+            .where("identity.record_id != original.record_id")
             .select("rank.path", "rank.number", "original")
         )
         # The rows are few but each stands for a whole file, so Spark must not merge their tasks.
@@ -171,11 +169,14 @@ def _convert_file(path: str, root: str, folder: str, originals: dict, level: int
     return {"source": path, "path": f"{folder}/{name}", **counts}
 
 
-def _as_warc(record: ArcRecord, digest: str, original: dict | None, name: str) -> tuple[dict, bytes]:
+def _as_warc(
+    record: ArcRecord, digest: str, original: dict | None, name: str
+) -> tuple[dict, bytes]:
     if record.describes_file:
         info = f"format: WARC File Format 1.1\r\nconverted-from: {_uri(record.url)}\r\n"
+        info += f"arc-version: {record.version}\r\n"
         fields = {"WARC-Filename": name, "Content-Type": "application/warc-fields"}
-        return {"WARC-Type": "warcinfo", **fields}, f"{info}arc-version: {record.version}\r\n".encode()
+        return {"WARC-Type": "warcinfo", **fields}, info.encode()
     head, _ = record.http
     declared = record.content_type if "/" in record.content_type else "application/octet-stream"
     fields = {
