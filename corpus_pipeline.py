@@ -47,9 +47,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A document that loses all its words goes; one that loses none is unchanged.
     """
     safe, alias = numbered(docs)
-    others = [name for name in safe.columns if name != alias["text"]]
-    left = remove_repeated_passages(safe, id_col=alias["doc_id"], text_col=alias["text"], keep=others)
-    left = left.where("n_removed = 0 OR n_removed < n_words").withColumn(alias["text"], F.col("text"))
+    text = alias["text"]
+    others = [name for name in safe.columns if name != text]
+    left = remove_repeated_passages(safe, id_col=alias["doc_id"], text_col=text, keep=others)
+    left = left.where("n_removed = 0 OR n_removed < n_words").withColumn(text, F.col("text"))
     if size := alias.get("n_chars"):
         length = F.length("text").cast(safe.schema[size].dataType)
         left = left.withColumn(size, F.when(F.col("n_removed") > 0, length).otherwise(F.col(size)))
