@@ -2,7 +2,7 @@
 
 A token's *occurrence vector* says how often each page of the host has it. Tokens that one part of
 a template prints share that vector, and form an *equivalence class*. A class is *valid* if its
-tokens always come in the same order and it nests with the other classes rather than crossing
+tags always come in the same order and it nests with the other classes rather than crossing
 them. The valid classes, nested, are the template, and all other text fills its *slots*.
 
 A vector is kept as a fingerprint that partial aggregates can merge, so no host's pages ever meet
@@ -61,7 +61,8 @@ def deduce_templates(
         parsed = store(parsed.dropDuplicates(["page"]))
         candidates = store(_equivalence_classes(parsed, min_pages, min_share))
 
-        order = F.struct("class_id", "pages", F.col("tokens.token").alias("tokens"))
+        tags = F.filter("tokens", lambda token: token["text_in"].isNull())["token"]
+        order = F.struct("class_id", "pages", tags.alias("tokens"))
         by_host = store(candidates.groupBy("host").agg(F.collect_list(order).alias("classes")))
         verdict = Layout("host string, class_id long, parent long, violations long")
         verdicts = (
@@ -157,7 +158,7 @@ def _validate(batch: pa.RecordBatch) -> Iterator[dict]:
 def nest(members: Iterable[tuple[int, int, int, int]]) -> tuple[dict[int, int | None], set[int]]:
     """Each class's parent on one page, and the classes that are not ordered and nested there.
 
-    ``members`` are the page's tokens as (class, its pages, rank in the class, size of the class).
+    ``members`` are the page's tags as (class, its pages, rank in the class, size of the class).
     Of two classes that cross, the one on fewer pages is at fault.
     """
     parents, broken = {}, set()
