@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,12 +13,15 @@ from ratewake.sources.tables import save_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Computes a DataFrame into a table, and returns it as stored.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Where it is unset, a single-machine session gets a temporary folder. A cluster gets an
-    error, because its executors cannot see one machine's disk.
+    Where it is unset, a single-machine session gets a temporary folder for as long as it runs. A
+    cluster gets an error, because its executors cannot see one machine's disk.
     """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -23,7 +29,9 @@ def shared_root(spark: SparkSession) -> str:
         return root
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ratewake-"))
+    temporary = NewFolder(spark, f"file:{tempfile.gettempdir()}", f"ratewake-{uuid.uuid4().hex}")
+    temporary.remove_on_exit()
+    context.setCheckpointDir(temporary.path)
     return context.getCheckpointDir()
 
 
@@ -47,6 +55,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return save_table(df, scratch_folder(df.sparkSession), "rows")
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """Gives a function like ``materialize``, whose tables are removed when the block ends."""
+    folder = NewFolder(spark, shared_root(spark), f"ratewake-{uuid.uuid4().hex}")
+    numbers = count()
+    try:
+        yield lambda df: save_table(df, folder.path, f"step-{next(numbers)}")
+    finally:
+        folder.remove()
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Like ``materialize``, but the partitions and their order stay as they are."""
     spark = df.sparkSession
