@@ -1,9 +1,8 @@
 """Plumbing that the corpus operators share: bounded batches, carried columns, scratch tables."""
 
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from itertools import count, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +14,10 @@ from pyspark.sql.types import StructType
 
 from ratewake.functions.columns import quoted
 from ratewake.llm.arrays import changes, offsets_of
-from ratewake.sources.folders import NewFolder
-from ratewake.sources.scratch import shared_root
-from ratewake.sources.tables import save_table
+from ratewake.sources.scratch import Store
+from ratewake.sources.scratch import workspace as scratch_tables
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
-Store = Callable[[DataFrame], DataFrame]
 
 # Text per step of a task. The kernels need some tens of times as much memory.
 SLICE_BYTES = 2 << 20
@@ -125,26 +122,21 @@ def map_texts(
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Store]:
-    """Gives a function that computes a DataFrame into a table in the shared checkpoint folder.
+    """Scratch tables for a job of many steps, whose shuffle files go as soon as each is written.
 
-    A table's shuffle files are released as soon as it is written, and the tables are removed at
-    the end of the ``with`` block, so a job of many steps holds few of them on disk at once.
+    Left to itself, Spark keeps shuffle files until it happens to collect its garbage.
     """
-    folder = NewFolder(spark, shared_root(spark), f"ratewake-{uuid.uuid4().hex}")
-    numbers = count()
-
-    def store(df: DataFrame) -> DataFrame:
-        before = spark.conf.get(_SHUFFLE_CLEANUP)
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
-        try:
-            return save_table(df, folder.path, f"step-{next(numbers)}")
-        finally:
-            spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-    try:
+    with scratch_tables(spark) as write:
+
+        def store(df: DataFrame) -> DataFrame:
+            before = spark.conf.get(_SHUFFLE_CLEANUP)
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+            try:
+                return write(df)
+            finally:
+                spark.conf.set(_SHUFFLE_CLEANUP, before)
+
         yield store
-    finally:
-        folder.remove()
 
 
 def broadcast_if_few(stored: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
