@@ -1,21 +1,11 @@
-"""Correlating blocks of monthly series with each other, as matrix products inside tasks.
+"""Correlating one tile of monthly series, as matrix products inside a task.
 
-A *series table* has one row per series: ``group``, ``name``, and the arrays ``months`` and
-``values``, the values centred near zero. Spark cuts the work into tiles of bounded size, and only
-each series' few best matches leave a tile, so pairs never become rows.
+A tile has one row per series: ``group``, ``name``, its ``own`` block, the ``other`` block that it
+meets here, and the arrays ``months`` and ``values``, the values centred near zero.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from ratewake.operators.joins import attach
-from ratewake.operators.rows import define, summarize, top_rows
 
 # Stands for the correlation of two series that cannot be compared.
 NO_MATCH = -2.0
@@ -29,85 +19,46 @@ _CONSTANT = 1e-13
 _FOUND = ["group", "name", "peer", "n", "r"]
 
 
-def best_matches(
-    seekers: DataFrame,
-    candidates: DataFrame,
-    on: Sequence[str],
-    count: int,
-    min_shared: int,
-    block: int,
-) -> DataFrame:
-    """For each seeker, the ``count`` candidates with the same ``on`` that correlate most.
-
-    Gives ``group``, ``name``, ``peer``, ``place``, the ``n`` shared months and the exact ``r``.
-    A task holds about ``block`` seekers and ``block`` candidates.
-    """
-
-    def blocks(side: DataFrame, name: str) -> DataFrame:
-        return summarize(side, on, **{name: f"ceil(count(*) / {block})"})
-
-    def deal(side: DataFrame, own: str, other: str) -> DataFrame:
-        tiles = {
-            f"{own}_block": f"pmod(xxhash64(name, 'block'), {own}_blocks)",
-            f"{other}_block": f"explode(sequence(0, {other}_blocks - 1))",
-        }
-        return define(attach(side.select(*on, "name", "months", "values"), grid, on), **tiles)
-
-    def search(seeking: pa.Table, offered: pa.Table) -> pa.Table:
-        return _search_tile(seeking, offered.sort_by("name"), count, min_shared)
-
-    grid = blocks(seekers, "seeker_blocks").join(blocks(candidates, "candidate_blocks"), list(on))
-    tile = [*on, "seeker_block", "candidate_block"]
-    schema = seekers.selectExpr("group", "name", "name AS peer", "0L AS n", "0D AS r").schema
-    sides = deal(seekers, "seeker", "candidate"), deal(candidates, "candidate", "seeker")
-    found = apply_to_tiles(*sides, tile, search, schema)
-    return top_rows(found, [F.desc("r"), "peer"], count, ["group", "name"])
-
-
-def apply_to_tiles(
-    left: DataFrame,
-    right: DataFrame,
-    tile: Sequence[str],
-    kernel: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: StructType,
-) -> DataFrame:
-    """Run ``kernel`` on the two tables' rows of each ``tile``."""
-    # Both sides may stem from one table; naming their columns anew lets Spark tell them apart.
-    left, right = (side.toDF(*side.columns).groupBy(*tile) for side in (left, right))
-    return left.cogroup(right).applyInArrow(kernel, schema.toNullable())
-
-
-def to_matrices(*tables: pa.Table) -> tuple[np.ndarray, ...]:
-    """The months that occur in the series tables, then each as a matrix with NaN for gaps."""
-    lists = [(t["months"].combine_chunks(), t["values"].combine_chunks()) for t in tables]
-    axis = np.unique(np.concatenate([months.flatten().to_numpy() for months, _ in lists]))
-    matrices = []
-    for months, values in lists:
-        rows = np.repeat(np.arange(len(months)), months.value_lengths().to_numpy())
-        matrix = np.full((len(months), len(axis)), np.nan)
-        columns = np.searchsorted(axis, months.flatten().to_numpy())
-        matrix[rows, columns] = values.flatten().to_numpy()
-        matrices.append(matrix)
-    return axis, *matrices
-
-
-def correlation_slabs(
-    left: np.ndarray, right: np.ndarray, min_shared: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Yield ``(rows, n, r)``: some rows of ``left`` against all of ``right`` on shared months."""
+def search_tile(tile: pa.Table, count: int, min_shared: int) -> pa.Table:
+    """For each series, the ``count`` best peers in its other block, with exact ``n`` and ``r``."""
+    tile = tile.sort_by("name")
+    matrix = _to_matrix(tile)
+    own, other = tile["own"].to_numpy(), tile["other"].to_numpy()
+    left, right = np.flatnonzero(own <= other), np.flatnonzero(own >= other)
+    r = _correlations(matrix[left], matrix[right], min_shared)
+    if own[0] == other[0]:
+        np.fill_diagonal(r, NO_MATCH)
+        seekers, peers = _best(r, left, right, count)
+    else:
+        seekers, peers = np.hstack([_best(r, left, right, count), _best(r.T, right, left, count)])
+    n, r = _exact_correlations(matrix[seekers], matrix[peers])
+    found = tile.select(["group", "name"]).take(seekers)
+    return pa.table([*found.columns, tile["name"].take(peers), n, r], _FOUND)
+
+
+def _to_matrix(tile: pa.Table) -> np.ndarray:
+    """A row per series and a column per month that occurs, with NaN for gaps."""
+    months, values = tile["months"].combine_chunks(), tile["values"].combine_chunks()
+    axis, columns = np.unique(months.flatten().to_numpy(), return_inverse=True)
+    rows = np.repeat(np.arange(len(months)), months.value_lengths().to_numpy())
+    matrix = np.full((len(months), len(axis)), np.nan)
+    matrix[rows, columns] = values.flatten().to_numpy()
+    return matrix
+
+
+def _correlations(left: np.ndarray, right: np.ndarray, min_shared: int) -> np.ndarray:
+    """Each row of ``left`` with each of ``right`` on their shared months, rounded for ties."""
 
     def prepared(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         gaps = np.isnan(matrix)
         values = np.where(gaps, 0.0, matrix)
         return 1.0 - gaps, values, values**2
 
-    if not len(right):
-        return
+    result = np.empty((len(left), len(right)))
     y_known, y, y_squared = prepared(np.ascontiguousarray(right.T))
-    height = max(1, _SLAB_PAIRS // len(right))
+    height = max(1, _SLAB_PAIRS // max(len(right), 1))
     for start in range(0, len(left), height):
-        rows = np.arange(start, min(start + height, len(left)))
-        x_known, x, x_squared = prepared(left[rows])
+        x_known, x, x_squared = prepared(left[start : start + height])
         n, x_sum, y_sum = x_known @ y_known, x @ y_known, x_known @ y
         x_raw, y_raw = n * (x_squared @ y_known), n * (x_known @ y_squared)
         x_spread, y_spread = x_raw - x_sum**2, y_raw - y_sum**2
@@ -115,27 +66,19 @@ def correlation_slabs(
             r = (n * (x @ y) - x_sum * y_sum) / np.sqrt(x_spread * y_spread)
         constant = (x_spread <= _CONSTANT * x_raw) | (y_spread <= _CONSTANT * y_raw)
         np.putmask(r, constant | (n < min_shared), NO_MATCH)
-        yield rows, n, r
-
-
-def _search_tile(seekers: pa.Table, candidates: pa.Table, count: int, min_shared: int) -> pa.Table:
-    _, left, right = to_matrices(seekers, candidates)
-    itself = pc.index_in(seekers["name"], candidates["name"].combine_chunks())
-    itself = itself.fill_null(-1).to_numpy()
-    chosen = np.full((len(left), count), -1)
-    for rows, _, r in correlation_slabs(left, right, min_shared):
-        within, own = np.arange(len(rows)), itself[rows]
-        r[within[own >= 0], own[own >= 0]] = NO_MATCH
-        # Equal series must tie exactly, so that the first of them, the earlier name, is taken.
-        r.round(11, out=r)
-        for place in range(count):
-            best = r.argmax(axis=1)
-            chosen[rows, place] = np.where(r[within, best] > NO_MATCH, best, -1)
-            r[within, best] = NO_MATCH
-    seeker, candidate = np.nonzero(chosen >= 0)[0], chosen[chosen >= 0]
-    n, r = _exact_correlations(left[seeker], right[candidate])
-    found = seekers.select(["group", "name"]).take(seeker)
-    return pa.table([*found.columns, candidates["name"].take(candidate), n, r], _FOUND)
+        r.round(11, out=result[start : start + height])
+    return result
+
+
+def _best(r: np.ndarray, seekers: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
+    """Each seeker beside its best candidates. Of equals the first, the earlier name, is taken."""
+    r, rows = r.copy(), np.arange(len(r))
+    chosen = np.full((len(r), count), -1)
+    for place in range(min(count, len(candidates))):
+        best = r.argmax(axis=1)
+        chosen[:, place] = np.where(r[rows, best] > NO_MATCH, best, -1)
+        r[rows, best] = NO_MATCH
+    return np.array([seekers[np.nonzero(chosen >= 0)[0]], candidates[chosen[chosen >= 0]]])
 
 
 def _exact_correlations(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

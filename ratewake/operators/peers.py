@@ -3,47 +3,31 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewake.functions.dates import month_index
-from ratewake.operators.peer_tiles import (
-    apply_to_tiles,
-    best_matches,
-    correlation_slabs,
-    to_matrices,
-)
-from ratewake.operators.rows import complete_cases, define, summarize
+from ratewake.operators.joins import attach
+from ratewake.operators.peer_tiles import search_tile
+from ratewake.operators.rows import complete_cases, define, summarize, top_rows
 from ratewake.sources.scratch import materialize
 
-# A large group has cells of half a block, up to this many. With the series sampled per cell, that
-# bounds the one task which learns a group's cells.
-_MAX_CELLS = 2048
-_SAMPLE_PER_CELL = 100
-_LEARNING_PASSES = 6
-
-# Series per large group whose true peers are found, to measure how far the search must reach.
-_AUDIT_SERIES = 1000
-
 
 @dataclass(frozen=True)
 class PeerSearch:
-    """Finds up to ``count`` peers per series, by Pearson correlation over the months both have.
+    """Finds the ``count`` best peers per series, by Pearson correlation over the months both have.
 
-    A peer shares at least ``min_shared`` months, over which neither series is constant.
+    A peer shares at least ``min_shared`` months, over which neither series is constant. Ties go
+    to the earlier name.
 
-    A group of up to ``exact_up_to`` series is searched in full. A larger one is divided into cells
-    of similar series, and each series searches its most promising cells only. How many is not
-    fixed but measured: enough to hold the share ``recall`` of the true peers of a sample, and all
-    of them if the data demand it. Every ``n`` and ``r`` returned is exact either way.
+    The search is exact, by one method at every size. A group is salted into blocks of about
+    ``block`` series, and every two blocks meet once, in a tile that serves both directions. Only
+    each series' best few leave a tile, so pairs never become rows. A group of ``n`` series costs
+    about ``n * n / 2`` correlations, spread evenly over tasks of one size.
     """
 
     count: int = 5
     min_shared: int = 24
-    recall: float = 0.96
-    exact_up_to: int = 20_000
     block: int = 2_000
 
     def find(
@@ -66,101 +50,18 @@ class PeerSearch:
                 F.expr("transform(points.v, v -> v - middle)").alias("values"),
             )
         )
-        sizes = summarize(series, ["group"], members="count(*)")
-        large = materialize(sizes.where(F.col("members") > self.exact_up_to))
-        if large.isEmpty():
-            found = self._matches(series, series)
-        else:
-            small = series.join(large, "group", "left_anti")
-            found = self._matches(small, small).unionByName(self._by_cells(series, large))
-        return found.select(F.col("name").alias(name), "peer", "place", "n", "r")
-
-    def _matches(self, seekers: DataFrame, candidates: DataFrame, *within: str) -> DataFrame:
-        on = ["group", *within]
-        return best_matches(seekers, candidates, on, self.count, self.min_shared, self.block)
-
-    def _by_cells(self, series: DataFrame, large: DataFrame) -> DataFrame:
-        groups = define(
-            large,
-            cells=f"least(ceil(2 * members / {self.block}), {_MAX_CELLS})",
-            blocks=f"ceil(members / {self.block})",
+        sizes = materialize(summarize(series, ["group"], blocks=f"ceil(count(*) / {self.block})"))
+        seats = define(
+            attach(series, sizes, ["group"]),
+            own="pmod(xxhash64(name, 'block'), blocks)",
+            other="explode(sequence(0, blocks - 1))",
         )
-        series = series.join(groups, "group")
-        placed = materialize(self._place(series, self._learn_centres(series).join(groups, "group")))
+        seats = define(seats, tile="struct(least(own, other), greatest(own, other))")
 
-        true_peers = self._matches(_sample(series, str(_AUDIT_SERIES), "audit"), series)
-        traced = true_peers.join(placed.select("group", "name", "route"), ["group", "name"]).join(
-            placed.selectExpr("group", "name AS peer", "cell"), ["group", "peer"]
+        count, min_shared = self.count, self.min_shared
+        schema = series.selectExpr("group", "name", "name AS peer", "0L AS n", "0D AS r").schema
+        found = seats.groupBy("group", "tile").applyInArrow(
+            lambda tile: search_tile(tile, count, min_shared), schema.toNullable()
         )
-        steps = f"ceil(percentile(array_position(route, cell), {self.recall}))"
-        reach = materialize(summarize(traced, ["group"], steps=steps))
-        visited = F.expr("explode(slice(route, 1, int(coalesce(steps, size(route)))))")
-        seekers = placed.join(reach, "group", "left").withColumn("cell", visited)
-        return self._matches(seekers, placed, "cell")
-
-    def _learn_centres(self, series: DataFrame) -> DataFrame:
-        """Each group's cells as a series table of centres, by k-means on a sample."""
-        min_shared = self.min_shared
-
-        def learn(sample: pa.Table) -> pa.Table:
-            axis, matrix = to_matrices(sample.sort_by("draw"))
-            scores = (matrix.T - np.nanmean(matrix, axis=1)) / np.nanstd(matrix, axis=1)
-            centres = matrix[: sample["cells"][0].as_py()]
-            for _ in range(_LEARNING_PASSES):
-                homes = _homes(matrix, centres, min_shared)
-                centres = np.array([_centre(scores.T[homes == cell]) for cell in np.unique(homes)])
-            known = ~np.isnan(centres)
-            return pa.table(
-                {
-                    "group": sample["group"].slice(0, len(centres)),
-                    "cell": np.arange(len(centres), dtype=np.int16),
-                    "months": [axis[row] for row in known],
-                    "values": [centre[row] for centre, row in zip(centres, known)],
-                }
-            )
-
-        schema = series.selectExpr("group", "0S AS cell", "months", "values").schema.toNullable()
-        sample = _sample(series, f"cells * {_SAMPLE_PER_CELL}", "centres")
-        return sample.groupBy("group").applyInArrow(learn, schema)
-
-    def _place(self, series: DataFrame, centres: DataFrame) -> DataFrame:
-        """Add each series' own ``cell`` and its ``route``: all cells, most promising first."""
-        min_shared, kept = self.min_shared, ["group", "name", "months", "values"]
-
-        def place(members: pa.Table, cells: pa.Table) -> pa.Table:
-            _, matrix, centre_matrix = to_matrices(members, cells.sort_by("cell"))
-            routes = []
-            for _, n, r in correlation_slabs(matrix, centre_matrix, min_shared):
-                # Correlations over few months scatter widely, so such cells hold more of the best.
-                promise = np.arctanh(r.clip(-0.999, 0.999)) + 5 / np.sqrt(np.maximum(n, min_shared))
-                routes.extend(np.argsort(-promise, axis=1, kind="stable").astype(np.int16))
-            homes = _homes(matrix, centre_matrix, min_shared)
-            added = [pa.array(homes), pa.array(routes, pa.list_(pa.int16()))]
-            return pa.table([*members.select(kept).columns, *added], [*kept, "cell", "route"])
-
-        schema = series.selectExpr(*kept, "0S AS cell", "array(0S) AS route").schema.toNullable()
-        dealt = define(series, block="pmod(xxhash64(name, 'block'), blocks)")
-        copies = define(centres, block="explode(sequence(0, blocks - 1))")
-        return apply_to_tiles(dealt, copies, ["group", "block"], place, schema)
-
-
-def _sample(series: DataFrame, size: str, purpose: str) -> DataFrame:
-    """About ``size`` series of each group, the same ones in every run."""
-    drawn = define(series, draw=f"xxhash64(name, '{purpose}')")
-    return drawn.where(f"pmod(draw, members) < {size}")
-
-
-def _homes(matrix: np.ndarray, centres: np.ndarray, min_shared: int) -> np.ndarray:
-    """Each series' nearest centre, in both its moves and the months that it covers."""
-    own_months, centre_months = ((~np.isnan(m)).sum(axis=1) for m in (matrix, centres))
-    homes = np.zeros(len(matrix), dtype=np.int16)
-    for rows, n, r in correlation_slabs(matrix, centres, min_shared):
-        homes[rows] = (r + n / (own_months[rows, None] + centre_months - n)).argmax(axis=1)
-    return homes
-
-
-def _centre(members: np.ndarray) -> np.ndarray:
-    """The members' mean, in the months that are well covered among them."""
-    covered = (~np.isnan(members)).sum(axis=0)
-    means = np.nansum(members, axis=0) / np.maximum(covered, 1)
-    return np.where(2 * covered >= covered.max(), means, np.nan)
+        best = top_rows(found, [F.desc("r"), "peer"], count, ["group", "name"])
+        return best.select(F.col("name").alias(name), "peer", "place", "n", "r")
