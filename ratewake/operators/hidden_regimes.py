@@ -6,13 +6,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, StructField, StructType
 
 from ratewake.operators.index import SeriesIndex
 from ratewake.operators.rows import complete_cases, summarize
 
 # Each state's standard deviation, and its chance of lasting one more row.
 PARAMETERS = ("calm_volatility", "stressed_volatility", "calm_persistence", "stressed_persistence")
+FLAGS = ("has_regimes", "converged")
 
 # Returns are clipped at this many robust deviations, or one bad price would be a regime by itself.
 CLIP_DEVIATIONS = 6.0
@@ -22,20 +23,28 @@ _PRIOR_STAYS, _PRIOR_SWITCHES = 19.0, 1.0
 
 # A series is done when no variance or switching chance moves by more than this share of itself.
 _TOLERANCE = 0.005
-_MAX_ITERATIONS = 60
+MAX_ITERATIONS = 200
 
 # Series times rows fitted side by side, which bounds a task's memory.
 _CELLS_PER_FIT = 500_000
 
 
 def stress_probabilities(
-    returns: DataFrame, index: SeriesIndex, value: str, min_rows: int = 60
+    returns: DataFrame,
+    index: SeriesIndex,
+    value: str,
+    max_iterations: int = MAX_ITERATIONS,
+    min_bic_gain: float = 0.0,
 ) -> DataFrame:
-    """Per known return, its ``stress_probability`` and the ``PARAMETERS`` of its series' model.
+    """Per known return, its ``stress_probability`` and its series' ``PARAMETERS`` and ``FLAGS``.
 
     The states are zero-mean normal with a low and a high variance (Hamilton 1989), fitted by
-    Baum-Welch (Rabiner 1989). The probability draws on the whole series, later rows too. A series
-    that is shorter than ``min_rows`` or never moves has no regimes and gets nulls.
+    Baum-Welch (Rabiner 1989). The probability draws on the whole series, later rows too.
+    ``converged`` is false where the fit was still moving after ``max_iterations``.
+
+    A series ``has_regimes`` only if two states beat a single one by more than ``min_bic_gain`` in
+    the Bayesian information criterion. Any other, of whatever length, is calm throughout and has
+    only a ``calm_volatility``.
 
     The recursion runs along time, so a series, which the calendar bounds, goes to one task; a
     task steps through hundreds of series at once.
@@ -47,9 +56,10 @@ def stress_probabilities(
         for batch in batches:
             offsets = np.concatenate([[0], batch["_rows"].value_lengths().to_numpy().cumsum()])
             values = batch["_rows"].flatten().flatten()[-1].to_numpy()
-            stress, parameters = _fit_all(np.split(values, offsets[1:-1]), min_rows)
-            lists = pa.ListArray.from_arrays(offsets, pa.array(stress, from_pandas=True))
-            added = [lists, *(pa.array(column, from_pandas=True) for column in parameters)]
+            histories = np.split(values, offsets[1:-1])
+            stress, parameters, flags = _fit_all(histories, max_iterations, min_bic_gain)
+            lists = pa.ListArray.from_arrays(offsets, stress)
+            added = [lists, *(pa.array(own, from_pandas=True) for own in (*parameters, *flags))]
             yield pa.record_batch([*batch.columns, *added], schema.names)
 
     schema = StructType(
@@ -57,22 +67,27 @@ def stress_probabilities(
             *series.schema,
             StructField("_stress", ArrayType(DoubleType())),
             *[StructField(name, DoubleType()) for name in PARAMETERS],
+            *[StructField(name, BooleanType()) for name in FLAGS],
         ]
     )
     days = series.mapInArrow(fit, schema).select(
-        *index.keys, *PARAMETERS, F.inline(F.arrays_zip("_rows", "_stress"))
+        *index.keys, *PARAMETERS, *FLAGS, F.inline(F.arrays_zip("_rows", "_stress"))
     )
     row_fields = [*index.order, value]
-    return days.select(*index.keys, "_rows.*", "_stress", *PARAMETERS).toDF(
-        *index.keys, *row_fields, "stress_probability", *PARAMETERS
+    return days.select(*index.keys, "_rows.*", "_stress", *PARAMETERS, *FLAGS).toDF(
+        *index.keys, *row_fields, "stress_probability", *PARAMETERS, *FLAGS
     )
 
 
-def _fit_all(series: list[np.ndarray], min_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """Fit series of similar length together. What cannot be fitted is left as NaN."""
-    stress = [np.full(len(values), np.nan) for values in series]
+def _fit_all(
+    series: list[np.ndarray], max_iterations: int, min_bic_gain: float
+) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Fit series of similar length together. A parameter that a model lacks is NaN."""
+    stress = [np.zeros(len(values)) for values in series]
     parameters = np.full((len(PARAMETERS), len(series)), np.nan)
-    waiting = [i for i, values in enumerate(series) if len(values) >= min_rows and values.any()]
+    parameters[0] = 0
+    has_regimes, converged = np.zeros(len(series), bool), np.ones(len(series), bool)
+    waiting = [i for i, values in enumerate(series) if values.any()]
     waiting.sort(key=lambda i: -len(series[i]))
     while waiting:
         longest = len(series[waiting[0]])
@@ -83,14 +98,18 @@ def _fit_all(series: list[np.ndarray], min_rows: int) -> tuple[np.ndarray, np.nd
         for slot, i in enumerate(chosen):
             sizes = np.minimum(np.abs(series[i]) / scales[slot], CLIP_DEVIATIONS)
             squares[: len(sizes), slot] = sizes**2
-        chances, variances, stays = _baum_welch(squares)
-        parameters[:, chosen] = np.vstack([np.sqrt(variances) * scales, stays])
+        chances, variances, stays, converged[chosen] = _baum_welch(squares, max_iterations)
+        has_regimes[chosen] = _bic_gain(squares, variances, stays) > min_bic_gain
         for slot, i in enumerate(chosen):
-            stress[i] = chances[: len(series[i]), slot]
-    return np.concatenate(stress), parameters
+            if has_regimes[i]:
+                stress[i] = chances[: len(series[i]), slot]
+                parameters[:, i] = [*np.sqrt(variances[:, slot]) * scales[slot], *stays[:, slot]]
+            else:
+                parameters[0, i] = np.sqrt(np.nanmean(squares[:, slot])) * scales[slot]
+    return np.concatenate(stress), parameters, [has_regimes, converged]
 
 
-def _baum_welch(squares: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _baum_welch(squares: np.ndarray, max_iterations: int) -> tuple[np.ndarray, ...]:
     """Fit each column of squared returns, padded at its end with NaN.
 
     A column stops when it has converged, so its result does not depend on its neighbours.
@@ -100,20 +119,31 @@ def _baum_welch(squares: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     variances = np.tile([[0.7], [4.0]], count)
     stays = np.full((2, count), _PRIOR_STAYS / (_PRIOR_STAYS + _PRIOR_SWITCHES))
     stress, active = np.zeros_like(squares), np.arange(count)
-    for iteration in range(1, _MAX_ITERATIONS + 1):
+    for iteration in range(1, max_iterations + 1):
         seen, data = present.take(active, axis=1), squares.take(active, axis=1)
         chances, stayed = _smooth(data, seen, variances[:, active], stays[:, active])
         stress[:, active] = chances
         new_variances, new_stays = _reestimate(data, seen, chances, stayed)
         ratios = [new_variances / variances[:, active], (1 - new_stays) / (1 - stays[:, active])]
         moving = np.abs(np.vstack(ratios) - 1).max(axis=0) > _TOLERANCE
-        if iteration == _MAX_ITERATIONS or not moving.any():
-            break
         active = active[moving]
+        if iteration == max_iterations or not len(active):
+            break
         variances[:, active], stays[:, active] = new_variances[:, moving], new_stays[:, moving]
     swapped = variances[0] > variances[1]
     in_order = [np.where(swapped, pair[::-1], pair) for pair in (variances, stays)]
-    return np.where(swapped, 1 - stress, stress), *in_order
+    return np.where(swapped, 1 - stress, stress), *in_order, ~np.isin(np.arange(count), active)
+
+
+def _bic_gain(squares: np.ndarray, variances: np.ndarray, stays: np.ndarray) -> np.ndarray:
+    """By how much the two states, with their three more parameters, beat one constant variance."""
+    present, squares = ~np.isnan(squares), np.nan_to_num(squares)
+    rows, total, calm = present.sum(axis=0), squares.sum(axis=0), variances[0]
+    evidence, expected = _filter(squares, present, variances, stays)
+    over_calm = 2 * (np.log1p(expected * evidence) - np.log1p(expected)).sum(axis=0)
+    calm_over_single = rows * (np.log(total / rows / calm) + 1) - total / calm
+    gain = over_calm + calm_over_single - 3 * np.log(rows)
+    return np.where(rows > len(PARAMETERS), gain, -np.inf)
 
 
 def _reestimate(
@@ -127,23 +157,33 @@ def _reestimate(
     return variances, (stayed + _PRIOR_STAYS) / (departures + _PRIOR_STAYS + _PRIOR_SWITCHES)
 
 
-def _smooth(
+def _filter(
     squares: np.ndarray, present: np.ndarray, variances: np.ndarray, stays: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The chance of stress per row, and how often each state is expected to have lasted.
-
-    With two states, the forward and the backward recursion each carry one ratio: stressed to calm.
-    """
+    """Per row, its evidence for stress and the odds of stress given the rows before it."""
     (calm, stressed), (keep_calm, keep_stress) = variances, stays
     enter, leave = 1 - keep_calm, 1 - keep_stress
     log_ratio = present * (squares * (1 / calm - 1 / stressed) + np.log(calm / stressed)) / 2
     evidence = np.exp(np.clip(log_ratio, -50, 50))
-
-    expected, backward = np.empty_like(evidence), np.ones_like(evidence)
+    expected = np.empty_like(evidence)
     expected[0] = enter / leave
     for t in range(1, len(evidence)):
         odds = expected[t - 1] * evidence[t - 1]
         expected[t] = (enter + keep_stress * odds) / (keep_calm + leave * odds)
+    return evidence, expected
+
+
+def _smooth(
+    squares: np.ndarray, present: np.ndarray, variances: np.ndarray, stays: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The chance of stress per row, and how often each state is expected to have lasted.
+
+    With two states, the forward and the backward recursion each carry one ratio: stressed to calm.
+    """
+    keep_calm, keep_stress = stays
+    enter, leave = 1 - keep_calm, 1 - keep_stress
+    evidence, expected = _filter(squares, present, variances, stays)
+    backward = np.ones_like(evidence)
     for t in range(len(evidence) - 1, 0, -1):
         odds = backward[t] * evidence[t]
         backward[t - 1] = (leave + keep_stress * odds) / (keep_calm + enter * odds)

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewake.functions.rates import policy_regime
-from ratewake.operators.hidden_regimes import PARAMETERS, stress_probabilities
+from ratewake.operators.hidden_regimes import (
+    FLAGS,
+    MAX_ITERATIONS,
+    PARAMETERS,
+    stress_probabilities,
+)
 from ratewake.operators.rows import define, summarize
 from ratewake.plans.prices.bars import BAR_KEYS, BARS
 from ratewake.plans.prices.returns import load_known_returns
@@ -12,11 +17,12 @@ from ratewake.plans.rates.in_force import with_rate_in_force
 from ratewake.plans.rates.merged import load_listings, load_rates
 
 
-def label_regimes(returns: DataFrame) -> DataFrame:
+def label_regimes(returns: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
     """Each return's chance of stress and its likelier ``market_regime``, with the model's fit."""
     is_stressed = F.col("stress_probability") > 0.5
     regime = F.when(is_stressed, "stressed").when(~is_stressed, "calm")
-    return stress_probabilities(returns, BARS, "daily_return").withColumn("market_regime", regime)
+    days = stress_probabilities(returns, BARS, "daily_return", max_iterations)
+    return days.withColumn("market_regime", regime)
 
 
 def stress_by_policy(days: DataFrame, listings: DataFrame, rates: DataFrame) -> DataFrame:
@@ -31,20 +37,24 @@ def stress_by_policy(days: DataFrame, listings: DataFrame, rates: DataFrame) ->
         day_count="count(*)",
         stressed_days="sum(bigint(market_regime = 'stressed'))",
         mean_stress_probability="avg(stress_probability)",
-        **{name: f"max({name})" for name in PARAMETERS},
+        **{name: f"max({name})" for name in (*PARAMETERS, *FLAGS)},
     )
     overall = F.sum("stressed_days").over(BARS.whole()) / F.sum("day_count").over(BARS.whole())
     shares = define(counts, stressed_share="stressed_days / day_count", overall_share=overall)
     return define(shares, stress_lift="try_divide(stressed_share, overall_share)")
 
 
-def daily_market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_market_regimes(
+    spark: SparkSession, data_dir: str, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Whether each symbol was calm or stressed on each day, and how sure that is."""
-    days = label_regimes(load_known_returns(spark, data_dir))
-    return days.select(*BAR_KEYS, "daily_return", "stress_probability", "market_regime")
+    days = label_regimes(load_known_returns(spark, data_dir), max_iterations)
+    return days.select(*BAR_KEYS, "daily_return", "stress_probability", "market_regime", *FLAGS)
 
 
-def latent_market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+def latent_market_regimes(
+    spark: SparkSession, data_dir: str, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Learn each symbol's calm and stressed spells, and set them against cuts, holds and hikes."""
-    days = label_regimes(load_known_returns(spark, data_dir))
+    days = label_regimes(load_known_returns(spark, data_dir), max_iterations)
     return stress_by_policy(days, load_listings(spark, data_dir), load_rates(spark, data_dir))

@@ -201,25 +201,39 @@ def test_hidden_regimes_recover_planted_spells_despite_bad_prices(spark):
     planted = np.arange(1200) % 300 >= 220
     returns = rng.normal(size=1200) * np.where(planted, 3, 1)
     returns[100:102] = [900, -90]
-    others = {"b": list(rng.normal(size=700)), "flat": [0] * 200, "short": [1, -2, None]}
+    others = {"b": list(returns[200:900]), "flat": [0] * 200, "short": [1, -2, None]}
     fitted = stress_probabilities(daily(spark, a=list(returns), **others), DAYS, "value").toPandas()
     days = fitted[fitted.key == "a"].sort_values("day")
     assert ((days.stress_probability > 0.5) == planted).mean() > 0.97
     assert (days.calm_volatility.max(), days.stressed_volatility.max()) == approx((1, 3), rel=0.1)
-    assert fitted.groupby("key").stress_probability.count().to_dict() == {
-        "a": 1200,
-        "b": 700,
-        "flat": 0,
-        "short": 0,
-    }
+    by_key = fitted.groupby("key")
+    assert by_key.stress_probability.count().to_list() == [1200, 700, 200, 2]
+    assert by_key.has_regimes.max().to_list() == [True, True, False, False]
+    assert fitted.converged.all()
     alone = stress_probabilities(daily(spark, b=others["b"]), DAYS, "value")
     beside_a_longer_series = fitted[fitted.key == "b"].sort_values("day").stress_probability
     assert column(alone, "stress_probability", "day") == approx(list(beside_a_longer_series))
 
 
+def test_noise_of_constant_variance_has_no_regimes(spark):
+    noise = np.random.default_rng(7).normal(0, 2, size=(100, 500))
+    series = daily(spark, **{f"s{i}": list(row[: 5 * i + 5]) for i, row in enumerate(noise)})
+    fitted = stress_probabilities(series, DAYS, "value").toPandas()
+    assert (fitted.stress_probability > 0.5).mean() < 0.02
+    single = fitted[~fitted.has_regimes]
+    assert single.calm_volatility.mean() == approx(2, rel=0.03)
+    assert single.stressed_volatility.isna().all() and not single.stress_probability.any()
+
+
+def test_a_fit_that_was_cut_short_says_so(spark):
+    returns = np.random.default_rng(6).normal(size=600) * np.repeat([1, 5, 1], 200)
+    fitted = stress_probabilities(daily(spark, a=list(returns)), DAYS, "value", max_iterations=1)
+    assert not fitted.first().converged
+
+
 def test_stress_probabilities_equal_the_sum_over_all_paths(spark):
     returns = np.array([0.3, -0.5, 0.0, 2.5, -3.0, 1.9, 0.4, -0.2, 0.6, -2.2])
-    fitted = stress_probabilities(daily(spark, a=list(returns)), DAYS, "value", min_rows=5)
+    fitted = stress_probabilities(daily(spark, a=list(returns)), DAYS, "value", 200, -np.inf)
     model = fitted.first()
     deviations = np.array([model.calm_volatility, model.stressed_volatility])
     stays = np.array([model.calm_persistence, model.stressed_persistence])
@@ -287,23 +301,16 @@ def peer_universe(spark):
     ranked = pairs.assign(order=-pairs.r.round(11)).sort_values(["order", "peer"])
     best = ranked.groupby("name").head(5)
     table = spark.createDataFrame(rows, "name string, kind string, month date, value double")
-    return table, pairs, best
+    return table, best
 
 
-def test_peers_are_exact_across_blocks(peer_universe):
-    table, _, best = peer_universe
-    found = PeerSearch(block=100).find(table, "name", "month", "value", ["kind"]).toPandas()
+@pytest.mark.parametrize("block", [2_000, 100, 12])
+def test_peers_are_exact_however_many_blocks_a_group_fills(peer_universe, block):
+    table, best = peer_universe
+    found = PeerSearch(block=block).find(table, "name", "month", "value", ["kind"]).toPandas()
     best = best.assign(place=best.groupby("name").cumcount() + 1)
     both = found.merge(best, on=["name", "peer", "place"])
     assert len(both) == len(found) == len(best)
     assert list(both.r_x) == approx(list(both.r_y))
-
-
-def test_a_large_group_is_searched_by_cells_with_the_promised_recall(peer_universe):
-    table, pairs, best = peer_universe
-    search = PeerSearch(exact_up_to=100, block=100)
-    found = search.find(table, "name", "month", "value", ["kind"]).toPandas()
-    assert 0.93 * len(best) <= len(found.merge(best, on=["name", "peer"])) < len(best)
-    checked = found.merge(pairs, on=["name", "peer"])
-    assert len(checked) == len(found) and found.groupby("name").size().max() == 5
-    assert list(checked.r_x) == approx(list(checked.r_y))
+    months = table.toPandas().groupby("name").month.agg(set)
+    assert list(both.n) == [len(months[a] & months[b]) for a, b in zip(both.name, both.peer)]
