@@ -1,11 +1,15 @@
 """CSV and JSON files that give back exactly the values that were written."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ratewake.functions.columns import quoted
 from ratewake.sources.folders import child_path
 from ratewake.sources.tables import save_table
+from ratewake.sources.text_files import place_in_files
 
 # Spark's default formats drop the microseconds.
 _TIMESTAMPS = {
@@ -25,40 +29,84 @@ _CSV_DIALECT = {
 _UNUSED_TEXT = "\x00null\x00"
 
 
+# A line that ends inside a quoted field.
+_QUOTED_TEXT = r'"(?:[^"]++|"")*+'
+_OPEN_QUOTE = rf'\A(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z'
+
+# Makes the CSV reader give whole lines, while it still checks and skips each file's header.
+_WHOLE_LINES = {"sep": "\x00\x01", "quote": "\x02", "escape": "\x02"}
+
+
 class MissingColumnsError(ValueError):
     """A CSV input lacks a column that the job needs."""
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    multi_line: bool = False,
+    optional: Sequence[str] = (),
+    position: str | None = None,
 ) -> DataFrame:
-    """Read CSV files with a header.
+    """Read CSV files with a header, a large file in many tasks.
 
-    With a ``schema``, its columns are found by name and all others are ignored; a missing
-    column, a file with another header or a malformed value stops the job. Without one, types are
-    inferred at the cost of an extra pass.
+    With a ``schema``, its columns are found by name and all others are ignored. A missing column
+    is null if it is ``optional``; otherwise it stops the job, as does a file with another header
+    or a malformed value. Without a schema, types are inferred at the cost of an extra pass.
 
-    ``multi_line`` allows line breaks inside quotes, and gives each file to one task. Turn it off
-    for very large files that have none, so that Spark can split them.
+    A line break inside quotes stops the job too, unless ``multi_line`` is set, which gives each
+    file to one task. ``position`` names a further column that sorts the rows by file name and
+    then by their place in the file.
     """
-    reader = spark.read.options(**_CSV_DIALECT, multiLine=multi_line, nullValue=_UNUSED_TEXT)
-    if schema is None:
-        return reader.csv(path, inferSchema=True)
-    needed = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    header = reader.csv(path).columns
-    missing = [name for name in needed.names if name not in header]
+
+    def reader(**options) -> DataFrameReader:
+        return spark.read.options(**_CSV_DIALECT, nullValue=_UNUSED_TEXT).options(**options)
+
+    found = reader(multiLine=multi_line).csv(path, inferSchema=schema is None).schema
+    needed = StructType.fromDDL(schema) if isinstance(schema, str) else schema or found
+    missing = [name for name in needed.names if name not in (*found.names, *optional)]
     if missing:
         raise MissingColumnsError(f"{path} lacks the columns {', '.join(missing)}")
-    layout = [needed[n] if n in needed.names else StructField(n, StringType()) for n in header]
-    rows = reader.csv(path, schema=StructType(layout), enforceSchema=False, mode="FAILFAST")
-    return rows.select(*map(quoted, needed.names))
+    layout = StructType([needed[f.name] if f.name in needed.names else f for f in found])
+    strict = {"enforceSchema": False, "mode": "FAILFAST"}
+    if multi_line:
+        rows = reader(multiLine=True, **strict).csv(path, schema=layout)
+        record = F.struct(*map(quoted, layout.names))
+    else:
+        header = spark.read.text(path).where("trim(value) != ''").first().value
+        as_lines = StructType([StructField(header, StringType())])
+        rows = reader(**_WHOLE_LINES, **strict).csv(path, schema=as_lines)
+        record = _parse_line(F.col(quoted(header)), layout)
+    placed = [F.struct(*place_in_files()).alias(position)] if position else []
+    values = [
+        (F.col("record")[f.name] if f.name in layout.names else F.lit(None).cast(f.dataType))
+        for f in needed
+    ]
+    return rows.select(record.alias("record"), *placed).select(
+        *(value.alias(name) for value, name in zip(values, needed.names)),
+        *([position] if position else []),
+    )
+
+
+def _parse_line(line: Column, layout: StructType) -> Column:
+    problem = F.lit("a quoted field goes on after this line; read the file with multi_line: ")
+    is_open = line.contains('"') & line.rlike(_OPEN_QUOTE)
+    whole = F.when(is_open, F.raise_error(F.concat(problem, line))).otherwise(line)
+    options = {"escape": '"', "nullValue": _UNUSED_TEXT, "mode": "FAILFAST"}
+    return F.from_csv(whole, layout.toDDL(), options)
 
 
 def import_csv(
-    spark: SparkSession, path: str, library: str, name: str, schema: StructType | str | None = None
+    spark: SparkSession,
+    path: str,
+    library: str,
+    name: str,
+    schema: StructType | str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Load CSV files into the named table of a library, replacing an old one, and return it."""
-    return save_table(read_csv(spark, path, schema), library, name)
+    return save_table(read_csv(spark, path, schema, multi_line), library, name)
 
 
 def export_csv(df: DataFrame, folder: str, name: str) -> DataFrame:

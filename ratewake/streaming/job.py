@@ -10,6 +10,8 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from ratewake.functions.columns import quoted
 from ratewake.sources.folders import child_path
 from ratewake.sources.inputs import SCHEMAS
+from ratewake.sources.keyed_table import KeyedTable
+from ratewake.sources.text_files import unnumbered_lines
 
 # Most date ranges in one pushed-down filter.
 _MAX_RANGES = 32
@@ -19,23 +21,19 @@ def stream_input(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Watch a folder for Parquet files of an input table, read with its declared schema."""
-    return _reader(spark, SCHEMAS[table], files_per_batch).parquet(folder)
+    return _reader(spark, files_per_batch).schema(SCHEMAS[table]).parquet(folder)
 
 
 def stream_text_files(
     spark: SparkSession, folder: str, owner: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Watch ``<folder>/<owner>=<value>/`` for downloaded files, and give one row per line."""
-    files = _reader(spark, f"value string, {owner} string", files_per_batch).text(folder, True)
-    lines = F.split(F.regexp_replace("value", r"\n\z", ""), "\n")
-    return files.select(owner, "_metadata.file_name", F.posexplode(lines)).selectExpr(
-        owner, "file_name", "pos + 1L AS line_no", "col AS line_text"
-    )
+    return unnumbered_lines(_reader(spark, files_per_batch), folder, owner)
 
 
-def _reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
+def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     # By default Spark ignores a file that is a week older than the newest one it has seen.
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
@@ -76,6 +74,16 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as it is stored now."""
 
+    def compact(self) -> list[str]:
+        """Fold each of the job's tables into one segment, and list the segments no longer read.
+
+        The job must not be running. Nothing is deleted; that is left to the folder's owner.
+        """
+        tables = [table for table in vars(self).values() if isinstance(table, KeyedTable)]
+        for table in tables:
+            table.compact()
+        return [path for table in tables for path in table.unused_paths()]
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Take a batch ``every`` interval such as ``"1 minute"``, or else all there is and stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}

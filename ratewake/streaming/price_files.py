@@ -12,12 +12,14 @@ from ratewake.plans.imports.files import PRICE_FILE
 from ratewake.plans.prices.bars import BAR_KEYS
 from ratewake.sources.inputs import BAR_VALUES_SCHEMA
 from ratewake.sources.keyed_table import KeyedTable
+from ratewake.sources.scratch import workspace
+from ratewake.sources.text_files import number_lines
 from ratewake.sources.together import run_together
 from ratewake.streaming.job import StreamJob
 
 
 class PriceFileJob(StreamJob):
-    """Keeps the imported prices current from a stream of lines in which each file arrives whole.
+    """Keeps the imported prices current from ``stream_text_files``. Each file arrives whole.
 
     The latest file name wins, so an older file that arrives late overwrites nothing. Each
     rejected line is kept once, with its reason, in ``rejected``.
@@ -45,12 +47,14 @@ class PriceFileJob(StreamJob):
         )
 
     def absorb(self, batch: DataFrame) -> None:
-        judged = judge_lines(batch, PRICE_FILE, misheaded_files(batch, PRICE_FILE))
-        run_together(
-            self.spark,
-            prices=lambda: self.prices.upsert(newest_records(judged, PRICE_FILE)),
-            rejected=lambda: self.rejected.upsert(rejected_lines(judged, PRICE_FILE)),
-        )
+        with workspace(self.spark) as store:
+            lines = number_lines(batch, PRICE_FILE.owner, store)
+            judged = judge_lines(lines, PRICE_FILE, misheaded_files(lines, PRICE_FILE))
+            run_together(
+                self.spark,
+                prices=lambda: self.prices.upsert(newest_records(judged, PRICE_FILE)),
+                rejected=lambda: self.rejected.upsert(rejected_lines(judged, PRICE_FILE)),
+            )
 
     def result(self) -> DataFrame:
         return self.prices.read().drop("line_no")

@@ -21,6 +21,7 @@ from ratewake.sources.folders import NewFolder
 from ratewake.sources.keyed_table import KeyedTable
 from ratewake.sources.scratch import CHECKPOINT_SETTING, materialize, shared_root
 from ratewake.sources.tables import load_table, save_table
+from ratewake.sources.text_files import read_lines
 from ratewake.sources.together import run_together
 from tests.support import column, daily, day, physical_plan
 
@@ -69,6 +70,36 @@ def test_bad_csv_input_stops_the_job(spark, tmp_path):
         read_csv(spark, str(tmp_path), "a string, b string").collect()
 
 
+@pytest.mark.parametrize("schema", ["n bigint, `the, text` string", None])
+def test_one_large_csv_file_is_read_by_several_tasks(spark, tmp_path, schema):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    texts = {'""': "", "": None, '"a,""b"""': 'a,"b"', " pad ": " pad ", '5" disk': '5" disk'}
+    lines = [f"{n},{text}" for n, text in enumerate(list(texts) * 400)]
+    (tmp_path / "large.csv").write_text("\n".join(['n,"the, text"', *lines]))
+    stored = import_csv(session, str(tmp_path / "large.csv"), tmp_path, "table", schema)
+    assert len(stored.inputFiles()) > 3
+    assert column(stored, "the, text", "n") == list(texts.values()) * 400
+
+
+@pytest.mark.parametrize("schema", ["a string", None])
+def test_a_quoted_line_break_is_never_split_silently(spark, tmp_path, schema):
+    (tmp_path / "broken.csv").write_text('a,b\n1,"first\n2,second"\n')
+    with pytest.raises(SPARK_ERRORS, match="multi_line"):
+        read_csv(spark, str(tmp_path), schema).select("a").collect()
+    assert read_csv(spark, str(tmp_path), schema, multi_line=True).count() == 1
+
+
+def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    texts = [f"line {n}\r" if n % 7 else "" for n in range(1, 1001)]
+    (tmp_path / "symbol=007").mkdir()
+    (tmp_path / "symbol=007" / "a+b 5%.csv").write_bytes("\n".join(texts).encode())
+    expected = [("007", "a+b 5%.csv", number, text) for number, text in enumerate(texts, 1)]
+    assert sorted(map(tuple, read_lines(session, tmp_path, "symbol").collect())) == expected
+
+
 def test_a_partitioned_table_is_replaced_whole_and_pruned(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
