@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratewake.functions.columns import quoted
 from ratewake.functions.distributions import f_upper_tail, studentized_range_quantile
 from ratewake.functions.numbers import snap_to_zero
 from ratewake.operators.rows import complete_cases, define, summarize
@@ -42,26 +43,29 @@ def tukey(
 ) -> DataFrame:
     """Per key, the difference of means of every two levels, with simultaneous limits (Kramer 1956).
 
-    The rows are first reduced to one per level, so only the factor's few levels are paired.
+    The rows are first reduced to one per level, so only the factor's few levels are paired. The
+    critical value is found before that, once per key.
     """
-    levels = Window.partitionBy(*keys)
-    later = levels.orderBy("level").rowsBetween(1, Window.unboundedFollowing)
-    pooled = define(
+    pooled = summarize(
         _level_moments(df, response, factor, keys),
-        group_count=F.count("*").over(levels),
-        df_within=F.expr("sum(size - 1)").over(levels),
-        ss_within=snap_to_zero(F.sum("squares").over(levels), NEGLIGIBLE_SQUARES),
-        later_levels=F.collect_list(F.struct("level", "size", "mean")).over(later),
-    )
-    pairs = pooled.withColumn("other", F.explode("later_levels")).select(
-        *keys,
-        F.col("level").alias("level_a"),
-        F.col("other.level").alias("level_b"),
-        F.col("size").alias("n_a"),
-        F.col("other.size").alias("n_b"),
-        F.expr("mean - other.mean AS mean_difference"),
-        F.expr("sqrt(try_divide(ss_within, df_within) / 2 * (1 / n_a + 1 / n_b)) AS std_error"),
-        studentized_range_quantile(1 - alpha, "group_count", "df_within").alias("q_critical"),
+        keys,
+        levels="sort_array(collect_list(struct(level, size, mean)))",
+        df_within="sum(size - 1)",
+        ss_within=snap_to_zero(F.sum("squares"), NEGLIGIBLE_SQUARES),
+    ).withColumn("q_critical", studentized_range_quantile(1 - alpha, F.size("levels"), "df_within"))
+    pairs = (
+        pooled.selectExpr("*", "posexplode(levels) AS (place, a)")
+        .selectExpr("*", "explode(slice(levels, place + 2, size(levels))) AS b")
+        .selectExpr(
+            *map(quoted, keys),
+            "a.level AS level_a",
+            "b.level AS level_b",
+            "a.size AS n_a",
+            "b.size AS n_b",
+            "a.mean - b.mean AS mean_difference",
+            "sqrt(try_divide(ss_within, df_within) / 2 * (1 / n_a + 1 / n_b)) AS std_error",
+            "q_critical",
+        )
     )
     return define(
         pairs,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ratewake.functions.distributions import t_two_sided
 from ratewake.operators.moments import group_moments, product_name
-from ratewake.operators.ranking import window_rank
+from ratewake.operators.ranking import average_ranks, window_rank
 from ratewake.operators.rows import define, if_complete, stack, summarize
 
 Pair = tuple[str, str]
@@ -74,8 +74,8 @@ def fit_lines(
     """``fit_line`` for several pairs in one pass, each named in ``x_name`` and ``y_name``.
 
     ``pairwise`` gives each pair its own complete rows, and ``listwise`` only the rows complete in
-    all variables. ``spearman`` fits the average ranks of those rows. It sorts a group in one
-    task, which suits series; ``pooled_spearman`` is for groups of any size.
+    all variables. ``spearman`` fits the average ranks of those rows. It sorts each key's rows in
+    one task, which suits series; without keys the table is ranked by ranges, in many tasks.
     """
     if method not in ("pearson", "spearman") or missing not in ("pairwise", "listwise"):
         raise ValueError(f"unknown method {method!r} or treatment of missing values {missing!r}")
@@ -84,20 +84,40 @@ def fit_lines(
         df = df.withColumns({name: F.round(name, RANK_DECIMALS) for name in variables})
     if missing == "listwise":
         df = df.withColumns({name: if_complete(name, variables) for name in variables})
+    names = [{"x_name": F.lit(x), "y_name": F.lit(y)} for x, y in pairs]
+    if method == "pearson":
+        return _pearson_lines(df, pairs, names, keys)
     cases = [
         dict(zip(("_pair", "_x", "_y"), (F.lit(number), *paired(*pair))))
         for number, pair in enumerate(pairs)
     ]
     group = [*keys, "_pair"]
-    points = stack(df, cases).select(*group, "_x", "_y")
-    if method == "spearman":
-        points = points.withColumns({side: window_rank(side, group) for side in ("_x", "_y")})
-    x_names, y_names = (F.lit(list(names)) for names in zip(*pairs))
-    return define(
-        fit_line(points, "_x", "_y", group),
-        x_name=x_names[F.col("_pair")],
-        y_name=y_names[F.col("_pair")],
-    ).drop("_pair")
+    points = _ranked(stack(df, cases).select(*group, "_x", "_y"), keys)
+    named = {name: F.array(*(own[name] for own in names))[F.col("_pair")] for name in names[0]}
+    return fit_line(points, "_x", "_y", group).withColumns(named).drop("_pair")
+
+
+def _ranked(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Replace ``_x`` and ``_y`` by their average ranks within each key and pair."""
+    sides = ("_x", "_y")
+    if keys:
+        return points.withColumns({side: window_rank(side, [*keys, "_pair"]) for side in sides})
+    known = points.where("_x IS NOT NULL")
+    for side in sides:
+        known = define(average_ranks(known, side, {"_rank": ["_pair"]}), **{side: "_rank"})
+        known = known.drop("_rank")
+    return known.unionByName(points.where("_x IS NULL"))
+
+
+def _pearson_lines(
+    df: DataFrame, pairs: Sequence[Pair], names: list[dict[str, Column]], keys: Sequence[str]
+) -> DataFrame:
+    """Aggregate all pairs side by side, and only then give each its own row."""
+    rules = [line_aggregates(*paired(*pair)) for pair in pairs]
+    wide = {f"{name}_{i}": rule for i, own in enumerate(rules) for name, rule in own.items()}
+    cases = [{**names[i], **{name: f"{name}_{i}" for name in own}} for i, own in enumerate(rules)]
+    lines = with_line(stack(summarize(df, keys, **wide), cases))
+    return lines.select(*keys, "n", "x_min", "x_max", "slope", "intercept", "r", *names[0])
 
 
 def correlate(

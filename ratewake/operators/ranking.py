@@ -1,5 +1,6 @@
 """Ranks and row numbers over whole tables, without sorting a table in one task."""
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
@@ -8,6 +9,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratewake.functions.columns import quoted
 from ratewake.operators.rows import summarize
 from ratewake.sources.scratch import checkpoint, materialize
 
@@ -50,7 +52,11 @@ def quantile_cuts(df: DataFrame, columns: Sequence[str], count: int) -> list[lis
 def with_value_range(df: DataFrame, value: str, cuts: Sequence[float], name: str) -> DataFrame:
     """Add the ascending number of a value's range. Each cut is a range of its own."""
     edges = {-math.inf, math.inf, *cuts, *(math.nextafter(cut, math.inf) + 0.0 for cut in cuts)}
-    ranger = Bucketizer(splits=sorted(edges | {0.0}), inputCol="_unsigned_zero", outputCol=name)
+    ranger = Bucketizer(inputCol="_unsigned_zero", outputCol=name)
+    # As a Python list the edges would reach the JVM with a call each; as JSON they take one.
+    spelled = json.dumps([json.dumps(e) if math.isinf(e) else e for e in sorted(edges | {0.0})])
+    splits = ranger._java_obj.splits()
+    ranger._java_obj.setSplits(splits.jsonDecode(spelled.replace("Infinity", "Inf")))
     ranged = ranger.transform(df.withColumn("_unsigned_zero", F.col(value).cast("double") + 0.0))
     return ranged.withColumn(name, F.col(name).cast("int")).drop("_unsigned_zero")
 
@@ -71,7 +77,8 @@ def average_ranks(
     tasks = shuffle_partitions(df)
     [cuts] = quantile_cuts(rows, [value], ranges or 4 * tasks)
     ranged = with_value_range(rows, value, cuts, "_range")
-    lane = F.when(F.col(value).isin(cuts), F.pmod(F.xxhash64(*df.columns), F.lit(tasks)))
+    is_cut = F.expr(f"{quoted(value)} IN ({', '.join(f'double({str(cut)!r})' for cut in cuts)})")
+    lane = F.when(is_cut, F.pmod(F.xxhash64(*df.columns), F.lit(tasks)))
     ranked = ranged.withColumn("_lane", lane).repartition("_range", "_lane")
     ranked = ranked.withColumns(
         {name: window_rank(value, ["_range", "_lane", *keys]) for name, keys in scopes.items()}
