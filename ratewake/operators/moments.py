@@ -7,7 +7,7 @@ they keep their precision when the values lie far from zero.
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from ratewake.operators.rows import define, if_complete, summarize
@@ -23,10 +23,15 @@ def product_name(i: int, j: int) -> str:
     return f"_product{min(i, j)}_{max(i, j)}"
 
 
-def group_moments(df: DataFrame, variables: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """Per group, ``n``, the means and the centred products of rows complete in ``variables``."""
+def group_moments(
+    df: DataFrame, variables: Sequence[str], keys: Sequence[str], **more: Column
+) -> DataFrame:
+    """Per group, ``n``, the means and the centred products of rows complete in ``variables``.
+
+    ``more`` aggregates are taken in the same pass.
+    """
     count = len(variables)
-    return _centred(summarize(_numbered(df, variables), keys, **_aggregates(count)), count)
+    return _centred(summarize(_numbered(df, variables), keys, **_aggregates(count), **more), count)
 
 
 def window_moments(df: DataFrame, variables: Sequence[str], window: WindowSpec) -> DataFrame:

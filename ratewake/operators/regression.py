@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ratewake.functions.columns import quoted
 from ratewake.functions.display import significance_stars
 from ratewake.functions.distributions import f_upper_tail, t_two_sided
+from ratewake.operators.index import SeriesIndex
 from ratewake.operators.joins import attach
 from ratewake.operators.moments import group_moments, mean_name, product_name, window_moments
 from ratewake.operators.rows import complete_cases, define, define_once, summarize
@@ -47,6 +48,17 @@ class LeastSquares:
         """Give each complete row its group's model, its ``predicted`` value and ``residual``."""
         return self._with_residual(attach(complete_cases(df, self.variables), models, keys))
 
+    def fit_series(self, df: DataFrame, index: SeriesIndex) -> DataFrame:
+        """One model per series that has a complete row, holding those ``rows`` for ``own_rows``."""
+        rows = F.collect_list(F.struct(*index.order, *map(quoted, self.variables)))
+        complete = complete_cases(df, self.variables)
+        moments = group_moments(complete, self.variables, index.keys, rows=rows)
+        return self._solve(moments, [*index.keys, "rows"])
+
+    def own_rows(self, models: DataFrame) -> DataFrame:
+        """Like ``score`` for the models of ``fit_series``, without a join or a second pass."""
+        return self._with_residual(models.select("*", F.inline("rows")).drop("rows"))
+
     def fit_and_score(self, df: DataFrame, window: WindowSpec) -> DataFrame:
         """Like ``score`` in one pass, with each row's model fitted on its frame of ``window``."""
         moments = window_moments(complete_cases(df, self.variables), self.variables, window)

@@ -20,17 +20,21 @@ SHOCKS = (-50, -25, 0, 25, 50)
 MIN_HISTORY = 24
 
 
-def parameter_table(merged: DataFrame) -> DataFrame:
+def rate_models(merged: DataFrame) -> DataFrame:
+    """Each symbol's fitted model, from which its parameters, fit and predictions follow."""
+    return RATE_MODEL.fit_series(merged, OBSERVATIONS)
+
+
+def parameter_table(models: DataFrame) -> DataFrame:
     """Per symbol and term, the estimate and its significance."""
-    return coefficients(RATE_MODEL.fit(merged, ["symbol"])).select(
+    return coefficients(models).select(
         "symbol", "term", "aliased", "estimate", "std_error", "t_value", "p_value", "stars"
     )
 
 
-def fit_table(merged: DataFrame) -> DataFrame:
+def fit_table(models: DataFrame) -> DataFrame:
     """Per symbol, how well the model fits."""
-    scored = RATE_MODEL.fit_and_score(merged, OBSERVATIONS.whole())
-    return fit_statistics(scored, ["symbol"]).select(
+    return fit_statistics(RATE_MODEL.own_rows(models), ["symbol"]).select(
         "symbol",
         "n",
         "model_rank",
@@ -44,9 +48,9 @@ def fit_table(merged: DataFrame) -> DataFrame:
     )
 
 
-def prediction_table(merged: DataFrame) -> DataFrame:
+def prediction_table(models: DataFrame) -> DataFrame:
     """Every complete observation with its fitted change and residual."""
-    return RATE_MODEL.fit_and_score(merged, OBSERVATIONS.whole()).select(
+    return RATE_MODEL.own_rows(models).select(
         "symbol",
         "rate_date",
         "monthly_change",
@@ -109,20 +113,20 @@ def regression_parameters(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Export and return each symbol's estimates with their significance."""
-    parameters = parameter_table(load_merged(spark, data_dir))
+    parameters = parameter_table(rate_models(load_merged(spark, data_dir)))
     return export_csv(parameters, output_folder(spark, out_dir), "regression_parameters")
 
 
 def regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's R-squared, error sizes and overall F test."""
-    return fit_table(load_merged(spark, data_dir))
+    return fit_table(rate_models(load_merged(spark, data_dir)))
 
 
 def regression_predictions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Export and return the actual, predicted and residual change of every observation."""
-    predictions = prediction_table(load_merged(spark, data_dir))
+    predictions = prediction_table(rate_models(load_merged(spark, data_dir)))
     return export_csv(predictions, output_folder(spark, out_dir), "regression_predictions")
 
 

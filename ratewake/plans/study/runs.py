@@ -5,18 +5,19 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ratewake.functions.columns import quoted
 from ratewake.functions.rates import is_cut
 from ratewake.operators.joins import side_by_side
+from ratewake.operators.ranking import number_rows
 from ratewake.operators.regression import coefficients, goodness_of_fit
 from ratewake.operators.rows import summarize
 from ratewake.plans.cuts.events import describe_cuts, summarize_cuts
 from ratewake.plans.cuts.forward import RETURNS, cut_impact, published_impact
 from ratewake.plans.cuts.report import write_impact_report
-from ratewake.plans.prices.bars import bars_from_feed, store_bars
+from ratewake.plans.prices.bars import BAR_VALUES, bars_from_feed, store_bars
 from ratewake.plans.prices.monthly import months_from_bars
 from ratewake.plans.prices.trends import weekly_trend
 from ratewake.plans.rates.merged import RATE_VALUES, clean_rates, merge_rates, published_merged
@@ -26,10 +27,10 @@ from ratewake.plans.statistics.correlations import (
     rate_price_correlations,
 )
 from ratewake.plans.statistics.regressions import (
-    RATE_MODEL,
     fit_table,
     parameter_table,
     prediction_table,
+    rate_models,
 )
 from ratewake.plans.statistics.variance import anova_table, tukey_table
 from ratewake.sources.files import export_csv, read_csv
@@ -43,38 +44,40 @@ log = logging.getLogger(__name__)
 # The columns that the study needs of each input.
 _FEED_COLUMNS = f"feed_id bigint, symbol string, trade_date string, {BAR_VALUES_SCHEMA}"
 _LISTING_COLUMNS = "symbol string, market string"
+_INDEX_COLUMNS = "Date string, Open double, High double, Low double, Close double, Volume bigint"
 
 
 @dataclass(frozen=True)
 class StudyInputs:
     """Folders of CSV files with a header, laid out like the input tables.
 
-    Set ``split_prices`` if no price field holds a line break; Spark can then read one large price
-    file in many tasks.
+    A large price file is read by many tasks. If a price field holds a line break the run stops,
+    unless ``multi_line_prices`` is set, which gives each price file to one task.
     """
 
     prices: str
     instruments: str
     rates: str
-    split_prices: bool = False
+    multi_line_prices: bool = False
 
     def read(self, spark: SparkSession) -> dict[str, DataFrame]:
         """The three tables by name. A missing column stops the run before it writes anything."""
+        read = partial(read_csv, spark)
         return run_together(
             spark,
-            daily_prices=lambda: read_csv(spark, self.prices, _FEED_COLUMNS, not self.split_prices),
-            instruments=lambda: read_csv(spark, self.instruments, _LISTING_COLUMNS),
-            policy_rates=lambda: clean_rates(read_csv(spark, self.rates, SCHEMAS["policy_rates"])),
+            daily_prices=lambda: read(self.prices, _FEED_COLUMNS, self.multi_line_prices),
+            instruments=lambda: read(self.instruments, _LISTING_COLUMNS, multi_line=True),
+            policy_rates=lambda: clean_rates(read(self.rates, SCHEMAS["policy_rates"], True)),
         )
 
 
 @dataclass(frozen=True)
 class SingleIndexInputs:
-    """One index and one central bank, as two plain CSV files in the layout they are published in.
+    """One index and one central bank, as plain CSV files in the layout they are published in.
 
-    Prices need ``Date``, ``Close`` and ``Volume``. Rates need ``Date``, the ``rate_column``,
-    ``Rate_Change``, ``Change_Type`` and ``Basis_Points``. Of two price lines for one date the
-    later counts.
+    Prices need ``Date``, ``Close`` and ``Volume``, and may have ``Open``, ``High`` and ``Low``.
+    Rates need ``Date``, the ``rate_column``, ``Rate_Change``, ``Change_Type`` and ``Basis_Points``.
+    Of two price lines for one date, that in the file with the later name counts, then the later.
     """
 
     prices: str
@@ -84,25 +87,22 @@ class SingleIndexInputs:
 
     def read(self, spark: SparkSession) -> dict[str, DataFrame]:
         """The same three tables as ``StudyInputs``, with ``name`` as both symbol and market."""
-        name, line = F.lit(self.name), F.monotonically_increasing_id()
-        unused = F.lit(None).cast("double")
-        feed = read_csv(spark, self.prices, "Date string, Close double, Volume bigint").select(
-            line.alias("feed_id"),
-            name.alias("symbol"),
-            F.col("Date").alias("trade_date"),
-            *[unused.alias(price) for price in ("open_price", "high_price", "low_price")],
-            F.col("Close").alias("close_price"),
-            F.col("Volume").alias("volume"),
-        )
         rate_columns = (
             f"Date date, {quoted(self.rate_column)} double, Rate_Change double, "
             "Change_Type string, Basis_Points int"
         )
-        rates = read_csv(spark, self.rates, rate_columns).toDF("rate_date", *RATE_VALUES)
+        read = partial(read_csv, spark, optional=("Open", "High", "Low"), position="place")
+        feed = read(self.prices, _INDEX_COLUMNS).toDF("trade_date", *BAR_VALUES, "place")
+        rates = read(self.rates, rate_columns).toDF("rate_date", *RATE_VALUES, "place")
+        name = F.lit(self.name)
+
+        def in_file_order(rows: DataFrame, number: str, owner: str) -> DataFrame:
+            return number_rows(rows, ["place"], number).drop("place").withColumn(owner, name)
+
         return {
-            "daily_prices": feed,
+            "daily_prices": in_file_order(feed, "feed_id", "symbol"),
             "instruments": spark.range(1).select(name.alias("symbol"), name.alias("market")),
-            "policy_rates": clean_rates(rates).withColumns({"rate_id": line, "market": name}),
+            "policy_rates": in_file_order(clean_rates(rates), "rate_id", "market"),
         }
 
 
@@ -121,10 +121,11 @@ class StudyResult:
 def run_full_study(spark: SparkSession, inputs: Inputs, out_dir: str) -> StudyResult:
     """Run the fuller study: calendar-month horizons, pairwise and rank correlation, ANOVA, trend.
 
-    The price files are parsed once. Outputs of an earlier run in ``out_dir`` are replaced.
+    The price files are read once, and no table is computed twice. Outputs of an earlier run in
+    ``out_dir`` are replaced.
     """
-    tables = run_together(spark, **_writes(save_table, out_dir, **inputs.read(spark)))
-    input_rows = _count_rows(spark, tables)
+    sources, counted = _counting(inputs.read(spark))
+    tables = run_together(spark, **_writes(save_table, out_dir, **sources))
     feed, listings, rates = tables.values()
 
     bars = tables["daily_bars"] = store_bars(feed, out_dir)
@@ -134,57 +135,63 @@ def run_full_study(spark: SparkSession, inputs: Inputs, out_dir: str) -> StudyRe
         trend=lambda: save_table(weekly_trend(bars), out_dir, "trend_cycle"),
     ).values()
 
-    impact = published_impact(cut_impact(merged))
-    exports = _writes(
-        export_csv,
-        out_dir,
-        merged_analysis=published_merged(merged),
-        cut_forward_returns=impact,
-        pearson_pairwise=rate_price_correlations(merged),
-        regression_parameters=parameter_table(merged),
-    )
-    stores = _writes(
-        save_table,
-        out_dir,
-        spearman_pairwise=rate_price_correlations(merged, method="spearman"),
-        regression_fit=fit_table(merged),
-        regression_predictions=prediction_table(merged),
-        cut_describe=describe_cuts(merged),
-        anova_by_change_type=anova_table(merged),
-        tukey_pairs=tukey_table(merged),
-    )
-    report = partial(write_impact_report, impact, out_dir)
-    tables |= run_together(spark, **exports, **stores, cut_impact_report=report)
-    return StudyResult(tables, _digest(tables), input_rows)
+    def cuts() -> dict[str, DataFrame]:
+        impact = export_csv(published_impact(cut_impact(merged)), out_dir, "cut_forward_returns")
+        report = write_impact_report(impact, out_dir)
+        return {"cut_forward_returns": impact, "cut_impact_report": report}
+
+    def regressions() -> dict[str, DataFrame]:
+        models = materialize(rate_models(merged))
+        fit, predictions = fit_table(models), prediction_table(models)
+        return run_together(
+            spark,
+            **_writes(export_csv, out_dir, regression_parameters=parameter_table(models)),
+            **_writes(save_table, out_dir, regression_fit=fit, regression_predictions=predictions),
+        )
+
+    def one(name: str, write: Callable, build: Callable) -> dict[str, DataFrame]:
+        return {name: write(build(merged), out_dir, name)}
+
+    others = {
+        "merged_analysis": (export_csv, published_merged),
+        "pearson_pairwise": (export_csv, rate_price_correlations),
+        "spearman_pairwise": (save_table, partial(rate_price_correlations, method="spearman")),
+        "cut_describe": (save_table, describe_cuts),
+        "anova_by_change_type": (save_table, anova_table),
+        "tukey_pairs": (save_table, tukey_table),
+    }
+    branches = {name: partial(one, name, *steps) for name, steps in others.items()}
+    for written in run_together(spark, regressions=regressions, cuts=cuts, **branches).values():
+        tables |= written
+    return StudyResult(tables, _digest(tables), counted())
 
 
 def run_day_band_study(spark: SparkSession, inputs: Inputs, out_dir: str) -> StudyResult:
     """Run the second variant: first changes of 0, day-band horizons and listwise correlation.
 
-    Outputs of an earlier run in ``out_dir`` are replaced.
+    Each input is read once. Outputs of an earlier run in ``out_dir`` are replaced.
     """
-    sources = inputs.read(spark)
-    input_rows = _count_rows(spark, sources)
-    feed, listings, rates = sources.values()
-    months = months_from_bars(bars_from_feed(feed), first=0.0)
-    merged = materialize(merge_rates(months, listings, rates, first=0.0))
+    sources, counted = _counting(inputs.read(spark))
+    sources["daily_prices"] = months_from_bars(bars_from_feed(sources["daily_prices"]), first=0.0)
+    stored = run_together(spark, **{name: partial(materialize, df) for name, df in sources.items()})
+    merged = materialize(merge_rates(*stored.values(), first=0.0))
     exports = _writes(export_csv, out_dir, **day_band_tables(merged))
     stores = _writes(save_table, out_dir, cut_summary=summarize_cuts(merged))
     tables = run_together(spark, **exports, **stores)
-    return StudyResult(tables, headline(tables), input_rows)
+    return StudyResult(tables, headline(tables), counted())
 
 
 def day_band_tables(merged: DataFrame) -> dict[str, DataFrame]:
     """The five exports of the second variant."""
-    estimates = coefficients(goodness_of_fit(RATE_MODEL.fit(merged, ["symbol"])))
+    models = materialize(rate_models(merged))
     return {
         "merged_analysis_zero_start": published_merged(merged),
         "cut_forward_returns_day_band": published_impact(cut_impact(merged, "day_band")),
         "pearson_listwise": listwise_correlations(merged),
-        "regression_estimates_zero_start": estimates.select(
+        "regression_estimates_zero_start": coefficients(goodness_of_fit(models)).select(
             "symbol", "term", "estimate", "r_squared", "adj_r_squared", "rmse"
         ),
-        "regression_predictions_zero_start": prediction_table(merged),
+        "regression_predictions_zero_start": prediction_table(models),
     }
 
 
@@ -221,8 +228,15 @@ def _writes(write: Callable, out_dir: str, **tables: DataFrame) -> dict[str, Cal
     return {name: partial(write, rows, out_dir, name) for name, rows in tables.items()}
 
 
-def _count_rows(spark: SparkSession, tables: dict[str, DataFrame]) -> dict[str, int]:
-    counts = run_together(spark, **{name: rows.count for name, rows in tables.items()})
-    for name, count in counts.items():
-        log.info("read %d rows of %s", count, name)
-    return counts
+def _counting(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], Callable[[], dict]]:
+    """The tables with a row counter on each, and a function that reports once they were written."""
+    counters = {name: Observation() for name in tables}
+
+    def report() -> dict[str, int]:
+        counts = {name: counter.get.get("rows", 0) for name, counter in counters.items()}
+        for name, count in counts.items():
+            log.info("read %d rows of %s", count, name)
+        return counts
+
+    rows = F.count("*").alias("rows")
+    return {name: df.observe(counters[name], rows) for name, df in tables.items()}, report
