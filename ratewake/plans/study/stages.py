@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratewake.plans.cuts.forward import cut_impact, published_impact
 from ratewake.plans.prices.bars import load_bars, published_bars
@@ -32,7 +33,7 @@ def run_stages(
 
     A stage is complete once a marker lies in its table. The marker is written after the rows and
     names what they were built from, so a stage is not trusted if it is half written, if the stage
-    before it has been redone, or if one of its inputs has moved or changed in size.
+    before it has been redone, or if an input file has another name, length or modification time.
     """
     listings, rates = load_listings(spark, data_dir), load_rates(spark, data_dir)
     stages: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -49,8 +50,8 @@ def run_stages(
     rows, marker = load_bars(spark, data_dir), ""
     for name, build in stages.items():
         table = Folder(spark, out_dir).child(name)
-        inputs = [Folder(spark, input_path(data_dir, t)) for t in _STAGE_INPUTS.get(name, ())]
-        sources = repr([marker, *[(folder.path, folder.size()) for folder in inputs]])
+        inputs = [input_path(data_dir, t) for t in _STAGE_INPUTS.get(name, ())]
+        sources = repr([marker, inputs and _fingerprint(spark, inputs)])
         prefix = f"_COMPLETE-{hashlib.sha256(sources.encode()).hexdigest()}-"
         marker = next((entry for entry in table.names() if entry.startswith(prefix)), None)
         if marker:
@@ -65,6 +66,13 @@ def run_stages(
     return rows
 
 
+def _fingerprint(spark: SparkSession, paths: list[str]) -> tuple:
+    """A digest of the listing of some files and folders. No file is opened."""
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    stamp = F.xxhash64("path", "length", "modificationTime")
+    return tuple(files.agg(F.count("*"), F.bit_xor(stamp)).first())
+
+
 def rate_study_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the study in two sittings: the heavy price stages, a stop, and then the rate stages."""
     folder = output_folder(spark, out_dir)
