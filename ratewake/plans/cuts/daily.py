@@ -12,15 +12,12 @@ from ratewake.operators.events import drawdowns, event_windows, market_model, re
 from ratewake.operators.index import SeriesIndex
 from ratewake.operators.rows import summarize
 from ratewake.plans.cuts.events import load_cuts
-from ratewake.plans.prices.bars import BARS
+from ratewake.plans.prices.bars import BARS, BENCHMARK
 from ratewake.plans.prices.returns import daily_returns
 from ratewake.plans.rates.merged import load_listings
 
 MARKET_CUTS = SeriesIndex(("market",), "cut_date", ("rate_id",))
 
-# The symbol of the index that other symbols are measured against.
-BENCHMARK = "IDX001"
-
 
 def _market_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_cuts(spark, data_dir).withColumnRenamed("rate_date", "cut_date")
