@@ -1,18 +1,28 @@
 """Returns after cuts, from prices and rate decisions that both arrive as streams."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratewake.functions.numbers import steady_mean
-from ratewake.operators.rows import summarize, union_all
-from ratewake.plans.cuts.forward import LEVELS, RETURNS, cut_impact, published_impact
+from ratewake.functions.numbers import percent_change, snap_to_zero, steady_mean
+from ratewake.functions.rates import is_cut
+from ratewake.operators.events import HORIZONS
+from ratewake.operators.joins import attach
+from ratewake.operators.rows import define, summarize, union_all, with_each
+from ratewake.plans.cuts.forward import LEVELS, RETURNS, published_impact
 from ratewake.plans.prices.bars import bars_from_feed
-from ratewake.plans.rates.merged import clean_rates, merge_rates
+from ratewake.plans.rates.merged import clean_rates
 from ratewake.sources.inputs import SCHEMAS
 from ratewake.sources.keyed_table import KeyedTable
+from ratewake.sources.scratch import Store, workspace
 from ratewake.sources.together import run_together
 from ratewake.streaming.bars import bars_of_touched_months, live_bars_table
-from ratewake.streaming.job import StreamJob
+from ratewake.streaming.job import StreamJob, covering_dates
+
+# The months, counted from a cut's own, whose levels its row shows, and their columns.
+_LEVEL_COLUMNS = dict(zip((0, *HORIZONS), ("level_at_cut", *LEVELS)))
+_MONTH_KEYS = ["symbol", "month"]
 
 
 def prices_and_rates(feed: DataFrame, rates: DataFrame) -> DataFrame:
@@ -25,45 +35,101 @@ def prices_and_rates(feed: DataFrame, rates: DataFrame) -> DataFrame:
 class CutReturnsJob(StreamJob):
     """Fills in each cut's forward returns from the stream of ``prices_and_rates``.
 
-    A cut may come before or after its prices. A batch redoes the monthly levels that it touches,
-    and then, from the levels alone, the cuts of the symbols whose prices or rates changed.
+    A cut may come before or after its prices. A batch redoes the monthly levels that it touches.
+    A changed level or rate observation then concerns only the cuts of its own month and of one,
+    three and six months before, and only those cuts and their levels are read. A symbol's first
+    bar gives it a row for each cut of its market.
     """
 
     name = "live_cut_returns"
 
     def __init__(self, spark: SparkSession, library: str, listings: DataFrame):
         super().__init__(spark, library)
+        table = partial(KeyedTable, spark, self.folder)
         self.listings = listings.select("symbol", "market")
         self.bars = live_bars_table(spark, self.folder, "close_price double")
-        self.rates = KeyedTable(spark, self.folder, "rates", SCHEMAS["policy_rates"], ["rate_id"])
+        self.symbols = table("symbols", "symbol string, market string", ["symbol"])
+        self.rates = table("rates", SCHEMAS["policy_rates"], ["rate_id"])
         level_schema = "symbol string, month date, avg_close double"
-        self.levels = KeyedTable(spark, self.folder, "levels", level_schema, ["symbol", "month"])
+        self.levels = table("levels", level_schema, _MONTH_KEYS, sort_by=["month"])
         cut_schema = (
             "symbol string, rate_id bigint, cut_date date, policy_rate double, basis_points int, "
-            + ", ".join(f"{name} double" for name in ("level_at_cut", *LEVELS, *RETURNS))
+            + ", ".join(f"{name} double" for name in (*_LEVEL_COLUMNS.values(), *RETURNS))
         )
-        self.cuts = KeyedTable(spark, self.folder, "cuts", cut_schema, ["symbol", "rate_id"])
+        self.cuts = table("cuts", cut_schema, ["symbol", "rate_id"], sort_by=["cut_date"])
 
     def absorb(self, batch: DataFrame) -> None:
-        touched = run_together(
-            self.spark,
-            prices=lambda: self._absorb_prices(batch.where("price IS NOT NULL").select("price.*")),
-            rates=lambda: self._absorb_rates(batch.where("rate IS NOT NULL").select("rate.*")),
-        )
-        symbols = union_all(list(touched.values())).distinct()
-        levels = self.levels.read().join(symbols, "symbol", "left_semi")
-        fresh = cut_impact(merge_rates(levels, self.listings, self.rates.read()))
-        self.cuts.sync(fresh, stale=self.cuts.read().join(symbols, "symbol", "left_semi"))
+        with workspace(self.spark) as store:
+            (levels, newcomers), (arrived, rates) = run_together(
+                self.spark,
+                prices=lambda: self._absorb_prices(batch, store),
+                rates=lambda: self._rate_versions(batch, store),
+            ).values()
+            due = store(self._due_months(levels, newcomers, rates))
+            in_due_months = covering_dates(due.selectExpr("month AS cut_date"), "cut_date", True)
+            stale = define(self.cuts.read().where(in_due_months), month="trunc(cut_date, 'month')")
+            fresh = self._cuts_of(due, rates.where("in_force"))
+            self.cuts.sync(fresh, stale.join(due, _MONTH_KEYS, "left_semi"))
+            # These come last, so that a batch which stops before finds the same cuts due again.
+            run_together(
+                self.spark,
+                rates=lambda: self.rates.upsert(arrived),
+                symbols=lambda: self.symbols.upsert(newcomers),
+            )
 
     def result(self) -> DataFrame:
         return published_impact(self.cuts.read())
 
-    def _absorb_prices(self, feed: DataFrame) -> DataFrame:
+    def _absorb_prices(self, batch: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+        """The levels that the batch redid, and the listed symbols that had none before."""
+        feed = batch.where("price IS NOT NULL").select("price.*")
         changes = self.bars.upsert(bars_from_feed(feed))
         bars = bars_of_touched_months(self.bars.read(), changes)
-        levels = summarize(bars, ["symbol", "month"], avg_close=steady_mean("close_price"))
-        return self.levels.upsert(levels).select("symbol")
+        levels = summarize(bars, _MONTH_KEYS, avg_close=steady_mean("close_price"))
+        priced = self.listings.join(changes.select("symbol").distinct(), "symbol", "left_semi")
+        both = run_together(
+            self.spark,
+            levels=lambda: self.levels.upsert(levels),
+            newcomers=lambda: store(priced.join(self.symbols.read(), "symbol", "left_anti")),
+        )
+        return both["levels"], both["newcomers"]
+
+    def _rate_versions(self, batch: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+        """The batch's observations, and all of them with those that they replace."""
+        arrived = clean_rates(batch.where("rate IS NOT NULL").select("rate.*")).distinct()
+        versions = [define(arrived, is_new="true"), define(self.rates.read(), is_new="false")]
+        changed = F.max("is_new").over(Window.partitionBy("rate_id"))
+        rates = union_all(versions).withColumn("changed", changed)
+        rates = store(define(rates, in_force="changed = is_new", month="trunc(rate_date, 'month')"))
+        return rates.where("is_new"), rates
+
+    def _due_months(self, levels: DataFrame, newcomers: DataFrame, rates: DataFrame) -> DataFrame:
+        """The ``symbol``, ``market`` and ``month`` of the cuts that the batch may change."""
+        symbols = union_all([self.symbols.read(), newcomers])
+        cut_months = rates.where(is_cut()).select("market", "month").distinct()
+        reach = with_each(cut_months, "ahead", _LEVEL_COLUMNS)
+        reach = define(reach, at="add_months(month, ahead)")
+        new_levels = levels.selectExpr("symbol", "month AS at").join(symbols, "symbol")
+        new_rates = rates.where("changed").selectExpr("market", "month AS at")
+        causes = [
+            new_levels.join(reach, ["market", "at"]),
+            symbols.join(reach.join(new_rates, ["market", "at"], "left_semi"), "market"),
+            newcomers.join(cut_months, "market"),
+        ]
+        return union_all(causes).select("symbol", "market", "month").distinct()
 
-    def _absorb_rates(self, rates: DataFrame) -> DataFrame:
-        changes = self.rates.upsert(clean_rates(rates).distinct())
-        return self.listings.join(changes, "market", "left_semi").select("symbol")
+    def _cuts_of(self, due: DataFrame, rates: DataFrame) -> DataFrame:
+        """The due rows. A later level counts only in a month that opens with an observation."""
+        looks = with_each(due, "ahead", _LEVEL_COLUMNS).withColumnRenamed("month", "cut_month")
+        looks = define(looks, month="add_months(cut_month, ahead)")
+        levels = self.levels.read().where(covering_dates(looks, "month", whole_months=True))
+        opened = summarize(rates, ["market", "month"], opened="bool_or(rate_date = month)")
+        looks = attach(attach(looks, levels, _MONTH_KEYS), opened, ["market", "month"])
+        shown = {
+            name: f"max(IF(ahead = {ahead} AND (ahead = 0 OR opened), avg_close, NULL))"
+            for ahead, name in _LEVEL_COLUMNS.items()
+        }
+        months = summarize(looks, ["symbol", "market", F.col("cut_month").alias("month")], **shown)
+        returns = [snap_to_zero(percent_change(level, "level_at_cut")) for level in LEVELS]
+        cuts = months.join(rates.where(is_cut()), ["market", "month"])
+        return define(cuts, cut_date="rate_date", **dict(zip(RETURNS, returns)))

@@ -5,24 +5,28 @@ from pyspark.sql import functions as F
 
 from ratewake.functions.numbers import percent_change
 from ratewake.operators.index import SeriesIndex
+from ratewake.operators.joins import attach
 from ratewake.operators.periods import level_aggregates
-from ratewake.operators.rows import define, latest_per_key, summarize, union_all
+from ratewake.operators.rows import define, latest_per_key, summarize, union_all, with_each
 from ratewake.operators.series import pct_change
 from ratewake.plans.prices.bars import bars_from_feed
 from ratewake.plans.prices.monthly import MONTH_STATS_SCHEMA, MONTHS, published_months
 from ratewake.sources.keyed_table import KeyedTable
+from ratewake.sources.together import run_together
 from ratewake.streaming.bars import bars_of_touched_months, live_bars_table
-from ratewake.streaming.job import StreamJob
+from ratewake.streaming.job import StreamJob, covering_dates
 
-_WITHIN_MONTH = SeriesIndex(("symbol", "month"), "trade_date")
+_KEYS = ["symbol", "month"]
+_WITHIN_MONTH = SeriesIndex(tuple(_KEYS), "trade_date")
 
 
 class MonthlyStatsJob(StreamJob):
     """Keeps each symbol's monthly statistics current as bars arrive and are revised.
 
     A month depends on other months only through its first return. Each stored month therefore
-    keeps its first and last close and the moments of its other returns. A batch reads the bars
-    of the months it touches, and mends the months after them from these few numbers.
+    keeps its first and last close and the moments of its other returns, and a calendar lists each
+    symbol's months. A batch reads the bars of the months it touches, and of the stored months only
+    their nearest neighbours, however far away a suspension has put them.
     """
 
     name = "live_monthly_stats"
@@ -34,20 +38,48 @@ class MonthlyStatsJob(StreamJob):
             f"symbol string, month date, {MONTH_STATS_SCHEMA}, first_close double, "
             "last_close double, inner_count bigint, inner_mean double, inner_squares double"
         )
-        self.months = KeyedTable(spark, self.folder, "months", schema, _WITHIN_MONTH.keys)
+        self.months = KeyedTable(spark, self.folder, "months", schema, _KEYS, sort_by=["month"])
+        listed = "symbol string, months array<date>, touched array<date>"
+        self.calendar = KeyedTable(spark, self.folder, "calendar", listed, ["symbol"])
 
     def absorb(self, batch: DataFrame) -> None:
         changes = self.bars.upsert(bars_from_feed(batch))
-        redone = _own_statistics(bars_of_touched_months(self.bars.read(), changes))
-        stored = self.months.read().join(changes.select("symbol").distinct(), "symbol", "left_semi")
+        redone, (wanted, stored) = run_together(
+            self.spark,
+            own=lambda: _own_statistics(bars_of_touched_months(self.bars.read(), changes)),
+            neighbours=lambda: self._neighbourhood(changes),
+        ).values()
         versions = union_all(
             [
                 stored.select(*redone.columns, F.lit(0).alias("version")),
                 redone.withColumn("version", F.lit(1)),
             ]
         ).repartition("symbol")
-        current = latest_per_key(versions, _WITHIN_MONTH.keys, ["version"])
-        self.months.sync(_with_opening_return(current), stale=stored)
+        current = _with_opening_return(latest_per_key(versions, _KEYS, ["version"]))
+        affected = wanted.where("affected")
+        self.months.sync(*(rows.join(affected, _KEYS, "left_semi") for rows in (current, stored)))
+
+    def _neighbourhood(self, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The keys of the touched months and their neighbours, and the rows stored under them.
+
+        All but the month before are ``affected`` by the changes.
+        """
+        touched = summarize(changes, ["symbol"], touched="collect_set(trunc(trade_date, 'month'))")
+        if self.calendar.exists() or not self.months.exists():
+            known = self.calendar.read().drop("touched")
+        else:
+            known = summarize(self.months.read(), ["symbol"], months="collect_list(month)")
+            known = self.calendar.replace(define(known, touched="months")).drop("touched")
+        months = "sort_array(array_union(coalesce(months, touched), touched))"
+        calendar = self.calendar.upsert(define(attach(touched, known, ["symbol"]), months=months))
+        wanted = (
+            with_each(calendar.withColumn("own", F.explode("touched")), "step", (-1, 0, 1))
+            .withColumn("month", F.expr("get(months, int(array_position(months, own)) - 1 + step)"))
+            .selectExpr(*_KEYS, "step >= 0 AS affected")
+            .dropna()
+        )
+        nearby = self.months.read().where(covering_dates(wanted, "month", whole_months=True))
+        return wanted, nearby.join(wanted, _KEYS, "left_semi")
 
     def result(self) -> DataFrame:
         return published_months(self.months.read())
