@@ -1,13 +1,17 @@
-"""The command line: list and run results, run the study, or follow live inputs."""
+"""The command line: list and run results, import files, run the study, or follow live inputs."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from ratewake.plans.catalog import results
+from ratewake.plans.imports.files import import_folders
 from ratewake.plans.rates.merged import load_listings
+from ratewake.plans.study.chart_tables import write_chart_tables
 from ratewake.plans.study.runs import (
+    Inputs,
     SingleIndexInputs,
     StudyInputs,
     run_day_band_study,
@@ -55,13 +59,25 @@ def _run(arguments: argparse.Namespace) -> None:
         WRITERS[arguments.format](result(spark, arguments.data), arguments.out, arguments.name)
 
 
-def _study(arguments: argparse.Namespace) -> None:
+def _import(arguments: argparse.Namespace) -> None:
+    if not (arguments.prices or arguments.rates):
+        raise SystemExit("import needs --prices, --rates or both")
+    import_folders(build_session(), arguments.out, arguments.prices, arguments.rates)
+
+
+def _csv_inputs(arguments: argparse.Namespace) -> Inputs:
     prices, rates = arguments.prices, arguments.rates
     if arguments.instruments:
-        inputs = StudyInputs(prices, arguments.instruments, rates, arguments.split_prices)
-    else:
-        inputs = SingleIndexInputs(prices, rates, arguments.rate_column)
-    study = STUDIES[arguments.variant](build_session(), inputs, arguments.out)
+        return StudyInputs(prices, arguments.instruments, rates, arguments.multi_line_prices)
+    return SingleIndexInputs(prices, rates, arguments.rate_column)
+
+
+def _charts(arguments: argparse.Namespace) -> None:
+    write_chart_tables(build_session(), _csv_inputs(arguments), arguments.markers, arguments.out)
+
+
+def _study(arguments: argparse.Namespace) -> None:
+    study = STUDIES[arguments.variant](build_session(), _csv_inputs(arguments), arguments.out)
     export_csv(study.summary, arguments.out, f"summary_{arguments.variant.replace('-', '_')}")
 
 
@@ -88,6 +104,15 @@ def _follow(arguments: argparse.Namespace) -> None:
     job.start(stream, arguments.every).awaitTermination()
 
 
+def _compact(arguments: argparse.Namespace) -> None:
+    spark = build_session()
+    no_listings = spark.createDataFrame([], "symbol string, market string")
+    cut_returns = partial(CutReturnsJob, listings=no_listings)
+    jobs = {**FEED_JOBS, "cut-returns": cut_returns, "price-files": PriceFileJob}
+    for path in jobs[arguments.job](spark, arguments.out).compact():
+        print(path)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("ratewake", description="What prices do after rate decisions.")
     commands = parser.add_subparsers(required=True)
@@ -108,20 +133,30 @@ def _parser() -> argparse.ArgumentParser:
 
     study = writing_command("study", _study, "run the whole study from CSV files")
     study.add_argument("--variant", choices=STUDIES, default="full")
-    for table in ("prices", "rates"):
-        study.add_argument(f"--{table}", required=True, help=f"CSV file or folder of the {table}")
-    study.add_argument("--instruments", help="without it, the two files describe a single index")
-    study.add_argument("--rate-column", default="Policy_Rate", help="a single index's rate heading")
-    study.add_argument(
-        "--split-prices", action="store_true", help="no price field holds a line break"
-    )
+    charts = writing_command("charts", _charts, "write the tables behind the study's charts")
+    charts.add_argument("--markers", help="CSV file or folder of the named dates to draw")
+    for command in (study, charts):
+        add = command.add_argument
+        for table in ("prices", "rates"):
+            add(f"--{table}", required=True, help=f"CSV file or folder of the {table}")
+        add("--instruments", help="without it, the two files describe a single index")
+        add("--rate-column", default="Policy_Rate", help="a single index's rate heading")
+        add("--multi-line-prices", action="store_true", help="price fields may hold line breaks")
+
+    files = writing_command("import", _import, "validate, store and audit downloaded CSV files")
+    files.add_argument("--prices", help="folder with the price files in symbol=<symbol>/")
+    files.add_argument("--rates", help="folder with the rate files in market=<market>/")
 
     stages = writing_command("stages", _stages, "run the study in stages, or go on with such a run")
     stages.add_argument("--data", required=True, help="folder of the input tables")
     stages.add_argument("--stop-after", help="the last stage to store")
 
     follow = writing_command("follow", _follow, "keep a table current as files arrive")
-    follow.add_argument("job", choices=[*FEED_JOBS, "cut-returns", "price-files"])
+    compact = writing_command(
+        "compact", _compact, "compact a stopped job's tables, and list their unused folders"
+    )
+    for command in (follow, compact):
+        command.add_argument("job", choices=[*FEED_JOBS, "cut-returns", "price-files"])
     follow.add_argument("--inbox", required=True, help="folder that the prices arrive in")
     follow.add_argument("--rates-inbox", help="folder that the rates arrive in")
     follow.add_argument("--files-per-batch", type=int, help="most files to take in one batch")

@@ -22,7 +22,12 @@ def event_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def returns_by_event_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cut and horizon, the sum and mean of the returns of the market's symbols."""
-    per_cut = outcomes(load_impact(spark, data_dir), ["market", "cut_date"])
+    return returns_per_cut(load_impact(spark, data_dir))
+
+
+def returns_per_cut(impact: DataFrame) -> DataFrame:
+    """The rows of ``returns_by_event_date``, from a table of ``cut_impact``."""
+    per_cut = outcomes(impact, ["market", "cut_date"])
     return per_cut.select("market", "cut_date", "horizon", "n", "sum_return", "mean_return")
 
 

@@ -49,9 +49,11 @@ def annotate_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_latest_marker(load_bars(spark, data_dir), load_listings(spark, data_dir), markers)
 
 
-def scatter_sample(spark: SparkSession, data_dir: str, size: int = 500) -> DataFrame:
-    """A fair, repeatable sample per market for the chart of rate change against monthly change."""
-    points = complete_cases(load_merged(spark, data_dir), RATE_EFFECT)
+def scatter_sample(
+    spark: SparkSession, data_dir: str, size: int = 500, pair: tuple[str, str] = RATE_EFFECT
+) -> DataFrame:
+    """A fair, repeatable sample per market for a scatter chart of two merged columns."""
+    points = complete_cases(load_merged(spark, data_dir), pair)
     identity = ["symbol", "rate_date", "rate_id"]
-    points = points.select(*identity, "market", *RATE_EFFECT)
+    points = points.select(*identity, "market", *pair)
     return stratified_sample(points, ["market"], identity, size).drop("rate_id")

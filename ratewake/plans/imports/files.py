@@ -1,10 +1,15 @@
 """Price files from a second provider and published rate files."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewake.functions.dates import year_month
+from ratewake.functions.numbers import snap_to_zero
 from ratewake.operators.csv_lines import (
+    VERDICTS,
     FileLayout,
     audit_files,
     infer_schemas,
@@ -13,11 +18,14 @@ from ratewake.operators.csv_lines import (
     newest_records,
     rejected_lines,
 )
+from ratewake.operators.joins import attach
+from ratewake.operators.rows import summarize, union_all
 from ratewake.operators.summaries import reconcile
 from ratewake.plans.prices.bars import load_bars
 from ratewake.sources.inputs import read_input
 from ratewake.sources.scratch import materialize, output_folder
 from ratewake.sources.tables import save_table
+from ratewake.sources.text_files import read_lines
 from ratewake.sources.together import run_together
 
 PRICE_FILE = FileLayout(
@@ -45,14 +53,56 @@ RATE_FILE = FileLayout(
 
 def store_price_files(lines: DataFrame, library: str) -> DataFrame:
     """Store the table ``imported_prices``, with bad lines in ``imported_prices_rejected``."""
-    judged = _judged(lines, PRICE_FILE)
-    records = newest_records(judged, PRICE_FILE).drop("line_no")
-    return _store(records, rejected_lines(judged, PRICE_FILE), library, "imported_prices")
+    return _store_prices(_judged(lines, PRICE_FILE), library)
 
 
 def store_rate_files(lines: DataFrame, library: str) -> DataFrame:
     """Store the table ``imported_rates``, with bad lines in ``imported_rates_rejected``."""
-    judged = _judged(lines, RATE_FILE)
+    return _store_rates(_judged(lines, RATE_FILE), library)
+
+
+def import_folders(
+    spark: SparkSession, out_dir: str, prices: str | None = None, rates: str | None = None
+) -> DataFrame:
+    """Import the CSV files in ``<prices>/symbol=<symbol>/`` and ``<rates>/market=<market>/``.
+
+    Either folder may be left out. The tables are those of ``store_price_files`` and
+    ``store_rate_files``. Returned, and stored as ``import_audit``, is one row per file: what
+    became of its lines, how many stored rows come from it, and their mean close or rate.
+    """
+
+    def audited(kind: str, folder: str, layout: FileLayout, store: Callable, value: str):
+        judged = _judged(read_lines(spark, folder, layout.owner), layout)
+        stored = summarize(
+            store(judged, out_dir), layout.file_keys, rows="count(*)", mean=F.avg(value)
+        )
+        return attach(audit_files(judged, layout), stored, layout.file_keys).select(
+            F.lit(kind).alias("kind"),
+            F.col(layout.owner).alias("owner"),
+            "file_name",
+            "line_count",
+            *VERDICTS,
+            F.coalesce("rows", F.lit(0)).alias("stored_rows"),
+            snap_to_zero("mean").alias("stored_mean"),
+        )
+
+    kinds = [
+        ("price", prices, PRICE_FILE, _store_prices, "close_price"),
+        ("rate", rates, RATE_FILE, _store_rates, "policy_rate"),
+    ]
+    imports = {kind[0]: partial(audited, *kind) for kind in kinds if kind[1] is not None}
+    if not imports:
+        raise ValueError("a price folder, a rate folder or both are needed")
+    audits = run_together(spark, **imports)
+    return save_table(union_all(list(audits.values())), out_dir, "import_audit")
+
+
+def _store_prices(judged: DataFrame, library: str) -> DataFrame:
+    records = newest_records(judged, PRICE_FILE).drop("line_no")
+    return _store(records, rejected_lines(judged, PRICE_FILE), library, "imported_prices")
+
+
+def _store_rates(judged: DataFrame, library: str) -> DataFrame:
     day, *values = RATE_FILE.columns
     records = newest_records(judged, RATE_FILE).select(
         "market", day, year_month(day).alias("year_month"), *values, "file_name"

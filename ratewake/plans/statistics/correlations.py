@@ -33,6 +33,12 @@ PRICE_VARIABLES = ("avg_close", "avg_daily_return", "volatility", "monthly_chang
 # The pair that the study is about.
 RATE_EFFECT = ("rate_change", "monthly_change")
 
+# The variables across and up each scatter chart.
+SCATTER_CHARTS = {
+    "change_scatter": RATE_EFFECT,
+    "volatility_scatter": ("policy_rate", "volatility"),
+}
+
 
 def rate_price_correlations(merged: DataFrame, **options) -> DataFrame:
     """Per symbol, ``correlate`` every rate variable with every price variable."""
@@ -74,8 +80,12 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, the two scatter-chart lines: change on rate change, volatility on the rate."""
-    pairs = [RATE_EFFECT, ("policy_rate", "volatility")]
-    return fit_lines(load_merged(spark, data_dir), pairs, ["symbol"]).selectExpr(
+    return scatter_lines(load_merged(spark, data_dir))
+
+
+def scatter_lines(merged: DataFrame) -> DataFrame:
+    """Per symbol and pair of ``SCATTER_CHARTS``, the fitted line and its two ends."""
+    return fit_lines(merged, list(SCATTER_CHARTS.values()), ["symbol"]).selectExpr(
         "symbol",
         "x_name",
         "y_name",

@@ -48,6 +48,15 @@ def write_inputs(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
+def write_files(lines: DataFrame, owner: str, folder: Path) -> None:
+    """Lay a table of lines out as real files in ``<folder>/<owner>=<value>/``."""
+    files = lines.toPandas().sort_values("line_no").groupby([owner, "file_name"]).line_text
+    for (value, name), texts in files:
+        home = folder / f"{owner}={value}"
+        home.mkdir(parents=True, exist_ok=True)
+        (home / name).write_bytes("".join(f"{text}\n" for text in texts).encode())
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over the input tables of a data folder."""
     with duckdb.connect() as connection:

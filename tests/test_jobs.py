@@ -1,20 +1,25 @@
 """Jobs that store and export: what they leave behind, and what a second run does."""
 
 import csv
+import os
 import shutil
 from pathlib import Path
 
 import pandas as pd
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from ratewake.cli import main
 from ratewake.operators.csv_lines import infer_schemas
 from ratewake.plans.cuts.report import cut_impact_report
-from ratewake.plans.imports.files import import_price_files, store_rate_files
+from ratewake.plans.dashboard.charts import scatter_sample
+from ratewake.plans.imports.files import import_folders, import_price_files, store_rate_files
 from ratewake.plans.prices import corrections
-from ratewake.plans.prices.bars import daily_bars, load_bars, ordered_history_export
+from ratewake.plans.prices.bars import bars_from_feed, daily_bars, load_bars, ordered_history_export
 from ratewake.plans.rates import revisions
 from ratewake.plans.rates.merged import load_listings
+from ratewake.plans.study.chart_tables import chart_points
 from ratewake.plans.study.runs import (
     SingleIndexInputs,
     StudyInputs,
@@ -26,7 +31,7 @@ from ratewake.sources.files import MissingColumnsError, export_csv
 from ratewake.sources.inputs import read_input
 from ratewake.sources.tables import load_table, save_table
 from tests.awkward_market import BAD_DATES
-from tests.support import assert_same_rows, column, defined
+from tests.support import assert_same_rows, column, defined, write_files
 
 
 def files_in(folder: Path) -> set[Path]:
@@ -128,7 +133,7 @@ def csv_inputs(spark, awkward_data, tmp_path_factory):
     tables = ("daily_prices", "instruments", "policy_rates")
     for table in tables:
         export_csv(read_input(spark, awkward_data, table), folder, table)
-    return StudyInputs(*[str(folder / table) for table in tables])
+    return StudyInputs(*[str(folder / table) for table in tables], multi_line_prices=True)
 
 
 def test_the_full_study_writes_every_output(spark, awkward_data, csv_inputs, tmp_path):
@@ -138,18 +143,84 @@ def test_the_full_study_writes_every_output(spark, awkward_data, csv_inputs, tmp
     for name in set(study.tables) - {*study.input_rows, "tukey_pairs"}:
         assert_same_rows(study.tables[name], defined(name, awkward_data))
     assert len(study.tables) == 16 and study.tables["tukey_pairs"].count() > 0
-    summary = study.summary.toPandas().set_index("symbol")
-    fits = defined("regression_fit", awkward_data).to_pandas().set_index("symbol")
-    assert summary.merged_rows.sum() == study.tables["merged_analysis"].count()
-    assert summary.cut_count.sum() == study.tables["cut_forward_returns"].count()
-    pd.testing.assert_series_equal(summary.r_squared[fits.index], fits.r_squared)
+
+    def per_symbol(name: str, chosen: str = "symbol == symbol"):
+        return defined(name, awkward_data).to_pandas().query(chosen).groupby("symbol")
+
+    effect = "feature == 'rate_change' and target == 'monthly_change'"
+    cuts = per_symbol("cut_forward_returns")
+    digest = {
+        "merged_rows": per_symbol("merged_analysis").size(),
+        "cut_count": cuts.size(),
+        **{f"mean_return_{h}m": cuts[f"return_{h}m"].mean() for h in (1, 3, 6)},
+        "pearson_r": per_symbol("pearson_pairwise", effect).r.max(),
+        "spearman_r": per_symbol("spearman_pairwise", effect).r.max(),
+        "rate_change_estimate": per_symbol("regression_parameters", "term == 'rate_change'")
+        .estimate.max(),
+        "r_squared": per_symbol("regression_fit").r_squared.max(),
+        "anova_f": per_symbol("anova_by_change_type").f_value.max(),
+    }
+    summary = study.summary.toPandas().set_index("symbol").sort_index()
+    expected = pd.DataFrame(digest).fillna({"cut_count": 0})
+    pd.testing.assert_frame_equal(summary, expected, check_dtype=False)
+    for table, rows in study.input_rows.items():
+        assert rows == read_input(spark, awkward_data, table).count()
+
+
+def test_the_charts_are_written_from_csv_inputs(spark, awkward_data, csv_inputs, tmp_path):
+    export_csv(read_input(spark, awkward_data, "chart_markers"), tmp_path, "markers")
+    inputs = [f"--{n}={getattr(csv_inputs, n)}" for n in ("prices", "instruments", "rates")]
+    out = tmp_path / "out"
+    save_table(spark.range(3), out, "rate_history")
+    inputs += [f"--markers={tmp_path}/markers", "--multi-line-prices"]
+    main(["charts", f"--out={out}", *inputs])
+    tables = {path.name: load_table(spark, out, path.name) for path in out.iterdir()}
+    assert_same_rows(chart_points(tables), defined("chart_points", awkward_data))
+    assert_same_rows(tables["trend_lines"], defined("trend_lines", awkward_data))
+    assert tables["chart_markers"].columns == ["market", "marker_date", "marker_name"]
+
+    sample = scatter_sample(spark, awkward_data, 5, ("policy_rate", "volatility")).drop("market")
+    points = tables["scatter_points"].where("chart = 'volatility_scatter'").drop("chart", "fitted")
+    assert set() < {row[:4] for row in sample.collect()} < set(map(tuple, points.collect()))
+
+
+def test_folders_of_real_files_are_imported_and_audited(spark, awkward_data, tmp_path):
+    for table, owner in (("price_file_lines", "symbol"), ("rate_file_lines", "market")):
+        write_files(read_input(spark, awkward_data, table), owner, tmp_path / owner)
+    out = tmp_path / "out"
+    only_rates = import_folders(spark, str(out), rates=str(tmp_path / "market"))
+    assert set(column(only_rates, "kind")) == {"rate"}
+    main(["import", f"--prices={tmp_path}/symbol", f"--rates={tmp_path}/market", f"--out={out}"])
+    stored = {
+        "import_audit": "import_audit",
+        "imported_prices": "import_price_files",
+        "imported_rates": "import_rate_files",
+    }
+    for table, definition in stored.items():
+        assert_same_rows(load_table(spark, out, table), defined(definition, awkward_data))
+
+
+def test_a_study_splits_its_price_file_and_the_later_file_name_wins(spark, csv_inputs, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    feed = StudyInputs(csv_inputs.prices, csv_inputs.instruments, csv_inputs.rates).read(session)
+    assert feed["daily_prices"].rdd.getNumPartitions() > len(feed["daily_prices"].inputFiles())
+
+    (tmp_path / "rates.csv").write_text("Date,Policy_Rate,Rate_Change,Change_Type,Basis_Points\n")
+    (tmp_path / "prices").mkdir()
+    for name, closes in {"p.csv": [1], "p[2].csv": range(9_000), "p (1).csv": [2] * 20_000}.items():
+        lines = ["Date,High,Close,Volume", *(f"2020-01-02,7,{close},5" for close in closes)]
+        (tmp_path / "prices" / name).write_text("\n".join(lines))
+    feed = SingleIndexInputs(f"{tmp_path}/prices", f"{tmp_path}/rates.csv").read(session)
+    [bar] = bars_from_feed(feed["daily_prices"]).collect()
+    assert (bar.open_price, bar.high_price, bar.close_price) == (None, 7, 8_999)
 
 
 def test_the_day_band_study_can_be_run_again(spark, awkward_data, csv_inputs, tmp_path):
     folders = [
         f"--{name}={getattr(csv_inputs, name)}" for name in ("prices", "instruments", "rates")
     ]
-    main(["study", "--variant=day-band", f"--out={tmp_path}", *folders])
+    main(["study", "--variant=day-band", "--multi-line-prices", f"--out={tmp_path}", *folders])
     study = run_day_band_study(spark, csv_inputs, str(tmp_path))
     assert_same_rows(study.summary, defined("study_headline", awkward_data))
     for name in ("merged_analysis_zero_start", "cut_forward_returns_day_band", "cut_summary"):
@@ -222,6 +293,21 @@ def test_new_rates_redo_only_the_rate_stages(spark, awkward_data, empty_data, tm
     assert files_in(out / "monthly_price_stats") == price_stage
 
 
+def test_changed_rates_of_the_same_size_redo_only_the_rate_stages(spark, awkward_data, tmp_path):
+    data, out = shutil.copytree(awkward_data, tmp_path / "data"), tmp_path / "out"
+    path, sizes, totals, price_stages = data / "policy_rates.parquet", [], [], []
+    rates = pq.read_table(path)
+    for raised in (0, 1):
+        changed = rates.set_column(3, "policy_rate", pc.add(rates["policy_rate"], raised))
+        pq.write_table(changed, path, compression="none", use_dictionary=False)
+        os.utime(path, (raised, raised))
+        sizes.append(path.stat().st_size)
+        totals.append(column(run_stages(spark, str(data), str(out)).dropna(), "policy_rate"))
+        price_stages.append(files_in(out / "daily_bars") | files_in(out / "monthly_price_stats"))
+    assert sizes[0] == sizes[1] and price_stages[0] == price_stages[1]
+    assert sum(totals[1]) - sum(totals[0]) == pytest.approx(len(totals[0])) and totals[0]
+
+
 def test_the_command_line_lists_and_runs_results(spark, awkward_data, tmp_path, capsys):
     main(["list"])
     assert "cut_forward_returns " in capsys.readouterr().out

@@ -1,5 +1,6 @@
 """Streaming jobs end up with the batch results, however the rows arrive."""
 
+import re
 from datetime import date, timedelta
 
 import pyarrow.parquet as pq
@@ -8,10 +9,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ratewake.cli import main
+from ratewake.functions.rates import is_cut
+from ratewake.plans.cuts.forward import cut_impact, published_impact
 from ratewake.plans.imports.files import store_price_files
 from ratewake.plans.prices.bars import bars_from_feed
-from ratewake.plans.rates.merged import load_listings
-from ratewake.sources.inputs import read_input
+from ratewake.plans.prices.monthly import months_from_bars, published_months
+from ratewake.plans.rates.merged import clean_rates, load_listings, merge_rates
+from ratewake.sources.inputs import SCHEMAS, read_input
+from ratewake.sources.keyed_table import KeyedTable
 from ratewake.sources.tables import load_table
 from ratewake.streaming.bars import DailyBarsJob, LatestSnapshotJob, bars_of_touched_months
 from ratewake.streaming.cuts import CutReturnsJob, prices_and_rates
@@ -19,7 +24,8 @@ from ratewake.streaming.job import covering_dates, stream_input
 from ratewake.streaming.lateness import FeedLatenessJob
 from ratewake.streaming.monthly import MonthlyStatsJob
 from ratewake.streaming.price_files import PriceFileJob
-from tests.support import assert_same_rows, defined, physical_plan
+from tests.awkward_market import PRICE_HEADER
+from tests.support import assert_same_rows, defined, physical_plan, write_files
 
 
 def deliver(data_dir, table, inbox, part, parts):
@@ -87,15 +93,92 @@ def test_a_late_bar_rewrites_only_its_month_and_the_next(spark, awkward_data, tm
     assert "GreaterThanOrEqual(trade_date,2020-06-01)" in physical_plan(reread)
 
 
+def one_bar(spark, symbol: str, trade_date: str):
+    """A revision that beats every row of the made-up feed."""
+    row = (10**12, symbol, trade_date, None, None, None, 77.0, 1, None)
+    return spark.createDataFrame([row], SCHEMAS["daily_prices"])
+
+
+def scans_of_next_sync(monkeypatch, table: KeyedTable) -> list[str]:
+    """Collects the file scans behind each later ``sync`` of a table."""
+    scans, sync = [], table.sync
+
+    def watched(fresh, stale):
+        plans = physical_plan(fresh) + physical_plan(stale)
+        scans.extend(line for line in plans.splitlines() if "FileScan" in line)
+        return sync(fresh, stale)
+
+    monkeypatch.setattr(table, "sync", watched)
+    return scans
+
+
+@pytest.fixture
+def verbose(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "5000")
+    return session
+
+
+def test_a_late_bar_mends_the_month_after_a_suspension_and_reads_no_other(
+    verbose, tmp_path, monkeypatch
+):
+    days = ["2019-01-10", "2020-01-10", "2020-02-10", "2021-05-10", "2021-06-10"]
+    rows = [(n, "A", day, None, None, None, 100.0 + n, 1, None) for n, day in enumerate(days)]
+    feed = verbose.createDataFrame(rows, SCHEMAS["daily_prices"])
+    job, late = MonthlyStatsJob(verbose, tmp_path), one_bar(verbose, "A", "2020-02-20")
+    job.absorb(feed)
+    scans = scans_of_next_sync(monkeypatch, job.months)
+    job.absorb(late)
+    expected = published_months(months_from_bars(bars_from_feed(feed.union(late))))
+    assert_same_rows(job.result(), expected)
+    of_months = [scan for scan in scans if "/months/" in scan]
+    assert of_months
+    for scan in of_months:
+        bounds = re.findall(r"OrEqual\(month,(.{7})", scan)
+        assert bounds == ["2020-01", "2020-02", "2021-05", "2021-05"]
+
+
+def test_a_one_day_batch_reads_only_the_cuts_and_levels_near_it(
+    verbose, awkward_data, tmp_path, monkeypatch
+):
+    feed, rates = (read_input(verbose, awkward_data, t) for t in ("daily_prices", "policy_rates"))
+    listings, late = load_listings(verbose, awkward_data), one_bar(verbose, "LONG1", "2020-04-15")
+    job = CutReturnsJob(verbose, tmp_path, listings)
+    job.absorb(prices_and_rates(feed, rates))
+    scans = scans_of_next_sync(monkeypatch, job.cuts)
+    job.absorb(prices_and_rates(late, rates.limit(0)))
+    for table, day in (("cuts", "cut_date"), ("levels", "month")):
+        own = [scan for scan in scans if f"/{table}/" in scan]
+        assert own and all(f"LessThanOrEqual({day},2020-" in scan for scan in own)
+
+    moved = rates.where(is_cut()).withColumn("rate_date", F.add_months("rate_date", 2))
+    job.absorb(prices_and_rates(feed.limit(0), moved))
+    rates = rates.join(moved, "rate_id", "left_anti").union(moved)
+    merged = merge_rates(months_from_bars(bars_from_feed(feed.union(late))), listings, rates)
+    assert_same_rows(job.result(), published_impact(cut_impact(clean_rates(merged))))
+
+
+def test_compacting_keeps_the_rows_and_lists_what_is_unused(spark, tmp_path, capsys):
+    for day in ("2020-01-02", "2020-01-03"):
+        DailyBarsJob(spark, tmp_path).absorb(one_bar(spark, "A", day))
+    segments = sorted(map(str, tmp_path.glob("*/bars/*")))
+    main(["compact", "daily-bars", f"--out={tmp_path}"])
+    assert capsys.readouterr().out.split() == segments
+    result = DailyBarsJob(spark, tmp_path).result()
+    assert result.count() == 2 and not any(s in f for s in segments for f in result.inputFiles())
+
+
 def test_an_older_file_that_arrives_late_overwrites_nothing(spark, awkward_data, tmp_path):
+    names = ["p (1).csv", "p%20.csv", "p+1.csv", "p.csv", "p[2].csv"]
+    more = [
+        (0, name, "NAMES", number + 1, f"2020-01-0{number},1,1,1,1,1" if number else PRICE_HEADER)
+        for place, name in enumerate(names)
+        for number in range(len(names) + 1 - place)
+    ]
     lines = read_input(spark, awkward_data, "price_file_lines")
-    files = lines.toPandas().sort_values("line_no").groupby(["file_name", "symbol"]).line_text
-    for arrives_now in (lambda name: name != "a.csv", lambda name: name == "a.csv"):
-        for (name, symbol), texts in files:
-            if arrives_now(name):
-                folder = tmp_path / "inbox" / f"symbol={symbol}"
-                folder.mkdir(parents=True, exist_ok=True)
-                (folder / name).write_bytes("".join(f"{text}\n" for text in texts).encode())
+    lines = lines.union(spark.createDataFrame(more, lines.schema))
+    for arrives_now in ("file_name != 'a.csv'", "file_name = 'a.csv'"):
+        write_files(lines.where(arrives_now), "symbol", tmp_path / "inbox")
         main(["follow", "price-files", f"--inbox={tmp_path / 'inbox'}", f"--out={tmp_path}"])
     job = PriceFileJob(spark, tmp_path)
     assert_same_rows(job.result(), store_price_files(lines, tmp_path))
