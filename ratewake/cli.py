@@ -144,8 +144,8 @@ def _parser() -> argparse.ArgumentParser:
         add("--multi-line-prices", action="store_true", help="price fields may hold line breaks")
 
     files = writing_command("import", _import, "validate, store and audit downloaded CSV files")
-    files.add_argument("--prices", help="folder with the price files in symbol=<symbol>/")
-    files.add_argument("--rates", help="folder with the rate files in market=<market>/")
+    files.add_argument("--prices", help="folder with a folder of price files for each symbol")
+    files.add_argument("--rates", help="folder with a folder of rate files for each market")
 
     stages = writing_command("stages", _stages, "run the study in stages, or go on with such a run")
     stages.add_argument("--data", required=True, help="folder of the input tables")

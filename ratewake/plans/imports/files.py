@@ -64,7 +64,7 @@ def store_rate_files(lines: DataFrame, library: str) -> DataFrame:
 def import_folders(
     spark: SparkSession, out_dir: str, prices: str | None = None, rates: str | None = None
 ) -> DataFrame:
-    """Import the CSV files in ``<prices>/symbol=<symbol>/`` and ``<rates>/market=<market>/``.
+    """Import the CSV files in ``<prices>/<symbol>/`` and ``<rates>/<market>/``.
 
     Either folder may be left out. The tables are those of ``store_price_files`` and
     ``store_rate_files``. Returned, and stored as ``import_audit``, is one row per file: what

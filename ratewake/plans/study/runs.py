@@ -232,8 +232,13 @@ def _counting(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], Calla
     """The tables with a row counter on each, and a function that reports once they were written."""
     counters = {name: Observation() for name in tables}
 
+    def counted(name: str) -> int:
+        # Where no row gets through a shuffle, Spark drops that part of the plan with its counter.
+        was_dropped = counters[name]._jo.getRow().length() == 0
+        return tables[name].count() if was_dropped else counters[name].get["rows"]
+
     def report() -> dict[str, int]:
-        counts = {name: counter.get.get("rows", 0) for name, counter in counters.items()}
+        counts = {name: counted(name) for name in tables}
         for name, count in counts.items():
             log.info("read %d rows of %s", count, name)
         return counts

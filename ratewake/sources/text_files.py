@@ -1,6 +1,7 @@
 """Downloaded text files as one numbered row per line. Spark may split a large file over tasks.
 
-Files lie in ``<folder>/<owner>=<value>/``, where the owner says whom they are about.
+A file's own folder says whom it is about, its *owner*. That folder is named ``<value>``, or
+``<owner>=<value>`` with the percent escapes of a Spark partition.
 """
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
@@ -10,9 +11,13 @@ from pyspark.sql.streaming import DataStreamReader
 from ratewake.sources.scratch import Store, materialize
 
 
+def _unescaped(text: Column | str) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def file_name() -> Column:
     """The name of a row's file as it is written. Spark reports it percent-encoded."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return _unescaped("_metadata.file_name")
 
 
 def place_in_files() -> list[Column]:
@@ -29,9 +34,11 @@ def unnumbered_lines(
     reader: DataFrameReader | DataStreamReader, folder: str, owner: str
 ) -> DataFrame:
     """Each line with its owner, its file and the byte at which its task's part of that began."""
-    lines = reader.schema(f"value string, {owner} string").text(folder, lineSep="\n")
-    return lines.select(
-        owner,
+    home = _unescaped(F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1))
+    escaped_value = F.substr(home, F.lit(len(owner) + 2))
+    value = F.when(home.startswith(f"{owner}="), _unescaped(escaped_value)).otherwise(home)
+    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+        value.alias(owner),
         file_name().alias("file_name"),
         F.col("_metadata.file_block_start").alias("part_start"),
         F.col("value").alias("line_text"),

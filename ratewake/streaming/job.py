@@ -27,7 +27,7 @@ def stream_input(
 def stream_text_files(
     spark: SparkSession, folder: str, owner: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Watch ``<folder>/<owner>=<value>/`` for downloaded files, and give one row per line."""
+    """Watch the owners' folders in ``folder`` for downloaded files, and give one row per line."""
     return unnumbered_lines(_reader(spark, files_per_batch), folder, owner)
 
 

@@ -90,13 +90,15 @@ def test_a_quoted_line_break_is_never_split_silently(spark, tmp_path, schema):
     assert read_csv(spark, str(tmp_path), schema, multi_line=True).count() == 1
 
 
-def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
+@pytest.mark.parametrize("home", ["007 +%", "symbol=007%20+%25"])
+def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path, home):
+    assert read_lines(spark, tmp_path, "symbol").count() == 0
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     texts = [f"line {n}\r" if n % 7 else "" for n in range(1, 1001)]
-    (tmp_path / "symbol=007").mkdir()
-    (tmp_path / "symbol=007" / "a+b 5%.csv").write_bytes("\n".join(texts).encode())
-    expected = [("007", "a+b 5%.csv", number, text) for number, text in enumerate(texts, 1)]
+    (tmp_path / home).mkdir()
+    (tmp_path / home / "a+b 5%.csv").write_bytes("\n".join(texts).encode())
+    expected = [("007 +%", "a+b 5%.csv", number, text) for number, text in enumerate(texts, 1)]
     assert sorted(map(tuple, read_lines(session, tmp_path, "symbol").collect())) == expected
 
 
