@@ -19,9 +19,9 @@ from ratewake.llm.arrays import (
     run_sums,
 )
 from ratewake.llm.frames import Columns, map_texts, named
-from ratewake.llm.words import Words, byte_class
+from ratewake.llm.words import Words, byte_class, in_class
 
-RULES = ("navigation", "symbols", "shouting", "boilerplate", "punctuation", "duplicate")
+RULES = ("navigation", "symbols", "shouting", "stutter", "boilerplate", "punctuation", "duplicate")
 RESULT_COLUMNS = (
     "text string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
     "n_repeat_words long, base_failed boolean, kept boolean, lost_share double, "
@@ -52,6 +52,7 @@ class LineRules:
     - ``navigation``: more than ``max_separators`` menu separators per word;
     - ``symbols``: three or more of ``#*$%&|<>``, and more than ``max_symbols`` of its characters;
     - ``shouting``: more than ``max_outbursts`` runs like ``!!`` per word;
+    - ``stutter``: more than ``max_stutter`` of its words repeat the word before;
     - ``boilerplate``: at most ``boilerplate_words`` words, with one of the stock phrases;
     - ``punctuation``: no sentence ends anywhere in it;
     - ``duplicate``: it equals an earlier line.
@@ -64,6 +65,7 @@ class LineRules:
     max_separators: float = 0.15
     max_symbols: float = 0.1
     max_outbursts: float = 0.2
+    max_stutter: float = 0.5
     boilerplate_words: int = 30
     boilerplate: Sequence[str] = BOILERPLATE_PATTERNS
     max_loss: float = 0.4
@@ -102,9 +104,9 @@ def _clean(texts: pa.Array, rules: LineRules) -> Columns:
     sizes = pc.binary_length(lines).to_numpy()
     blanks = sizes - run_sums(by_line.ends - by_line.starts, by_line.offsets)
     chars = pc.utf8_length(lines).to_numpy() - blanks
-    symbols = run_sums(_SYMBOLS[by_line.data], offsets_of(sizes))
+    symbols = run_sums(in_class(by_line.data, _SYMBOLS), offsets_of(sizes))
     duplicate = _seen_before(lines, owners_of(np.diff(line_offsets))) & (by_line.counts > 0)
-    failures = _failures(lines, by_line.counts, chars, symbols, rules) | {"duplicate": duplicate}
+    failures = _failures(lines, by_line, chars, symbols, rules) | {"duplicate": duplicate}
     reason = np.select([failures[rule] for rule in RULES], range(len(RULES)), -1)
     reason[by_line.counts == 0] = -1
     stays = reason < 0
@@ -133,11 +135,13 @@ def _clean(texts: pa.Array, rules: LineRules) -> Columns:
 
 
 def _failures(
-    lines: pa.Array, words: np.ndarray, chars: np.ndarray, symbols: np.ndarray, rules: LineRules
+    lines: pa.Array, by_line: Words, chars: np.ndarray, symbols: np.ndarray, rules: LineRules
 ) -> dict[str, np.ndarray]:
     def count(pattern: str) -> np.ndarray:
         return pc.count_substring_regex(lines, pattern).to_numpy()
 
+    words = by_line.counts
+    echoes = run_sums(~changes(by_line.hashes, by_line.owners), by_line.offsets)
     stock = words <= rules.boilerplate_words
     phrases = "|".join(f"(?:{pattern})" for pattern in rules.boilerplate) or r"[^\s\S]"
     stock[stock] = np.asarray(pc.match_substring_regex(lines.filter(stock), f"(?i){phrases}"))
@@ -145,6 +149,7 @@ def _failures(
         "navigation": count(_SEPARATOR) > rules.max_separators * words,
         "symbols": (symbols >= 3) & (symbols > rules.max_symbols * chars),
         "shouting": count(r"[!?]{2,}") > rules.max_outbursts * words,
+        "stutter": echoes > rules.max_stutter * words,
         "boilerplate": stock,
         "punctuation": ~np.asarray(pc.match_substring_regex(lines, _SENTENCE_END)),
     }

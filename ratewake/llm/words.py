@@ -29,6 +29,11 @@ def byte_class(members: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
 
+def in_class(data: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """``members[data]`` for a ``byte_class``, several times faster."""
+    return np.frombuffer(data.tobytes().translate(members.tobytes()), bool)
+
+
 WHITE_SPACE = byte_class(b" \t\n\v\f\r")
 
 
@@ -46,7 +51,7 @@ class Words:
         """Take each longest run of bytes that are no separators. A null text has no words."""
         data, bounds = bytes_of(texts)
         inside = np.zeros(len(data) + 2, bool)
-        inside[1:-1] = np.frombuffer(data.tobytes().translate((~separators).tobytes()), bool)
+        inside[1:-1] = in_class(data, ~separators)
         breaks = inside[1:] != inside[:-1]
         breaks[bounds] = True
         starts = np.flatnonzero(breaks & inside[1:])
@@ -114,11 +119,11 @@ class Words:
             reached += step
         return hashes
 
-    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
-        """A code for each word that equal words share, and one word for each code."""
-        codes, values = pd.factorize(self.hashes)
+    def distinct(self, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """A code for each word, or each of some, that equal words share; and one word per code."""
+        codes, values = pd.factorize(self.hashes if among is None else self.hashes[among])
         examples = np.empty(len(values), np.int64)
-        examples[codes] = np.arange(len(codes))
+        examples[codes] = np.arange(len(codes)) if among is None else among
         return codes, examples
 
     def strings(self, chosen: np.ndarray) -> pa.Array:

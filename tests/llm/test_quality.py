@@ -37,6 +37,7 @@ def test_each_rule_removes_its_line(spark):
         "navigation": "Home | News | Sport | Contact.",
         "symbols": "win$$$ big### now%%%.",
         "shouting": "BUY!! THIS!! NOW!!",
+        "stutter": "buy buy buy buy now.",
         "boilerplate": "This site uses cookies.",
         "punctuation": "Related stories",
         "duplicate": good[-1],
