@@ -27,6 +27,7 @@ from ratewake.llm.frames import (
     broadcast_if_few,
     map_texts,
     named,
+    share,
     slices,
     without_ids,
     workspace,
@@ -154,7 +155,7 @@ def _with_grams(
     texts: DataFrame, id_col: str, width: int, key: str, wanted: BloomFilter | None = None
 ) -> DataFrame:
     """The texts that have a wanted n-gram, with their word hashes, those n-grams and a ``key``."""
-    shared = texts.sparkSession.sparkContext.broadcast(wanted)
+    shared = share(texts.sparkSession, wanted)
 
     def compute(batch: pa.RecordBatch) -> Columns:
         words = _plain_words(batch["text"])
@@ -198,7 +199,7 @@ def _rare_seeds(items: DataFrame, docs: DataFrame, overlap: Overlap, store: Stor
 
 def _word_counts(docs: DataFrame, wanted: BloomFilter) -> DataFrame:
     """How often each wanted ``word`` occurs in the corpus; the null word counts all words."""
-    shared = docs.sparkSession.sparkContext.broadcast(wanted)
+    shared = share(docs.sparkSession, wanted)
     layout = Layout("word long, n long")
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

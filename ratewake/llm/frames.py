@@ -7,6 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -139,6 +140,19 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
         yield store
 
 
+class _WithItsCode:
+    def __init__(self, value):
+        self._value = value
+
+    def __reduce__(self):
+        return cloudpickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def share(spark: SparkSession, model) -> Broadcast:
+    """Send a model of bounded size to every worker once. Workers need no copy of this package."""
+    return spark.sparkContext.broadcast(_WithItsCode(model))
+
+
 def broadcast_if_few(stored: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """Mark a stored table of a few numbers per row for broadcast, if it has few enough rows.
 

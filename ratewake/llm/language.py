@@ -26,7 +26,7 @@ from ratewake.llm.arrays import (
     struct_lists,
 )
 from ratewake.llm.chain import Posterior
-from ratewake.llm.frames import SLICE_BYTES, Columns, map_texts, named
+from ratewake.llm.frames import SLICE_BYTES, Columns, map_texts, named, share
 from ratewake.llm.words import LOW_BYTES, Words
 
 UNDETERMINED = "und"
@@ -244,7 +244,7 @@ def identify_languages(
     score 0 and no spans. A tie goes to the language that sorts first. Repeated rows get equal
     results, a kept column named like a result is replaced, and an empty table stays empty.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
     return map_texts(
         docs,
         {"text": named(text_col)},

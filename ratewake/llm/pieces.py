@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewake.llm.arrays import lists, null_unless, offsets_of, run_sums
-from ratewake.llm.frames import SLICE_BYTES, Columns, map_texts, named
+from ratewake.llm.frames import SLICE_BYTES, Columns, map_texts, named, share
 from ratewake.llm.piece_lattice import Lattice, Vocabulary
 
 RESULT_COLUMNS = (
@@ -63,7 +63,7 @@ def sample_segmentations(
     """
     if samples < 1:
         raise ValueError("at least one sample is needed")
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = share(docs.sparkSession, vocabulary)
     return map_texts(
         docs,
         {"text": named(text_col), "key": F.xxhash64(named(id_col).cast("string"), F.lit(seed))},
@@ -85,7 +85,7 @@ def decode_pieces(
     A null array gives a null text. Control pieces, null ids and ids outside the vocabulary spell
     nothing.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = share(rows.sparkSession, vocabulary)
     known = F.filter(named(ids_col), lambda piece: piece.between(0, len(vocabulary.spellings) - 1))
 
     def compute(batch: pa.RecordBatch) -> Columns:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ratewake.llm.arrays import changes, lists, offsets_of, pack
 from ratewake.llm.byte_pairs import BytePairEncoder
 from ratewake.llm.files import create_file, new_folder, open_file
-from ratewake.llm.frames import SLICE_BYTES, Columns, Layout, named, slices
+from ratewake.llm.frames import SLICE_BYTES, Columns, Layout, named, share, slices
 from ratewake.llm.framing import CorruptRecord, frame, unframe
 from ratewake.sources.folders import Folder
 from ratewake.sources.tables import load_table, save_table
@@ -63,7 +63,7 @@ def write_token_records(
     """
     spark = docs.sparkSession
     folder = new_folder(spark, out_dir, name)
-    shared = spark.sparkContext.broadcast(encoder)
+    shared = share(spark, encoder)
     token_type = np.dtype("<u2" if max(encoder.vocabulary_size - 1, end_id) < 1 << 16 else "<u4")
     layout = Layout("name string, n_records long, n_tokens long")
 
