@@ -60,6 +60,9 @@ class _Slot:
     chars: float
     link_chars: float
 
+    def is_mostly_links(self) -> bool:
+        return self.link_chars > _MAX_LINK_SHARE * max(self.chars, 1)
+
 
 class _Template:
     def __init__(self, classes: list[dict] | None):
@@ -78,9 +81,16 @@ class _Template:
                 slot.chars -= token["chars"] / holder["occurrences"]
                 slot.link_chars -= token["link_chars"] / holder["occurrences"]
 
-    def is_link_list(self, block: Block) -> bool:
-        slot = self.slots.get(block.element.path) or _Slot(len(block.text), block.link_chars)
-        return block.element.tag != "h1" and slot.link_chars > _MAX_LINK_SHARE * max(slot.chars, 1)
+    def link_lists(self, page: Page) -> set[int]:
+        """The paths whose text is mostly links, on the host or else on this page."""
+        slots: dict[int, _Slot] = {}
+        for block in page.blocks:
+            if block.element.tag != "h1":
+                own = slots.setdefault(block.element.path, _Slot(0, 0))
+                own.chars += len(block.text)
+                own.link_chars += block.link_chars
+        usual = {path: self.slots.get(path, own) for path, own in slots.items()}
+        return {path for path, slot in usual.items() if slot.is_mostly_links()}
 
 
 def _extract(batch: pa.RecordBatch) -> Columns:
@@ -96,13 +106,13 @@ def _extract(batch: pa.RecordBatch) -> Columns:
 
 
 def _article(page: Page, template: _Template) -> list[Block]:
-    outside = _surroundings(page)
+    outside, link_lists = _surroundings(page), template.link_lists(page)
     blocks = [
         block
         for block in page.blocks
         if block.element not in outside
         and block.token not in template.constants
-        and not template.is_link_list(block)
+        and block.element.path not in link_lists
     ]
     for landmark in ("article", "main"):
         marked = _within(page, {element for element in page.elements if element.tag == landmark})

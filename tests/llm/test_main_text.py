@@ -23,8 +23,8 @@ def line(seed: int, words: int) -> str:
 
 def unnamed_page(number: int) -> tuple[str, str]:
     """A page whose markup gives no hint of what its parts are, and its article."""
-    seed = 100 * number
-    article = [line(seed, 5), *(line(seed + n, 60 if number else 4) for n in range(1, 3 + number % 3))]
+    seed, length = 100 * number, 60 if number else 4
+    article = [line(seed, 5), *(line(seed + n, length) for n in range(1, 3 + number % 3))]
     links = "".join(f"<li><a href='/{n}'>{line(seed + n, 6)}</a>" for n in range(10, 14))
     remarks = "".join(f"<div class=r><p>{line(seed + 20 + n, 50)}</div>" for n in range(number % 9))
     body = "".join(f"<p>{text}</p>" for text in article[1:])
@@ -43,7 +43,8 @@ def pages(spark, rows: list[tuple]):
 
 
 def test_the_sample_pages_give_the_blocks_of_their_article(spark):
-    found, rows = by_id(page_articles(spark, sample_data("sf0.01")), "page_id"), sample_rows("pages")
+    found = by_id(page_articles(spark, sample_data("sf0.01")), "page_id")
+    rows = sample_rows("pages")
     assert len(found) == len(rows)
     for row in rows:
         article = re.search("<article>(.*)</article>", row["html"], re.DOTALL)[1]
@@ -78,10 +79,11 @@ def test_pages_without_a_template_and_odd_rows(spark):
         "just 1 < 2 words": "just 1 < 2 words",
         "<nav>Menu</nav><footer>End</footer><script>'<p>x'</script><!-- <p>y -->": "",
         f"<header>Site</header><div id=cookieNotice>{line(2, 99)}</div><div>{story}</div>": text,
-        f"<form><div class='has-sidebar'><main>{story}</main><aside>More</aside></div></form>": text,
+        f"<form><div class=has-sidebar><main>{story}</main><aside>More</aside></div></form>": text,
         f"<article><header>{story}</header><div class=ad-slot>Buy</div><p hidden>No</p>"
         f"<section id=comments><article>{line(3, 99)}</article></section></article>": text,
         f"<div>{story}<span class=share>Like</span><button>Go</button></div>": text,
+        f"<div>{story}<p><a href=/x>Source</a></div>": f"{text}\nSource",
         "<div>" * 20_000 + "deep": "deep",
         "<p>same</p>" * 20_000: "\n".join(["same"] * 20_000),
     }
