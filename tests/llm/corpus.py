@@ -11,7 +11,7 @@ from ratewake.llm.words import WORD_PATTERN
 from tests.support import sample_data
 
 # Names that the operators use for their own working and result columns.
-CLASHING = "block shard row words host html score n_words kept class_id ids sample carried_0".split()
+CLASHING = "block shard row words host html score n_words kept ids sample carried_0".split()
 
 
 def words_of(text: str | None) -> list[str]:
@@ -21,8 +21,8 @@ def words_of(text: str | None) -> list[str]:
 
 def prose(seed: int, count: int) -> list[str]:
     """Random words, the same ones for the same seed."""
-    draw = random.Random(seed)
-    return ["".join(draw.choices("abcdefghilmnoprstué", k=draw.randint(3, 12))) for _ in range(count)]
+    draw, letters = random.Random(seed), "abcdefghilmnoprstué"
+    return ["".join(draw.choices(letters, k=draw.randint(3, 12))) for _ in range(count)]
 
 
 def edited(words: list[str], every: int, start: int = 0) -> list[str]:

@@ -5,7 +5,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ratewake.llm.alignment import GAP, MATCH, MISMATCH, align
-from ratewake.llm.decontamination import drop_contaminated, find_benchmark_passages, flag_contaminated
+from ratewake.llm.decontamination import (
+    drop_contaminated,
+    find_benchmark_passages,
+    flag_contaminated,
+)
 from ratewake.llm.queries import benchmark_contamination
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, sample_rows, with_clashes
 from tests.support import sample_data

@@ -25,7 +25,7 @@ def test_words_and_windows_are_equal_exactly_where_their_hashes_are(texts, skipp
     expected = [words_of(text) for text in texts[skipped:]]
     assert words.counts.tolist() == list(map(len, expected))
     assert words.strings(np.arange(len(words))).to_pylist() == sum(expected, [])
-    windows = [tuple(own[at : at + width]) for own in expected for at in range(len(own) - width + 1)]
+    windows = [tuple(own[i : i + width]) for own in expected for i in range(len(own) - width + 1)]
     hashes = words.window_hashes(width)[words.window_starts(width)].tolist()
     assert len(set(windows)) == len(set(hashes)) == len(set(zip(windows, hashes, strict=True)))
 
@@ -58,6 +58,7 @@ def test_components_of_a_shuffled_path_and_a_random_graph(spark):
     root = Folder(spark, shared_root(spark))
     before = root.names()
     with workspace(spark) as store:
-        found = connected_components(spark.createDataFrame(links, "a long, b long"), store).collect()
+        graph = spark.createDataFrame(links, "a long, b long")
+        found = connected_components(graph, store).collect()
     assert dict(found) == {node: least for node, least in enumerate(expected) if node != least}
     assert root.names() == before

@@ -48,8 +48,8 @@ def test_held_out_documents_are_identified(spark):
 def test_words_of_code_switched_texts_are_labelled(spark, model):
     unseen = [row for row in sample_rows("documents") if row["doc_id"] % 2 and row["n_chars"] > 900]
     mixes = [
-        [(word, row["lang"]) for row in unseen[at : at + 5] for word in words_of(row["text"])[30:42]]
-        for at in range(0, 200, 5)
+        [(word, row["lang"]) for row in unseen[i : i + 5] for word in words_of(row["text"])[30:42]]
+        for i in range(0, 200, 5)
     ]
     docs = documents(spark, [[word for word, _ in mix] for mix in mixes])
     found, right = by_id(identify_languages(docs, model)), []

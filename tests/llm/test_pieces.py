@@ -72,7 +72,7 @@ def test_draws_follow_sampling_without_replacement_and_weights_are_unbiased(
 
 
 def test_the_row_key_and_the_seed_alone_decide_the_draws(spark, vocabulary):
-    docs = documents(spark, [(key, "sampled segmentations of one sentence") for key in (1, 2, None)])
+    docs = documents(spark, [(key, "segmentations of one sentence") for key in (1, 2, None)])
 
     def draws(rows, seed=0):
         found = sample_segmentations(rows, vocabulary, alpha=0.05, seed=seed).collect()

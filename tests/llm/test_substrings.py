@@ -55,7 +55,7 @@ def test_white_space_stretches_and_kept_columns(spark):
 def test_repeated_rows_missing_ids_and_an_empty_table(spark):
     docs = documents(spark, [(None, "a b c"), (5, "a b c"), (5, "a b c")])
     rows = remove_repeated_passages(docs, window=3).collect()
-    assert Counter((row.doc_id, row.text) for row in rows) == Counter([(5, "a b c"), (5, ""), (None, "")])
+    assert Counter(row[:2] for row in rows) == Counter([(5, "a b c"), (5, ""), (None, "")])
     assert remove_repeated_passages(docs.limit(0)).count() == 0
 
 
