@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewake.llm.decontamination import drop_contaminated
-from ratewake.llm.frames import numbered, workspace
+from ratewake.llm.frames import numbered
 from ratewake.llm.language import UNDETERMINED, fit_language_model, identify_languages
 from ratewake.llm.near_duplicates import drop_near_duplicates
 from ratewake.llm.pieces import load_vocabulary, sample_segmentations
 from ratewake.llm.queries import read_table
 from ratewake.llm.substrings import remove_repeated_passages
-from ratewake.sources.scratch import output_folder
+from ratewake.sources.folders import NewFolder
+from ratewake.sources.scratch import output_folder, scratch_folder
 from ratewake.sources.tables import save_table
 
 MIN_LANGUAGE_SHARE = 0.5
@@ -79,11 +80,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply all stages to the folder's ``documents``, writing and rereading Parquet after each.
 
-    The last stage's table is returned. It is stored under its name in ``out_dir``, if given.
+    A stage's table is removed once the next is written. The last one is returned, and is stored
+    under its name in ``out_dir``, if that is given.
     """
-    docs = read_table(spark, sf_dir, "documents")
-    *cleaning, (name, last) = STAGES
-    with workspace(spark) as store:
-        for _, stage in cleaning:
-            docs = store(stage(spark, docs, sf_dir))
-        return save_table(last(spark, docs, sf_dir), output_folder(spark, out_dir), name)
+    docs, work = read_table(spark, sf_dir, "documents"), scratch_folder(spark)
+    own_folders = [NewFolder(spark, work, name) for name, _ in STAGES[:-1]]
+    libraries = [*(folder.path for folder in own_folders), output_folder(spark, out_dir)]
+    for (name, stage), library, spent in zip(STAGES, libraries, [None, *own_folders]):
+        docs = save_table(stage(spark, docs, sf_dir), library, name)
+        if spent:
+            spent.remove()
+    return docs
