@@ -1,6 +1,7 @@
 """Encoding with a ``tokenizers`` file, asking the library only about words not met before."""
 
 import json
+import string
 from functools import cached_property
 from itertools import chain
 
@@ -9,25 +10,26 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from ratewake.llm.arrays import bytes_of, offsets_of, pack, ranges
-from ratewake.llm.words import Words, byte_class
+from ratewake.llm.words import Words, byte_class, in_class
 
 # First bytes of characters that are surely no white space; U+0085, U+00A0, U+1680, U+2000 to
 # U+205F and U+3000 begin with the four left out.
 _VISIBLE = byte_class(bytes(set(range(0x21, 0x100)) - {0xC2, 0xE1, 0xE2, 0xE3}))
+_LETTERS, _STOPS = byte_class(string.ascii_letters.encode()), byte_class(b".,")
 _WORDS_PER_CALL = 256
 
 
 class BytePairEncoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    A byte-level tokenizer always starts a new token at a space before a visible character. Texts
-    are cut there, and the ids of up to ``cache_words`` such words are remembered in each process.
-    Any other kind of tokenizer gets whole texts.
+    A byte-level tokenizer always starts a new token at a space before a visible character, and at
+    a full stop or comma after a letter. Texts are cut there, and each process remembers the ids of
+    up to ``cache_words`` such words. Any other kind of tokenizer gets whole texts.
     """
 
-    def __init__(self, definition: str, cache_words: int = 1 << 21):
+    def __init__(self, definition: str, cache_words: int = 1 << 22):
         self._definition = definition
-        self._cache_words = cache_words
+        self._cache_words = 1 << (cache_words - 1).bit_length()
         spec = json.loads(definition)
         splitter = spec["pre_tokenizer"] or {}
         self._by_word = (
@@ -36,18 +38,19 @@ class BytePairEncoder:
             and not (splitter["add_prefix_space"] or spec["normalizer"])
             and not spec["model"].get("dropout")
             and not any(
-                " " in token["content"] or token["lstrip"] or token["rstrip"]
+                set(" .,") & set(token["content"]) or token["lstrip"] or token["rstrip"]
                 for token in spec["added_tokens"]
             )
         )
         self.vocabulary_size = Tokenizer.from_str(definition).get_vocab_size()
-        self._forget()
+        self.id_type = np.uint16 if self.vocabulary_size <= 1 << 16 else np.uint32
+        self._ids, self._used = np.zeros(0, self.id_type), 0
 
-    def _forget(self) -> None:
-        self._hashes = np.zeros(0, np.uint64)
-        self._entries = np.zeros(0, np.int32)
-        self._offsets = np.zeros(1, np.int64)
-        self._ids = np.zeros(0, np.uint32)
+    def _forget(self, room: int) -> None:
+        """Start an empty cache. A slot holds a word's hash and where its ids lie in ``_ids``."""
+        self._slots = np.zeros((self._cache_words, 2), np.int64)
+        self._ids = np.empty(room + 4 * self._cache_words, self.id_type)
+        self._used = 0
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -69,49 +72,42 @@ class BytePairEncoder:
         encode = self._tokenizer.encode_batch_fast
         ids = [encode([text or ""], add_special_tokens=False)[0].ids for text in texts.to_pylist()]
         offsets = offsets_of(np.array([len(row) for row in ids], np.int64))
-        return np.fromiter(chain.from_iterable(ids), np.uint32, offsets[-1]), offsets
+        return np.fromiter(chain.from_iterable(ids), self.id_type, offsets[-1]), offsets
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of each text. Null counts as empty."""
         if not self._by_word:
             return self._ask_library(texts)
         data, bounds = bytes_of(texts)
-        before = (data == ord(" ")) & np.roll(_VISIBLE[data], -1)
-        before[bounds[bounds > 0] - 1] = False
-        words = Words.cut(data, bounds, before)
-        codes, examples = words.distinct()
-        entries = self._look_up(words, examples)
-        firsts = self._offsets[entries]
-        counts = (self._offsets[entries + 1] - firsts)[codes]
-        return self._ids[ranges(firsts[codes], counts)], offsets_of(counts)[words.offsets]
-
-    def _look_up(self, words: Words, examples: np.ndarray) -> np.ndarray:
-        """The cache entry of each distinct word, made now if there is none."""
-        if len(self._hashes) > self._cache_words or len(self._ids) > 8 * self._cache_words:
-            self._forget()
-        order = np.argsort(words.hashes[examples])
-        hashes = words.hashes[examples[order]]
-        places = np.searchsorted(self._hashes, hashes)
-        is_new = places == np.searchsorted(self._hashes, hashes, "right")
-
-        spelled, bounds = bytes_of(words.strings(examples[order[is_new]]))
-        ids, _ = self._ask_library(pack(spelled, _call_bounds(spelled, bounds)).view(pa.string()))
-        ends = np.searchsorted(offsets_of(self._token_bytes[ids]), bounds[1:])
-        added = len(self._entries) + np.arange(len(ends))
-        self._offsets = np.concatenate([self._offsets, len(self._ids) + ends])
-        self._ids = np.concatenate([self._ids, ids])
-        self._hashes = np.insert(self._hashes, places[is_new], hashes[is_new])
-        self._entries = np.insert(self._entries, places[is_new], added)
-
-        entries = np.empty(len(examples), np.int64)
-        entries[order] = self._entries[places + offsets_of(is_new)[:-1]]
-        return entries
-
-
-def _call_bounds(spelled: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Join words for one call where the next one's own first bytes force a new token."""
-    starts = bounds[:-1]
-    second = spelled[np.minimum(starts + 1, bounds[1:] - 1)]
-    joins = (spelled[starts] == ord(" ")) & _VISIBLE[second]
-    joins[::_WORDS_PER_CALL] = False
-    return np.append(starts[~joins], bounds[-1])
+        words = Words.cut(data, bounds, _sure_cuts(data, bounds))
+        if self._used + len(data) >= len(self._ids):
+            self._forget(room=len(data))
+        hashes = words.hashes.view(np.int64)
+        slots = hashes & (self._cache_words - 1)
+        cached, places = self._slots.take(slots, axis=0).T.copy()
+        missing = np.flatnonzero((cached != hashes) | (places == 0))
+        codes, examples = words.distinct(missing)
+        added = self._remember(words.strings(examples))
+        places[missing] = added[codes]
+        self._slots[slots[examples]] = np.column_stack([hashes[examples], added])
+        counts = places & 0xFFFFFFFF
+        return self._ids.take(ranges(places >> 32, counts)), offsets_of(counts)[words.offsets]
+
+    def _remember(self, words: pa.Array) -> np.ndarray:
+        """Encode new words, many to a call, and return each one's first id's place and id count."""
+        data, bounds = bytes_of(words)
+        joins = _sure_cuts(data, bounds)[bounds[:-1]]
+        joins[::_WORDS_PER_CALL] = False
+        calls = pack(data, np.append(bounds[:-1][~joins], bounds[-1])).view(pa.string())
+        ids, _ = self._ask_library(calls)
+        offsets = self._used + np.searchsorted(offsets_of(self._token_bytes[ids]), bounds)
+        self._ids[self._used : offsets[-1]], self._used = ids, offsets[-1]
+        return offsets[:-1] << 32 | np.diff(offsets)
+
+
+def _sure_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The bytes at which a new token starts, whatever else stands around them."""
+    visible = np.roll(in_class(data, _VISIBLE), -1)
+    visible[bounds[bounds > 0] - 1] = False
+    after_letter = np.roll(in_class(data, _LETTERS), 1)
+    return (data == ord(" ")) & visible | in_class(data, _STOPS) & after_letter

@@ -69,7 +69,7 @@ def write_token_records(
 
     def records(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         written = 0
-        for batch in slices(batches, "text", 2 * SLICE_BYTES):
+        for batch in slices(batches, "text", SLICE_BYTES // 4):
             ids, offsets = shared.value.encode(batch["text"])
             ids = np.insert(ids.astype(token_type), offsets[1:], end_id)
             counts = np.diff(offsets) + 1
