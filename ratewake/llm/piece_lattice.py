@@ -14,7 +14,7 @@ from ratewake.llm.arrays import GOLDEN, bytes_of, mix, offsets_of, pack, ranges
 from ratewake.llm.words import Words
 
 _SPACE_MARK = "▁"
-_SPACE = ord(" ")
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
 # Ends a word. UTF-8 has no such byte, so no piece runs past it.
 _STOP = 0xFF
 # How much less likely than the rarest piece a byte or an unknown character is, in nats.
@@ -85,8 +85,12 @@ class Vocabulary:
         self.log_probs[normal] = scores
         self.spellings = pa.array(spellings, pa.binary())
         self.adds_space = processor.normalize("a").startswith(_SPACE_MARK)
-        self.splits_words = not any(b" " in spellings[piece].lstrip(b" ") for piece in normal)
-        self.trie = _Trie({spellings[p]: p for p in normal}, byte_pieces, processor.unk_id())
+        self._apart = np.ones((256, 256), bool)
+        self._apart[:, _CONTINUATION_BYTES] = False
+        for pair in {pair for piece in normal for pair in pairwise(spellings[piece])}:
+            self._apart[pair] = False
+        self._unknown = processor.unk_id()
+        self.trie = _Trie({spellings[p]: p for p in normal}, byte_pieces, self._unknown)
 
     @cached_property
     def _processor(self) -> SentencePieceProcessor:
@@ -97,6 +101,16 @@ class Vocabulary:
         normalized = [self._processor.normalize(text or "") for text in texts.to_pylist()]
         return pc.replace_substring(pa.array(normalized, pa.string()), _SPACE_MARK, " ")
 
+    def sure_cuts(self, data: np.ndarray) -> np.ndarray:
+        """The characters that no piece joins to the byte before them."""
+        return self._apart.take(np.roll(data, 1).astype(np.uint16) << 8 | data)
+
+    def merge_unknown(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Write adjacent unknown pieces of a text as one, which is SentencePiece's convention."""
+        unknown = np.flatnonzero(ids == self._unknown)
+        surplus = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], offsets)
+        return np.delete(ids, surplus), offsets - np.searchsorted(surplus, offsets)
+
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The text of each run of ids. Bytes that are no UTF-8 become U+FFFD."""
         data, bounds = bytes_of(self.spellings.take(ids))
@@ -125,17 +139,17 @@ class Paths:
 class Lattice:
     """All segmentations of a batch of texts, each as likely as its pieces to the power ``alpha``.
 
-    No piece spans two words, so a text's lattice is its words' lattices in a row. A node stands
-    for the rest of a word, and is shared by all words that end that way. Its edges, from
-    ``first_edge[node]`` on, are the pieces that this rest starts with, and ``log_prob`` is the
-    chance of an edge given its node. That includes the exact mass of everything behind it, so a
-    path's probability is the product along its edges.
+    A text falls into words wherever no piece can span two bytes, also in scripts without spaces,
+    and its lattice is its words' lattices in a row. A node stands for the rest of a word, and is
+    shared by all words that end that way. Its edges, from ``first_edge[node]`` on, are the pieces
+    that this rest starts with, and ``log_prob`` is the chance of an edge given its node. That
+    includes the exact mass of everything behind it, so a path's probability is the product along
+    its edges.
     """
 
     def __init__(self, vocabulary: Vocabulary, texts: pa.Array, alpha: float):
         data, self.bounds = bytes_of(vocabulary.normalize(texts))
-        before = (data == _SPACE) & (np.roll(data, 1) != _SPACE) & vocabulary.splits_words
-        self._words = words = Words.cut(data, self.bounds, before)
+        self._words = words = Words.cut(data, self.bounds, vocabulary.sure_cuts(data))
         codes, examples = words.distinct()
         spelled, bounds = bytes_of(words.strings(examples))
         spelled = np.insert(spelled, bounds[1:], _STOP)

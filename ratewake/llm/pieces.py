@@ -183,14 +183,14 @@ def _sample(
         for row in rows:
             path = paths.edges[paths.offsets[row] : paths.offsets[row + 1]]
             searches[row].emitted(path, log_probs.item(row))
-        ids = lattice.piece[paths.edges]
+        ids, offsets = vocabulary.merge_unknown(lattice.piece[paths.edges], paths.offsets)
         columns = {
             "row": np.arange(len(texts)),
             "sample": np.full(len(texts), sample, np.int32),
-            "ids": lists(ids, paths.offsets),
-            "n_tokens": np.diff(paths.offsets),
+            "ids": lists(ids, offsets),
+            "n_tokens": np.diff(offsets),
             "log_prob": log_probs,
-            "round_trip": pc.equal(vocabulary.decode(ids, paths.offsets), texts),
+            "round_trip": pc.equal(vocabulary.decode(ids, offsets), texts),
         }
         drawn.append(pa.record_batch(columns).take(pa.array(rows, pa.int64())))
 

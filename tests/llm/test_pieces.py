@@ -1,10 +1,12 @@
 import math
 import os
+import struct
 from collections import Counter, defaultdict
 
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from ratewake.llm.piece_lattice import Vocabulary
 from ratewake.llm.pieces import decode_pieces, load_vocabulary, sample_segmentations
 from ratewake.llm.queries import sampled_segmentations
 from tests.llm.corpus import ODD_TEXTS, documents, sample_rows, with_clashes
@@ -71,6 +73,21 @@ def test_draws_follow_sampling_without_replacement_and_weights_are_unbiased(
         assert found == pytest.approx((chance, second, chance), abs=0.012)
 
 
+def test_a_unigram_model_ranks_segmentations_as_the_library_does(spark):
+    def entry(piece: str, score: float, kind: int = 1) -> bytes:
+        """One piece of a made-up model, in the model file's wire format."""
+        text = piece.encode()
+        fields = struct.pack(f"<BB{len(text)}sBfBB", 10, len(text), text, 21, score, 24, kind)
+        return bytes([10, len(fields)]) + fields
+
+    scores = {"▁": -2.1, "a": -2.9, "b": -3.7, "▁a": -3.05, "ab": -4.33, "▁ab": -5.71, "漢字": -6.5}
+    model = entry("<unk>", 0, 2) + b"".join(entry(*piece) for piece in scores.items())
+    docs = documents(spark, [" ab漢字é  ba"])
+    rows = sample_segmentations(docs, Vocabulary(model), 99, 1.0).sort("log_prob").collect()
+    best_first = SentencePieceProcessor(model_proto=model).nbest_encode(" ab漢字é  ba", nbest_size=99)
+    assert [rows[-1 - n].ids for n in range(8)] == best_first[:8] and len(rows) == len(best_first)
+
+
 def test_the_row_key_and_the_seed_alone_decide_the_draws(spark, vocabulary):
     docs = documents(spark, [(key, "segmentations of one sentence") for key in (1, 2, None)])
 
