@@ -8,37 +8,62 @@ block.
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ratewake.llm.arrays import changes, pack, unpack
-from ratewake.llm.frames import SLICE_BYTES, Columns
+from ratewake.llm.frames import Columns, Layout
+from ratewake.operators.ranking import shuffle_partitions
 
-BLOCKS_PER_SHARD = 6
+Step = Callable[..., Columns]
+
+BLOCKS_PER_SHARD = 4
+_MAX_BLOCKS_PER_TASK = 64
+
+
+def row_bytes() -> Column:
+    """The room that a row with a ``text`` takes in a block."""
+    return F.coalesce(F.octet_length("text"), F.lit(0)) + 32
 
 
-@dataclass(frozen=True)
 class Blocks:
-    """Documents with a ``block`` column, and the number of shards that suits them."""
+    """Documents of ``total_bytes``, dealt by ``doc_id`` into blocks of about ``block_bytes``.
+
+    Blocks and shards go to tasks in turn, so all tasks get the same number of them. Every use of
+    the blocks within one plan reads the same shuffle.
+    """
+
+    def __init__(self, docs: DataFrame, total_bytes: int | None, block_bytes: int):
+        self.count = math.ceil((total_bytes or 1) / block_bytes)
+        self.shards = math.ceil(self.count / BLOCKS_PER_SHARD)
+        self._tasks = max(shuffle_partitions(docs), math.ceil(self.count / _MAX_BLOCKS_PER_TASK))
+        self._docs = self.addressed(docs)
 
-    rows: DataFrame
-    shards: int
+    def addressed(self, rows: DataFrame) -> DataFrame:
+        """Add the ``block`` of each row's ``doc_id``."""
+        return rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(self.count)).cast("int"))
 
-    def grouped(self) -> GroupedData:
-        """The documents by block. All uses within one plan share one shuffle."""
-        return self.rows.toDF(*self.rows.columns).groupBy("block")
+    def each_block(self, step: Step, layout: Layout, mail: DataFrame | None = None) -> DataFrame:
+        """Run ``step`` on each block's documents, and on its rows of ``mail`` if there is any."""
+        blocks = self._grouped(self._docs, "block", self.count)
+        if mail is None:
+            return blocks.applyInArrow(lambda docs: layout.table(step(docs)), layout.spark)
+        both = blocks.cogroup(self._grouped(mail, "block", self.count))
+        return both.applyInArrow(lambda docs, own: layout.table(step(docs, own)), layout.spark)
 
+    def each_shard(self, step: Step, layout: Layout, mail: DataFrame) -> DataFrame:
+        """Run ``step`` on each shard's parcels."""
+        shards = self._grouped(mail, "shard", self.shards)
+        return shards.applyInArrow(lambda own: layout.table(step(own)), layout.spark)
 
-def deal(docs: DataFrame, block_bytes: int = SLICE_BYTES) -> Blocks:
-    """Measure ``text`` and deal the rows by ``doc_id`` into blocks of about ``block_bytes``."""
-    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 32)).first()[0]
-    blocks = math.ceil((size or 1) / block_bytes)
-    rows = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
-    return Blocks(rows, math.ceil(blocks / BLOCKS_PER_SHARD))
+    def _grouped(self, rows: DataFrame, number: str, groups: int) -> GroupedData:
+        # Both sides of a cogroup stem from the documents; new names let Spark tell them apart.
+        rows = rows.repartitionById(min(groups, self._tasks), number).toDF(*rows.columns)
+        return rows.groupBy(number)
 
 
 def addresses(hashes: np.ndarray, shards: int, key_bits: int) -> np.ndarray:
@@ -51,8 +76,9 @@ def parcels(block: int, shard_of: np.ndarray, **contents: np.ndarray) -> Columns
     """One row per shard, from a block's entries, of which those of a shard stand together."""
     firsts = np.flatnonzero(changes(shard_of))
     offsets = np.append(firsts, len(shard_of))
+    shards = shard_of[firsts].astype(np.int32)
     packed = {name: pack(values, offsets) for name, values in contents.items()}
-    return {"block": np.full(len(firsts), block), "shard": shard_of[firsts], **packed}
+    return {"block": np.full_like(shards, block), "shard": shards, **packed}
 
 
 def answers(replies: pa.Table, column: str, dtype) -> np.ndarray:

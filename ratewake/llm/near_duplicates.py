@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewake.llm.arrays import mix, offsets_of, pack, unpack
-from ratewake.llm.blocks import addresses, answers, deal, parcels
+from ratewake.llm.blocks import Blocks, addresses, answers, parcels, row_bytes
 from ratewake.llm.components import connected_components
 from ratewake.llm.frames import (
     SLICE_BYTES,
@@ -40,6 +40,7 @@ from ratewake.llm.weighted_sets import (
     shingles,
     smallest_reachable,
 )
+from ratewake.operators.rows import summarize, union_all
 from ratewake.sources.scratch import materialize
 
 _KEY_BITS = 40
@@ -114,51 +115,46 @@ def drop_near_duplicates(
 def _duplicates(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> DataFrame:
     """A stored table of ``doc_id`` and ``class_id`` for all but the first of each class."""
     docs = docs.select(named(id_col).cast("long").alias("doc_id"), named(text_col).alias("text"))
-    docs = docs.dropna()
+    docs = docs.dropna().withColumn("row", F.xxhash64("doc_id", "text"))
     with workspace(docs.sparkSession) as store:
-        copies, distinct_texts = _exact_copies(docs, store)
+        copies, distinct_texts, size = _exact_copies(docs, store)
         idf = InverseFrequency(distinct_texts, similarity.idf_power)
-        signed = store(_signed_texts(docs, copies, similarity, idf))
+        blocks = Blocks(docs, size, similarity.block_bytes)
+        signed = store(_signed_texts(blocks, copies, similarity, idf))
         verifier = _Verifier(signed, similarity, idf, store)
         members = signed.select("doc_id", "room", "shared", F.explode("buckets").alias("bucket"))
         followers = verifier.compare_with_hubs(members)
         to_hubs = followers.where("linked").select("doc_id", "hub")
-        links = copies.union(to_hubs).union(verifier.compare_the_rest(members, followers))
+        among_others = verifier.compare_the_rest(members, followers)
+        links = copies.drop("row").union(to_hubs).union(among_others)
         return materialize(connected_components(links, store).toDF("doc_id", "class_id"))
 
 
-def _exact_copies(docs: DataFrame, store: Store) -> tuple[DataFrame, int]:
-    """Each later copy's ``doc_id`` with the ``first`` one's, and the number of distinct texts."""
-    digests = store(docs.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest")))
-    texts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    texts = store(texts)
+def _exact_copies(docs: DataFrame, store: Store) -> tuple[DataFrame, int, int]:
+    """The later copies with their ``first``, the number of distinct texts, and all rows' bytes."""
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    digests = store(docs.select("doc_id", "row", digest, row_bytes().alias("bytes")))
+    texts = store(summarize(digests, ["digest", "bytes"], first="min(doc_id)", n="count(*)"))
     copies = digests.join(broadcast_if_few(texts.where("n > 1")), "digest")
-    return store(copies.where("doc_id != first").select("doc_id", "first")), texts.count()
+    copies = store(copies.where("doc_id != first").select("doc_id", "first", "row"))
+    return copies, *texts.agg(F.count("*"), F.expr("sum(bytes * n)")).first()
 
 
 def _signed_texts(
-    docs: DataFrame, copies: DataFrame, similarity: Similarity, idf: InverseFrequency
+    blocks: Blocks, copies: DataFrame, similarity: Similarity, idf: InverseFrequency
 ) -> DataFrame:
     """The distinct texts that can have a near duplicate, with their shingles and buckets."""
-    blocks = deal(without_ids(docs, "doc_id", copies.select("doc_id")), similarity.block_bytes)
     steps = _Signing(similarity, blocks.shards, idf)
-    asked = Layout("block long, shard long, high binary, low binary, texts binary")
-    told = Layout("block long, shard long, texts binary")
+    asked = Layout("block int, shard int, high binary, low binary, texts binary")
+    told = Layout("block int, shard int, texts binary")
     signed = Layout(
         "doc_id long, total double, shared double, room long, buckets array<long>, "
         "keys binary, counts binary, frequencies binary"
     )
-    frequencies = (
-        blocks.grouped()
-        .applyInArrow(lambda block: asked.table(steps.count(block)), asked.spark)
-        .groupBy("shard")
-        .applyInArrow(lambda shard: told.table(steps.add_up(shard)), told.spark)
-    )
-    return (
-        blocks.grouped()
-        .cogroup(frequencies.groupBy("block"))
-        .applyInArrow(lambda block, got: signed.table(steps.sign(block, got)), signed.spark)
-    )
+    skipped = blocks.addressed(copies).select("block", "row")
+    counts = blocks.each_block(steps.count, asked, skipped)
+    frequencies = blocks.each_shard(steps.add_up, told, counts)
+    return blocks.each_block(steps.sign, signed, union_all([frequencies, skipped]))
 
 
 @dataclass(frozen=True)
@@ -176,8 +172,8 @@ class _Signing:
         pairs, counts = np.unique(owners << 32 | entry, return_counts=True)
         return keys, pairs >> 32, pairs & 0xFFFFFFFF, counts
 
-    def count(self, block: pa.Table) -> Columns:
-        keys, _, entry, _ = self._term_counts(block)
+    def count(self, block: pa.Table, mail: pa.Table) -> Columns:
+        keys, _, entry, _ = self._term_counts(_without_copies(block, mail))
         return parcels(
             block["block"][0].as_py(),
             keys >> np.uint64(_KEY_BITS),
@@ -193,9 +189,10 @@ class _Signing:
         totals = np.bincount(entry, texts).astype(np.float32)[entry]
         return {"block": shard["block"], "shard": shard["shard"], "texts": pack(totals, offsets)}
 
-    def sign(self, block: pa.Table, replies: pa.Table) -> Columns:
+    def sign(self, block: pa.Table, mail: pa.Table) -> Columns:
+        block = _without_copies(block, mail)
         keys, owners, entry, counts = self._term_counts(block)
-        frequencies = answers(replies, "texts", np.float32)[entry]
+        frequencies = answers(mail, "texts", np.float32)[entry]
         weights = counts * self.idf(frequencies)
         totals = np.bincount(owners, weights, len(block))
         shared = np.bincount(owners, weights * (frequencies > 1), len(block)) / totals.clip(min=1)
@@ -222,6 +219,11 @@ class _Signing:
         }
 
 
+def _without_copies(block: pa.Table, mail: pa.Table) -> pa.Table:
+    rows, firsts = np.unique(block["row"].to_numpy(), return_index=True)
+    return block.take(firsts[~np.isin(rows, mail["row"].drop_null().to_numpy())])
+
+
 @dataclass(frozen=True)
 class _Verifier:
     """Turns buckets into links whose weighted Jaccard similarity has been computed exactly."""

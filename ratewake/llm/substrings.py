@@ -16,6 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ratewake.llm.arrays import (
     bytes_of,
@@ -29,7 +30,7 @@ from ratewake.llm.arrays import (
     struct_lists,
     unpack,
 )
-from ratewake.llm.blocks import addresses, answers, deal, parcels
+from ratewake.llm.blocks import BLOCKS_PER_SHARD, Blocks, addresses, answers, parcels, row_bytes
 from ratewake.llm.frames import SLICE_BYTES, Carried, Columns, Layout, named
 from ratewake.llm.words import Words
 
@@ -47,14 +48,15 @@ def remove_repeated_passages(
     text_col: str = "text",
     keep: Sequence[str] = (),
     sketch_depth: int = 3,
-    sketch_width: int = 1 << 23,
+    sketch_width: int | None = None,
     block_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Remove each word covered by ``window`` consecutive words that also start earlier.
 
     Words are separated by ASCII white space and compared unchanged. Earlier means in a document
-    with a smaller integer id, or further up in the same one, always judged on the input. The
-    sketch's size per shard and ``block_bytes`` affect the cost, never the result.
+    with a smaller integer id, or further up in the same one, always judged on the input. By
+    default a row of the sketch has a counter per byte of text. Its size and ``block_bytes`` affect
+    the cost, never the result.
 
     Returns a row per input row: ``id_col``, the ``keep`` columns, ``text`` (what is left, with
     its own white space), ``n_words``, ``n_removed`` and the ``removed`` stretches of words.
@@ -68,36 +70,23 @@ def remove_repeated_passages(
         raise ValueError("a window needs at least one word")
     carried = Carried(docs, [id_col, *keep], RESULT_COLUMNS)
     ids, texts = named(id_col).cast("long").alias("doc_id"), named(text_col).alias("text")
-    blocks = deal(docs.select(ids, texts, *carried.columns), block_bytes)
-    steps = _Steps(window, blocks.shards, CountMin(sketch_depth, sketch_width))
+    docs = docs.select(ids, texts, *carried.columns)
+    blocks = Blocks(docs, docs.agg(F.sum(row_bytes())).first()[0], block_bytes)
+    width = sketch_width or BLOCKS_PER_SHARD * block_bytes
+    steps = _Steps(window, blocks.shards, CountMin(sketch_depth, width))
 
-    sketch = Layout("block long, shard long, keys binary, counts binary")
-    estimate = Layout("block long, shard long, repeated binary")
+    sketch = Layout("block int, shard int, keys binary, counts binary")
+    estimate = Layout("block int, shard int, repeated binary")
     suspect = Layout(
-        "block long, shard long, high binary, low binary, doc_ids binary, starts binary, "
-        "known binary"
-    )
-    repeat = Layout("block long, starts binary, known binary")
-    result = carried.layout
-
-    estimates = (
-        blocks.grouped()
-        .applyInArrow(lambda block: sketch.table(steps.sketch(block)), sketch.spark)
-        .groupBy("shard")
-        .applyInArrow(lambda shard: estimate.table(steps.merge(shard)), estimate.spark)
-    )
-    repeats = (
-        blocks.grouped()
-        .cogroup(estimates.groupBy("block"))
-        .applyInArrow(lambda block, got: suspect.table(steps.suspects(block, got)), suspect.spark)
-        .groupBy("shard")
-        .applyInArrow(lambda shard: repeat.table(steps.repeats(shard)), repeat.spark)
-    )
-    return carried.restore(
-        blocks.grouped()
-        .cogroup(repeats.groupBy("block"))
-        .applyInArrow(lambda block, got: result.table(steps.cut(block, got)), result.spark)
+        "block int, shard int, high binary, low binary, doc_ids binary, starts binary, known binary"
     )
+    repeat = Layout("block int, starts binary, known binary")
+
+    sketches = blocks.each_block(steps.sketch, sketch)
+    estimates = blocks.each_shard(steps.merge, estimate, sketches)
+    suspects = blocks.each_block(steps.suspects, suspect, estimates)
+    repeats = blocks.each_shard(steps.repeats, repeat, suspects)
+    return carried.restore(blocks.each_block(steps.cut, carried.layout, repeats))
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,15 @@ from ratewake.llm.arrays import mix, offsets_of
 from ratewake.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from ratewake.llm.queries import duplicate_classes
 from ratewake.llm.weighted_sets import WeightedSets, consistent_samples
-from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, sample_rows, with_clashes, words_of
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    edited,
+    prose,
+    sample_rows,
+    with_clashes,
+    words_of,
+)
 from tests.support import sample_data
 
 
@@ -30,9 +38,10 @@ def brute_force(texts: dict[int, str | None]) -> dict[int, int]:
         counts[number] = Counter(tuple(words[at : at + 5]) for at in starts)
         for shingle in counts[number]:
             holders[shingle].append(number)
-    idf = {s: (1 + math.log((1 + len(first)) / (1 + len(own)))) ** 0.5 for s, own in holders.items()}
-    sets = {n: {s: times * idf[s] for s, times in own.items()} for n, own in counts.items()}
-    for a, b in {pair for own in set(map(tuple, holders.values())) for pair in combinations(own, 2)}:
+    idf = {s: 1 + math.log((1 + len(first)) / (1 + len(own))) for s, own in holders.items()}
+    sets = {n: {s: times * idf[s] ** 0.5 for s, times in own.items()} for n, own in counts.items()}
+    groups = set(map(tuple, holders.values()))
+    for a, b in {pair for own in groups for pair in combinations(own, 2)}:
         if classes[a] != classes[b] and jaccard(sets[a], sets[b]) >= 0.8:
             low, high = sorted((classes[a], classes[b]))
             classes = {n: low if own == high else own for n, own in classes.items()}
@@ -63,7 +72,7 @@ def test_chains_and_a_loose_group_that_spans_many_tiles_lose_no_link(spark):
 
 def test_dropping_keeps_all_columns_and_defines_odd_ids(spark):
     rows = [(None, "a"), (None, "a"), (1, "a"), (1, "a"), (2, "a"), (2, "a"), (3, None), (4, None)]
-    docs = with_clashes(documents(spark, rows))
+    docs = with_clashes(documents(spark, [*rows, (2, "other text"), (5, "OTHER text")]))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert Counter(row.doc_id for row in kept.collect()) == {None: 2, 1: 2, 3: 1, 4: 1}
