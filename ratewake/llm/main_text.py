@@ -9,13 +9,14 @@ like are passed over, since no count can tell their text from an article's.
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import dropwhile, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewake.llm.frames import Carried, Columns, map_texts, named
-from ratewake.llm.markup import GROUPINGS, PARAGRAPHS, Block, Element, Page, parse_page
+from ratewake.llm.markup import Block, Element, Page, parse_page
 from ratewake.llm.page_templates import attach_templates, deduce_templates, host_of
 
 RESULT_COLUMNS = "text string"
@@ -24,6 +25,8 @@ RESULT_COLUMNS = "text string"
 # on fewer pages.
 _PAGES_FOR_LOOSE_TEXT = 12
 _MAX_LINK_SHARE = 0.6
+# The boxes of the headline and the few blocks after it count this many times.
+_LEAD_BLOCKS, _LEAD_WEIGHT = 4, 3
 
 
 def extract_main_text(
@@ -114,10 +117,12 @@ def _article(page: Page, template: _Template) -> list[Block]:
         and block.token not in template.constants
         and block.element.path not in link_lists
     ]
-    for landmark in ("article", "main"):
-        marked = _within(page, {element for element in page.elements if element.tag == landmark})
+    for tag in ("article", "main"):
+        landmarks = {element for element in page.elements if element.tag == tag} - outside
+        marked = _within(page, landmarks)
         inside = [block for block in blocks if block.element in marked]
-        if any(block.element.tag == "h1" for block in inside) or 4 * _size(inside) > _size(blocks):
+        is_headed = any(block.element.tag == "h1" for block in inside)
+        if is_headed or (len(landmarks) == 1 and 4 * _size(inside) > _size(blocks)):
             blocks = inside
             break
     if not blocks:
@@ -177,8 +182,7 @@ def _richest_container(page: Page, blocks: list[Block], template: _Template) ->
     container, share = {}, {}
     for element in page.elements:
         above = container.get(element.parent)
-        is_box = element.tag not in PARAGRAPHS and element.tag not in GROUPINGS
-        times = repeats[element.path]
+        is_box, times = element.is_box, repeats[element.path]
         if above is None or (is_box and times == 1 and above.tag != "article"):
             container[element], share[element] = element, 1.0
         else:
@@ -193,4 +197,7 @@ def _richest_container(page: Page, blocks: list[Block], template: _Template) ->
         slot = template.slots.get(element.path)
         usual = slot.chars - slot.link_chars if slot else chars
         richness[container[element]] += share[element] * usual
+    lead = islice(dropwhile(lambda block: block.element.tag != "h1", blocks), _LEAD_BLOCKS)
+    for near in {container[block.element] for block in lead}:
+        richness[near] *= _LEAD_WEIGHT
     return max(richness, key=richness.get)

@@ -10,13 +10,13 @@ from xxhash import xxh3_64_intdigest
 # Elements by how HTML parses or lays them out.
 _RAW_TEXT = "script|style|title|textarea|noscript|template|iframe"
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption caption address".split())
-GROUPINGS = set("ul ol dl figure hgroup table thead tbody tfoot tr".split())
+_PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption caption address".split())
+_GROUPINGS = set("ul ol dl figure hgroup table thead tbody tfoot tr".split())
 _BOXES = set(
     "article aside center details dialog div fieldset footer form header main menu nav section "
     "summary td th".split()
 )
-_BLOCKS = PARAGRAPHS | GROUPINGS | _BOXES
+_BLOCKS = _PARAGRAPHS | _GROUPINGS | _BOXES
 # A start tag ends these elements if one of them is the innermost open one.
 _IMPLIED_ENDS = {
     "li": {"li"},
@@ -50,12 +50,19 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element of one page. Its ``path`` hashes its tag and names with those of its ancestors."""
+    """An element of one page. Its ``path`` hashes its role with those of its ancestors.
+
+    A *box* is a region of the page, as opposed to a paragraph, list or table within one.
+    """
 
     tag: str
-    path: int
     parent: "Element | None"
+    names: str
+    classes: str
     surrounding: bool
+    content: "list[Element | Block]" = field(default_factory=list)
+    is_box: bool = False
+    path: int = 0
 
 
 @dataclass(slots=True)
@@ -63,9 +70,9 @@ class Block:
     """A run of text with plain white space, and the element that directly holds it."""
 
     element: Element
-    token: int
     text: str
     link_chars: int
+    token: int = 0
 
 
 @dataclass
@@ -105,7 +112,7 @@ class _Parser:
         self.pending, self.link_chars, self.in_link = [], 0, False
         # An inline element that is no part of the text, and how deeply its tag is nested.
         self.muted_tag, self.muted_depth, self.muted_in = "", 0, None
-        self.push("body", "", False)
+        self.push("body", "", "", False)
 
     def add_text(self, text: str) -> None:
         if not self.muted_depth:
@@ -115,23 +122,22 @@ class _Parser:
     def flush(self) -> None:
         if self.pending:
             if text := " ".join("".join(self.pending).split()):
-                token = _token(self.current.path, f" {text}")
-                links = min(self.link_chars, len(text))
-                self.page.blocks.append(Block(self.current, token, text, links))
-                self.page.tokens.append(token)
+                block = Block(self.current, text, min(self.link_chars, len(text)))
+                self.page.blocks.append(block)
+                self.current.content.append(block)
             self.pending, self.link_chars = [], 0
 
-    def push(self, tag: str, names: str, surrounding: bool) -> None:
-        path = _token(self.current.path if self.current else 0, f"{tag} {names}")
-        self.current = Element(tag, path, self.current, surrounding)
+    def push(self, tag: str, *description) -> None:
+        element = Element(tag, self.current, *description)
+        if self.current:
+            self.current.content.append(element)
+        self.current = element
         self.open_tags[tag] += 1
-        self.page.elements.append(self.current)
-        self.page.tokens.append(path)
+        self.page.elements.append(element)
 
     def pop(self) -> str:
         ended, self.current = self.current, self.current.parent
         self.open_tags[ended.tag] -= 1
-        self.page.tokens.append(~ended.path)
         if ended is self.muted_in:
             self.muted_depth = 0
         return ended.tag
@@ -147,7 +153,7 @@ class _Parser:
                 self.flush()
         elif self.muted_depth:
             self.muted_depth += tag == self.muted_tag
-        elif self.describe(tag, attributes)[1]:
+        elif self.describe(tag, attributes)[-1]:
             self.muted_tag, self.muted_depth, self.muted_in = tag, 1, self.current
         elif tag == "a":
             self.in_link = "href" in attributes.lower()
@@ -162,23 +168,61 @@ class _Parser:
         if tag == "a" or tag in _BOXES or tag == "li":
             self.in_link = False
 
-    def describe(self, tag: str, attributes: str) -> tuple[str, bool]:
-        """An element's names without their numbers, and whether it surrounds the article."""
+    def describe(self, tag: str, attributes: str) -> tuple[str, str, bool]:
+        """An element's names without numbers, its classes, and whether it is surroundings."""
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
         names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
         words = [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)] if names else []
         is_header = tag == "header" or "header" in words
         in_article = self.open_tags["article"] or not _ARTICLE_WORDS.isdisjoint(words)
-        return " ".join(words), bool(
+        surrounding = (
             tag in _SURROUNDING_TAGS
             or not _SURROUNDING_WORDS.isdisjoint(words)
             or (is_header and not in_article)
             or "hidden" in values
             or ("style" in values and _INVISIBLE.search(values["style"]))
         )
+        return " ".join(words), values.get("class", ""), bool(surrounding)
 
     def finish(self) -> Page:
         self.flush()
-        while self.current:
-            self.pop()
+        waiting: list[Element | Block | int] = [self.page.elements[0]]
+        while waiting:
+            item = waiting.pop()
+            if isinstance(item, Element):
+                _assign_roles(item)
+                waiting += [~item.path, *reversed(item.content)]
+                item = item.path
+            self.page.tokens.append(item.token if isinstance(item, Block) else item)
         return self.page
+
+
+def _assign_roles(parent: Element) -> None:
+    """Give everything directly inside an element its token.
+
+    Boxes with the very same class repeat one role, as do sections. Others that bear one name, or
+    none, are told apart by their order, like the cells of a layout table. Several alike that hold
+    a single block each are paragraphs in all but their tag.
+    """
+
+    def is_single(child: Element) -> bool:
+        return child.tag == "div" and len(child.content) == 1 and type(child.content[0]) is Block
+
+    children = []
+    for item in parent.content:
+        if isinstance(item, Block):
+            item.token = _token(parent.path, f" {item.text}")
+        else:
+            children.append(item)
+    singles = Counter(child.classes for child in children if is_single(child)) if children else {}
+    seen: dict[str, dict] = {}
+    for child in children:
+        role = f"{child.tag} {child.names}"
+        if is_single(child) and singles[child.classes] > 1:
+            role += " link" if 2 * child.content[0].link_chars > len(child.content[0].text) else ""
+        elif child.tag in _BOXES or child.tag in ("table", "tr"):
+            child.is_box = child.tag in _BOXES
+            kind = child.classes or (child.tag == "section") or child
+            kinds = seen.setdefault(role, {})
+            role += f" {kinds.setdefault(kind, len(kinds))}"
+        child.path = _token(parent.path, role)

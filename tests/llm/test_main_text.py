@@ -70,6 +70,33 @@ def test_the_template_alone_finds_articles_in_unnamed_markup(spark, monkeypatch,
     assert len(classes) > 2 and {one.parent for one in classes} - {None} <= {c[0] for c in classes}
 
 
+LAYOUTS = {
+    "table": "<table><tr><td>{top}<tr><td>{menu}<td><h1>{head}</h1>{p}<td><p>{side}<tr><td>{end}",
+    "bare": "<div>{menu}</div><div>{top}</div><div><h1>{head}</h1>{p}</div><div><p>{side}</div>"
+    "<div>{end}</div>",
+    "numbered": "<div class=c1>{menu}</div><div class=c2><p>{side}</div><div class=c3><p>{head}{p}"
+    "</div><div class=c4><p>{end}</div>",
+    "breaks": "<div>{top}</div><div>{head}<br><br>{br}</div><div>{side}</div><div>{end}</div>",
+    "divs": "<div><div>{top}</div><div>{side}</div></div><div><h1>{head}</h1>{div}<div>{menu}",
+    "sections": "<div><h1>{head}</h1>{section}</div><div><article>{side}</article><article>{end}",
+}
+
+
+def test_layouts_whose_parts_differ_only_by_their_place(spark):
+    rows, expected = [], []
+    for number, (host, layout) in enumerate(list(LAYOUTS.items()) * 5):
+        seed = 100 * number
+        lines = [line(seed + n, 40) for n in range(2 + number % 5)]
+        parts = {t: "".join(f"<{t}>{one}</{t}>" for one in lines) for t in ("p", "div", "section")}
+        parts |= {name: line(seed + 50 + n, 20) for n, name in enumerate(("top", "side", "end"))}
+        menu = " | ".join(f"<a href=/{word}>{word}</a>" for word in prose(seed + 60, 9))
+        page = layout.format(head=line(seed + 70, 4), menu=menu, br="<br>".join(lines), **parts)
+        rows += [(f"http://{host}.example/{number}", page), (None, page)]
+        expected += ["\n".join([line(seed + 70, 4), *lines])] * 2
+    found = by_id(extract_main_text(pages(spark, rows)), "page_id")
+    assert [rows[n][0] for n, text in enumerate(expected) if found[n].text != text] == []
+
+
 def test_pages_without_a_template_and_odd_rows(spark):
     story = f"<h1>Head</h1><p>One &amp; <b>two</b>\n th<i>ree</i>&#33;<br>{line(1, 30)}"
     text = f"Head\nOne & two three!\n{line(1, 30)}"
