@@ -2,14 +2,15 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratewake.functions.numbers import percent_change, snap_to_zero, steady_mean
 from ratewake.functions.rates import is_cut
 from ratewake.operators.events import HORIZONS
+from ratewake.operators.index import SeriesIndex
 from ratewake.operators.joins import attach
-from ratewake.operators.rows import define, summarize, union_all, with_each
+from ratewake.operators.rows import define, summarize, union_all
 from ratewake.plans.cuts.forward import LEVELS, RETURNS, published_impact
 from ratewake.plans.prices.bars import bars_from_feed
 from ratewake.plans.rates.merged import clean_rates
@@ -23,6 +24,7 @@ from ratewake.streaming.job import StreamJob, covering_dates
 # The months, counted from a cut's own, whose levels its row shows, and their columns.
 _LEVEL_COLUMNS = dict(zip((0, *HORIZONS), ("level_at_cut", *LEVELS)))
 _MONTH_KEYS = ["symbol", "month"]
+_MARKET_MONTHS = SeriesIndex(("market",), "month")
 
 
 def prices_and_rates(feed: DataFrame, rates: DataFrame) -> DataFrame:
@@ -48,7 +50,7 @@ class CutReturnsJob(StreamJob):
         table = partial(KeyedTable, spark, self.folder)
         self.listings = listings.select("symbol", "market")
         self.bars = live_bars_table(spark, self.folder, "close_price double")
-        self.symbols = table("symbols", "symbol string, market string", ["symbol"])
+        self.symbols = table("symbols", "symbol string", ["symbol"])
         self.rates = table("rates", SCHEMAS["policy_rates"], ["rate_id"])
         level_schema = "symbol string, month date, avg_close double"
         self.levels = table("levels", level_schema, _MONTH_KEYS, sort_by=["month"])
@@ -59,18 +61,24 @@ class CutReturnsJob(StreamJob):
         self.cuts = table("cuts", cut_schema, ["symbol", "rate_id"], sort_by=["cut_date"])
 
     def absorb(self, batch: DataFrame) -> None:
+        feed = batch.where("price IS NOT NULL").select("price.*")
+        arrived = clean_rates(batch.where("rate IS NOT NULL").select("rate.*")).distinct()
         with workspace(self.spark) as store:
-            (levels, newcomers), (arrived, rates) = run_together(
+            changes, cut_months = run_together(
                 self.spark,
-                prices=lambda: self._absorb_prices(batch, store),
-                rates=lambda: self._rate_versions(batch, store),
+                bars=lambda: self.bars.upsert(bars_from_feed(feed)),
+                rates=lambda: store(_cut_months(self.rates.read(), arrived)),
             ).values()
-            due = store(self._due_months(levels, newcomers, rates))
-            in_due_months = covering_dates(due.selectExpr("month AS cut_date"), "cut_date", True)
-            stale = define(self.cuts.read().where(in_due_months), month="trunc(cut_date, 'month')")
-            fresh = self._cuts_of(due, rates.where("in_force"))
+            due, cut_dates, level_months = run_together(
+                self.spark,
+                levels=lambda: self._redo_levels(changes),
+                due=lambda: _with_date_filters(store(self._due(changes, cut_months))),
+            )["due"]
+            stale = define(self.cuts.read().where(cut_dates), month="trunc(cut_date, 'month')")
+            fresh = _cuts_of(due, self.levels.read().where(level_months))
             self.cuts.sync(fresh, stale.join(due, _MONTH_KEYS, "left_semi"))
             # These come last, so that a batch which stops before finds the same cuts due again.
+            newcomers = due.where("is_new").select("symbol").distinct()
             run_together(
                 self.spark,
                 rates=lambda: self.rates.upsert(arrived),
@@ -80,56 +88,68 @@ class CutReturnsJob(StreamJob):
     def result(self) -> DataFrame:
         return published_impact(self.cuts.read())
 
-    def _absorb_prices(self, batch: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
-        """The levels that the batch redid, and the listed symbols that had none before."""
-        feed = batch.where("price IS NOT NULL").select("price.*")
-        changes = self.bars.upsert(bars_from_feed(feed))
+    def _redo_levels(self, changes: DataFrame) -> None:
         bars = bars_of_touched_months(self.bars.read(), changes)
-        levels = summarize(bars, _MONTH_KEYS, avg_close=steady_mean("close_price"))
-        priced = self.listings.join(changes.select("symbol").distinct(), "symbol", "left_semi")
-        both = run_together(
-            self.spark,
-            levels=lambda: self.levels.upsert(levels),
-            newcomers=lambda: store(priced.join(self.symbols.read(), "symbol", "left_anti")),
+        self.levels.upsert(summarize(bars, _MONTH_KEYS, avg_close=steady_mean("close_price")))
+
+    def _due(self, changes: DataFrame, cut_months: DataFrame) -> DataFrame:
+        """Each symbol with those ``_cut_months`` of its market that the batch may change."""
+        seen = [changes.select("symbol", "trade_date"), define(self.symbols.read(), known="true")]
+        symbols = summarize(
+            union_all(seen),
+            ["symbol"],
+            touched="collect_set(trunc(trade_date, 'month'))",
+            is_new="count(known) = 0",
         )
-        return both["levels"], both["newcomers"]
+        candidates = attach(symbols, self.listings, ["symbol"]).join(cut_months, "market", "left")
+        concerned = "is_new OR rates_changed OR arrays_overlap(touched, looks.month)"
+        return candidates.where(concerned).select(*_MONTH_KEYS, "is_new", "cuts", "looks")
 
-    def _rate_versions(self, batch: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
-        """The batch's observations, and all of them with those that they replace."""
-        arrived = clean_rates(batch.where("rate IS NOT NULL").select("rate.*")).distinct()
-        versions = [define(arrived, is_new="true"), define(self.rates.read(), is_new="false")]
-        changed = F.max("is_new").over(Window.partitionBy("rate_id"))
-        rates = union_all(versions).withColumn("changed", changed)
-        rates = store(define(rates, in_force="changed = is_new", month="trunc(rate_date, 'month')"))
-        return rates.where("is_new"), rates
-
-    def _due_months(self, levels: DataFrame, newcomers: DataFrame, rates: DataFrame) -> DataFrame:
-        """The ``symbol``, ``market`` and ``month`` of the cuts that the batch may change."""
-        symbols = union_all([self.symbols.read(), newcomers])
-        cut_months = rates.where(is_cut()).select("market", "month").distinct()
-        reach = with_each(cut_months, "ahead", _LEVEL_COLUMNS)
-        reach = define(reach, at="add_months(month, ahead)")
-        new_levels = levels.selectExpr("symbol", "month AS at").join(symbols, "symbol")
-        new_rates = rates.where("changed").selectExpr("market", "month AS at")
-        causes = [
-            new_levels.join(reach, ["market", "at"]),
-            symbols.join(reach.join(new_rates, ["market", "at"], "left_semi"), "market"),
-            newcomers.join(cut_months, "market"),
-        ]
-        return union_all(causes).select("symbol", "market", "month").distinct()
-
-    def _cuts_of(self, due: DataFrame, rates: DataFrame) -> DataFrame:
-        """The due rows. A later level counts only in a month that opens with an observation."""
-        looks = with_each(due, "ahead", _LEVEL_COLUMNS).withColumnRenamed("month", "cut_month")
-        looks = define(looks, month="add_months(cut_month, ahead)")
-        levels = self.levels.read().where(covering_dates(looks, "month", whole_months=True))
-        opened = summarize(rates, ["market", "month"], opened="bool_or(rate_date = month)")
-        looks = attach(attach(looks, levels, _MONTH_KEYS), opened, ["market", "month"])
-        shown = {
-            name: f"max(IF(ahead = {ahead} AND (ahead = 0 OR opened), avg_close, NULL))"
-            for ahead, name in _LEVEL_COLUMNS.items()
-        }
-        months = summarize(looks, ["symbol", "market", F.col("cut_month").alias("month")], **shown)
-        returns = [snap_to_zero(percent_change(level, "level_at_cut")) for level in LEVELS]
-        cuts = months.join(rates.where(is_cut()), ["market", "month"])
-        return define(cuts, cut_date="rate_date", **dict(zip(RETURNS, returns)))
+
+def _cut_months(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Each market's months that have or had a cut: its ``cuts``, and where it ``looks`` for levels.
+
+    A later level is ``shown`` only if its month opens with an observation. ``rates_changed`` says
+    whether an observation has just entered or left one of these months.
+    """
+    versions = union_all([define(stored, is_new="false"), define(arrived, is_new="true")])
+    versions = versions.withColumn("changed", F.max("is_new").over(Window.partitionBy("rate_id")))
+    in_force = F.col("changed") == F.col("is_new")
+    cut = F.expr("struct(rate_id, rate_date AS cut_date, policy_rate, basis_points)")
+    months = summarize(
+        define(versions, month="trunc(rate_date, 'month')"),
+        ["market", "month"],
+        cuts=F.collect_list(F.when(in_force & is_cut(), cut)),
+        had_cut=F.max(is_cut()),
+        opens=F.max(in_force & (F.col("rate_date") == F.col("month"))),
+        changed="max(changed)",
+    )
+
+    def then(name: str, ahead: int) -> Column:
+        return F.max(name).over(_MARKET_MONTHS.by_month().rangeBetween(ahead, ahead))
+
+    def look(ahead: int) -> Column:
+        shown = then("opens", ahead) if ahead else F.lit(True)
+        return F.struct(F.add_months("month", ahead).alias("month"), shown.alias("shown"))
+
+    changed = F.greatest(*(then("changed", ahead) for ahead in _LEVEL_COLUMNS))
+    looks = F.array(*map(look, _LEVEL_COLUMNS))
+    return define(months, looks=looks, rates_changed=changed).where("had_cut")
+
+
+def _with_date_filters(due: DataFrame) -> tuple[DataFrame, Column, Column]:
+    """``due``, with filters that cover the dates of its cuts and the months of their levels."""
+    dated = due.where("month IS NOT NULL")
+    cuts = covering_dates(dated.selectExpr("month AS cut_date"), "cut_date", whole_months=True)
+    return due, cuts, covering_dates(dated.select(F.inline("looks")), "month", whole_months=True)
+
+
+def _cuts_of(due: DataFrame, levels: DataFrame) -> DataFrame:
+    looks = due.selectExpr("symbol", "month AS cut_month", "cuts", "inline(looks)")
+    shown = {
+        name: f"max(IF(shown AND month = add_months(cut_month, {ahead}), avg_close, NULL))"
+        for ahead, name in _LEVEL_COLUMNS.items()
+    }
+    months = summarize(attach(looks, levels, _MONTH_KEYS), ["symbol", "cuts"], **shown)
+    returns = [snap_to_zero(percent_change(level, "level_at_cut")) for level in LEVELS]
+    return months.select("*", F.inline("cuts")).withColumns(dict(zip(RETURNS, returns)))
