@@ -84,7 +84,8 @@ def test_a_unigram_model_ranks_segmentations_as_the_library_does(spark):
     model = entry("<unk>", 0, 2) + b"".join(entry(*piece) for piece in scores.items())
     docs = documents(spark, [" ab漢字é  ba"])
     rows = sample_segmentations(docs, Vocabulary(model), 99, 1.0).sort("log_prob").collect()
-    best_first = SentencePieceProcessor(model_proto=model).nbest_encode(" ab漢字é  ba", nbest_size=99)
+    library = SentencePieceProcessor(model_proto=model)
+    best_first = library.nbest_encode(docs.first().text, nbest_size=99)
     assert [rows[-1 - n].ids for n in range(8)] == best_first[:8] and len(rows) == len(best_first)
 
 
