@@ -31,7 +31,7 @@ from ratewake.llm.words import LOW_BYTES, Words
 
 UNDETERMINED = "und"
 RESULT_COLUMNS = (
-    "lang_pred string, score double, "
+    "lang_pred string, score double, familiarity double, "
     "spans array<struct<lang: string, first_word: long, n_words: long>>"
 )
 
@@ -41,6 +41,8 @@ _AFFIX_BYTES = (2, 3, 4, 5, 6)
 _LEXICON_MIN_COUNT = 3
 _PURITY_LEVELS = 4
 _CHAIN_WORDS, _CHAINS_PER_STEP, _MEAN_STRETCH, _LEARNING_RATE = 48, 48, 16, 0.2
+# The sample's words are soon known by heart. Hiding some makes the field learn from context too.
+_HIDDEN_SHARE = 0.3
 
 
 @dataclass(frozen=True)
@@ -76,6 +78,7 @@ class LanguageModel:
 
     languages: tuple[str, ...]
     lexicon: Lexicon
+    known_pairs: np.ndarray
     weights: np.ndarray
     transitions: np.ndarray
 
@@ -89,6 +92,14 @@ class _Spellings:
         data, bounds = bytes_of(pc.binary_join_element_wise("", pc.utf8_lower(letters), "", " "))
         self.forms = Words(data, bounds[:-1], bounds[1:], np.arange(len(bounds)))
         self.has_letter = np.diff(bounds) > 2
+        self.byte_pairs = np.roll(data, 1).astype(np.uint16) << 8 | data
+        self._bounds = bounds
+
+    def familiarity(self, known_pairs: np.ndarray) -> np.ndarray:
+        """The share of each spelling's byte pairs that are known; 0 without a letter."""
+        known = known_pairs.take(self.byte_pairs)
+        known[self._bounds[:-1]] = False
+        return self.has_letter * run_sums(known, self._bounds) / (np.diff(self._bounds) - 1)
 
 
 class _Features:
@@ -157,6 +168,7 @@ def fit_language_model(
     model = LanguageModel(
         languages,
         Lexicon.count(spellings.forms.hashes[codes], labels),
+        np.bincount(spellings.byte_pairs, minlength=1 << 16) > 0,
         np.zeros((1 << _FEATURE_BITS, len(languages)), np.float32),
         np.zeros((len(languages), len(languages))),
     )
@@ -209,13 +221,16 @@ def _ascend(
         stretches = random.geometric(1 / _MEAN_STRETCH, len(starts))
         chain = ranges(starts, np.minimum(stretches, bounds[language + 1] - starts))[: len(starts)]
 
-        features = _Features(forms, codes[chain], model.lexicon)
-        posterior = Posterior(features.emissions(model.weights), lengths, model.transitions)
+        shown = random.random(len(chain)) >= _HIDDEN_SHARE
+        features = _Features(forms, codes[chain[shown]], model.lexicon)
+        emissions = np.zeros((len(chain), len(identity)))
+        emissions[shown] = features.emissions(model.weights)
+        posterior = Posterior(emissions, lengths, model.transitions)
         truth = identity[labels[chain]]
 
         active, word = features.listed()
         touched, place = np.unique(active, return_inverse=True)
-        errors = (truth - posterior.marginals()).T
+        errors = (truth - posterior.marginals())[shown].T
         slope = np.column_stack([np.bincount(place, error[word]) for error in errors])
         weight_squares[touched] += slope**2
         model.weights[touched] += _LEARNING_RATE * slope / np.sqrt(weight_squares[touched])
@@ -236,12 +251,13 @@ def identify_languages(
     """Label every word of every text, with no shuffle.
 
     Returns a row per input row: the ``keep`` columns, ``lang_pred`` (the language expected to have
-    the most words), ``score`` (its expected share of the words) and ``spans`` of words by their
-    likeliest language. Words are separated by white space; one without a letter takes its
-    neighbours' language and has no vote.
+    the most words), ``score`` (its expected share of the words), ``spans`` of words by their
+    likeliest language, and ``familiarity``, the mean share of a word's byte pairs that the model
+    has met. That is low for a script it does not know, whatever the score. Words are separated by
+    white space; one without a letter takes its neighbours' language and has no vote.
 
     A null text, one without a letter, and any text if the model knows no language, gets ``und``,
-    score 0 and no spans. A tie goes to the language that sorts first. Repeated rows get equal
+    zeros and no spans. A tie goes to the language that sorts first. Repeated rows get equal
     results, a kept column named like a result is replaced, and an empty table stays empty.
     """
     shared = share(docs.sparkSession, model)
@@ -257,12 +273,12 @@ def identify_languages(
 
 def _label(model: LanguageModel, texts: pa.Array) -> Columns:
     if not model.languages:
-        unknown = {"lang_pred": UNDETERMINED, "score": 0.0, "spans": []}
+        unknown = {"lang_pred": UNDETERMINED, "score": 0.0, "familiarity": 0.0, "spans": []}
         return {name: [value] * len(texts) for name, value in unknown.items()}
     words = Words.split(null_unless(pc.match_substring_regex(texts, r"\p{L}"), texts))
     spellings = _Spellings(words)
-    emissions = _Features(spellings.forms, slice(None), model.lexicon).emissions(model.weights)
-    emissions *= spellings.has_letter[:, None]
+    features = _Features(spellings.forms, slice(None), model.lexicon)
+    emissions = features.emissions(model.weights) * spellings.has_letter[:, None]
     emissions = emissions.take(spellings.codes, axis=0)
     marginals = Posterior(emissions, words.counts, model.transitions).marginals()
 
@@ -272,9 +288,12 @@ def _label(model: LanguageModel, texts: pa.Array) -> Columns:
     owners = words.owners[firsts]
     marginals[~spellings.has_letter[spellings.codes]] = 0
     votes = run_sums(marginals, words.offsets, np.float64)
+    familiar = spellings.familiarity(model.known_pairs)[spellings.codes]
+    voters = votes.sum(axis=1).clip(min=1)
     return {
         "lang_pred": names.take(np.where(words.counts, votes.argmax(axis=1), len(names) - 1)),
-        "score": votes.max(axis=1) / votes.sum(axis=1).clip(min=1),
+        "score": votes.max(axis=1) / voters,
+        "familiarity": (run_sums(familiar, words.offsets, np.float64) / voters).clip(max=1),
         "spans": struct_lists(
             owners,
             len(texts),

@@ -60,6 +60,12 @@ def test_words_of_code_switched_texts_are_labelled(spark, model):
     assert (model.transitions.argmax(axis=1) == np.arange(len(model.languages))).all()
 
 
+def test_a_script_that_was_never_seen_is_unfamiliar(spark, model):
+    unseen = next(row["text"] for row in sample_rows("documents") if row["doc_id"] % 2)
+    found = by_id(identify_languages(documents(spark, [unseen, "слова на другом языке"]), model))
+    assert found[0].familiarity > 0.95 and found[1].familiarity < 0.4
+
+
 def test_odd_rows(spark, model):
     docs = with_clashes(documents(spark, ODD_TEXTS + ODD_TEXTS))
     found = by_id(identify_languages(docs, model, keep=docs.columns))

@@ -21,6 +21,7 @@ ROWS = [
     (10, prose(9, 20_000)),
     (11, prose(10, 30)),
     (11, prose(10, 30)),
+    (12, "слова на другом языке"),
     (None, prose(11, 30)),
 ]
 
@@ -28,7 +29,8 @@ ROWS = [
 @pytest.fixture(scope="module")
 def data_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
-    more = {"lang": F.when(F.col("doc_id") != 3, "xx"), "n_chars": F.length("text").cast("long")}
+    lang = F.when(~F.col("doc_id").isin(3, 12), "xx")
+    more = {"lang": lang, "n_chars": F.length("text").cast("long")}
     docs = with_clashes(documents(spark, ROWS).withColumns(more))
     docs.write.parquet(f"{folder}/documents.parquet")
     documents(spark, [ITEM]).toDF("item_id", "text").write.parquet(f"{folder}/benchmark.parquet")
@@ -39,7 +41,7 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, data_dir,
     docs = first = spark.read.parquet(f"{data_dir}/documents.parquet")
     *cleaning, (_, encode) = corpus_pipeline.STAGES
     left = {key for key, _ in ROWS}
-    for (name, stage), removed in zip(cleaning, [{7, 8, 9}, {1, 2}, {6}, {5}], strict=True):
+    for (name, stage), removed in zip(cleaning, [{7, 8, 9, 12}, {1, 2}, {6}, {5}], strict=True):
         docs = save_table(stage(spark, docs, data_dir), str(tmp_path), name)
         rows, left = docs.collect(), left - removed
         assert docs.dtypes == first.dtypes and {row.doc_id for row in rows} == left
