@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ratewake.llm.decontamination import drop_contaminated
 from ratewake.llm.frames import numbered
-from ratewake.llm.language import UNDETERMINED, fit_language_model, identify_languages
+from ratewake.llm.language import fit_language_model, identify_languages
 from ratewake.llm.near_duplicates import drop_near_duplicates
 from ratewake.llm.pieces import load_vocabulary, sample_segmentations
 from ratewake.llm.queries import read_table
@@ -19,11 +19,13 @@ from ratewake.sources.folders import NewFolder
 from ratewake.sources.scratch import output_folder, scratch_folder
 from ratewake.sources.tables import save_table
 
-MIN_LANGUAGE_SHARE = 0.5
+# Under a half, so that a text split evenly between two languages stays.
+MIN_LANGUAGE_SHARE = 0.4
+MIN_FAMILIARITY = 0.5
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents in which one language has at least half of the words.
+    """Keep the documents in a known script in which one language has 40% of the words or more.
 
     The model is learned from their ``lang`` labels. Null texts and texts without a letter go. If
     no document has a label, no language can be ruled out, and all others stay.
@@ -33,7 +35,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
         return docs.where(F.col("text").rlike(r"\p{L}"))
     safe, alias = numbered(docs)
     labelled = identify_languages(safe, model, alias["text"], keep=safe.columns)
-    is_clear = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SHARE)
+    is_clear = (F.col("score") >= MIN_LANGUAGE_SHARE) & (F.col("familiarity") >= MIN_FAMILIARITY)
     return labelled.where(is_clear).select(*safe.columns).toDF(*docs.columns)
 
 
