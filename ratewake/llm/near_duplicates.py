@@ -226,7 +226,10 @@ def _without_copies(block: pa.Table, mail: pa.Table) -> pa.Table:
 
 @dataclass(frozen=True)
 class _Verifier:
-    """Turns buckets into links whose weighted Jaccard similarity has been computed exactly."""
+    """Turns buckets into links whose weighted Jaccard similarity has been computed exactly.
+
+    Both sides of a join on buckets are stored tables, which lets Spark split a hot bucket.
+    """
 
     signed: DataFrame
     similarity: Similarity
@@ -237,7 +240,7 @@ class _Verifier:
         """Each text's ``hub``, and whether it is ``linked`` to it or is the hub itself."""
         rank = F.struct(-F.col("shared"), F.xxhash64("doc_id"), "doc_id")
         leaders = members.groupBy("bucket").agg(F.min(rank).alias("best"), F.count("*").alias("n"))
-        leaders = broadcast_if_few(self.store(leaders.where("n > 1")))
+        leaders = self.store(leaders.where("n > 1"))
         followers = self.store(
             members.join(leaders, "bucket")
             .groupBy("doc_id")
@@ -261,9 +264,9 @@ class _Verifier:
         placed = self.store(placed.withColumn("group", F.coalesce("group", "doc_id")))
         extremes = F.min("group").alias("least"), F.max("group").alias("most")
         unsettled = placed.groupBy("bucket").agg(*extremes).where("least != most")
-        placed = placed.join(broadcast_if_few(self.store(unsettled.select("bucket"))), "bucket")
+        placed = self.store(placed.join(self.store(unsettled.select("bucket")), "bucket"))
         present = placed.groupBy("bucket", F.col("tile").alias("other")).agg(*extremes)
-        meetings = placed.join(broadcast_if_few(self.store(present)), "bucket").where(
+        meetings = placed.join(self.store(present), "bucket").where(
             (F.col("group") != F.col("least")) | (F.col("group") != F.col("most"))
         )
         seats = meetings.select(
