@@ -74,10 +74,15 @@ def read_csv(
         rows = reader(multiLine=True, **strict).csv(path, schema=layout)
         record = F.struct(*map(quoted, layout.names))
     else:
-        header = spark.read.text(path).where("trim(value) != ''").first().value
-        as_lines = StructType([StructField(header, StringType())])
+        lines = spark.read.text(path)
+        header = lines.where("trim(value) != ''").first().value
+        from_folders = [layout[name] for name in lines.columns[1:]]
+        as_lines = StructType([StructField(header, StringType()), *from_folders])
         rows = reader(**_WHOLE_LINES, **strict).csv(path, schema=as_lines)
-        record = _parse_line(F.col(quoted(header)), layout)
+        in_line = StructType([field for field in layout if field not in from_folders])
+        record = _parse_line(F.col(quoted(header)), in_line)
+        for name in map(quoted, lines.columns[1:]):
+            record = record.withField(name, F.col(name))
     placed = [F.struct(*place_in_files()).alias(position)] if position else []
     values = [
         (F.col("record")[f.name] if f.name in layout.names else F.lit(None).cast(f.dataType))

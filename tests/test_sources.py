@@ -59,6 +59,14 @@ def test_csv_columns_are_found_by_name_or_inferred(spark, tmp_path):
     assert stored.dtypes == [("Date", "date"), ("Rate (%)", "double"), ("Note.1", "string")]
 
 
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_partition_folders_give_csv_columns_too(spark, tmp_path, multi_line):
+    (tmp_path / "code=007").mkdir()
+    (tmp_path / "code=007" / "part.csv").write_text("a,b\n1,x\n")
+    rows = read_csv(spark, str(tmp_path), "code string, a int", multi_line)
+    assert tuple(rows.first()) == ("007", 1)
+
+
 def test_bad_csv_input_stops_the_job(spark, tmp_path):
     (tmp_path / "one.csv").write_text("a,b\n1,word\n")
     with pytest.raises(MissingColumnsError, match="c, d"):
