@@ -95,6 +95,8 @@ class CutReturnsJob(StreamJob):
     def _due(self, changes: DataFrame, cut_months: DataFrame) -> DataFrame:
         """Each symbol with those ``_cut_months`` of its market that the batch may change."""
         seen = [changes.select("symbol", "trade_date"), define(self.symbols.read(), known="true")]
+        if not self.symbols.exists():
+            seen.append(self.levels.read().select("symbol"))
         symbols = summarize(
             union_all(seen),
             ["symbol"],
