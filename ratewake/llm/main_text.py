@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewake.llm.frames import Carried, Columns, map_texts, named
-from ratewake.llm.markup import Block, Element, Page, parse_page
+from ratewake.llm.markup import HEADINGS, Block, Element, Page, parse_page
 from ratewake.llm.page_templates import attach_templates, deduce_templates, host_of
 
 RESULT_COLUMNS = "text string"
@@ -39,7 +39,9 @@ def extract_main_text(
     """A row per input row: the ``keep`` columns and the article's ``text``, a line per block.
 
     Character references are decoded, and white space inside a block becomes one space.
-    ``templates`` come from ``deduce_templates``, by default over these pages.
+    ``templates`` come from ``deduce_templates``, by default over these pages. Linked headings and
+    links among the article's paragraphs stay, and so does the text that versions of one article
+    have in common.
 
     A page whose host has no template, or that has no URL, is judged by its own slots alone. Null
     or empty html, and a page without an article, give an empty text. Of equally rich slots the
@@ -110,26 +112,62 @@ def _extract(batch: pa.RecordBatch) -> Columns:
 
 def _article(page: Page, template: _Template) -> list[Block]:
     outside, link_lists = _surroundings(page), template.link_lists(page)
-    blocks = [
-        block
-        for block in page.blocks
-        if block.element not in outside
-        and block.token not in template.constants
-        and block.element.path not in link_lists
-    ]
+    visible = [block for block in page.blocks if block.element not in outside]
+    prose = [block for block in visible if block.element.path not in link_lists]
+    changing = [block for block in prose if block.token not in template.constants]
+    blocks = _in_landmark(page, changing, outside)
+    if not blocks:
+        return []
+
+    body = _richest_container(page, blocks, template)
+    chosen = _within(page, {body})
+    if common := _common_to_versions(prose, body, chosen, template):
+        blocks = _in_page_order(prose, blocks + common)
+    article = _with_headline(page, blocks, body, chosen)
+    return _in_page_order(visible, article + _links_among(article, visible, link_lists, template))
+
+
+def _in_page_order(blocks: list[Block], wanted: list[Block]) -> list[Block]:
+    members = set(wanted)
+    return [block for block in blocks if block in members]
+
+
+def _in_landmark(page: Page, blocks: list[Block], outside: set[Element]) -> list[Block]:
+    """The blocks in the page's article or main element if that is credible, else all of them."""
     for tag in ("article", "main"):
         landmarks = {element for element in page.elements if element.tag == tag} - outside
         marked = _within(page, landmarks)
         inside = [block for block in blocks if block.element in marked]
         is_headed = any(block.element.tag == "h1" for block in inside)
         if is_headed or (len(landmarks) == 1 and 4 * _size(inside) > _size(blocks)):
-            blocks = inside
-            break
-    if not blocks:
+            return inside
+    return blocks
+
+
+def _common_to_versions(
+    prose: list[Block], body: Element, chosen: set[Element], template: _Template
+) -> list[Block]:
+    """The constant text of the article's box, if the host's pages are versions of one article.
+
+    They are if the headline is constant, and either heads an article element or comes with more
+    constant than changing text.
+    """
+    constant, changing = [], []
+    for block in prose:
+        element = block.element
+        if element in chosen or (element.tag == "h1" and element.parent is body.parent):
+            (constant if block.token in template.constants else changing).append(block)
+    headlines = {block.element for block in constant if block.element.tag == "h1"}
+    if not headlines or any(block.element.tag == "h1" for block in changing):
         return []
+    heads_article = body.tag == "article" and not headlines.isdisjoint(chosen)
+    return constant if heads_article or _size(constant) > _size(changing) else []
 
-    body = _richest_container(page, blocks, template)
-    chosen = _within(page, {body})
+
+def _with_headline(
+    page: Page, blocks: list[Block], body: Element, chosen: set[Element]
+) -> list[Block]:
+    """The blocks of the chosen elements, after the headline if that stands before them."""
     places = [place for place, block in enumerate(blocks) if block.element in chosen]
     article = blocks[places[0] : places[-1] + 1]
     headlines = [place for place in range(places[-1] + 1) if blocks[place].element.tag == "h1"]
@@ -140,6 +178,28 @@ def _article(page: Page, template: _Template) -> list[Block]:
     return blocks[headline : places[0] if is_adjacent else headline + 1] + article
 
 
+def _links_among(
+    article: list[Block], visible: list[Block], link_lists: set[int], template: _Template
+) -> list[Block]:
+    """Changing links in the boxes of the article's text: headings before some, others between."""
+    paragraphs = [block for block in article if block.element.tag not in HEADINGS]
+    if not paragraphs:
+        return []
+    boxes = {block.element.box for block in paragraphs}
+    begin, first, last = map(visible.index, (article[0], paragraphs[0], paragraphs[-1]))
+    if begin and visible[begin - 1].element.tag in HEADINGS and article[0].element.tag != "h1":
+        begin -= 1
+    return [
+        block
+        for place, block in enumerate(visible[begin:last], begin)
+        if block.element.path in link_lists
+        and block.token not in template.constants
+        and block.element.box in boxes
+        and block.element.tag != "div"
+        and (place > first or block.element.tag in HEADINGS)
+    ]
+
+
 def _size(blocks: list[Block]) -> int:
     return sum(len(block.text) for block in blocks)
 

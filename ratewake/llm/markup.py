@@ -10,7 +10,8 @@ from xxhash import xxh3_64_intdigest
 # Elements by how HTML parses or lays them out.
 _RAW_TEXT = "script|style|title|textarea|noscript|template|iframe"
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption caption address".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_PARAGRAPHS = HEADINGS | set("p li dt dd pre blockquote figcaption caption address".split())
 _GROUPINGS = set("ul ol dl figure hgroup table thead tbody tfoot tr".split())
 _BOXES = set(
     "article aside center details dialog div fieldset footer form header main menu nav section "
@@ -34,9 +35,19 @@ _SURROUNDING_WORDS = set(
     "comment comments complementary consent contentinfo cookie cookies copyright disqus foot "
     "footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination "
     "popup promo related replies reply search share sharing side sidebar signup social sponsor "
-    "sponsored subscribe toolbar widget".split()
+    "sponsored subscribe toc toolbar widget".split()
 )
 _ARTICLE_WORDS = {"article", "content", "entry", "post", "story"}
+# With those above, the words in which an id speaks of the layout rather than of a subject.
+_PLACE_WORDS = set(
+    "area articles bar block body bottom box buttons container form header left links list main "
+    "media page panel posts reader right section site slot stories thread title top user "
+    "wrapper".split()
+)
+_LAYOUT_WORDS = _SURROUNDING_WORDS | _ARTICLE_WORDS | _PLACE_WORDS
+# Classes that say what an element comes with, or what an article is about, but not what it is.
+_STATE_PREFIXES = ("has-", "no-", "with-", "without-")
+_TOPIC_PREFIXES = ("author-", "category-", "tag-", "topic-")
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -45,6 +56,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -52,7 +64,8 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 class Element:
     """An element of one page. Its ``path`` hashes its role with those of its ancestors.
 
-    A *box* is a region of the page, as opposed to a paragraph, list or table within one.
+    A *box* is a region of the page, as opposed to a paragraph, list or table within one. ``box``
+    is the nearest one, counting the element itself.
     """
 
     tag: str
@@ -62,10 +75,11 @@ class Element:
     surrounding: bool
     content: "list[Element | Block]" = field(default_factory=list)
     is_box: bool = False
+    box: "Element | None" = None
     path: int = 0
 
 
-@dataclass(slots=True)
+@dataclass(eq=False, slots=True)
 class Block:
     """A run of text with plain white space, and the element that directly holds it."""
 
@@ -171,8 +185,7 @@ class _Parser:
     def describe(self, tag: str, attributes: str) -> tuple[str, str, bool]:
         """An element's names without numbers, its classes, and whether it is surroundings."""
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-        names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
-        words = [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)] if names else []
+        words, classes = _role_names(tag, values) if values else ([], "")
         is_header = tag == "header" or "header" in words
         in_article = self.open_tags["article"] or not _ARTICLE_WORDS.isdisjoint(words)
         surrounding = (
@@ -182,7 +195,7 @@ class _Parser:
             or "hidden" in values
             or ("style" in values and _INVISIBLE.search(values["style"]))
         )
-        return " ".join(words), values.get("class", ""), bool(surrounding)
+        return " ".join(words), classes, bool(surrounding)
 
     def finish(self) -> Page:
         self.flush()
@@ -197,6 +210,27 @@ class _Parser:
         return self.page
 
 
+def _name_words(names: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(names)]
+
+
+def _role_names(tag: str, attributes: dict[str, str]) -> tuple[list[str], str]:
+    """The words and the classes that say what an element is.
+
+    An article of class ``tag-social`` is no social widget, and the anchor ``side-effects`` of a
+    heading or section is no sidebar.
+    """
+    classes, anchor = attributes.get("class", ""), attributes.get("id", "")
+    if "-" in classes:
+        names = classes.split()
+        is_article = tag == "article" or not _ARTICLE_WORDS.isdisjoint(names)
+        ignored = _STATE_PREFIXES + _TOPIC_PREFIXES * is_article
+        classes = " ".join(name for name in names if not name.startswith(ignored))
+    if (tag in HEADINGS or tag == "section") and not _LAYOUT_WORDS.issuperset(_name_words(anchor)):
+        anchor = ""
+    return _name_words(f"{classes} {anchor} {attributes.get('role', '')}"), classes
+
+
 def _assign_roles(parent: Element) -> None:
     """Give everything directly inside an element its token.
 
@@ -225,4 +259,5 @@ def _assign_roles(parent: Element) -> None:
             kind = child.classes or (child.tag == "section") or child
             kinds = seen.setdefault(role, {})
             role += f" {kinds.setdefault(kind, len(kinds))}"
+        child.box = child if child.is_box else parent.box
         child.path = _token(parent.path, role)

@@ -123,6 +123,50 @@ def test_pages_without_a_template_and_odd_rows(spark):
     assert extract_main_text(site.limit(0)).count() == 0
 
 
+# Per host: a page with its number as {n} and its own prose as {own}, and the article's blocks.
+WHOLE_ARTICLES = {
+    "versions": (
+        "<div>Site</div><article><h1>Storm</h1><p>Lead.</p><p>{own}</p></article><div>End</div>",
+        "Storm|Lead.|{own}",
+    ),
+    "unmarked-versions": (
+        "<div class=a>Site</div><div><h1>Storm</h1><div><p>{same}<p>Update {n}.</div></div>",
+        "Storm|{same}|Update {n}.",
+    ),
+    "site-name": ("<h1>Site</h1><h2>Head {n}</h2><p>{own}<p>Thank you.", "Head {n}|{own}"),
+    "disclaimer": ("<article><h1>Head {n}</h1><p>Brief {n}.<p>{same}", "Head {n}|Brief {n}."),
+    "links": (
+        "<article><h1>Head {n}</h1><ol><li><a href=/>Up {n}</a></ol><p>{own}"
+        "<h2><a href=#more>Part {n}</a></h2><ul><li><a href=/s>Source {n}</a></ul>"
+        "<div class=k><ul><li><a href=/o>Other story {n}</a></ul></div><p>End {n}.</article>",
+        "Head {n}|{own}|Part {n}|Source {n}|End {n}.",
+    ),
+    "linked-title": ("<div><h2><a href=/{n}>Head {n}</a></h2><p>{own}</div>", "Head {n}|{own}"),
+    "topics": (
+        "<div class='post tag-social category-search has-comments'><h2>Head {n}</h2><p>{own}"
+        "<div class=category-menu>Topics {n}</div></div>",
+        "Head {n}|{own}",
+    ),
+    "anchors": (
+        "<div><h1>Head {n}</h1><p>{own}<h2 id=side-effects>Effects {n}</h2>"
+        "<section id=binary-search><p>Halve {n}.</section><section id=related-work><p>See {n}."
+        "</section><section id=related-posts><p>Next {n}</section>"
+        "<section id=user-comments><p>Nice {n}</section></div>",
+        "Head {n}|{own}|Effects {n}|Halve {n}.|See {n}.",
+    ),
+}
+
+
+def test_no_part_of_an_article_is_taken_for_its_surroundings(spark):
+    rows, expected = [], []
+    for number, (host, case) in enumerate(list(WHOLE_ARTICLES.items()) * 15):
+        page, blocks = (s.format(n=number, own=line(number, 40), same=line(999, 60)) for s in case)
+        rows.append((f"http://{host}.example/{number}", page))
+        expected.append(blocks.replace("|", "\n"))
+    found = by_id(extract_main_text(pages(spark, rows)), "page_id")
+    assert [found[number].text for number in range(len(rows))] == expected
+
+
 def test_classes_must_be_ordered_and_nested():
     outer, inner = ([(name, count, rank, 2) for rank in (0, 1)] for name, count in ((1, 9), (2, 5)))
     assert nest([outer[0], *inner, *inner, outer[1]]) == ({1: None, 2: 1}, set())
