@@ -1,5 +1,6 @@
 """Local alignment of two word sequences (Smith and Waterman, 1981), in linear memory."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,8 @@ class Alignment(NamedTuple):
 def align(item: np.ndarray, passage: np.ndarray, min_score: float = 1) -> Alignment | None:
     """The best local alignment, if it reaches ``min_score``.
 
-    One sweep finds its end, and a sweep backwards from there its beginning.
+    One sweep finds its end, and a sweep backwards from there its beginning. Of equal alignments,
+    the one that ends first in the passage is taken.
     """
     score, item_end, end = _best_cell(item, passage)
     if score == 0 or score < min_score:
@@ -28,15 +30,26 @@ def align(item: np.ndarray, passage: np.ndarray, min_score: float = 1) -> Alignm
 
 
 def _best_cell(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
-    """The first highest cell of the score matrix. Gaps along a row are one running maximum."""
-    slope = GAP * np.arange(len(passage) + 1)
-    row = np.zeros(len(passage) + 1, np.int64)
-    best = (0, 0, 0)
-    for taken, word in enumerate(item, 1):
-        diagonal = row[:-1] + np.where(passage == word, MATCH, MISMATCH)
-        row[1:] = np.maximum(np.maximum(diagonal, row[1:] + GAP), 0)
+    """The highest cell of the score matrix, with the words of item and passage that lead to it.
+
+    The matrix is swept along its shorter side, so that the longer one is left to NumPy.
+    """
+    if len(item) <= len(passage):
+        cells = ((-score, column, row) for score, row, column in _row_maxima(item, passage))
+    else:
+        cells = ((-score, row, column) for score, row, column in _row_maxima(passage, item))
+    negated, passage_end, item_end = min(cells, default=(0, 0, 0))
+    return -negated, item_end, passage_end
+
+
+def _row_maxima(down: np.ndarray, across: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Each row's first highest cell. Gaps along a row are one running maximum."""
+    slope = GAP * np.arange(len(across) + 1, dtype=np.int32)
+    row = np.zeros_like(slope)
+    for taken, word in enumerate(down, 1):
+        diagonal = row[:-1] + MISMATCH
+        diagonal[across == word] += MATCH - MISMATCH
+        np.maximum(np.maximum(diagonal, row[1:] + GAP), 0, out=row[1:])
         row = np.maximum.accumulate(row - slope) + slope
         column = int(row.argmax())
-        if row[column] > best[0]:
-            best = (int(row[column]), taken, column)
-    return best
+        yield row.item(column), taken, column

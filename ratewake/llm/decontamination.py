@@ -37,7 +37,7 @@ from ratewake.sources.scratch import materialize
 
 _SEPARATORS = byte_class(bytes(code for code in range(128) if not chr(code).isalnum()))
 _WIDE_SEPARATORS = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
-_GRAM_COLUMNS = "words binary, grams array<struct<at: long, gram: long>>"
+_GRAM_COLUMNS = "words binary, n_words long, grams array<struct<at: long, gram: long>>"
 
 
 @dataclass(frozen=True)
@@ -84,9 +84,9 @@ def find_benchmark_passages(
         size = F.col("item_words")
         band = F.floor((F.col("at") - F.col("item_at")) / size)
         begin = F.greatest(F.floor((band - 0.5) * size), F.lit(0)).alias("begin")
-        end = F.ceil((band + 2.5) * size).alias("end")
+        end = F.least(F.ceil((band + 2.5) * size), "n_words").alias("end")
         pairs = (
-            suspects.select("suspect", F.inline("grams"))
+            suspects.select("suspect", "n_words", F.inline("grams"))
             .join(broadcast_if_few(seeds), "gram")
             .select("suspect", "item", begin, end)
             .distinct()
@@ -168,6 +168,7 @@ def _with_grams(
         return {
             "row": rows,
             "words": pack(words.hashes, words.offsets).take(rows),
+            "n_words": words.counts[rows],
             "grams": struct_lists(place, len(rows), at=at, gram=grams[starts].view(np.int64)),
         }
 
@@ -187,7 +188,7 @@ def _rare_seeds(items: DataFrame, docs: DataFrame, overlap: Overlap, store: Stor
     bits = F.log2((total + 1) / (F.coalesce("n", F.lit(0)) + 1))
     of_gram = Window.partitionBy("item").orderBy("at").rowsBetween(0, overlap.seed_words - 1)
     surprise = words.join(counts, "word", "left").withColumn("bits", F.sum(bits).over(of_gram))
-    item_words = (F.length("words") / 8).cast("long").alias("item_words")
+    item_words = F.col("n_words").alias("item_words")
     grams = items.select("item", item_words, F.inline("grams")).join(surprise, ["item", "at"])
     rank = F.percent_rank().over(Window.partitionBy("item").orderBy(F.desc("bits")))
     return (

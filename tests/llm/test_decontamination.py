@@ -39,6 +39,20 @@ def test_alignment_equals_the_full_matrix(item, passage):
     assert not found or textbook_score(item, passage[found.first : found.end]) == expected
 
 
+def test_the_first_of_equal_alignments_wins_whichever_side_is_longer():
+    passage = np.array([3, 4, 9, 9, 9, 9, 1, 2])
+    for filler in (1, 50):
+        assert align(np.array([1, 2, *[8] * filler, 3, 4]), passage) == (4, 0, 2)
+
+
+def test_an_excerpt_of_a_very_long_item_is_told_from_chance_seeds(spark):
+    item = prose(1, 20_000)
+    texts = [prose(n, 100) + item[300 * n : 300 * n + 4] + prose(99 + n, 100) for n in range(2, 60)]
+    docs = documents(spark, [prose(0, 30) + item[15_000:15_040], *texts])
+    found = find_benchmark_passages(docs, benchmark(spark, [item])).collect()
+    assert [tuple(row) for row in found] == [(0, 0, 80, 0.002, 30, 40)]
+
+
 def test_verbatim_edited_and_partial_copies_are_found_and_chance_overlaps_are_not(spark):
     item, long_item, before, after = prose(1, 40), prose(2, 300), prose(3, 100), prose(4, 100)
     copies = [
