@@ -12,6 +12,8 @@ from datetime import datetime
 from functools import cached_property
 from typing import BinaryIO
 
+from ratewake.llm.gzip_members import MEMBER_START, SoundMembers
+
 # The fields of an ARC header line, by the version that the file's first record declares. Old
 # crawlers left spaces in URLs and content types, so the date anchors the match.
 _URL_IP_DATE = rb"(?P<url>[A-Za-z][\w+.-]*:.*?) (?P<ip>\S+) (?P<date>\d{8,17})"
@@ -41,19 +43,23 @@ def split_http(block: bytes) -> tuple[bytes, bytes]:
     return block[:end], block[end:]
 
 
+def _is_zipped(file: BinaryIO) -> bool:
+    start = file.read(len(MEMBER_START))
+    file.seek(0)
+    return start == MEMBER_START
+
+
 def unzipped(file: BinaryIO) -> BinaryIO:
     """The content of a seekable file that is plain, or made of any number of gzip members."""
-    is_zipped = file.read(2) == b"\x1f\x8b"
-    file.seek(0)
-    return gzip.GzipFile(fileobj=file, mode="rb") if is_zipped else io.BufferedReader(file)
+    return gzip.GzipFile(fileobj=file, mode="rb") if _is_zipped(file) else io.BufferedReader(file)
 
 
 def _read(stream: BinaryIO, length: int) -> bytes:
     """Up to ``length`` bytes, without reserving room for a length that is only claimed."""
     parts = []
-    while length and (part := stream.read(min(length, 1 << 24))):
-        parts.append(part)
-        length -= len(part)
+    while step := min(length, 1 << 24):
+        parts.append(stream.read(step))
+        length = length - step if len(parts[-1]) == step else 0
     return b"".join(parts)
 
 
@@ -81,20 +87,45 @@ class ArcRecord:
         return split_http(self.block)
 
 
-def arc_records(stream: BinaryIO) -> Iterator[ArcRecord]:
+class ArcFile:
+    """The records of a seekable ARC file, plain or gzipped, to be read once.
+
+    A damaged gzip member costs only the records in it. Afterwards, ``lost_bytes`` is the size of
+    such members.
+    """
+
+    def __init__(self, file: BinaryIO):
+        self._file, self.lost_bytes = file, 0
+
+    def __iter__(self) -> Iterator[ArcRecord]:
+        if not _is_zipped(self._file):
+            yield from arc_records(io.BufferedReader(self._file))
+            return
+        members = SoundMembers(self._file)
+        stream, version = io.BufferedReader(members), None
+        while not members.ended:
+            for record in arc_records(stream, version):
+                version = record.version
+                yield record
+        self.lost_bytes = members.lost_bytes
+
+
+def arc_records(stream: BinaryIO, version: int | None = None) -> Iterator[ArcRecord]:
     """Read records by their declared lengths, so a block may hold anything, even header lines.
 
-    Each version block sets the layout of the lines after it. After damage, reading goes on at the
-    next header line. A block that the file's end cuts short is marked as truncated.
+    Each version block sets the layout of the lines after it; if it is lost, the first header line
+    does. After damage, reading goes on at the next header line. A block that the stream's end cuts
+    short is marked as truncated.
     """
     layouts = {version: re.compile(line) for version, line in _HEADER_LINES.items()}
-    version, skipped = 1, 0
+    skipped = 0
     while line := stream.readline(_MAX_LINE):
         opens_file = line.startswith(b"filedesc:")
-        header = (opens_file and layouts[2].fullmatch(line)) or (
-            layouts[1 if opens_file else version].fullmatch(line)
-        )
-        if not header:
+        for layout in (2, 1) if opens_file or version is None else (version,):
+            if header := layouts[layout].fullmatch(line):
+                version = layout
+                break
+        else:
             skipped += len(line) if line.strip() else 0
             continue
         length = int(header["length"])

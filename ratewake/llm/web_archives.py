@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewake.llm.archive_formats import (
+    ArcFile,
     ArcRecord,
-    arc_records,
     sha1_base32,
     split_http,
     unzipped,
@@ -57,7 +57,8 @@ def convert_arc_to_warc(
     Returns the address of that folder, which must be new. Its table ``report`` has a row per file
     and is written last. A version block becomes ``warcinfo``, an HTTP capture ``response``, and
     any other capture ``resource``. Record ids are derived from a record's place and content, so
-    every run and every retry gives the same bytes.
+    every run and every retry gives the same bytes. Damaged lines and gzip members are passed over
+    and reported as ``skipped_bytes``; a record that is cut short is kept, and marked so.
 
     Of whole HTTP captures with equal payloads of at least ``min_revisit_bytes``, the one with the
     least ``precedence`` stays a response and the others revisit it. It is an expression over
@@ -124,19 +125,21 @@ def _rows_of_files(files: DataFrame, columns: str, rows: Callable[[str], Iterabl
     return files.mapInArrow(read, layout.spark)
 
 
-def _identified(path: str, root: str) -> Iterator[tuple[int, str, str, ArcRecord]]:
+def _identified(archive: ArcFile, place: str) -> Iterator[tuple[int, str, str, ArcRecord]]:
     """Each record of an ARC file after its number, its WARC id and its payload's digest."""
-    with open_file(path) as file:
-        for number, record in enumerate(arc_records(unzipped(file))):
-            digest = sha1_base32(record.http[1])
-            origin = f"{path.removeprefix(root)} {number} {record.url} {record.date} {digest}"
-            yield number, f"<{uuid.uuid5(uuid.NAMESPACE_URL, origin).urn}>", digest, record
+    for number, record in enumerate(archive):
+        digest = sha1_base32(record.http[1])
+        origin = f"{place} {number} {record.url} {record.date} {digest}"
+        yield number, f"<{uuid.uuid5(uuid.NAMESPACE_URL, origin).urn}>", digest, record
 
 
 def _captures(path: str, root: str) -> Iterator[dict]:
-    for number, record_id, digest, record in _identified(path, root):
-        head, payload = record.http
-        if head and not record.truncated:
+    with open_file(path) as file:
+        records = _identified(ArcFile(file), path.removeprefix(root))
+        for number, record_id, digest, record in records:
+            head, payload = record.http
+            if not head or record.truncated:
+                continue
             yield {
                 "path": path,
                 "number": number,
@@ -158,14 +161,16 @@ def _convert_file(path: str, root: str, folder: str, originals: dict, level: int
     stem = re.sub(r"\.arc(\.gz)?$", "", posixpath.basename(path))
     name = f"{stem}-{sha1_base32(path.removeprefix(root).encode())[:16].lower()}.warc.gz"
     counts = {"records": 0, "revisits": len(originals), "truncated": 0, "skipped_bytes": 0}
-    with create_file(f"{folder}/{name}") as output:
-        for number, record_id, digest, record in _identified(path, root):
+    with open_file(path) as file, create_file(f"{folder}/{name}") as output:
+        archive = ArcFile(file)
+        for number, record_id, digest, record in _identified(archive, path.removeprefix(root)):
             fields, block = _as_warc(record, digest, originals.get(number), name)
             fields = {"WARC-Record-ID": record_id, "WARC-Date": record.date, **fields}
             output.write(warc_member(fields, block, level))
             counts["records"] += 1
             counts["truncated"] += record.truncated
             counts["skipped_bytes"] += record.skipped_bytes
+    counts["skipped_bytes"] += archive.lost_bytes
     return {"source": path, "path": f"{folder}/{name}", **counts}
 
 
