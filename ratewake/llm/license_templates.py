@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 
 @dataclass(frozen=True)
@@ -23,27 +24,55 @@ BASE_PHRASES = (
     LicenseTemplate("reserved", "All rights reserved", base=True),
 )
 
+# The conditions that Creative Commons adds to attribution, as its versions spell them.
+_CONDITIONS = {
+    "nc": ("NonCommercial", "Non-Commercial"),
+    "nd": ("NoDerivatives", "NoDerivs", "No Derivatives", "No Derivative Works"),
+    "sa": ("ShareAlike", "Share Alike"),
+}
+_CREATIVE_COMMONS = ("by", "by-nc", "by-nc-nd", "by-nc-sa", "by-nd", "by-sa")
+
+
+def _creative_commons_names(code: str) -> list[str]:
+    """A licence's address, its titles, and its short name unless that is a base phrase."""
+    conditions = [_CONDITIONS[part] for part in code.split("-")[1:]]
+    titles = map("-".join, product(["Creative Commons Attribution"], *conditions))
+    return [f"creativecommons.org/licenses/{code}", *titles] + [f"CC {code}"] * bool(conditions)
+
+
+def _gpl_names(version: int) -> list[str]:
+    numbers = (f"version {version}", f"v{version}")
+    titles = map(" ".join, product(("GNU General Public License", "GPL"), numbers))
+    return [*titles, f"GPLv{version}", f"Identifier: GPL-{version}.0"]
+
+
 # The ways in which texts name a licence.
 _NAMES = {
-    "agpl": ("Affero General Public License",),
-    "apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Identifier: Apache-2.0"),
-    "bsd-2-clause": ("BSD 2-Clause",),
-    "bsd-3-clause": ("BSD 3-Clause",),
-    "cc-by": ("Creative Commons Attribution", "creativecommons.org/licenses/by"),
-    "cc-by-nc": ("CC BY-NC", "Creative Commons Attribution-NonCommercial"),
-    "cc-by-nc-nd": ("CC BY-NC-ND", "Creative Commons Attribution-NonCommercial-NoDerivatives"),
-    "cc-by-nc-sa": ("CC BY-NC-SA", "Creative Commons Attribution-NonCommercial-ShareAlike"),
-    "cc-by-nd": ("CC BY-ND", "Creative Commons Attribution-NoDerivatives"),
-    "cc-by-sa": ("CC BY-SA", "Creative Commons Attribution-ShareAlike"),
+    "agpl": ("Affero General Public License", "AGPLv3", "Identifier: AGPL"),
+    "apache-2.0": (
+        "Apache License, Version 2.0",
+        "Apache License 2.0",
+        "Apache 2.0 License",
+        "Identifier: Apache-2.0",
+    ),
+    "bsd-2-clause": ("BSD 2-Clause", "2-Clause BSD"),
+    "bsd-3-clause": ("BSD 3-Clause", "3-Clause BSD"),
+    "bsl-1.0": ("Boost Software License", "Identifier: BSL-1.0"),
+    **{f"cc-{code}": _creative_commons_names(code) for code in _CREATIVE_COMMONS},
     "cc0-1.0": ("CC0 1.0", "creativecommons.org/publicdomain/zero"),
-    "epl": ("Eclipse Public License",),
-    "gfdl": ("GNU Free Documentation License",),
-    "gpl-2.0": ("GNU General Public License, version 2", "Identifier: GPL-2.0"),
-    "gpl-3.0": ("GNU General Public License, version 3", "Identifier: GPL-3.0"),
-    "isc": ("ISC License",),
-    "lgpl": ("Lesser General Public License", "Library General Public License"),
+    "epl": ("Eclipse Public License", "Identifier: EPL"),
+    "eupl": ("European Union Public Licence", "Identifier: EUPL"),
+    "gfdl": ("GNU Free Documentation License", "Identifier: GFDL"),
+    "gpl-2.0": _gpl_names(2),
+    "gpl-3.0": _gpl_names(3),
+    "isc": ("ISC License", "SPDX-License-Identifier: ISC"),
+    "lgpl": ("Lesser General Public License", "Library General Public License", "Identifier: LGPL"),
     "mit": ("MIT License", "MIT Licence", "SPDX-License-Identifier: MIT"),
-    "mpl-2.0": ("Mozilla Public License 2.0", "Identifier: MPL-2.0"),
+    "mpl-2.0": (
+        "Mozilla Public License, Version 2.0",
+        "Mozilla Public License 2.0",
+        "Identifier: MPL-2.0",
+    ),
 }
 
 _GPL_NOTICE = (

@@ -51,6 +51,12 @@ def test_notices_are_found_through_edits_but_not_without_their_key_phrases(spark
         f"free of charge {filler} without restriction": [],
         " ".join(mit.split()[::-1]): [],
         "Licensed under CC BY-NC-SA 4.0": ["cc-by", "cc-by-nc-sa"],
+        "https://creativecommons.org/licenses/by/4.0/": ["cc-by"],
+        "https://creativecommons.org/licenses/by-nc-nd/4.0/": ["cc-by-nc-nd"],
+        "Creative Commons Attribution-NonCommercial-NoDerivs 3.0": ["cc-by-nc-nd"],
+        "Creative Commons Attribution Non-Commercial Share Alike": ["cc-by-nc-sa"],
+        "Under GPLv3 or GPL v2": ["gpl-2.0", "gpl-3.0"],
+        "SPDX-License-Identifier: AGPL-3.0-only": ["agpl"],
         "mit dem License": [],
     }
     docs = with_clashes(documents(spark, [*cases, *(prose(n, 9) for n in range(200))]))
