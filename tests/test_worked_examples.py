@@ -7,8 +7,9 @@ import pytest
 from pytest import approx
 
 from ratewake.plans.catalog import results
+from ratewake.plans.study.runs import SingleIndexInputs, run_full_study
 from tests.awkward_market import PRICE_HEADER
-from tests.support import day, write_inputs
+from tests.support import day, only_row, write_inputs
 
 RESULTS = results()
 SENT = datetime(2026, 1, 1)
@@ -235,3 +236,34 @@ def test_an_index_chains_the_symbols_that_traded_on_both_days(result):
         [row[2:] for row in result("market_index", **closes)],
         [(0, None, 100), (2, 100, 200), (1, 100, 400), (0, None, 400), (1, -90, 40)],
     )
+
+
+def test_every_value_of_the_full_studys_digest(spark, tmp_path):
+    closes = [100, 150, 180, 180, 144, 158.4, 63.36]
+    points = [-25, -50, -25, 0, 0, 25, 50]
+    kinds = ["Emergency Cut", "Cut", "Cut", "Hold", "Hold", "Hike", "Hike"]
+    prices, rates = ["Date,Close,Volume"], ["Date,Policy_Rate,Rate_Change,Change_Type,Basis_Points"]
+    for number, (close, moved, kind) in enumerate(zip(closes, points, kinds)):
+        prices.append(f"{month(number, 10)},{close},1")
+        rates.append(f"{month(number)},1,{moved / 100},{kind},{moved}")
+    (tmp_path / "prices.csv").write_text("\n".join(prices))
+    (tmp_path / "rates.csv").write_text("\n".join(rates))
+    inputs = SingleIndexInputs(f"{tmp_path}/prices.csv", f"{tmp_path}/rates.csv")
+
+    # The closes change by 50, 20, 0, -20, 10 and -60 percent. The centred sums of squares are 7000
+    # for these and 0.625 for the rate changes, with products of -57.5; for their ranks they are
+    # 17.5, 17 and -14. The means of cuts, holds and hikes, 35, -10 and -25, explain 3900 of 7000.
+    expected = {
+        "symbol": "INDEX",
+        "merged_rows": 7,
+        "cut_count": 3,
+        "mean_return_1m": (50 + 20 + 0) / 3,
+        "mean_return_3m": (80 - 4 - 12) / 3,
+        "mean_return_6m": -36.64,
+        "pearson_r": -57.5 / math.sqrt(0.625 * 7000),
+        "spearman_r": -14 / math.sqrt(17 * 17.5),
+        "rate_change_estimate": -57.5 / 0.625,
+        "r_squared": 57.5**2 / (0.625 * 7000),
+        "anova_f": (3900 / 2) / (3100 / 3),
+    }
+    assert only_row(run_full_study(spark, inputs, f"{tmp_path}/out").summary) == approx(expected)
