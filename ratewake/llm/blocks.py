@@ -3,8 +3,7 @@
 Documents are dealt into *blocks* of bounded size by a hash of their id, and the space of hashes
 is cut into *shards* of bounded size. A block sends each shard one *parcel*, a packed array of its
 distinct keys in that shard, and gets back one array of answers in the same order. Blocks and
-shards grow in number with the corpus, not in size, and a key that is everywhere travels once per
-block.
+shards grow in number with the corpus, and a key that is everywhere travels once per block.
 """
 
 import math
@@ -16,13 +15,25 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ratewake.llm.arrays import changes, pack, unpack
-from ratewake.llm.frames import Columns, Layout
+from ratewake.llm.frames import SLICE_BYTES, Columns, Layout
 from ratewake.operators.ranking import shuffle_partitions
 
 Step = Callable[..., Columns]
 
 BLOCKS_PER_SHARD = 4
 _MAX_BLOCKS_PER_TASK = 64
+_MAX_BLOCK_BYTES = 32 << 20
+# The text behind one parcel. Its keys then outweigh the row that carries them.
+_PARCEL_TEXT_BYTES = 160
+
+
+def fitting_block_bytes(total_bytes: int) -> int:
+    """The smallest block that keeps a corpus's parcels worth sending, within a task's memory.
+
+    Parcels number blocks times shards, so blocks must grow with the square root of the corpus.
+    """
+    wanted = math.isqrt(_PARCEL_TEXT_BYTES * total_bytes // BLOCKS_PER_SHARD)
+    return min(max(wanted, SLICE_BYTES), _MAX_BLOCK_BYTES)
 
 
 def row_bytes() -> Column:
@@ -34,11 +45,13 @@ class Blocks:
     """Documents of ``total_bytes``, dealt by ``doc_id`` into blocks of about ``block_bytes``.
 
     Blocks and shards go to tasks in turn, so all tasks get the same number of them. Every use of
-    the blocks within one plan reads the same shuffle.
+    the blocks within one plan reads the same shuffle. Without ``block_bytes``, their size is fitted
+    to the corpus.
     """
 
-    def __init__(self, docs: DataFrame, total_bytes: int | None, block_bytes: int):
-        self.count = math.ceil((total_bytes or 1) / block_bytes)
+    def __init__(self, docs: DataFrame, total_bytes: int | None, block_bytes: int | None):
+        self.block_bytes = block_bytes or fitting_block_bytes(total_bytes or 0)
+        self.count = math.ceil((total_bytes or 1) / self.block_bytes)
         self.shards = math.ceil(self.count / BLOCKS_PER_SHARD)
         self._tasks = max(shuffle_partitions(docs), math.ceil(self.count / _MAX_BLOCKS_PER_TASK))
         self._docs = self.addressed(docs)

@@ -24,7 +24,6 @@ from ratewake.llm.arrays import mix, offsets_of, pack, unpack
 from ratewake.llm.blocks import Blocks, addresses, answers, parcels, row_bytes
 from ratewake.llm.components import connected_components
 from ratewake.llm.frames import (
-    SLICE_BYTES,
     Columns,
     Layout,
     Store,
@@ -58,7 +57,8 @@ class Similarity:
     square root keeps them together and still discounts boilerplate.
 
     A pair at similarity ``s`` shares no bucket with probability ``(1 - s ** rows) ** bands``,
-    which is 0.04% at 0.8 and far less above. The last two settings only size the tasks.
+    which is 0.04% at 0.8 and far less above. The last two settings only size the tasks; by default
+    ``block_bytes`` is fitted to the corpus.
     """
 
     threshold: float = 0.8
@@ -66,7 +66,7 @@ class Similarity:
     idf_power: float = 0.5
     bands: int = 20
     rows: int = 5
-    block_bytes: int = SLICE_BYTES
+    block_bytes: int | None = None
     tile_shingles: int = 1 << 18
 
     def __post_init__(self):

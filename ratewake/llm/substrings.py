@@ -31,7 +31,7 @@ from ratewake.llm.arrays import (
     unpack,
 )
 from ratewake.llm.blocks import BLOCKS_PER_SHARD, Blocks, addresses, answers, parcels, row_bytes
-from ratewake.llm.frames import SLICE_BYTES, Carried, Columns, Layout, named
+from ratewake.llm.frames import Carried, Columns, Layout, named
 from ratewake.llm.words import Words
 
 RESULT_COLUMNS = (
@@ -49,14 +49,14 @@ def remove_repeated_passages(
     keep: Sequence[str] = (),
     sketch_depth: int = 3,
     sketch_width: int | None = None,
-    block_bytes: int = SLICE_BYTES,
+    block_bytes: int | None = None,
 ) -> DataFrame:
     """Remove each word covered by ``window`` consecutive words that also start earlier.
 
     Words are separated by ASCII white space and compared unchanged. Earlier means in a document
     with a smaller integer id, or further up in the same one, always judged on the input. By
-    default a row of the sketch has a counter per byte of text. Its size and ``block_bytes`` affect
-    the cost, never the result.
+    default a row of the sketch has a counter per byte of text, and ``block_bytes`` is fitted to the
+    corpus. Both sizes affect the cost, never the result.
 
     Returns a row per input row: ``id_col``, the ``keep`` columns, ``text`` (what is left, with
     its own white space), ``n_words``, ``n_removed`` and the ``removed`` stretches of words.
@@ -72,7 +72,7 @@ def remove_repeated_passages(
     ids, texts = named(id_col).cast("long").alias("doc_id"), named(text_col).alias("text")
     docs = docs.select(ids, texts, *carried.columns)
     blocks = Blocks(docs, docs.agg(F.sum(row_bytes())).first()[0], block_bytes)
-    width = sketch_width or BLOCKS_PER_SHARD * block_bytes
+    width = sketch_width or BLOCKS_PER_SHARD * blocks.block_bytes
     steps = _Steps(window, blocks.shards, CountMin(sketch_depth, width))
 
     sketch = Layout("block int, shard int, keys binary, counts binary")

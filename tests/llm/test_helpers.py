@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ratewake.llm.arrays import mix
+from ratewake.llm.blocks import Blocks
 from ratewake.llm.bloom import BloomFilter
 from ratewake.llm.components import connected_components
 from ratewake.llm.frames import slices, workspace
@@ -13,7 +14,7 @@ from ratewake.llm.weighted_sets import smallest_reachable
 from ratewake.llm.words import Words
 from ratewake.sources.folders import Folder
 from ratewake.sources.scratch import shared_root
-from tests.llm.corpus import words_of
+from tests.llm.corpus import documents, words_of
 
 TEXTS = st.lists(st.none() | st.text("ab\x00é漢 \n\t\xa0", max_size=40), max_size=8)
 
@@ -37,6 +38,14 @@ def test_slices_are_bounded_and_lose_no_row():
     assert all(len("".join(part[:-1])) <= 8 for part in parts)
 
 
+def test_blocks_grow_to_keep_parcels_long_but_stay_bounded(spark):
+    docs = documents(spark, [])
+    small, large, huge = (Blocks(docs, size, None) for size in (10**9, 10**13, 10**15))
+    assert (small.block_bytes, huge.block_bytes) == (2 << 20, 32 << 20)
+    assert 150 < large.block_bytes / large.shards < 170
+    assert Blocks(docs, None, None).count == 1 and Blocks(docs, 10**13, 10**6).count == 10**7
+
+
 def test_a_bloom_filter_finds_its_keys_and_few_others(spark):
     hashes = mix(np.arange(1, 100_001, dtype=np.uint64))
     keys = spark.createDataFrame([(key,) for key in hashes[:500].view(np.int64).tolist()], "k long")
