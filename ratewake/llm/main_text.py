@@ -21,9 +21,6 @@ from ratewake.llm.page_templates import attach_templates, deduce_templates, host
 
 RESULT_COLUMNS = "text string"
 
-# Constant text among an element's changing text, such as a fixed last paragraph, could be chance
-# on fewer pages.
-_PAGES_FOR_LOOSE_TEXT = 12
 _MAX_LINK_SHARE = 0.6
 # The boxes of the headline and the few blocks after it count this many times.
 _LEAD_BLOCKS, _LEAD_WEIGHT = 4, 3
@@ -52,9 +49,9 @@ def extract_main_text(
         templates = deduce_templates(pages, url_col, html_col)
     carried = Carried(pages, keep, RESULT_COLUMNS)
     url, html = named(url_col), named(html_col)
-    work = host_of(url).alias("host"), html.alias("html"), F.xxhash64(url, html).alias("key")
-    attached = attach_templates(pages.select(*carried.columns, *work), templates, F.col("key"))
-    inputs = {name: F.col(name) for name in ("html", "host", "classes")}
+    work = host_of(url).alias("host"), html.alias("html"), F.xxhash64(url, html).alias("page")
+    attached = attach_templates(pages.select(*carried.columns, *work), templates)
+    inputs = {name: F.col(name) for name in ("html", "host", "classes", "rare_classes")}
     return carried.restore(map_texts(attached, inputs, carried.aliases, RESULT_COLUMNS, _extract))
 
 
@@ -70,21 +67,21 @@ class _Slot:
 
 
 class _Template:
-    def __init__(self, classes: list[dict] | None):
-        self.constants: set[int] = set()
-        self.slots: dict[int, _Slot] = {}
-        tokens = [(one, token) for one in classes or () for token in one["tokens"]]
-        markup = {token["token"]: (one, token) for one, token in tokens if token["text_in"] is None}
-        for path, (one, token) in markup.items():
+    """What the given classes say of a page, on top of what ``common`` says."""
+
+    def __init__(self, classes: list[dict] | None, common: "_Template | None" = None):
+        self.constants: set[int] = set(common.constants) if common else set()
+        self.slots: dict[int, _Slot] = dict(common.slots) if common else {}
+        self.class_of: dict[int, int] = dict(common.class_of) if common else {}
+        for one in classes or ():
             times = one["occurrences"]
-            self.slots[path] = _Slot(token["chars"] / times, token["link_chars"] / times)
-        for one, token in tokens:
-            holder, _ = markup.get(token["text_in"], (None, None))
-            if holder and (holder is one or one["pages"] >= _PAGES_FOR_LOOSE_TEXT):
-                self.constants.add(token["token"])
-                slot = self.slots[token["text_in"]]
-                slot.chars -= token["chars"] / holder["occurrences"]
-                slot.link_chars -= token["link_chars"] / holder["occurrences"]
+            for token in one["tokens"]:
+                key = token["token"]
+                self.class_of[key] = one["class_id"]
+                if token["text_in"] is None:
+                    self.slots[key] = _Slot(token["chars"] / times, token["link_chars"] / times)
+                elif token["is_constant"]:
+                    self.constants.add(key)
 
     def link_lists(self, page: Page) -> set[int]:
         """The paths whose text is mostly links, on the host or else on this page."""
@@ -103,9 +100,11 @@ def _extract(batch: pa.RecordBatch) -> Columns:
     for row, (host, html) in enumerate(zip(batch["host"].to_pylist(), batch["html"].to_pylist())):
         if host not in templates:
             templates[host] = _Template(batch["classes"][row].as_py())
+        rare = batch["rare_classes"][row].as_py()
+        template = _Template(rare, templates[host]) if rare else templates[host]
         page = parse_page(html)
         # Where all of a host's pages show one article, it is constant and fills no slot.
-        blocks = _article(page, templates[host]) or _article(page, _Template(None))
+        blocks = _article(page, template) or _article(page, _Template(None))
         texts.append("\n".join(block.text for block in blocks))
     return {"text": texts}
 
@@ -116,7 +115,7 @@ def _article(page: Page, template: _Template) -> list[Block]:
     prose = [block for block in visible if block.element.path not in link_lists]
     changing = [block for block in prose if block.token not in template.constants]
     blocks = _in_landmark(page, changing, outside)
-    if not blocks:
+    if not blocks or _is_constant_article(page, prose, changing):
         return []
 
     body = _richest_container(page, blocks, template)
@@ -144,13 +143,23 @@ def _in_landmark(page: Page, blocks: list[Block], outside: set[Element]) -> list
     return blocks
 
 
+def _is_constant_article(page: Page, prose: list[Block], changing: list[Block]) -> bool:
+    """Whether no headline changes, and one heads an article element in which nothing does."""
+    if any(block.element.tag == "h1" for block in changing):
+        return False
+    marked = _within(page, {element for element in page.elements if element.tag == "article"})
+    is_headed = any(block.element.tag == "h1" and block.element in marked for block in prose)
+    return is_headed and not any(block.element in marked for block in changing)
+
+
 def _common_to_versions(
     prose: list[Block], body: Element, chosen: set[Element], template: _Template
 ) -> list[Block]:
     """The constant text of the article's box, if the host's pages are versions of one article.
 
     They are if the headline is constant, and either heads an article element or comes with more
-    constant than changing text.
+    constant than changing text. Where only a few pages are, it is the text that occurs exactly
+    where their headline does.
     """
     constant, changing = [], []
     for block in prose:
@@ -158,8 +167,9 @@ def _common_to_versions(
         if element in chosen or (element.tag == "h1" and element.parent is body.parent):
             (constant if block.token in template.constants else changing).append(block)
     headlines = {block.element for block in constant if block.element.tag == "h1"}
-    if not headlines or any(block.element.tag == "h1" for block in changing):
-        return []
+    titled = {template.class_of.get(block.token) for block in changing if block.element.tag == "h1"}
+    if titled or not headlines:
+        return [block for block in constant if template.class_of[block.token] in titled]
     heads_article = body.tag == "article" and not headlines.isdisjoint(chosen)
     return constant if heads_article or _size(constant) > _size(changing) else []
 

@@ -6,7 +6,8 @@ tags always come in the same order and it nests with the other classes rather th
 them. The valid classes, nested, are the template, and all other text fills its *slots*.
 
 A vector is kept as a fingerprint that partial aggregates can merge, so no host's pages ever meet
-in one task.
+in one task. Nor does its whole template: the few classes that are *common* on a host go to all of
+its pages, and every other class is joined to just the pages that have it.
 """
 
 from collections import Counter
@@ -16,12 +17,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewake.llm.frames import Columns, Layout, map_texts, named, workspace
+from ratewake.llm.frames import Columns, Layout, Store, map_texts, named, workspace
 from ratewake.llm.markup import parse_page
 from ratewake.sources.scratch import materialize
 
 _SALTS = 64
 _BROADCAST_BYTES = 32 << 20
+# Classes on this share of a host's pages hold the tokens of at most 20 average pages together.
+# The share decides how a class reaches its pages, never the result.
+_COMMON_SHARE = 0.05
+# Constant text among an element's changing text, such as a fixed last paragraph, could be chance
+# on fewer pages.
+_PAGES_FOR_LOOSE_TEXT = 12
 _PAGE_COLUMNS = (
     "sequence array<long>, tokens array<struct<token: long, times: int, first: int, "
     "text_in: long, chars: long, link_chars: long>>"
@@ -39,19 +46,20 @@ def deduce_templates(
     url_col: str = "url",
     html_col: str = "html",
     min_pages: int = 3,
-    min_share: float = 0.05,
     max_violations: float = 0.1,
 ) -> DataFrame:
-    """A stored table of each ``host`` with its template, an array of valid ``classes``.
+    """A stored table of ``host`` and ``classes``, the valid classes of that host's template.
+
+    A host's common classes share one row, and each of its others has a row of its own.
 
     A class has a ``class_id``, the ``parent`` class it nests in, the number of ``pages`` that have
-    it and its ``occurrences``, and its ``tokens`` in order. A start tag carries the ``chars`` and
-    ``link_chars`` of all text directly in that element; constant text names that element in
-    ``text_in``.
+    it, its ``occurrences``, ``is_common``, and its ``tokens`` in order. A start tag carries the
+    ``chars`` and ``link_chars`` of the changing text directly in that element. Text names that
+    element in ``text_in``, and says whether it ``is_constant``.
 
-    All pages count, equal ones once. A class needs markup, ``min_pages`` and ``min_share`` of its
-    host's pages, which bounds a template at ``1 / min_share`` average pages, and it may be out of
-    order on ``max_violations`` of them. Pages without a host have no template.
+    All pages count, equal ones once. A class needs markup and ``min_pages``, however large its
+    host, and it may be out of order on ``max_violations`` of its pages. Pages without a host have
+    no template.
     """
     pages = pages.select(host_of(named(url_col)).alias("host"), named(html_col).alias("html"))
     with workspace(pages.sparkSession) as store:
@@ -59,14 +67,16 @@ def deduce_templates(
         parsed = map_texts(hosted, {"html": F.col("html")}, ["host"], _PAGE_COLUMNS, _tokenize)
         parsed = parsed.withColumn("page", F.xxhash64("host", "sequence"))
         parsed = store(parsed.dropDuplicates(["page"]))
-        candidates = store(_equivalence_classes(parsed, min_pages, min_share))
+        candidates = store(_equivalence_classes(parsed, min_pages))
 
-        tags = F.filter("tokens", lambda token: token["text_in"].isNull())["token"]
-        order = F.struct("class_id", "pages", tags.alias("tokens"))
-        by_host = store(candidates.groupBy("host").agg(F.collect_list(order).alias("classes")))
+        tags = F.filter("tokens", lambda token: token["text_in"].isNull())
+        tags = F.transform(tags, lambda tag: F.struct(tag["token"].alias("token")))
+        orders = store(_bundled(candidates, "class_id", "pages", "is_common", tags.alias("tokens")))
+        sequences = parsed.select("host", "page", "sequence")
+        page_tags = parsed.select("host", "page", tags["token"].alias("tags"))
         verdict = Layout("host string, class_id long, parent long, violations long")
         verdicts = (
-            attach_templates(parsed.select("host", "page", "sequence"), by_host, F.col("page"))
+            attach_templates(sequences, orders, page_tags, store)
             .mapInArrow(lambda batches: map(verdict.rows, map(_validate, batches)), verdict.spark)
             .groupBy("host", "class_id")
             .agg(F.min("parent").alias("parent"), F.sum("violations").alias("violations"))
@@ -74,25 +84,93 @@ def deduce_templates(
         valid = candidates.join(verdicts, ["host", "class_id"]).where(
             F.col("violations") <= max_violations * F.col("pages")
         )
-        nested = F.struct("class_id", "parent", "pages", "occurrences", "tokens")
-        classes = F.sort_array(F.collect_list(nested)).alias("classes")
-        return materialize(valid.groupBy("host").agg(classes))
+        fields = "class_id", "parent", "pages", "occurrences", "is_common", "tokens"
+        return materialize(_bundled(_with_constants(store(valid)), *fields))
 
 
-def attach_templates(pages: DataFrame, stored: DataFrame, page_key: Column) -> DataFrame:
-    """Give each page its host's ``classes``, or null.
+def attach_templates(
+    pages: DataFrame, stored: DataFrame, tags: DataFrame | None = None, store: Store = materialize
+) -> DataFrame:
+    """Give each page its host's common ``classes`` and its own ``rare_classes``, or nulls.
 
-    Templates that measure few bytes are broadcast. Otherwise every host is salted by
-    ``page_key``, so that a large one spreads over many tasks.
+    ``pages`` have a ``host`` and a hash named ``page``. ``tags`` lists the distinct tags under the
+    same two keys; by default they are parsed from ``html``, on the hosts that have rare classes.
     """
-    tokens = F.aggregate("classes", F.lit(0), lambda total, one: total + F.size(one["tokens"]))
-    if (stored.agg(F.sum(64 * tokens + F.length("host"))).first()[0] or 0) <= _BROADCAST_BYTES:
-        return pages.join(F.broadcast(stored), "host", "left")
-    copies = stored.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    salted = pages.withColumn("salt", F.pmod(page_key, F.lit(_SALTS)).cast("int"))
+    is_common = F.col("classes")[0]["is_common"]
+    common, rare = stored.where(is_common), stored.where(~is_common)
+    if rare.isEmpty():
+        nothing = F.lit(None).cast(stored.schema["classes"].dataType)
+        return _attach_common(pages.withColumn("rare_classes", nothing), common)
+    if tags is None:
+        varied = pages.join(store(rare.select("host").distinct()), "host", "left_semi")
+        inputs = {"html": F.col("html")}
+        tags = map_texts(varied, inputs, ["host", "page"], "tags array<long>", _start_tags)
+    # A page has all tokens of a class or none, so the first, a start tag, stands for them all.
+    anchored = rare.withColumn("tag", F.col("classes")[0]["tokens"][0]["token"])
+    own = store(
+        tags.select("host", "page", F.explode("tags").alias("tag"))
+        .join(F.broadcast(anchored) if _is_small(rare) else anchored.hint("merge"), ["host", "tag"])
+        .groupBy("host", "page")
+        .agg(F.collect_set(F.col("classes")[0]).alias("classes"))
+    )
+    by_page = own.withColumnRenamed("classes", "rare_classes")
+    by_page = F.broadcast(by_page) if _is_small(own) else by_page.hint("merge")
+    return _attach_common(pages.join(by_page, ["host", "page"], "left"), common)
+
+
+def _attach_common(pages: DataFrame, common: DataFrame) -> DataFrame:
+    """Join by broadcast, or else salt every host so that a large one spreads over many tasks."""
+    if _is_small(common):
+        return pages.join(F.broadcast(common), "host", "left")
+    copies = common.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    salted = pages.withColumn("salt", F.pmod("page", F.lit(_SALTS)).cast("int"))
     return salted.join(copies, ["host", "salt"], "left").drop("salt")
 
 
+def _is_small(stored: DataFrame) -> bool:
+    tokens = F.aggregate("classes", F.lit(0), lambda total, one: total + F.size(one["tokens"]))
+    return (stored.agg(F.sum(64 * tokens + F.length("host"))).first()[0] or 0) <= _BROADCAST_BYTES
+
+
+def _bundled(classes: DataFrame, *fields: str | Column) -> DataFrame:
+    """The ``fields`` as ``classes``: a row for a host's common ones, and one for each other."""
+    bundle = F.when(~F.col("is_common"), F.col("class_id")).alias("bundle")
+    members = F.sort_array(F.collect_list(F.struct(*fields))).alias("classes")
+    return classes.groupBy("host", bundle).agg(members).drop("bundle")
+
+
+def _with_constants(classes: DataFrame) -> DataFrame:
+    """Mark the constant text, and take it out of the totals of the elements that hold it."""
+    keys = [name for name in classes.columns if name != "tokens"]
+    tokens = classes.select(*keys, F.inline("tokens"))
+    holders = tokens.where("text_in IS NULL").select(
+        "host", F.col("token").alias("text_in"), F.col("class_id").alias("holder")
+    )
+    is_certain = (F.col("holder") == F.col("class_id")) | (F.col("pages") >= _PAGES_FOR_LOOSE_TEXT)
+    fixed = (
+        tokens.join(holders, ["host", "text_in"])
+        .where(is_certain)
+        .withColumn("token", F.explode(F.array("token", "text_in")))
+        .groupBy("host", "token")
+        .agg(F.sum("chars").alias("fixed_chars"), F.sum("link_chars").alias("fixed_links"))
+    )
+    member = F.struct(
+        "place",
+        "token",
+        "text_in",
+        (F.col("chars") - F.zeroifnull("fixed_chars")).alias("chars"),
+        (F.col("link_chars") - F.zeroifnull("fixed_links")).alias("link_chars"),
+        F.expr("text_in IS NOT NULL AND fixed_chars IS NOT NULL").alias("is_constant"),
+    )
+    members = F.sort_array(F.collect_list(member)).alias("tokens")
+    return tokens.join(fixed, ["host", "token"], "left").groupBy(*keys).agg(members)
+
+
+def _start_tags(batch: pa.RecordBatch) -> Columns:
+    pages = map(parse_page, batch["html"].to_pylist())
+    return {"tags": [list({element.path for element in page.elements}) for page in pages]}
+
+
 def _tokenize(batch: pa.RecordBatch) -> Columns:
     sequences, summaries = [], []
     for html in batch["html"].to_pylist():
@@ -110,7 +188,7 @@ def _tokenize(batch: pa.RecordBatch) -> Columns:
     return {"sequence": sequences, "tokens": summaries}
 
 
-def _equivalence_classes(parsed: DataFrame, min_pages: int, min_share: float) -> DataFrame:
+def _equivalence_classes(parsed: DataFrame, min_pages: int) -> DataFrame:
     vectors = (
         parsed.select("host", "page", F.inline("tokens"))
         .groupBy("host", "token")
@@ -125,11 +203,11 @@ def _equivalence_classes(parsed: DataFrame, min_pages: int, min_share: float) ->
         )
         .where(F.col("pages") >= min_pages)
         .join(parsed.groupBy("host").count(), "host")
-        .where(F.col("pages") >= min_share * F.col("count"))
+        .withColumn("is_common", F.col("pages") >= _COMMON_SHARE * F.col("count"))
     )
     member = F.struct("place", "token", "text_in", "chars", "link_chars")
     return (
-        vectors.groupBy("host", "class_id", "pages", "occurrences")
+        vectors.groupBy("host", "class_id", "pages", "occurrences", "is_common")
         .agg(F.sort_array(F.collect_list(member)).alias("tokens"))
         .where(F.exists("tokens", lambda token: token["text_in"].isNull()))
     )
@@ -140,13 +218,11 @@ def _validate(batch: pa.RecordBatch) -> Iterator[dict]:
     members, parents, violations = {}, {}, Counter()
     for row, host in enumerate(batch["host"].to_pylist()):
         if host not in members:
-            members[host] = {
-                token: (one["class_id"], one["pages"], rank, len(one["tokens"]))
-                for one in batch["classes"][row].as_py() or ()
-                for rank, token in enumerate(one["tokens"])
-            }
+            members[host] = _members(batch["classes"][row].as_py())
+        rare = _members(batch["rare_classes"][row].as_py())
+        known = members[host] | rare if rare else members[host]
         sequence = batch["sequence"][row].values.to_numpy().tolist()
-        nesting, broken = nest(filter(None, map(members[host].get, sequence)))
+        nesting, broken = nest(filter(None, map(known.get, sequence)))
         violations.update((host, class_id) for class_id in broken)
         for class_id in nesting.keys() | broken:
             parents.setdefault((host, class_id), set()).add(nesting.get(class_id))
@@ -155,6 +231,14 @@ def _validate(batch: pa.RecordBatch) -> Iterator[dict]:
         yield {"host": host, "class_id": class_id, "parent": parent, "violations": count}
 
 
+def _members(classes: list[dict] | None) -> dict[int, tuple[int, int, int, int]]:
+    return {
+        tag["token"]: (one["class_id"], one["pages"], rank, len(one["tokens"]))
+        for one in classes or ()
+        for rank, tag in enumerate(one["tokens"])
+    }
+
+
 def nest(members: Iterable[tuple[int, int, int, int]]) -> tuple[dict[int, int | None], set[int]]:
     """Each class's parent on one page, and the classes that are not ordered and nested there.
 

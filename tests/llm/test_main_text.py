@@ -70,6 +70,32 @@ def test_the_template_alone_finds_articles_in_unnamed_markup(spark, monkeypatch,
     assert len(classes) > 2 and {one.parent for one in classes} - {None} <= {c[0] for c in classes}
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_a_small_section_of_a_large_host_keeps_its_template(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(page_templates, "_BROADCAST_BYTES", broadcast_bytes)
+    made = [unnamed_page(number) for number in range(30)] + [unnamed_page(0)]
+    made += [(f"<article><h1>Head {n}</h1><p>Text {n}", f"Head {n}\nText {n}") for n in range(700)]
+    # Copies of one article with markup of its own form a class too, but are no template.
+    for copy in ("<article><h1>Storm</h1><p>Lead.<pre>", "<article class=x><h1>Storm</h1>Lead.<p>"):
+        made += [(f"{copy}End.</article><div>Seen {n}", "Storm\nLead.\nEnd.") for n in range(3)]
+    site = pages(spark, [("http://large.example/", page) for page, _ in made])
+    found = by_id(extract_main_text(site), "page_id")
+    assert [found[number].text for number in range(len(made))] == [text for _, text in made]
+
+
+def test_each_of_many_layouts_has_a_template_that_also_fits_new_pages(spark):
+    def page(number: int) -> tuple[str, str]:
+        name = "box" + "x" * (number % 25)
+        fixed = f"<div class=z><p>Seen {number}<p>{line(number % 25, 200)}</div>"
+        return "http://many.example/", f"<div class={name}><p>{line(number + 99, 30)}</div>{fixed}"
+
+    templates = deduce_templates(pages(spark, [page(number) for number in range(300)]))
+    assert [len(row.classes) for row in templates.collect()].count(1) == 25
+    site = pages(spark, [page(number) for number in range(325)])
+    found = by_id(extract_main_text(site, templates), "page_id")
+    assert [found[n].text for n in range(325)] == [line(n + 99, 30) for n in range(325)]
+
+
 LAYOUTS = {
     "table": "<table><tr><td>{top}<tr><td>{menu}<td><h1>{head}</h1>{p}<td><p>{side}<tr><td>{end}",
     "bare": "<div>{menu}</div><div>{top}</div><div><h1>{head}</h1>{p}</div><div><p>{side}</div>"
