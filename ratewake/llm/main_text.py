@@ -2,8 +2,9 @@
 
 The template says which text is constant, which slots are lists of links, and how much prose each
 slot holds on the host's average page. The richest slot is the article, even on a page where it
-happens to be short. Slots that the markup itself names as navigation, adverts, comments and the
-like are passed over, since no count can tell their text from an article's.
+happens to be short, and the boxes that share its headline belong to it. Slots that the markup
+itself names as navigation, adverts, comments and the like are passed over, since no count can tell
+their text from an article's.
 """
 
 from collections import Counter
@@ -177,14 +178,23 @@ def _common_to_versions(
 def _with_headline(
     page: Page, blocks: list[Block], body: Element, chosen: set[Element]
 ) -> list[Block]:
-    """The blocks of the chosen elements, after the headline if that stands before them."""
+    """The blocks of the chosen elements, and all others that a headline before them heads.
+
+    It heads the rest of the nearest element that holds both. If that is the whole page and the
+    headline is in a box of its own, as a site's title is, the text ends with the chosen elements.
+    """
     places = [place for place, block in enumerate(blocks) if block.element in chosen]
     article = blocks[places[0] : places[-1] + 1]
     headlines = [place for place in range(places[-1] + 1) if blocks[place].element.tag == "h1"]
     if not headlines or headlines[-1] >= places[0]:
         return article
     headline = headlines[-1]
-    is_adjacent = blocks[headline].element in _within(page, {body.parent})
+    title, around_body = blocks[headline].element, set(_ancestors(body))
+    shared = next(element for element in _ancestors(title) if element in around_body)
+    if shared.parent or title.box is None:
+        headed = _within(page, {shared})
+        return [block for block in blocks[headline:] if block.element in headed]
+    is_adjacent = shared is body.parent
     return blocks[headline : places[0] if is_adjacent else headline + 1] + article
 
 
@@ -214,6 +224,14 @@ def _size(blocks: list[Block]) -> int:
     return sum(len(block.text) for block in blocks)
 
 
+def _ancestors(element: Element) -> list[Element]:
+    """The elements around this one, from the inside out."""
+    found = []
+    while element := element.parent:
+        found.append(element)
+    return found
+
+
 def _within(page: Page, roots: set[Element]) -> set[Element]:
     """The given elements and all inside them."""
     found = set(roots)

@@ -193,6 +193,27 @@ def test_no_part_of_an_article_is_taken_for_its_surroundings(spark):
     assert [found[number].text for number in range(len(rows))] == expected
 
 
+def test_an_article_runs_on_over_the_boxes_under_its_headline(spark):
+    frames = [
+        "<main><h1>{head}</h1>{boxes}</main><div>{side}</div>",
+        "<div><div class=t><h1>{head}</h1></div>{boxes}</div><div>{side}</div>",
+        "<div class=s>{side}</div><h1>{head}</h1>{boxes}",
+    ]
+    rows, expected = [], []
+    for number in range(15):
+        head, side, *lines = (line(100 * number + n, 30) for n in range(7))
+        boxes = (
+            f"<div class=intro><p>{'<p>'.join(lines[:3])}</div><div class=ad>Buy {number}</div>"
+            f"<div class=rest><p>{'<p>'.join(lines[3:])}</div><div class=e><p>Thank you.</div>"
+            f"<div class=k><ul><li><a href=/o>Other story {number}</a></ul></div>"
+        )
+        page = frames[number % 3].format(head=head, boxes=boxes, side=side)
+        rows.append((f"http://site{number % 3}.example/", page))
+        expected.append("\n".join([head, *lines]))
+    found = by_id(extract_main_text(pages(spark, rows)), "page_id")
+    assert [found[number].text for number in range(15)] == expected
+
+
 def test_classes_must_be_ordered_and_nested():
     outer, inner = ([(name, count, rank, 2) for rank in (0, 1)] for name, count in ((1, 9), (2, 5)))
     assert nest([outer[0], *inner, *inner, outer[1]]) == ({1: None, 2: 1}, set())
