@@ -39,6 +39,18 @@ BOILERPLATE_PATTERNS = (
     "^\\W*(read more|click here|skip to (main )?content|back to top|log ?in|sign (in|up))\\b",
     "lorem ipsum",
 )
+# The wording of the notices and the filler themselves, which prose about them seldom has.
+NOTICE_PATTERNS = (
+    "(all rights reserved|alle rechte vorbehalten)(\\.|$)",
+    "(tous droits réservés|derechos reservados)(\\.|$)",
+    "no part of this \\w+ may be|without (the )?(prior |express )*written (permission|consent)",
+    "\\b(we( and our partners)?|(this|our) (web ?)?site) (also )?uses? cookies",
+    "(seite|site) verwendet cookies|site (web )?utilise des cookies|(sitio|web) utiliza cookies",
+    "\\byou (agree|consent) to (our|the use)\\b|accept all cookies",
+    "please enable javascript|javascript (is disabled in your|must be enabled)",
+    "(subscribe to|sign up for) our newsletter",
+    "lorem ipsum dolor|\\bsit amet\\b|\\badipi?sci?ng\\b",
+)
 
 _SYMBOLS = byte_class(b"#*$%&|<>")
 _SEPARATOR = r"\||\s[»›•·>/]\s"
@@ -53,7 +65,8 @@ class LineRules:
     - ``symbols``: three or more of ``#*$%&|<>``, and more than ``max_symbols`` of its characters;
     - ``shouting``: more than ``max_outbursts`` runs like ``!!`` per word;
     - ``stutter``: more than ``max_stutter`` of its words repeat the word before;
-    - ``boilerplate``: at most ``boilerplate_words`` words, with one of the stock phrases;
+    - ``boilerplate``: stock phrases account for all its words, each for ``boilerplate_words``, and
+      each of the ``notices`` among or beside them for ``notice_words`` more;
     - ``punctuation``: no sentence ends anywhere in it;
     - ``duplicate``: it equals an earlier line.
 
@@ -72,6 +85,8 @@ class LineRules:
     min_words: int = 20
     repeat_window: int = 8
     max_repeat_percent: int = 30
+    notice_words: int = 60
+    notices: Sequence[str] = NOTICE_PATTERNS
 
 
 def clean_lines(
@@ -142,19 +157,31 @@ def _failures(
 
     words = by_line.counts
     echoes = run_sums(~changes(by_line.hashes, by_line.owners), by_line.offsets)
-    stock = words <= rules.boilerplate_words
-    phrases = "|".join(f"(?:{pattern})" for pattern in rules.boilerplate) or r"[^\s\S]"
-    stock[stock] = np.asarray(pc.match_substring_regex(lines.filter(stock), f"(?i){phrases}"))
     return {
         "navigation": count(_SEPARATOR) > rules.max_separators * words,
         "symbols": (symbols >= 3) & (symbols > rules.max_symbols * chars),
         "shouting": count(r"[!?]{2,}") > rules.max_outbursts * words,
         "stutter": echoes > rules.max_stutter * words,
-        "boilerplate": stock,
+        "boilerplate": _is_boilerplate(lines, words, rules),
         "punctuation": ~np.asarray(pc.match_substring_regex(lines, _SENTENCE_END)),
     }
 
 
+def _is_boilerplate(lines: pa.Array, words: np.ndarray, rules: LineRules) -> np.ndarray:
+    """Judges by density, so that a long notice fails and prose that mentions a phrase does not."""
+
+    def any_of(patterns: Sequence[str]) -> str:
+        return "(?i)" + ("|".join(f"(?:{pattern})" for pattern in patterns) or r"[^\s\S]")
+
+    stock = np.array(pc.match_substring_regex(lines, any_of(rules.boilerplate)))
+    phrases, notices = (
+        pc.count_substring_regex(lines.filter(stock), any_of(patterns)).to_numpy().astype(np.int64)
+        for patterns in (rules.boilerplate, rules.notices)
+    )
+    stock[stock] = words[stock] <= rules.boilerplate_words * phrases + rules.notice_words * notices
+    return stock
+
+
 def _seen_before(lines: pa.Array, owners: np.ndarray) -> np.ndarray:
     keys = owners << 32 | lines.dictionary_encode().indices.to_numpy()
     seen = np.ones(len(lines), bool)

@@ -48,6 +48,34 @@ def test_each_rule_removes_its_line(spark):
     assert row.lost_share == len("".join("".join(bad.values()).split())) / row.word_chars
 
 
+def test_long_notices_go_and_prose_that_mentions_a_phrase_stays(spark):
+    # The notices are made up for this test.
+    notices = [
+        "To give you the best possible experience, this website uses cookies that remember what you"
+        " chose on earlier visits, help us count our readers and let our partners show you offers"
+        " that may be of interest to you.",
+        "Copyright 2020 Example Press and its licensors. The texts, pictures and recordings on"
+        " these pages may not be copied, stored, sold, broadcast or passed on in any form, whether"
+        " in whole or in part. All rights reserved.",
+        "Lorem ipsum dolor sit amet, consectetur adipiscing elit, sed do eiusmod tempor incididunt"
+        " ut labore et dolore magna aliqua. Ut enim ad minim veniam, quis nostrud exercitation"
+        " ullamco laboris nisi ut aliquip ex ea commodo consequat. Duis aute irure dolor in"
+        " reprehenderit in voluptate velit esse cillum dolore eu fugiat nulla pariatur. Excepteur"
+        " sint occaecat cupidatat non proident, sunt in culpa qui officia deserunt mollit anim id"
+        " est laborum.",
+        " ".join([*prose(1, 40), "privacy policy and terms of use."]),
+    ]
+    notices.append(" ".join(notices * 10))
+    mentions = [
+        " ".join([*prose(2, 40), "privacy policy."]),
+        " ".join([*prose(3, 40), "lorem ipsum."]),
+        " ".join([*prose(4, 300), "All rights reserved."]),
+    ]
+    found = by_id(clean_lines(documents(spark, notices + mentions)))
+    verdicts = [(found[n].removed_lines.boilerplate, found[n].kept) for n in range(len(found))]
+    assert verdicts == [(1, False)] * len(notices) + [(0, True)] * len(mentions)
+
+
 def test_limits_are_inclusive(spark):
     repeat = prose(1, 9)
     texts = [
