@@ -1,13 +1,13 @@
 """Corpus-wide counts for every word position, without a shuffled row per word.
 
-Documents are dealt into *blocks* of bounded size by a hash of their id, and the space of hashes
+Documents are dealt into *blocks* of bounded size by a hash of their key, and the space of hashes
 is cut into *shards* of bounded size. A block sends each shard one *parcel*, a packed array of its
 distinct keys in that shard, and gets back one array of answers in the same order. Blocks and
 shards grow in number with the corpus, and a key that is everywhere travels once per block.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -42,23 +42,31 @@ def row_bytes() -> Column:
 
 
 class Blocks:
-    """Documents of ``total_bytes``, dealt by ``doc_id`` into blocks of about ``block_bytes``.
+    """Documents of ``total_bytes``, dealt by ``keys`` into blocks of about ``block_bytes``.
 
     Blocks and shards go to tasks in turn, so all tasks get the same number of them. Every use of
     the blocks within one plan reads the same shuffle. Without ``block_bytes``, their size is fitted
-    to the corpus.
+    to the corpus. Rows with equal keys share a block, so no key may stand for much text.
     """
 
-    def __init__(self, docs: DataFrame, total_bytes: int | None, block_bytes: int | None):
+    def __init__(
+        self,
+        docs: DataFrame,
+        total_bytes: int | None,
+        block_bytes: int | None,
+        keys: Sequence[str] = ("doc_id", "text"),
+    ):
         self.block_bytes = block_bytes or fitting_block_bytes(total_bytes or 0)
         self.count = math.ceil((total_bytes or 1) / self.block_bytes)
         self.shards = math.ceil(self.count / BLOCKS_PER_SHARD)
         self._tasks = max(shuffle_partitions(docs), math.ceil(self.count / _MAX_BLOCKS_PER_TASK))
+        self._keys = keys
         self._docs = self.addressed(docs)
 
     def addressed(self, rows: DataFrame) -> DataFrame:
-        """Add the ``block`` of each row's ``doc_id``."""
-        return rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(self.count)).cast("int"))
+        """Add the ``block`` of each row's keys."""
+        block = F.pmod(F.xxhash64(*self._keys), F.lit(self.count))
+        return rows.withColumn("block", block.cast("int"))
 
     def each_block(self, step: Step, layout: Layout, mail: DataFrame | None = None) -> DataFrame:
         """Run ``step`` on each block's documents, and on its rows of ``mail`` if there is any."""

@@ -117,27 +117,45 @@ def _duplicates(docs: DataFrame, similarity: Similarity, id_col: str, text_col:
     docs = docs.select(named(id_col).cast("long").alias("doc_id"), named(text_col).alias("text"))
     docs = docs.dropna().withColumn("row", F.xxhash64("doc_id", "text"))
     with workspace(docs.sparkSession) as store:
-        copies, distinct_texts, size = _exact_copies(docs, store)
+        copies, repeated, distinct_texts, size = _exact_copies(docs, store)
         idf = InverseFrequency(distinct_texts, similarity.idf_power)
-        blocks = Blocks(docs, size, similarity.block_bytes)
+        blocks = Blocks(_each_once(docs, repeated, store), size, similarity.block_bytes, ["row"])
         signed = store(_signed_texts(blocks, copies, similarity, idf))
         verifier = _Verifier(signed, similarity, idf, store)
-        members = signed.select("doc_id", "room", "shared", F.explode("buckets").alias("bucket"))
+        members = signed.select("row", "room", "shared", F.explode("buckets").alias("bucket"))
         followers = verifier.compare_with_hubs(members)
-        to_hubs = followers.where("linked").select("doc_id", "hub")
+        to_hubs = followers.where("linked").select("row", "hub")
         among_others = verifier.compare_the_rest(members, followers)
-        links = copies.drop("row").union(to_hubs).union(among_others)
+        links = copies.drop("row").union(_by_document(to_hubs.union(among_others), signed, store))
         return materialize(connected_components(links, store).toDF("doc_id", "class_id"))
 
 
-def _exact_copies(docs: DataFrame, store: Store) -> tuple[DataFrame, int, int]:
-    """The later copies with their ``first``, the number of distinct texts, and all rows' bytes."""
+def _exact_copies(docs: DataFrame, store: Store) -> tuple[DataFrame, DataFrame, int, int]:
+    """Later copies with their ``first``, repeated rows, the number of texts and all rows' bytes."""
     digest = F.unhex(F.sha2("text", 256)).alias("digest")
     digests = store(docs.select("doc_id", "row", digest, row_bytes().alias("bytes")))
     texts = store(summarize(digests, ["digest", "bytes"], first="min(doc_id)", n="count(*)"))
     copies = digests.join(broadcast_if_few(texts.where("n > 1")), "digest")
-    copies = store(copies.where("doc_id != first").select("doc_id", "first", "row"))
-    return copies, *texts.agg(F.count("*"), F.expr("sum(bytes * n)")).first()
+    copies = store(copies.groupBy("doc_id", "first", "row").count())
+    later = copies.where("doc_id != first").drop("count")
+    repeated = copies.where("count > 1").select("row")
+    return later, repeated, *texts.agg(F.count("*"), F.expr("sum(bytes * n)")).first()
+
+
+def _each_once(docs: DataFrame, repeated: DataFrame, store: Store) -> DataFrame:
+    """Keep one of the rows that agree in id and text, which would all go to one block."""
+    if repeated.isEmpty():
+        return docs
+    repeated = broadcast_if_few(repeated)
+    once = store(docs.join(repeated, "row", "left_semi").distinct())
+    return docs.join(repeated, "row", "left_anti").unionByName(once)
+
+
+def _by_document(links: DataFrame, signed: DataFrame, store: Store) -> DataFrame:
+    """Links between rows as links between their documents."""
+    links = store(links.toDF("row", "other"))
+    ids = broadcast_if_few(signed.select("row", "doc_id"))
+    return links.join(ids, "row").join(ids.toDF("other", "to"), "other").select("doc_id", "to")
 
 
 def _signed_texts(
@@ -148,7 +166,7 @@ def _signed_texts(
     asked = Layout("block int, shard int, high binary, low binary, texts binary")
     told = Layout("block int, shard int, texts binary")
     signed = Layout(
-        "doc_id long, total double, shared double, room long, buckets array<long>, "
+        "doc_id long, row long, total double, shared double, room long, buckets array<long>, "
         "keys binary, counts binary, frequencies binary"
     )
     skipped = blocks.addressed(copies).select("block", "row")
@@ -209,6 +227,7 @@ class _Signing:
         kept = every & (frequencies > 1)
         return {
             "doc_id": block["doc_id"].filter(hopeful),
+            "row": block["row"].filter(hopeful),
             "total": totals[hopeful],
             "shared": shared[hopeful],
             "room": np.diff(offsets(kept)).clip(min=_LEAST_ROOM),
@@ -228,7 +247,8 @@ def _without_copies(block: pa.Table, mail: pa.Table) -> pa.Table:
 class _Verifier:
     """Turns buckets into links whose weighted Jaccard similarity has been computed exactly.
 
-    Both sides of a join on buckets are stored tables, which lets Spark split a hot bucket.
+    Both sides of a join on buckets are stored tables, which lets Spark split a hot bucket. A text
+    is known by its ``row``, so the texts of one id need not meet in one tile.
     """
 
     signed: DataFrame
@@ -238,30 +258,30 @@ class _Verifier:
 
     def compare_with_hubs(self, members: DataFrame) -> DataFrame:
         """Each text's ``hub``, and whether it is ``linked`` to it or is the hub itself."""
-        rank = F.struct(-F.col("shared"), F.xxhash64("doc_id"), "doc_id")
+        rank = F.struct(-F.col("shared"), F.xxhash64("row"), "row")
         leaders = members.groupBy("bucket").agg(F.min(rank).alias("best"), F.count("*").alias("n"))
         leaders = self.store(leaders.where("n > 1"))
         followers = self.store(
             members.join(leaders, "bucket")
-            .groupBy("doc_id")
-            .agg(F.min("best")["doc_id"].alias("hub"), F.max("room").alias("room"))
+            .groupBy("row")
+            .agg(F.min("best")["row"].alias("hub"), F.max("room").alias("room"))
         )
-        others = self._tiled(followers.where("doc_id != hub"), "hub")
-        seats = others.select("tile", "doc_id", F.lit(False).alias("left")).union(
+        others = self._tiled(followers.where("row != hub"), "hub")
+        seats = others.select("tile", "row", F.lit(False).alias("left")).union(
             others.select("tile", "hub", F.lit(True)).distinct()
         )
-        close = self._links(seats).select("doc_id", F.lit(True).alias("close"))
-        linked = F.coalesce("close", F.col("doc_id") == F.col("hub")).alias("linked")
-        judged = followers.join(close, "doc_id", "left")
+        close = self._links(seats).select("row", F.lit(True).alias("close"))
+        linked = F.coalesce("close", F.col("row") == F.col("hub")).alias("linked")
+        judged = followers.join(close, "row", "left")
         return self.store(judged.select(*followers.columns, linked))
 
     def compare_the_rest(self, members: DataFrame, followers: DataFrame) -> DataFrame:
         """Links between texts that share a bucket and are not linked to the same hub."""
         tiled = self._tiled(followers, "hub", "linked").select(
-            "doc_id", "tile", F.when(F.col("linked"), F.col("hub")).alias("group")
+            "row", "tile", F.when(F.col("linked"), F.col("hub")).alias("group")
         )
-        placed = members.select("doc_id", "bucket").join(tiled, "doc_id")
-        placed = self.store(placed.withColumn("group", F.coalesce("group", "doc_id")))
+        placed = members.select("row", "bucket").join(tiled, "row")
+        placed = self.store(placed.withColumn("group", F.coalesce("group", "row")))
         extremes = F.min("group").alias("least"), F.max("group").alias("most")
         unsettled = placed.groupBy("bucket").agg(*extremes).where("least != most")
         placed = self.store(placed.join(self.store(unsettled.select("bucket")), "bucket"))
@@ -271,7 +291,7 @@ class _Verifier:
         )
         seats = meetings.select(
             F.xxhash64(F.least("tile", "other"), F.greatest("tile", "other")).alias("tile"),
-            "doc_id",
+            "row",
             (F.col("tile") <= F.col("other")).alias("left"),
         )
         return self._links(seats.distinct())
@@ -280,15 +300,15 @@ class _Verifier:
         """Add a ``tile`` that salts the texts of each key into parts of bounded size."""
         parts = F.ceil(F.sum("room") / self.similarity.tile_shingles).alias("parts")
         large = broadcast_if_few(self.store(texts.groupBy(*keys).agg(parts).where("parts > 1")))
-        salt = F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1)))
+        salt = F.pmod(F.xxhash64("row"), F.coalesce("parts", F.lit(1)))
         return texts.join(large, list(keys), "left").withColumn("tile", F.xxhash64(*keys, salt))
 
     def _links(self, seats: DataFrame) -> DataFrame:
         """Compare each tile's left texts with its others, or with each other if it has none."""
-        layout, idf, threshold = Layout("doc_id long, to long"), self.idf, self.similarity.threshold
-        vectors = self.signed.select("doc_id", "total", "keys", "counts", "frequencies")
+        layout, idf, threshold = Layout("row long, to long"), self.idf, self.similarity.threshold
+        vectors = self.signed.select("row", "total", "keys", "counts", "frequencies")
         return (
-            seats.join(vectors, "doc_id")
+            seats.join(vectors, "row")
             .groupBy("tile")
             .applyInArrow(lambda tile: layout.table(_span(tile, idf, threshold)), layout.spark)
         )
@@ -303,11 +323,11 @@ def _span(tile: pa.Table, idf: InverseFrequency, threshold: float) -> Columns:
         counts = unpack(rows["counts"], np.int32)[0]
         return WeightedSets(keys, counts, weights, offsets, rows["total"].to_numpy())
 
-    tile = tile.sort_by([("left", "descending"), ("doc_id", "ascending")])
+    tile = tile.sort_by([("left", "descending"), ("row", "ascending")])
     on_left = pc.sum(tile["left"]).as_py()
     first_right = on_left % len(tile)
     similarities = sets(tile[:on_left]).similarities(sets(tile[first_right:]))
     left, right = np.nonzero(similarities >= threshold - _ROUNDING)
-    ids = tile["doc_id"].to_numpy()
+    ids = tile["row"].to_numpy()
     targets = ids[smallest_reachable(len(ids), left, right + first_right)]
-    return {"doc_id": ids[ids != targets], "to": targets[ids != targets]}
+    return {"row": ids[ids != targets], "to": targets[ids != targets]}

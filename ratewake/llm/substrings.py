@@ -7,7 +7,8 @@
    within their block and then across blocks. All but the first of each group are repeats.
 3. Each block cuts the words of its repeats out of its texts.
 
-The texts are shuffled once, and the three steps share that shuffle.
+The texts are shuffled once, and the three steps share that shuffle. Only the rows of an id that
+would overfill a block are sorted first, so that they can be dealt out and still keep their order.
 """
 
 from collections.abc import Sequence
@@ -30,9 +31,18 @@ from ratewake.llm.arrays import (
     struct_lists,
     unpack,
 )
-from ratewake.llm.blocks import BLOCKS_PER_SHARD, Blocks, addresses, answers, parcels, row_bytes
-from ratewake.llm.frames import Carried, Columns, Layout, named
+from ratewake.llm.blocks import (
+    BLOCKS_PER_SHARD,
+    Blocks,
+    addresses,
+    answers,
+    fitting_block_bytes,
+    parcels,
+    row_bytes,
+)
+from ratewake.llm.frames import Carried, Columns, Layout, named, workspace
 from ratewake.llm.words import Words
+from ratewake.sources.scratch import materialize
 
 RESULT_COLUMNS = (
     "text string, n_words long, n_removed long, "
@@ -71,14 +81,15 @@ def remove_repeated_passages(
     carried = Carried(docs, [id_col, *keep], RESULT_COLUMNS)
     ids, texts = named(id_col).cast("long").alias("doc_id"), named(text_col).alias("text")
     docs = docs.select(ids, texts, *carried.columns)
-    blocks = Blocks(docs, docs.agg(F.sum(row_bytes())).first()[0], block_bytes)
+    blocks = _dealt(docs, block_bytes)
     width = sketch_width or BLOCKS_PER_SHARD * blocks.block_bytes
     steps = _Steps(window, blocks.shards, CountMin(sketch_depth, width))
 
     sketch = Layout("block int, shard int, keys binary, counts binary")
     estimate = Layout("block int, shard int, repeated binary")
     suspect = Layout(
-        "block int, shard int, high binary, low binary, doc_ids binary, starts binary, known binary"
+        "block int, shard int, high binary, low binary, doc_ids binary, places binary, "
+        "starts binary, known binary"
     )
     repeat = Layout("block int, starts binary, known binary")
 
@@ -89,6 +100,29 @@ def remove_repeated_passages(
     return carried.restore(blocks.each_block(steps.cut, carried.layout, repeats))
 
 
+def _dealt(docs: DataFrame, block_bytes: int | None) -> Blocks:
+    """Blocks of bounded size, however many rows share an id or have none.
+
+    The rows of a crowded id get a ``place`` that rises with their text, and are dealt by it. All
+    others have place 0, and meet the rest of their id in one block.
+    """
+    ids = docs.groupBy("doc_id").agg(F.sum(row_bytes()).alias("bytes"), F.count("*").alias("n"))
+    shared_bytes = F.when(F.col("n") > 1, F.col("bytes"))
+    total, most = ids.agg(F.sum("bytes"), F.max(shared_bytes)).first()
+    block_bytes = block_bytes or fitting_block_bytes(total or 0)
+    placed = docs.withColumn("place", F.lit(0).cast("long"))
+    if (most or 0) > (room := block_bytes // 4):
+        crowded = ids.where(shared_bytes > room).select(F.col("doc_id").alias("crowded"))
+        crowded, same = F.broadcast(materialize(crowded)), F.expr("doc_id <=> crowded")
+        with workspace(docs.sparkSession) as store:
+            # A stored number lets the sort split a run of equal rows.
+            number = F.monotonically_increasing_id()
+            rows = store(docs.join(crowded, same, "left_semi").withColumn("place", number))
+            rows = materialize(rows.orderBy("doc_id", "text", "place").withColumn("place", number))
+        placed = placed.join(crowded, same, "left_anti").unionByName(rows)
+    return Blocks(placed, total, block_bytes, ("doc_id", "place"))
+
+
 @dataclass(frozen=True)
 class CountMin:
     """One shard of a count-min sketch whose counters stop at 2, which stands for "repeated".
@@ -166,6 +200,7 @@ class _Steps:
             high=high[firsts],
             low=low[firsts],
             doc_ids=doc_ids[words.owners[starts[firsts]]],
+            places=block["place"].to_numpy()[words.owners[starts[firsts]]],
             starts=starts[firsts].astype(np.int32),
         )
         bits = np.packbits(known)
@@ -175,7 +210,8 @@ class _Steps:
     def repeats(self, shard: pa.Table) -> Columns:
         starts, offsets = unpack(shard["starts"], np.int32)
         high, low = (unpack(shard[name], np.uint64)[0] for name in ("high", "low"))
-        order = np.lexsort((unpack(shard["doc_ids"], np.int64)[0], low, high))
+        doc_ids, places = (unpack(shard[name], np.int64)[0] for name in ("doc_ids", "places"))
+        order = np.lexsort((places, doc_ids, low, high))
         later = np.empty(len(order), bool)
         later[order] = ~changes(high[order], low[order])
         starts = pack(starts[later], offsets_of(later)[offsets])
@@ -203,7 +239,7 @@ class _Steps:
 
 
 def _in_order(block: pa.Table) -> pa.Table:
-    return block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    return block.sort_by([(name, "ascending") for name in ("doc_id", "place", "text")])
 
 
 def _without(texts: pa.ChunkedArray, words: Words, first: np.ndarray, end: np.ndarray) -> pa.Array:

@@ -7,6 +7,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewake.llm.blocks import Blocks
+from ratewake.llm.frames import Layout
 from ratewake.llm.words import WORD_PATTERN
 from tests.support import sample_data
 
@@ -51,6 +53,19 @@ def by_id(df: DataFrame, key: str = "doc_id") -> dict:
     return found
 
 
+def watch_blocks(monkeypatch) -> list[int]:
+    """A list that receives the number of rows in each block dealt from now on."""
+    sizes, deal = [], Blocks.__init__
+
+    def deal_and_count(blocks: Blocks, *args) -> None:
+        deal(blocks, *args)
+        counted = blocks.each_block(lambda block: {"n": [len(block)]}, Layout("n long"))
+        sizes.extend(row.n for row in counted.collect())
+
+    monkeypatch.setattr(Blocks, "__init__", deal_and_count)
+    return sizes
+
+
 def sample_rows(table: str, scale: str = "sf0.01") -> list[dict]:
     """All rows of a sample table."""
     return pq.read_table(f"{sample_data(scale)}/{table}.parquet").to_pylist()

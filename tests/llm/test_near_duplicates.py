@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from ratewake.llm import near_duplicates
 from ratewake.llm.arrays import mix, offsets_of
 from ratewake.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from ratewake.llm.queries import duplicate_classes
@@ -16,6 +17,7 @@ from tests.llm.corpus import (
     edited,
     prose,
     sample_rows,
+    watch_blocks,
     with_clashes,
     words_of,
 )
@@ -79,6 +81,24 @@ def test_dropping_keeps_all_columns_and_defines_odd_ids(spark):
     assert near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_rows_that_share_an_id_spread_over_blocks_and_tiles(spark, monkeypatch):
+    span = near_duplicates._span
+
+    def span_small_tile(tile, *args):
+        if len(tile) >= 60:
+            raise MemoryError(f"a tile of {len(tile)} texts")
+        return span(tile, *args)
+
+    rows = [(5, prose(n, 100)) for n in range(150)] + [(6, prose(999, 100))] * 150
+    rows += [(10 + n, [*prose(n, 100), "more"]) for n in range(160)] + [(7, prose(999, 99))]
+    monkeypatch.setattr(near_duplicates, "_span", span_small_tile)
+    sizes = watch_blocks(monkeypatch)
+    found = near_duplicate_classes(documents(spark, rows), Similarity(block_bytes=20_000)).collect()
+    expected = {5: 5, 6: 6, 7: 6} | {10 + n: 5 if n < 150 else 10 + n for n in range(160)}
+    assert len(found) == len(rows) and {row.doc_id: row.class_id for row in found} == expected
+    assert max(sizes) < 60
+
+
 @pytest.mark.parametrize("stretch", [1.0, 1.3, 4.0])
 def test_signatures_agree_as_often_as_the_weighted_similarity_says(stretch):
     draw = np.random.default_rng(3)

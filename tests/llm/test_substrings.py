@@ -6,7 +6,16 @@ import pytest
 
 from ratewake.llm.queries import repeated_passages
 from ratewake.llm.substrings import CountMin, remove_repeated_passages
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sample_rows, with_clashes, words_of
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    prose,
+    sample_rows,
+    watch_blocks,
+    with_clashes,
+    words_of,
+)
 from tests.support import physical_plan, sample_data
 
 
@@ -59,6 +68,19 @@ def test_repeated_rows_missing_ids_and_an_empty_table(spark):
     assert remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_rows_that_share_an_id_spread_over_blocks_and_keep_their_order(spark, monkeypatch):
+    texts = [" ".join(prose(n, 9) + prose(1000 + n % 7, 25)) for n in range(450)]
+    rows = [((5, None, n)[n % 3], text) for n, text in enumerate(texts)]
+    rows += [(9, " ".join(prose(2000, 34)))] * 150 + [(5, None), (2, texts[9])]
+    rows.sort(key=lambda row: (row[0] is None, row[0], row[1] or ""))
+    sizes = watch_blocks(monkeypatch)
+    found = remove_repeated_passages(documents(spark, rows), block_bytes=8_000).collect()
+    kept = brute_force([text for _, text in rows])
+    expected = Counter((key, *words) for (key, _), words in zip(rows, kept))
+    assert Counter((row.doc_id, *words_of(row.text)) for row in found) == expected
+    assert max(sizes) < 60
+
+
 def test_the_sketch_never_underestimates_and_clears_most_unique_keys():
     keys = np.random.default_rng(0).integers(1 << 32, size=20_000).astype(np.uint32)
     keys[:500] = keys[500:1000]
