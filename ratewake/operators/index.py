@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ratewake.functions.dates import month_index
+from ratewake.operators.spreading import spread
 
 
 @dataclass(frozen=True)
@@ -29,14 +30,15 @@ class SeriesIndex:
     def arrange(self, df: DataFrame) -> DataFrame:
         """Bring each series together in time order, ahead of windows over a large table.
 
-        This is the shuffle that a window needs anyway. Sorting on one number, which Spark does by
-        radix, leaves the window's own sort on text keys almost nothing to compare. Sums then add
-        up in the same order in every run, too.
+        This is the shuffle that a window needs anyway, with a number of tasks that follows the
+        size of the input. Sorting on one number, which Spark does by radix, leaves the window's
+        own sort on text keys almost nothing to compare. Sums then add up in the same order in
+        every run, too.
         """
         if not self.keys:
             return df
         series_and_day = F.shiftleft(F.hash(*self.keys).cast("long"), 24) + F.unix_date(self.time)
-        return df.repartition(*self.keys).sortWithinPartitions(series_and_day)
+        return spread(df, self.keys).sortWithinPartitions(series_and_day)
 
     def position(self) -> Column:
         """One value that rises along a series, for ``min_by`` and ``max_by``."""
