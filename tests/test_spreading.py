@@ -91,3 +91,7 @@ def test_the_size_of_a_task_must_be_positive(small_tasks):
 
 def test_decomposition_tasks_do_not_grow_with_the_feed(small_tasks, markets):
     assert_tasks_keep_their_size(small_tasks, markets, "seasonal_decomposition")
+
+
+def test_weighted_volatility_tasks_do_not_grow_with_the_feed(small_tasks, markets):
+    assert_tasks_keep_their_size(small_tasks, markets, "ewma_volatility")
