@@ -95,3 +95,8 @@ def test_decomposition_tasks_do_not_grow_with_the_feed(small_tasks, markets):
 
 def test_weighted_volatility_tasks_do_not_grow_with_the_feed(small_tasks, markets):
     assert_tasks_keep_their_size(small_tasks, markets, "ewma_volatility")
+
+
+@pytest.mark.parametrize("name", ["trend_cycle", "daily_calendar"])
+def test_calendar_tasks_do_not_grow_with_the_feed(small_tasks, markets, name):
+    assert_tasks_keep_their_size(small_tasks, markets, name)
