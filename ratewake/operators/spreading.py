@@ -13,6 +13,9 @@ TASK_BYTES_SETTING = "spark.ratewake.inputBytesPerTask"
 # holds one sort for each. This much Parquet is under a million bars.
 DEFAULT_TASK_BYTES = 16 * 2**20
 
+# A task that only aggregates holds each row once, and so can take this many times the input.
+_AGGREGATE_SHARES = 8
+
 # What Spark gives as the size of a source that it cannot measure.
 _UNKNOWN_BYTES = 2**63 - 1
 
@@ -29,18 +32,27 @@ def input_bytes(df: DataFrame) -> int:
     return sum(size for size in sizes if size < _UNKNOWN_BYTES)
 
 
-def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def spread(df: DataFrame, keys: Sequence[str], copies: int = 1) -> DataFrame:
     """Partition by ``keys`` so that a larger input makes more tasks, not larger ones.
 
-    There is at least one task per ``spark.ratewake.inputBytesPerTask`` bytes of input files.
-    Spark's own count goes by the compressed shuffle and never exceeds the session's partitions,
-    so it is left to Spark only where one task per core is enough.
+    There is at least one task per ``spark.ratewake.inputBytesPerTask`` bytes of input files, times
+    the ``copies`` that the tasks will make of each row. Spark's own count goes by the compressed
+    shuffle and never exceeds the session's partitions, so it is left to Spark only where one task
+    per core is enough.
     """
-    spark = df.sparkSession
-    task_bytes = int(spark.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
-    if task_bytes <= 0:
-        raise ValueError(f"{TASK_BYTES_SETTING} must be a positive number of bytes")
-    tasks, configured = math.ceil(input_bytes(df) / task_bytes), shuffle_partitions(df)
-    if tasks <= min(configured, spark.sparkContext.defaultParallelism):
+    tasks, configured = _task_count(df, copies), shuffle_partitions(df)
+    if tasks <= min(configured, df.sparkSession.sparkContext.defaultParallelism):
         return df.repartition(*keys)
     return df.repartition(max(tasks, configured), *keys)
+
+
+def outgrows_session(df: DataFrame) -> bool:
+    """Whether the session has too few partitions for an aggregate that keeps most of ``df``."""
+    return _task_count(df) > _AGGREGATE_SHARES * shuffle_partitions(df)
+
+
+def _task_count(df: DataFrame, copies: int = 1) -> int:
+    task_bytes = int(df.sparkSession.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
+    if task_bytes <= 0:
+        raise ValueError(f"{TASK_BYTES_SETTING} must be a positive number of bytes")
+    return math.ceil(copies * input_bytes(df) / task_bytes)

@@ -1,7 +1,7 @@
 """From the raw price feed to one bar per symbol and trading day.
 
 This is the only step that meets the feed's skew: an index may re-send its bar all day. Its
-versions collapse inside the reading tasks, and from here on the calendar bounds every symbol.
+versions collapse in many tasks at once, and from here on the calendar bounds every symbol.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ from ratewake.operators.index import SeriesIndex
 from ratewake.operators.joins import attach
 from ratewake.operators.ranking import number_rows, shuffle_partitions
 from ratewake.operators.rows import latest_per_key, summarize
+from ratewake.operators.spreading import outgrows_session, spread
 from ratewake.sources.files import export_csv
 from ratewake.sources.inputs import read_input
 from ratewake.sources.scratch import output_folder
@@ -36,6 +37,9 @@ LONG_GAP_DAYS = 7
 # Spark numbers part files with five digits; with more, name order would not be number order.
 _MAX_ORDERED_FILES = 100_000
 
+# In a large feed, this many tasks share the versions of one bar.
+_VERSION_LANES = 64
+
 
 def dated_rows(feed: DataFrame) -> DataFrame:
     """The feed rows whose ``trade_date`` is a real day written ``yyyy-MM-dd``, now as a date."""
@@ -52,9 +56,22 @@ def with_finite_prices(df: DataFrame) -> DataFrame:
 def bars_from_feed(feed: DataFrame) -> DataFrame:
     """Per symbol and day, the version with the greatest ``feed_id``, whatever nulls it holds."""
     versions = dated_rows(feed).select(*BAR_KEYS, "feed_id", *BAR_VALUES)
+    if outgrows_session(versions):
+        versions = spread(_latest_per_lane(versions), BARS.keys)
     return with_finite_prices(latest_per_key(versions, BAR_KEYS, ["feed_id"]))
 
 
+def _latest_per_lane(versions: DataFrame) -> DataFrame:
+    """At most ``_VERSION_LANES`` versions of each bar, the latest among them.
+
+    Spark collapses versions in the reading tasks only ahead of a shuffle that it sizes itself.
+    Here the lanes keep a bar that is re-sent all day out of a single task instead.
+    """
+    keys = [*BAR_KEYS, "_lane"]
+    dealt = versions.withColumn("_lane", F.pmod(F.xxhash64("feed_id"), F.lit(_VERSION_LANES)))
+    return latest_per_key(spread(dealt, keys), keys, ["feed_id"]).drop("_lane")
+
+
 def load_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars of a data folder's feed."""
     return bars_from_feed(read_input(spark, data_dir, "daily_prices"))

@@ -16,6 +16,7 @@ from ratewake.operators.correlation import (
 from ratewake.operators.events import forward_returns
 from ratewake.operators.joins import attach
 from ratewake.operators.rows import complete_cases, define, with_each
+from ratewake.operators.spreading import spread
 from ratewake.plans.cuts.forward import RETURNS
 from ratewake.plans.prices.monthly import adjacent_month_changes, load_months
 from ratewake.plans.rates.merged import (
@@ -50,6 +51,15 @@ def listwise_correlations(merged: DataFrame) -> DataFrame:
     return rate_price_correlations(merged, missing="listwise").drop("p_value")
 
 
+def stored_rank_correlations(merged: DataFrame) -> DataFrame:
+    """The rank correlations of a stored merged table, which is no longer partitioned by symbol.
+
+    Ranking sorts a copy of each row for every pair, so the tasks are sized for that.
+    """
+    pairs = len(RATE_VARIABLES) * len(PRICE_VARIABLES)
+    return rate_price_correlations(spread(merged, ["symbol"], copies=pairs), method="spearman")
+
+
 def rate_effect_r(correlations: DataFrame, name: str) -> DataFrame:
     """Each symbol's correlation of the ``RATE_EFFECT`` pair, as the column ``name``."""
     feature, target = RATE_EFFECT

@@ -25,6 +25,7 @@ from ratewake.plans.statistics.correlations import (
     listwise_correlations,
     rate_effect_r,
     rate_price_correlations,
+    stored_rank_correlations,
 )
 from ratewake.plans.statistics.regressions import (
     fit_table,
@@ -155,7 +156,7 @@ def run_full_study(spark: SparkSession, inputs: Inputs, out_dir: str) -> StudyRe
     others = {
         "merged_analysis": (export_csv, published_merged),
         "pearson_pairwise": (export_csv, rate_price_correlations),
-        "spearman_pairwise": (save_table, partial(rate_price_correlations, method="spearman")),
+        "spearman_pairwise": (save_table, stored_rank_correlations),
         "cut_describe": (save_table, describe_cuts),
         "anova_by_change_type": (save_table, anova_table),
         "tukey_pairs": (save_table, tukey_table),

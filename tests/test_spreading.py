@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 
 from ratewake.operators.spreading import TASK_BYTES_SETTING, input_bytes, spread
 from ratewake.plans.catalog import results
+from ratewake.plans.prices.bars import load_bars
+from ratewake.plans.rates.merged import load_merged
+from ratewake.plans.statistics.correlations import stored_rank_correlations
 from ratewake.sources.inputs import input_path, read_input
-from tests.support import assert_same_rows, defined, write_inputs
+from ratewake.sources.scratch import materialize
+from tests.support import assert_same_rows, defined, physical_plan, write_inputs
 
 
 def market(symbols: int) -> dict[str, list[tuple]]:
@@ -53,10 +57,10 @@ def file_bytes(data_dir: str, table: str) -> int:
     return Path(input_path(data_dir, table)).stat().st_size
 
 
-def assert_tasks_keep_their_size(session, markets, name):
+def assert_tasks_keep_their_size(session, markets, name, build=None):
     largest = []
     for data_dir in markets:
-        result = results()[name](session, data_dir)
+        result = (build or results()[name])(session, data_dir)
         rows = result.withColumn("task", F.spark_partition_id()).toArrow()
         assert_same_rows(rows.drop_columns("task"), defined(name, data_dir))
         largest.append(max(Counter(rows["task"].to_pylist()).values()))
@@ -100,3 +104,32 @@ def test_weighted_volatility_tasks_do_not_grow_with_the_feed(small_tasks, market
 @pytest.mark.parametrize("name", ["trend_cycle", "daily_calendar"])
 def test_calendar_tasks_do_not_grow_with_the_feed(small_tasks, markets, name):
     assert_tasks_keep_their_size(small_tasks, markets, name)
+
+
+def test_rank_correlation_tasks_do_not_grow_with_the_feed(small_tasks, markets):
+    assert_tasks_keep_their_size(small_tasks, markets, "spearman_pairwise")
+
+
+def test_rank_correlation_tasks_do_not_grow_with_a_stored_table(small_tasks, markets):
+    stored = {data_dir: materialize(load_merged(small_tasks, data_dir)) for data_dir in markets}
+    # Only the copies made for the twelve pairs take these tables beyond two tasks.
+    small_tasks.conf.set(TASK_BYTES_SETTING, 3 * input_bytes(stored[markets[0]]))
+
+    def build(_, data_dir):
+        return stored_rank_correlations(stored[data_dir])
+
+    assert_tasks_keep_their_size(small_tasks, markets, "spearman_pairwise", build)
+
+
+@pytest.mark.parametrize("name", ["daily_bars", "seasonal_decomposition", "spearman_pairwise"])
+def test_a_feed_that_outgrows_the_session_gives_the_same_rows(small_tasks, awkward_data, name):
+    small_tasks.conf.set(TASK_BYTES_SETTING, file_bytes(awkward_data, "daily_prices") // 20)
+    assert_same_rows(results()[name](small_tasks, awkward_data), defined(name, awkward_data))
+
+
+def test_a_feed_that_outgrows_the_session_takes_two_shuffles_of_its_own_size(small_tasks, markets):
+    small_tasks.conf.set(TASK_BYTES_SETTING, file_bytes(markets[1], "daily_prices") // 20)
+    assert load_bars(small_tasks, markets[1]).rdd.getNumPartitions() >= 20
+    plan = physical_plan(results()["trend_cycle"](small_tasks, markets[1]))
+    assert plan.count("Exchange") == plan.count("REPARTITION_BY_NUM") == 2
+    assert "struct<feed_id:bigint,symbol:string,trade_date:string,close_price:double>" in plan
